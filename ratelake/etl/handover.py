@@ -13,14 +13,14 @@ YTD_RATES = f"run_id bigint, {schemas.YTD_RATES}"
 
 # Readers of a folder skip children whose name starts with an underscore. Overwriting it clears them.
 _REPORT = "_report/runs"
-_COMPLETE = "_COMPLETE"
-_CONSUMED = "_CONSUMED"
+COMPLETE = "_COMPLETE"
 
 
 def write_report(outcomes: DataFrame, folder: str) -> DataFrame:
     """Record each run's rows or error, mark the folder as complete, and return the record."""
-    write_csv(outcomes.select(*RUN, "rows_processed", "error_message"), f"{folder}/{_REPORT}")
-    Folder(outcomes.sparkSession, folder).mark(_COMPLETE)
+    report = outcomes.selectExpr(*RUN, "if(error_message IS NULL, rows_processed, 0) AS rows_processed", "error_message")
+    write_csv(report, f"{folder}/{_REPORT}")
+    Folder(outcomes.sparkSession, folder).mark(COMPLETE)
     return read_report(outcomes.sparkSession, folder)
 
 
@@ -31,16 +31,3 @@ def read_report(spark: SparkSession, folder: str) -> DataFrame:
 def passed_runs(spark: SparkSession, folder: str) -> DataFrame:
     """The runs that came through the step which wrote the folder."""
     return read_report(spark, folder).where("error_message IS NULL")
-
-
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    return _COMPLETE in Folder(spark, folder).names()
-
-
-def mark_consumed(spark: SparkSession, folder: str) -> None:
-    """Note that the next step has completed on this content of the folder."""
-    Folder(spark, folder).mark(_CONSUMED)
-
-
-def is_consumed(spark: SparkSession, folder: str) -> bool:
-    return _CONSUMED in Folder(spark, folder).names()

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from ratelake.config import CURRENCIES, PIVOT
 from ratelake.etl import handover
 from ratelake.functions.codes import is_usable_rate
-from ratelake.operators.cross_rates import cross_rates
+from ratelake.operators.cross_rates import legs, pair_rates
 from ratelake.operators.currencies import Codes
+from ratelake.operators.skew import lookup
 from ratelake.operators.ytd import ytd_metrics
 from ratelake.schemas import PAIR
 from ratelake.sources.csv_folders import read_csv, write_csv
@@ -50,10 +51,10 @@ def transform_files(
     files: DataFrame, pairs_folder: str, ytd_folder: str | None, log: RunLog, currencies: Codes = CURRENCIES
 ) -> None:
     """Transform delivered quote files, each a run. Within a file the last line for a date and currency wins."""
-    with log.step("transform") as step, Scratch(files.sparkSession) as scratch:
+    with log.step("transform") as step:
         runs = files.selectExpr("file_id AS run_id", "source_id")
         step.start(runs)
-        lines = scratch.keep(parse_quote_files(files).withColumnRenamed("file_id", "run_id"))
+        lines = parse_quote_files(files).withColumnRenamed("file_id", "run_id")
         step.finish(_transform_lines(runs, lines, pairs_folder, ytd_folder, currencies))
 
 
@@ -62,24 +63,26 @@ def _transform_lines(
 ) -> DataFrame:
     """Write the outputs of the runs in which every line is good, and return the outcome of each run."""
     with Scratch(lines.sparkSession) as scratch:
-        verdicts = scratch.keep(
-            lines.groupBy("run_id").agg(F.expr("count(*) AS line_count"), F.expr(f"min({_LINE_ERROR}) AS error"))
+        # The text is parsed once, into one compact row per run and day.
+        days = scratch.keep(
+            lines.groupBy(*RUN, "rate_date").agg(legs("line_no", currencies), F.expr(f"min({_LINE_ERROR}) AS error"))
         )
-        good_lines = lines.join(verdicts.where("error IS NOT NULL"), "run_id", "left_anti")
-        pairs = cross_rates(good_lines, "line_no", day=(*RUN, "rate_date"), currencies=currencies)
+        good_days = days.where("error IS NULL").drop("error")
+        failed = days.where("error IS NOT NULL").select("run_id").distinct()
+        pairs = pair_rates(lookup(good_days, failed, ["run_id"], "left_anti"))
         write_csv(pairs, pairs_folder)
         if ytd_folder:
             write_csv(ytd_metrics(pairs, series=(*RUN, *PAIR)), ytd_folder)
 
         outcomes = (
             runs.select(*RUN)
-            .join(verdicts, "run_id", "left")
-            .join(pairs.groupBy("run_id").agg(F.expr("count(*) AS pair_rows")), "run_id", "left")
-            .selectExpr(
-                *RUN,
+            .unionByName(days.selectExpr(*RUN, "error", "true AS has_lines"), allowMissingColumns=True)
+            .unionByName(pair_rates(good_days).selectExpr(*RUN, "true AS is_pair"), allowMissingColumns=True)
+            .groupBy(*RUN)
+            .agg(
                 # Every pair rate comes with one year-to-date row.
-                "2 * coalesce(pair_rows, 0) AS rows_processed",
-                "if(line_count IS NULL, 'the file holds no quote', error) AS error_message",
+                F.expr("2 * count(is_pair) AS rows_processed"),
+                F.expr("if(count(has_lines) = 0, 'the file holds no quote', min(error)) AS error_message"),
             )
         )
         return handover.write_report(outcomes, pairs_folder)

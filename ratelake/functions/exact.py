@@ -18,7 +18,7 @@ def to_units(value: str, scale: int = 8) -> str:
 
 def from_units(units: str, precision: int = 18, scale: int = 8) -> str:
     """The decimal that has that many units; null if it doesn't fit the type."""
-    return f"try_cast(CAST({units} AS DECIMAL(19, 0)) * 1E-{scale}BD AS DECIMAL({precision}, {scale}))"
+    return f"CAST(try_cast({units} AS DECIMAL({precision}, 0)) * 1E-{scale}BD AS DECIMAL({precision}, {scale}))"
 
 
 def nearest_units(estimate: str, exact: str) -> str:

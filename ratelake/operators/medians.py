@@ -16,7 +16,9 @@ def with_median_band(rows: DataFrame, group: Sequence[str], value: str, accuracy
     Clamping to them leaves the median as it is, but only about 6 / accuracy of the values distinct, so
     `median(banded)` is exact and small. The same holds for any increasing function of `banded`.
     """
-    margin = min(3 / accuracy, 0.5)
+    # At 6 the band already spans the whole group.
+    accuracy = max(accuracy, 6)
+    margin = 3 / accuracy
     bands = rows.groupBy(*group).agg(
         F.expr(f"percentile_approx({value}, array({0.5 - margin}D, {0.5 + margin}D), {accuracy}) AS band")
     )

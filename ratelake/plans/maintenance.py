@@ -15,6 +15,7 @@ from ratelake.operators.ytd import ytd_metrics
 from ratelake.plans.defaults import AS_OF
 from ratelake.plans.starting_points import open_warehouse, pending_rates, seeded_warehouse, warehouse_with_history
 from ratelake.schemas import KEY, SERIES, YTD_COLUMNS
+from ratelake.session import concurrently
 from ratelake.sources.tables import read_table
 from ratelake.warehouse import facts
 from ratelake.warehouse.star import VIEWS
@@ -34,8 +35,12 @@ def create_warehouse(
     database = database or f"rates_{uuid.uuid4().hex}"
     warehouse = open_warehouse(spark, output_dir)
     warehouse.create(database, drop_existing)
-    warehouse.seed_currencies(read_table(spark, data_dir, "dim_currencies"))
-    warehouse.import_history(read_table(spark, data_dir, "daily_rates"), read_table(spark, data_dir, "run_log"))
+    concurrently(
+        spark,
+        lambda: warehouse.seed_currencies(read_table(spark, data_dir, "dim_currencies")),
+        lambda: warehouse.import_history(read_table(spark, data_dir, "daily_rates")),
+        lambda: warehouse.import_run_log(read_table(spark, data_dir, "run_log")),
+    )
     counts = row_counts({name: spark.table(f"{database}.{name}") for name in (*warehouse.tables, *VIEWS)})
     kind = F.when(F.col("table_name").isin(*VIEWS), "view").otherwise("table")
     return counts.select(F.col("table_name").alias("object_name"), kind.alias("object_kind"), "row_count")

@@ -10,6 +10,7 @@ from ratelake.functions.codes import clean_code, is_one_of
 from ratelake.functions.dates import iso_date
 from ratelake.functions.sql import bind
 from ratelake.operators.currencies import Codes, normalize_codes
+from ratelake.schemas import INPUT_TABLES
 from ratelake.sources.tables import read_deliveries
 
 _PAYLOAD = ("payload_id", "source_id", "fetched_at")
@@ -21,6 +22,10 @@ _ENVELOPE_SCHEMA = "body struct<rates: map<string, map<string, double>>>, comple
 _STRICT_JSON = {"columnNameOfCorruptRecord": "corrupt", "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
 
+def read_payload_table(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(INPUT_TABLES["feed_payloads"]).parquet(path)
+
+
 def read_payload_files(spark: SparkSession, folder: str, source_id: int) -> DataFrame:
     """Saved answers of one source, a JSON file each, as payload rows. Later files get higher ids."""
     return read_deliveries(spark, folder, source_id).selectExpr(

@@ -1,13 +1,19 @@
 """Input data: the tables of a data folder, and loose files that a source delivered."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ratelake.schemas import INPUT_TABLES
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`, a file or a folder, with its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read a table, a Parquet file or folder, with exactly its declared columns."""
+    schema = StructType.fromDDL(INPUT_TABLES[name])
+    return spark.read.schema(schema).parquet(table_path(data_dir, name)).selectExpr(*schema.names)
 
 
 def read_deliveries(spark: SparkSession, folder: str, source_id: int) -> DataFrame:

@@ -67,7 +67,10 @@ class Step:
         now = datetime.now(UTC)
         seconds = int((now - self._started_at).total_seconds())
         try:
+            newest = self._table.read().select("id").orderBy(F.desc("id")).first()
             rows = entries.selectExpr(
+                # Unique even if a task is run again, because no shuffle lies between here and the write.
+                f"{newest.id if newest else 0}L + 1 + monotonically_increasing_id() AS id",
                 *RUN,
                 f"TIMESTAMP '{now}' AS execution_date",
                 f"'{self._name}' AS etl_step",
@@ -78,7 +81,7 @@ class Step:
                 f"if({ended}, TIMESTAMP '{now}', NULL) AS end_time",
                 f"if({ended}, {seconds}, NULL) AS duration_seconds",
             )
-            self._table.append(self._table.with_new_ids(rows, RUN))
+            self._table.append(rows, gather=False)
         except Exception:
             logger.warning("could not write the run log for step %s", self._name, exc_info=True)
             return False

@@ -13,6 +13,8 @@ from ratelake.operators.currencies import dimension_codes
 from ratelake.operators.ytd import ytd_metrics
 from ratelake.operators.ytd_reports import LATEST_YTD_COLUMNS
 from ratelake.schemas import AUDIT_FIELDS, INPUT_TABLES, KEY, PAIR, SERIES, SOURCE_DAY, YTD_RATES
+from ratelake.session import concurrently
+from ratelake.sources.tables import table_path
 from ratelake.warehouse.run_log import RunLog
 from ratelake.warehouse.table import ByDate, Table
 from ratelake.workspace import Folder
@@ -27,6 +29,7 @@ VIEWS = {
 class Warehouse:
     """The tables under one root folder. Opening it changes nothing; a table appears with its first write.
 
+    The root is laid out as a data folder, so every report in `ratelake.plans` can be pointed at it.
     `grain` is the span of one fact partition (`day`, `month` or `year`), and so the least that a correction
     rewrites. `run_time` goes into the audit columns; it defaults to the time of each write.
     """
@@ -38,13 +41,13 @@ class Warehouse:
 
         by_date, by_pair = ByDate(f"rate_{grain}", "rate_date", grain), (*PAIR, *SOURCE_DAY)
         daily_schema = f"{INPUT_TABLES['daily_rates']}, payload_id bigint"
-        self.currencies = Table(spark, f"{root}/dim_currencies", INPUT_TABLES["dim_currencies"])
-        self.daily = Table(spark, f"{root}/daily_rates", daily_schema, by_date, by_pair)
-        self.ytd = Table(spark, f"{root}/ytd_rates", f"{YTD_RATES}, {AUDIT_FIELDS}", by_date, by_pair)
-        self.log = RunLog(spark, f"{root}/run_log")
+        self.currencies = Table(spark, table_path(root, "dim_currencies"), INPUT_TABLES["dim_currencies"])
+        self.daily = Table(spark, table_path(root, "daily_rates"), daily_schema, by_date, by_pair)
+        self.ytd = Table(spark, table_path(root, "ytd_rates"), f"{YTD_RATES}, {AUDIT_FIELDS}", by_date, by_pair)
+        self.log = RunLog(spark, table_path(root, "run_log"))
 
-        self.refused_lines = Table(spark, f"{root}/refused_lines", f"{INPUT_TABLES['staged_rates']}, rule string")
-        self.deferred_lines = Table(spark, f"{root}/deferred_lines", INPUT_TABLES["staged_rates"])
+        self.refused_lines = Table(spark, table_path(root, "refused_lines"), f"{INPUT_TABLES['staged_rates']}, rule string")
+        self.deferred_lines = Table(spark, table_path(root, "deferred_lines"), INPUT_TABLES["staged_rates"])
 
     @property
     def tables(self) -> dict[str, Table]:
@@ -83,12 +86,12 @@ class Warehouse:
             currencies = currencies.withColumn("is_active", F.lit(True))
         self.currencies.insert_missing(self.stamped(currencies), ["currency_code"])
 
-    def import_history(self, daily: DataFrame, run_log: DataFrame | None = None) -> None:
-        """Move the rows of an existing warehouse in, unchanged, and derive their YTD rows. Stored keys stay."""
-        self.import_daily(daily)
-        self.import_ytd(daily)
-        if run_log is not None:
-            self.log.table.insert_missing(run_log.selectExpr("*", "NULL AS run_id"), ["id"])
+    def import_history(self, daily: DataFrame) -> None:
+        """Move the daily rows of an existing warehouse in, unchanged, and derive their YTD rows. Stored keys stay."""
+        concurrently(self.spark, lambda: self.import_daily(daily), lambda: self.import_ytd(daily))
+
+    def import_run_log(self, run_log: DataFrame) -> None:
+        self.log.table.insert_missing(run_log.selectExpr("*", "NULL AS run_id"), ["id"])
 
     def import_daily(self, daily: DataFrame) -> None:
         self.daily.insert_missing(daily.selectExpr("*", "NULL AS payload_id"), KEY)

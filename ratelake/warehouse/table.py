@@ -87,8 +87,9 @@ class Table:
         return self._partitions_in(self._folder)
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
-        """The partitions that the rows belong to. The calendar or the bucket count bounds their number."""
-        return {row[0] for row in rows.selectExpr(self.layout.expression).distinct().collect()}
+        """The stored partitions that the rows belong to. The calendar or the bucket count bounds their number."""
+        stored = self.partitions()
+        return stored and stored.intersection(row[0] for row in rows.selectExpr(self.layout.expression).distinct().collect())
 
     def partitions_between(self, first: date, last: date) -> set[int]:
         low, high = self.layout.partition_of(first), self.layout.partition_of(last)
@@ -111,11 +112,12 @@ class Table:
     def read_for_update(self, rows: DataFrame) -> DataFrame:
         """The partitions that the rows belong to, after any interrupted write has been finished."""
         self.recover()
-        return self.read(self.partitions_of(rows) if self.partitions() else None)
+        return self.read(self.partitions_of(rows) if self.layout else None)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, gather: bool = True) -> None:
+        """Add rows. Without `gather`, tasks write what they hold, which saves a shuffle but can make small files."""
         self.recover()
-        self._write(self._arranged(rows), self.path, "append")
+        self._write(self._gathered(rows) if gather else self._typed(rows), self.path, "append")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make `rows` the table's whole content."""
@@ -123,7 +125,7 @@ class Table:
             self.recover()
             self.overwrite_partitions(self.partitions(), rows)
         else:
-            self._write(self._arranged(rows), self.path, "overwrite")
+            self._write(self._gathered(rows), self.path, "overwrite")
 
     def clear(self) -> None:
         self.overwrite(self._no_rows())
@@ -134,7 +136,8 @@ class Table:
 
     def delete(self, scope: DataFrame, key: Sequence[str]) -> None:
         """Delete the stored rows that match a row of `scope` on `key`."""
-        self.replace(self._no_rows(), key, scope)
+        if not scope.isEmpty():
+            self.replace(self._no_rows(), key, scope)
 
     def replace(self, rows: DataFrame, key: Sequence[str], scope: DataFrame | None = None) -> None:
         """Delete the stored rows that match a row of `scope` on `key`, and insert `rows`.
@@ -146,8 +149,7 @@ class Table:
         scope = rows if scope is None else scope
         touched = self.partitions_of(scope)
         survivors = self.read(touched).join(scope.select(*key), list(key), "left_anti")
-        if touched:
-            self.overwrite_partitions(touched, survivors.unionByName(rows.select(*self._types)))
+        self.overwrite_partitions(touched, survivors.unionByName(rows.select(*self._types)))
 
     def overwrite_partitions(self, partitions: Collection[int], rows: DataFrame) -> None:
         """Replace the content of these partitions with `rows`, which may be computed from them."""
@@ -157,7 +159,7 @@ class Table:
             self.append(rows)
             return
         stage = Scratch(self.spark, f"{self.path}/{_STAGING}")
-        self._write(self._arranged(rows), stage.path, "error")
+        self._write(self._gathered(rows), stage.path, "error")
         for partition in doomed - self._partitions_in(stage):
             Folder(self.spark, f"{stage.path}/{self.layout.column}={partition}").create()
         stage.mark(_READY)
@@ -180,7 +182,9 @@ class Table:
         Rows are hashed by `key` into lanes, and each lane takes every n-th number after the highest stored
         id. So no task numbers all rows, and a task that is run again hands out the same ids.
         """
-        lowest, highest = self.read().selectExpr(f"coalesce(min({column}), 0)", f"coalesce(max({column}), 0)").first()
+        lowest = highest = 0
+        if self._folder.exists():
+            lowest, highest = self.read().selectExpr(f"nvl(min({column}), 0)", f"nvl(max({column}), 0)").first()
         # Imported ids may reach the top of the range; then new ones count down from the lowest.
         start = f"{highest}L +" if highest < max(2**62, -lowest) else f"{lowest}L -"
         lanes, listed = 16 * shuffle_partitions(self.spark), ", ".join(key)
@@ -204,16 +208,17 @@ class Table:
         self.catalog_name = name
         self._refresh_catalog()
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Rows in the declared types, gathered into well-sized files; Spark splits a partition that is large."""
-        typed = rows.selectExpr(*(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in self._types.items()))
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        """The declared columns in their declared types, and the partition column."""
+        columns = [f"CAST({name} AS {data_type}) AS {name}" for name, data_type in self._types.items()]
+        return rows.selectExpr(*columns, *(f"{self.layout.expression} AS {name}" for name in self._partition_by))
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Typed rows, gathered into well-sized and sorted files. Spark splits a partition that is large."""
         if not self.layout:
-            return typed.hint("rebalance")
-        return (
-            typed.selectExpr("*", f"{self.layout.expression} AS {self.layout.column}")
-            .hint("rebalance", self.layout.column)
-            .sortWithinPartitions(self.layout.column, *self._sort_by)
-        )
+            return self._typed(rows).hint("rebalance")
+        column = self.layout.column
+        return self._typed(rows).hint("rebalance", column).sortWithinPartitions(column, *self._sort_by)
 
     def _publish(self, stage: Folder) -> None:
         # A dynamic overwrite passes over partitions for which it has no rows.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratelake.operators.medians import with_median_band
+from ratelake.operators.medians import Medians
 from ratelake.operators.skew import lookup
 from ratelake.operators.ticks import with_previous_tick, with_rate_date
 from ratelake.schemas import KEY, PAIR, SERIES
@@ -26,7 +26,7 @@ def tick_moves(ticks: DataFrame) -> DataFrame:
     `step` is measured from the tick before, and `offset` from the median of its source, pair and UTC day.
     """
     dated = with_rate_date(ticks)
-    levels = with_median_band(dated, KEY, "exchange_rate").groupBy(*KEY).agg(F.expr("median(banded) AS level"))
+    levels = Medians(dated, KEY).band(dated, "exchange_rate").groupBy(*KEY).agg(F.expr("median(banded) AS level"))
     return lookup(with_previous_tick(dated, ["exchange_rate"]), levels, KEY, "inner").selectExpr(
         "tick_id",
         *SERIES,

@@ -1,8 +1,7 @@
 """One market rate per date and currency out of many sources, and how far each source lies from it.
 
 `votes` hold one rate per source, date and currency. The votes on a date and currency grow with the
-sources, so their median goes through `with_median_band`. The votes of one source are bounded by the
-calendar and the currency dimension, so Spark's own exact median serves there.
+sources, and one source may cast a large share of all, so every median goes through `Medians`.
 """
 
 from collections.abc import Sequence
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ratelake.config import PIVOT
 from ratelake.operators.currencies import for_pairs
-from ratelake.operators.medians import with_median_band
+from ratelake.operators.medians import Medians
 from ratelake.operators.quotes import usable_quotes, winning_quotes
 from ratelake.operators.skew import lookup
 from ratelake.workspace import materialize
@@ -21,7 +20,7 @@ MARKET = ("rate_date", "quote_currency")
 
 
 def source_votes(raw_quotes: DataFrame, known_codes: Sequence[str]) -> DataFrame:
-    """Each source's final rate for every date and known currency, stored because all users read it twice."""
+    """Each source's final rate for every date and known currency, stored because all users read it more than once."""
     currencies = [code for code in known_codes if code != PIVOT]
     return materialize(winning_quotes(for_pairs(usable_quotes(raw_quotes), quotes=currencies)))
 
@@ -29,7 +28,8 @@ def source_votes(raw_quotes: DataFrame, known_codes: Sequence[str]) -> DataFrame
 def consensus_rates(votes: DataFrame) -> DataFrame:
     """The exact median, the extremes and the number of the votes on each date and currency."""
     return (
-        with_median_band(votes, MARKET, "exchange_rate")
+        Medians(votes, MARKET)
+        .band(votes, "exchange_rate")
         .groupBy(*MARKET)
         .agg(
             F.expr("count(*) AS source_count"),
@@ -43,13 +43,16 @@ def consensus_rates(votes: DataFrame) -> DataFrame:
 def source_deviation(votes: DataFrame, min_sources: int = 3, outlier_pct: float = 1.0) -> DataFrame:
     """Each source's median and largest percent distance from the consensus, and its number of outliers."""
     consensus = consensus_rates(votes).where(F.col("source_count") >= min_sources)
+    deviations = lookup(votes, consensus, MARKET, "inner").selectExpr(
+        "source_id", "abs(exchange_rate / consensus_rate - 1) * 100 AS deviation"
+    )
     return (
-        lookup(votes, consensus, MARKET, "inner")
-        .selectExpr("source_id", "abs(exchange_rate / consensus_rate - 1) * 100 AS deviation")
+        Medians(votes, ["source_id"])
+        .band(deviations, "deviation")
         .groupBy("source_id")
         .agg(
             F.expr("count(*) AS quotes_compared"),
-            F.expr("median(deviation) AS median_deviation_pct"),
+            F.expr("median(banded) AS median_deviation_pct"),
             F.expr("max(deviation) AS max_deviation_pct"),
             F.count_if(F.col("deviation") > outlier_pct).alias("outliers"),
         )
@@ -63,16 +66,18 @@ def weighted_consensus(votes: DataFrame, iterations: int = 5) -> DataFrame:
     typically do. Each iteration stores only the new centres, one row per date and currency.
     """
     centres = (
-        with_median_band(votes, MARKET, "exchange_rate")
+        Medians(votes, MARKET)
+        .band(votes, "exchange_rate")
         .groupBy(*MARKET)
         .agg(F.expr("count(*) AS source_count"), F.expr("median(ln(banded)) AS centre"))
     )
     logs = votes.selectExpr("source_id", *MARKET, "ln(exchange_rate) AS log_rate")
+    by_source = Medians(votes, ["source_id"])
     for _ in range(iterations):
         errors = logs.join(materialize(centres), list(MARKET)).selectExpr("*", "log_rate - centre AS error")
-        spreads = errors.groupBy("source_id").agg(F.expr("median(abs(error)) AS spread"))
+        spreads = by_source.band(errors, "abs(error)").groupBy("source_id").agg(F.expr("median(banded) AS spread"))
         centres = (
-            errors.join(spreads, "source_id")
+            lookup(errors, spreads, ["source_id"], "inner")
             .selectExpr("*", "1 / (1E-8 + spread * spread + error * error) AS weight")
             .groupBy(*MARKET)
             .agg(F.expr("count(*) AS source_count"), F.expr("sum(weight * log_rate) / sum(weight) AS centre"))

@@ -83,8 +83,8 @@ def at_tick(sales: DataFrame, ticks: DataFrame, max_age: timedelta = timedelta(h
     events = sale_events.unionByName(tick_events.distinct(), allowMissingColumns=True)
     is_fresh = f"unix_micros(sold_at) - unix_micros(last_tick.quoted_at) <= {max_age // timedelta(microseconds=1)}"
     return (
-        Timeline(events, ["micros", "is_sale", "id"])
-        .with_previous(events, _SERIES, "tick", "last_tick")
+        Timeline(events, _SERIES, ["micros", "is_sale", "id"])
+        .with_previous(events, "tick", "last_tick")
         .where("is_sale = 1")
         .selectExpr("id AS sale_id", "sold_at", "amount_local_currency", f"if({is_fresh}, last_tick, NULL) AS tick")
         .selectExpr("sale_id", "sold_at", "tick.*", "double(amount_local_currency) / tick.fx_to_eur AS amount_eur")

@@ -1,4 +1,4 @@
-"""Exact medians of groups that are too large for one task."""
+"""Exact medians of groups that may be too large for one task."""
 
 from collections.abc import Sequence
 
@@ -6,22 +6,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratelake.operators.skew import lookup
+from ratelake.workspace import materialize
 
 
-def with_median_band(rows: DataFrame, group: Sequence[str], value: str, accuracy: int = 10_000) -> DataFrame:
-    """Add `banded`: `value` clamped to a narrow band around the median of its group.
+class Medians:
+    """Prepares values for Spark's exact `median`, which holds all distinct values of a group in one task.
 
-    Spark's exact `median` holds all distinct values of a group in one task. A quantile sketch first finds
-    two values that are certain to enclose the middle ones, since its rank error is at most 1 / accuracy.
-    Clamping to them leaves the median as it is, but only about 6 / accuracy of the values distinct, so
-    `median(banded)` is exact and small. The same holds for any increasing function of `banded`.
+    For each group of `rows` with more than `max_values` rows, a quantile sketch finds two values that are
+    certain to enclose the middle ones, since its rank error is at most 1 / accuracy. Clamping to that band
+    leaves the median as it is, but only about 6 / accuracy of the values distinct.
     """
-    # At 6 the band already spans the whole group.
-    accuracy = max(accuracy, 6)
-    margin = 3 / accuracy
-    bands = rows.groupBy(*group).agg(
-        F.expr(f"percentile_approx({value}, array({0.5 - margin}D, {0.5 + margin}D), {accuracy}) AS band")
-    )
-    return lookup(rows, bands, group, "inner").selectExpr(
-        "* EXCEPT (band)", f"least(greatest({value}, band[0]), band[1]) AS banded"
-    )
+
+    def __init__(self, rows: DataFrame, group: Sequence[str], max_values: int = 50_000, accuracy: int = 10_000):
+        self._group = group
+        # At 6 the band already spans the whole group.
+        self._accuracy = max(accuracy, 6)
+        large = rows.groupBy(*group).count().where(f"count > {max_values:d}").drop("count")
+        self._large = None if large.isEmpty() else materialize(large)
+
+    def band(self, rows: DataFrame, value: str) -> DataFrame:
+        """Add `banded`, whose median in each group is that of `value`. So is that of any increasing function of it."""
+        if self._large is None:
+            return rows.selectExpr("*", f"{value} AS banded")
+        margin = 3 / self._accuracy
+        edges = f"percentile_approx({value}, array({0.5 - margin}D, {0.5 + margin}D), {self._accuracy}) AS band"
+        bands = rows.join(self._large, list(self._group), "left_semi").groupBy(*self._group).agg(F.expr(edges))
+        # Small groups have a null band, which `greatest` and `least` skip.
+        return lookup(rows, bands, self._group).selectExpr(
+            "* EXCEPT (band)", f"least(greatest({value}, band[0]), band[1]) AS banded"
+        )

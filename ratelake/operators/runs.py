@@ -32,9 +32,9 @@ def attempts(run_log: DataFrame) -> DataFrame:
     timed = run_log.where("execution_date IS NOT NULL").selectExpr(
         "id", *STEP, "status", "execution_date", "unix_micros(execution_date) AS micros"
     )
-    backwards = Timeline(timed, ["micros", "id"], descending=True)
+    backwards = Timeline(timed, STEP, ["micros", "id"], descending=True)
     return (
-        backwards.with_previous(timed, STEP, "struct(id, status, micros)", "following")
+        backwards.with_previous(timed, "struct(id, status, micros)", "following")
         .where("status = 'running'")
         .selectExpr("*", "if(following.status IN ('success', 'failed'), following, NULL) AS ending")
         .selectExpr(
@@ -51,13 +51,13 @@ def attempts(run_log: DataFrame) -> DataFrame:
 def failure_streaks(run_log: DataFrame) -> DataFrame:
     """Each failure with the last success before it, in order of id, and the failures since then."""
     outcomes = run_log.where("status IN ('success', 'failed')")
-    timeline = Timeline(outcomes, ["id"])
+    timeline = Timeline(outcomes, STEP, ["id"])
     failures = (
-        timeline.with_previous(outcomes, STEP, "if(status = 'success', id, NULL)", "last_success_id")
+        timeline.with_previous(outcomes, "if(status = 'success', id, NULL)", "last_success_id")
         .where("status = 'failed'")
         .selectExpr("id", *STEP, "execution_date", "error_message", "last_success_id")
     )
-    return timeline.with_row_number(failures, [*STEP, "last_success_id"], "failures_in_a_row")
+    return timeline.with_row_number(failures, "failures_in_a_row", restart_by=["last_success_id"])
 
 
 def step_reliability(run_log: DataFrame) -> DataFrame:

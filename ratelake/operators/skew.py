@@ -1,14 +1,18 @@
 """Joins and ordered scans that stay parallel when one key holds a large share of the rows."""
 
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ratelake.functions.sql import bind
 from ratelake.session import shuffle_partitions
 
-_BLOCKS_PER_TASK = 4
-_MAX_BLOCKS = 16384
+# A key is hot if it is drawn this often; with 32 draws per task that is an eighth of a task's fair share.
+_HOT_DRAWS = 4
+_DRAWS_PER_TASK = 32
+_MAX_DRAWS = 16_384
 
 
 def lookup(rows: DataFrame, details: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -22,67 +26,70 @@ def lookup(rows: DataFrame, details: DataFrame, on: Sequence[str], how: str = "l
 
 
 class Timeline:
-    """Looks back along the ordered rows of each key without sending a whole key to one task.
+    """Looks back along the ordered rows of each key without sending a hot key to one task.
 
-    The order is cut into blocks of about equal size at positions taken from `sample`. A window runs
-    inside each key and block, and starts from one extra row that sums up the key's earlier blocks. So
-    the largest group is one block, and a key has at most one summary per block. The cuts affect only the
-    balance, never the result.
+    A bounded draw from `sample` finds the hot keys, and cuts each at its drawn rows into blocks of about
+    equal size. A window runs inside each key and block, and starts from one extra row that sums up the
+    key's earlier blocks. Other keys stay whole and cost no more than a plain window. The draw affects
+    only the balance, never the result.
 
     `order` lists non-null bigint expressions that together tell the rows of a key apart.
     """
 
-    def __init__(self, sample: DataFrame, order: Sequence[str], descending: bool = False):
-        self._position = "array({})".format(", ".join(f"~({part})" if descending else part for part in order))
-        blocks = min(_BLOCKS_PER_TASK * shuffle_partitions(sample.sparkSession), _MAX_BLOCKS)
-        drawn = sample.selectExpr(f"{self._position} AS cut").orderBy(F.xxhash64("cut")).take(blocks - 1)
-        self._block = _binary_search(sorted(row.cut for row in drawn), "_position")
+    def __init__(self, sample: DataFrame, keys: Sequence[str], order: Sequence[str], descending: bool = False):
+        self._keys = list(keys)
+        self._order = [f"~({part})" if descending else part for part in order]
+        self._key_hash = f"xxhash64({', '.join(keys)})"
+        self._position = f"array({self._key_hash}, {', '.join(self._order)})"
 
-    def with_previous(self, rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+        draws = min(_DRAWS_PER_TASK * shuffle_partitions(sample.sparkSession), _MAX_DRAWS)
+        drawn = sample.selectExpr(f"{self._position} AS cut").orderBy(F.expr("xxhash64(cut)")).take(draws)
+        frequency = Counter(row.cut[0] for row in drawn)
+        self._cuts = sorted(row.cut for row in drawn if frequency[row.cut[0]] >= _HOT_DRAWS)
+
+    def with_previous(self, rows: DataFrame, value: str, name: str) -> DataFrame:
         """Add `name`: the nearest non-null `value` among the earlier rows of the same key."""
-        block_end = F.expr("max_by(_value, if(_value IS NOT NULL, _position, NULL))")
-        return self._scan(rows, keys, value, name, block_end, lambda column: F.last(column, ignorenulls=True))
+        block_end = f"max_by(_value, if(_value IS NOT NULL, {self._position}, NULL))"
+        return self._scan(rows, self._keys, value, name, block_end, "last(_value, true)")
 
-    def with_row_number(self, rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-        """Add `name`: the row's place among the rows of the same key, from 1."""
-        counted = self._scan(rows, keys, "1L", name, F.count("*"), F.sum)
+    def with_row_number(self, rows: DataFrame, name: str, restart_by: Sequence[str] = ()) -> DataFrame:
+        """Add `name`: the row's place, from 1, among the rows with the same key and `restart_by` values."""
+        counted = self._scan(rows, [*self._keys, *restart_by], "1L", name, "count(*)", "sum(_value)")
         return counted.withColumn(name, F.expr(f"coalesce({name}, 0) + 1"))
 
     def _scan(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        value: str,
-        name: str,
-        block_summary: Column,
-        combine: Callable[[str], Column],
+        self, rows: DataFrame, keys: Sequence[str], value: str, name: str, block_summary: str, combine: str
     ) -> DataFrame:
-        placed = rows.selectExpr("*", f"{self._position} AS _position", f"{value} AS _value")
-        placed = placed.selectExpr("*", f"{self._block} AS _block")
+        valued = rows.selectExpr("*", f"{value} AS _value")
+        if not self._cuts:
+            return valued.withColumn(name, F.expr(combine).over(_before(keys, self._order))).drop("_value")
 
-        earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+        is_hot = f"{self._key_hash} IN ({', '.join(sorted({f'{cut[0]}L' for cut in self._cuts}))})"
+        block = f"if({is_hot}, {_binary_search(self._cuts, self._position)}, 0) AS _block"
         openings = (
-            placed.groupBy(*keys, "_block")
-            .agg(block_summary.alias("_value"))
-            .withColumn("_value", combine("_value").over(earlier_blocks))
-            .where("_value IS NOT NULL")
+            valued.where(is_hot)
+            .selectExpr("*", block)
+            .groupBy(*keys, "_block")
+            .agg(F.expr(f"{block_summary} AS _value"), F.expr("true AS _is_opening"))
+            .withColumn("_value", F.expr(combine).over(_before(keys, ["_block"])))
         )
-
-        # An opening has no position, so it sorts before the rows of its block.
-        block = Window.partitionBy(*keys, "_block").orderBy("_position")
+        # An opening is null in all other columns, so it sorts before the rows of its block.
         return (
-            placed.unionByName(openings, allowMissingColumns=True)
-            .withColumn(name, combine("_value").over(block.rowsBetween(Window.unboundedPreceding, -1)))
-            .where("_position IS NOT NULL")
-            .drop("_position", "_value", "_block")
+            valued.selectExpr("*", block)
+            .unionByName(openings, allowMissingColumns=True)
+            .withColumn(name, F.expr(combine).over(_before([*keys, "_block"], self._order)))
+            .where("_is_opening IS NULL")
+            .drop("_value", "_block", "_is_opening")
         )
 
 
+def _before(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*map(F.expr, order)).rowsBetween(Window.unboundedPreceding, -1)
+
+
 def _binary_search(cuts: list[list[int]], position: str) -> str:
     """An expression for the number of the sorted cuts that lie at or before `position`."""
-    if not cuts:
-        return "0"
-    listed = ", ".join("array({})".format(", ".join(f"{part}L" for part in cut)) for cut in cuts)
+    listed = f"from_json('{cuts}', 'array<array<bigint>>')"
     steps = ", ".join(str(1 << bit) for bit in reversed(range(len(cuts).bit_length())))
-    advance = f"if(get(array({listed}), found + step - 1) <= {position}, found + step, found)"
-    return f"aggregate(array({steps}), 0, (found, step) -> {advance})"
+    advance = f"if(get({listed}, found + step - 1) <= position, found + step, found)"
+    return bind("position", position, f"aggregate(array({steps}), 0, (found, step) -> {advance})")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratelake.functions.codes import is_usable_rate
@@ -32,22 +32,36 @@ def last_ticks(ticks: DataFrame, by: Sequence[str] = SERIES) -> DataFrame:
     return last.selectExpr(*by, "tick.tick_id", "tick.quoted_at", "tick.exchange_rate")
 
 
-def hourly_bars(ticks: DataFrame) -> DataFrame:
-    """Open, high, low, close and mean of the distinct ticks of each pair in each UTC hour."""
-    return ticks.groupBy(*SERIES, F.expr(f"{utc_hour('quoted_at')} AS hour_start")).agg(
-        F.expr(f"min_by(exchange_rate, {TICK_ORDER}) AS open_rate"),
-        F.expr("max(exchange_rate) AS high_rate"),
-        F.expr("min(exchange_rate) AS low_rate"),
-        F.expr(f"max_by(exchange_rate, {TICK_ORDER}) AS close_rate"),
-        F.expr("avg(exchange_rate) AS avg_rate"),
-        F.expr("count(*) AS tick_count"),
+def as_bars(ticks: DataFrame) -> DataFrame:
+    """Each tick as the hourly bar of that tick alone. A bar remembers the places of its first and last tick."""
+    return ticks.selectExpr(
+        *SERIES,
+        f"{utc_hour('quoted_at')} AS hour_start",
+        *(f"exchange_rate AS {name}_rate" for name in ("open", "high", "low", "close", "avg")),
+        "1L AS tick_count",
+        f"{TICK_ORDER} AS first_tick",
+        f"{TICK_ORDER} AS last_tick",
+    )
+
+
+def merge_bars(bars: DataFrame) -> DataFrame:
+    """One bar per source, pair and hour, from bars that have no tick in common."""
+    return bars.groupBy(*SERIES, "hour_start").agg(
+        F.expr("min_by(open_rate, first_tick) AS open_rate"),
+        F.expr("max(high_rate) AS high_rate"),
+        F.expr("min(low_rate) AS low_rate"),
+        F.expr("max_by(close_rate, last_tick) AS close_rate"),
+        F.expr("if(count(*) = 1, max(avg_rate), sum(avg_rate * tick_count) / sum(tick_count)) AS avg_rate"),
+        F.expr("sum(tick_count) AS tick_count"),
+        F.expr("min(first_tick) AS first_tick"),
+        F.expr("max(last_tick) AS last_tick"),
     )
 
 
 def with_previous_tick(ticks: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Add `previous`, a struct of `fields` from the pair's tick just before. Ticks must be distinct."""
-    timeline = Timeline(ticks, ["unix_micros(quoted_at)", "tick_id"])
-    return timeline.with_previous(ticks, SERIES, f"struct({', '.join(fields)})", "previous")
+    timeline = Timeline(ticks, SERIES, ["unix_micros(quoted_at)", "tick_id"])
+    return timeline.with_previous(ticks, f"struct({', '.join(fields)})", "previous")
 
 
 def jumps(compared: DataFrame, threshold_pct: float = 1.0) -> DataFrame:
@@ -62,25 +76,29 @@ def jumps(compared: DataFrame, threshold_pct: float = 1.0) -> DataFrame:
     ).where(F.abs("change_pct") > threshold_pct)
 
 
-def activity_slots(ticks: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Condense a source's distinct ticks into clock slots as long as the gap; no session ends inside one."""
-    return ticks.groupBy("source_id", F.expr(f"{utc_floor('quoted_at', gap_seconds)} AS slot_start")).agg(
-        F.expr("min(quoted_at) AS first_tick_at"),
-        F.expr("max(quoted_at) AS last_tick_at"),
-        F.expr("count(*) AS tick_count"),
+def activity_spans(ticks: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Condense a source's distinct ticks by clock slots as long as the gap; no session ends inside one."""
+    return (
+        ticks.groupBy("source_id", F.expr(f"{utc_floor('quoted_at', gap_seconds)} AS slot"))
+        .agg(
+            F.expr("min(quoted_at) AS first_tick_at"),
+            F.expr("max(quoted_at) AS last_tick_at"),
+            F.expr("count(*) AS tick_count"),
+        )
+        .drop("slot")
     )
 
 
-def sessions(slots: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Join `activity_slots` into sessions, which end at a silence longer than the gap.
+def merge_sessions(spans: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Join a source's spans and sessions wherever the silence between them is no longer than the gap.
 
-    The clock bounds a source's slots, however many ticks it sends.
+    The clock bounds the number of a source's spans, however many ticks it sends.
     """
-    in_order = Window.partitionBy("source_id").orderBy("slot_start")
-    silence = F.unix_micros("first_tick_at") - F.unix_micros(F.lag("last_tick_at").over(in_order))
+    in_order = "PARTITION BY source_id ORDER BY first_tick_at, last_tick_at"
+    active_until = f"max(last_tick_at) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return (
-        slots.withColumn("starts_anew", silence > gap_seconds * 1_000_000)
-        .withColumn("session", F.count_if("starts_anew").over(in_order))
+        spans.selectExpr("*", f"unix_micros(first_tick_at) - unix_micros({active_until}) AS silence")
+        .selectExpr("*", f"count_if(silence > {gap_seconds * 1_000_000}) OVER ({in_order}) AS session")
         .groupBy("source_id", "session")
         .agg(
             F.expr("min(first_tick_at) AS first_tick_at"),

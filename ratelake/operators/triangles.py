@@ -5,12 +5,14 @@ All work happens inside a source's day, whose size the currency dimension bounds
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratelake.functions.codes import CURRENCY_PAIR
 from ratelake.functions.exact import from_units, quotient_units, to_units
+from ratelake.functions.sql import literal
 from ratelake.operators.currencies import for_pairs, normalize_codes
-from ratelake.schemas import KEY, SOURCE_DAY
+from ratelake.schemas import KEY, PAIR, SOURCE_DAY
 
 # A triangle is broken from a gap of 0.001 percent on, here in millionths of a percent.
 BROKEN_GAP = 1000
@@ -23,7 +25,8 @@ def triangulation(daily: DataFrame, base: str = "EUR", via: str = "SEK", quote:
     """Compare base/quote with base/via times via/quote on every day that has all three."""
     base, via, quote = normalize_codes([base, via, quote])
     legs = _legs(daily, {"stored_rate": (base, quote), "first_leg": (base, via), "second_leg": (via, quote)})
-    return legs.selectExpr("*", f"{_gap('stored_rate', 'first_leg', 'second_leg')} AS gap").selectExpr(
+    gap = _gap(to_units("stored_rate"), to_units("first_leg"), to_units("second_leg"))
+    return legs.selectExpr("*", f"{gap} AS gap").selectExpr(
         *SOURCE_DAY,
         "stored_rate",
         "try_cast(first_leg * second_leg AS DECIMAL(18, 8)) AS calculated_rate",
@@ -51,13 +54,22 @@ def triangulation_audit(daily: DataFrame) -> DataFrame:
     when it has at least two and all are broken.
     """
     # Doubles suffice to clear a triangle whose gap is well under the limit, as nearly all are.
-    is_clear = f"abs(rate - first_rough * second_rough) < rate * {BROKEN_GAP * 0.9}E-8"
+    is_doubtful = f"abs(units * 1E8 - double(first_leg) * second_leg) >= units * {BROKEN_GAP * 0.9}D"
     return (
-        _detours(daily)
-        .selectExpr(*KEY, "exchange_rate", f"if({is_clear}, 0, {_gap('exchange_rate', 'first_leg', 'second_leg')}) AS gap")
-        .groupBy(*KEY, "exchange_rate")
+        _with_neighbours(daily)
+        .selectExpr("*", "posexplode(leaving_to) AS (place, via)")
+        .selectExpr(
+            "*", "leaving[place] AS first_leg", "get(arriving, int(array_position(arriving_from, via)) - 1) AS second_leg"
+        )
+        .where(is_doubtful)
+        .selectExpr(
+            *KEY,
+            f"{from_units('units')} AS exchange_rate",
+            "size(array_intersect(leaving_to, arriving_from)) AS triangles",
+            f"{_gap('units', 'first_leg', 'second_leg')} AS gap",
+        )
+        .groupBy(*KEY, "exchange_rate", "triangles")
         .agg(
-            F.expr("int(count(*)) AS triangles"),
             F.expr(f"int(count_if(gap >= {BROKEN_GAP})) AS broken_triangles"),
             F.expr(f"{from_units('max(gap)', 18, 6)} AS worst_gap_pct"),
         )
@@ -66,25 +78,19 @@ def triangulation_audit(daily: DataFrame) -> DataFrame:
     )
 
 
-def _detours(daily: DataFrame) -> DataFrame:
-    """Each rate A/C once for every B with rates A/B and B/C that day. One shuffle, by source and day."""
-    leaving = F.expr("collect_list(struct(quote_currency AS via, exchange_rate AS first_leg, rate AS first_rough))")
-    same_base = Window.partitionBy(*SOURCE_DAY, "base_currency")
-    same_quote = Window.partitionBy(*SOURCE_DAY, "quote_currency")
+def _with_neighbours(daily: DataFrame) -> DataFrame:
+    """Each rate A/C, in units, with that day's rates leaving A and arriving at C. One shuffle, by source and day."""
+    same_base, same_quote = (f"OVER (PARTITION BY source_id, rate_date, {side})" for side in PAIR)
     return (
-        daily.repartition(*SOURCE_DAY)
-        .selectExpr(*KEY, "exchange_rate", "double(exchange_rate) AS rate")
-        .withColumn("leaving", leaving.over(same_base))
-        .withColumns(
-            {
-                "arriving_from": F.collect_list("base_currency").over(same_quote),
-                "arriving": F.expr("collect_list(struct(exchange_rate, rate))").over(same_quote),
-            }
+        daily.selectExpr(*KEY, f"{to_units('exchange_rate')} AS units")
+        .repartition(*SOURCE_DAY)
+        .selectExpr(
+            "*",
+            f"collect_list(quote_currency) {same_base} AS leaving_to",
+            f"collect_list(units) {same_base} AS leaving",
+            f"collect_list(base_currency) {same_quote} AS arriving_from",
+            f"collect_list(units) {same_quote} AS arriving",
         )
-        .selectExpr("*", "inline(leaving)")
-        .where("array_contains(arriving_from, via)")
-        .selectExpr("*", "arriving[array_position(arriving_from, via) - 1] AS arrival")
-        .selectExpr("*", "arrival.exchange_rate AS second_leg", "arrival.rate AS second_rough")
     )
 
 
@@ -92,15 +98,13 @@ def _legs(daily: DataFrame, pairs: Mapping[str, tuple[str, str]]) -> DataFrame:
     """One row per source and day that has all the named pairs, with a column for each."""
     bases, quotes = zip(*pairs.values())
     columns = (
-        F.max(F.when((F.col("base_currency") == base) & (F.col("quote_currency") == quote), F.col("exchange_rate"))).alias(
-            name
-        )
+        F.expr(f"max(exchange_rate) FILTER (WHERE {CURRENCY_PAIR} = {literal(f'{base}/{quote}')}) AS {name}")
         for name, (base, quote) in pairs.items()
     )
     return for_pairs(daily, bases, quotes).groupBy(*SOURCE_DAY).agg(*columns).dropna()
 
 
 def _gap(stored: str, first_leg: str, second_leg: str) -> str:
-    """100 * |stored - first_leg * second_leg| / stored, in millionths."""
-    product = f"CAST({to_units(first_leg)} AS DECIMAL(18, 0)) * {to_units(second_leg)}"
-    return quotient_units(f"abs({to_units(stored)} * 100000000BD - {product})", to_units(stored), scale=0)
+    """100 * |stored - first_leg * second_leg| / stored in millionths, from the three rates in units."""
+    miss = f"abs({stored} * 100000000BD - CAST({first_leg} AS DECIMAL(18, 0)) * {second_leg})"
+    return quotient_units(miss, stored, scale=0)

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from ratelake.operators.runs import STEP, failure_streaks
 from ratelake.operators.skew import lookup
+from ratelake.session import concurrently
 from ratelake.streaming.job import StreamJob
+from ratelake.warehouse.run_log import BY_LOG_MONTH
 from ratelake.warehouse.table import ByHash, Table
 from ratelake.workspace import Scratch
 
@@ -15,28 +17,40 @@ _FIELDS = "id bigint, source_id bigint, etl_step string, execution_date timestam
 class FailureAlerts(StreamJob):
     """One alert per failed step, with the number of failures in a row. It keeps a table and sends nothing.
 
-    A late success splits a streak and a late failure lengthens one. So all outcomes are kept, and a batch
-    recounts each step that it touches from the last success before its earliest row.
+    A batch normally needs only the *tail* of each step that it touches: its rows from the last success on.
+    A row that arrives after a later success splits or lengthens an older streak, so all outcomes are kept
+    too, and read for those steps alone.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        by_source = ByHash("source_bucket", "source_id")
-        self.outcomes = Table(spark, f"{folder}/outcomes", f"{_FIELDS}, status string", by_source)
-        self.alerts = Table(
-            spark, f"{folder}/failure_alerts", f"{_FIELDS}, last_success_id bigint, failures_in_a_row bigint", by_source
-        )
+        self.outcomes = Table(spark, f"{folder}/outcomes", f"{_FIELDS}, status string", BY_LOG_MONTH, STEP)
+        self.tails = Table(spark, f"{folder}/tails", f"{_FIELDS}, status string", ByHash("source_bucket", "source_id"))
+        alert = f"{_FIELDS}, last_success_id bigint, failures_in_a_row bigint"
+        self.alerts = Table(spark, f"{folder}/failure_alerts", alert, BY_LOG_MONTH)
 
     def updates(self, stream: DataFrame) -> DataFrame:
-        return stream.where("status IN ('success', 'failed')")
+        outcomes = stream.where("status IN ('success', 'failed')")
+        return outcomes.selectExpr("id", *STEP, "execution_date", "error_message", "status")
 
     def apply(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        self.outcomes.insert_missing(batch, ["id"])
         earliest = batch.groupBy(*STEP).agg(F.expr("min(id) AS earliest_id"))
-        touched = lookup(self.outcomes.read_for_update(batch), earliest, STEP, "inner")
-        restarts = touched.groupBy(*STEP).agg(F.expr("max(if(status = 'success' AND id < earliest_id, id, NULL)) AS from_id"))
-        open_ended = scratch.keep(lookup(touched, restarts, STEP).where("from_id IS NULL OR id >= from_id"))
-        self.alerts.replace(failure_streaks(open_ended), ["id"], scope=open_ended.where("status = 'failed'"))
+        tails = lookup(self.tails.read_for_update(batch), earliest, STEP, "inner")
+        late_steps = tails.where("status = 'success' AND id >= earliest_id").select(*STEP)
+        known = batch.unionByName(tails.drop("earliest_id"))
+        if not late_steps.isEmpty():
+            known = known.unionByName(lookup(self.outcomes.read(), late_steps, STEP, "left_semi"))
+        known = scratch.keep(known.distinct())
+
+        # Tails are written last, as a replay relies on the outcomes for whatever they no longer hold.
+        # It appends its batch a second time, which is harmless: rows are made distinct when read.
+        concurrently(
+            self.spark,
+            lambda: self.alerts.replace(failure_streaks(known), ["id"], scope=known.where("status = 'failed'")),
+            lambda: self.outcomes.append(batch),
+        )
+        restarts = known.where("status = 'success'").groupBy(*STEP).agg(F.expr("max(id) AS from_id"))
+        self.tails.replace(lookup(known, restarts, STEP).where("from_id IS NULL OR id >= from_id"), STEP, scope=earliest)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -9,50 +9,38 @@ from ratelake.config import START_DATE
 from ratelake.operators.conversion import at_exact_date, daily_revenue
 from ratelake.operators.lookups import between_dates
 from ratelake.streaming.job import StreamJob
-from ratelake.warehouse.table import ByDate, Table
+from ratelake.streaming.totals import RunningTotals
+from ratelake.warehouse.table import ByDate
 from ratelake.workspace import Scratch
 
-_KEY = ("sale_date", "currency")
 _MEASURES = ("sale_count", "converted_count", "revenue_eur")
 
 
 class SalesTotals(StreamJob):
     """Sales and euro revenue per date and currency, converted at the `daily` rates of the exact date.
 
-    The table is the only state. A total remembers the last batch added to it, so a replay adds nothing.
+    The table is the only state, and a batch reads only the rates of its own dates.
     """
 
     def __init__(self, daily: DataFrame, folder: str, since: date = START_DATE):
         super().__init__(daily.sparkSession, folder)
         self.daily = daily
         self.since = since
-        self.totals = Table(
-            self.spark,
-            f"{folder}/sales_totals",
-            "sale_date date, currency string, sale_count bigint, converted_count bigint, revenue_eur decimal(28,2), "
-            "last_batch_id bigint",
-            ByDate("sale_year", "sale_date", "year"),
-        )
+        schema = "sale_date date, currency string, sale_count bigint, converted_count bigint, revenue_eur decimal(28,2)"
+        self.totals = RunningTotals(self.spark, f"{folder}/totals", schema, ByDate("sale_year", "sale_date", "year"))
 
     def updates(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.col("sale_date") >= self.since).drop("sold_at", "product_id")
 
     def apply(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         first, last = batch.selectExpr("min(sale_date)", "max(sale_date)").first()
-        if first is None:
-            return
-        converted = at_exact_date(batch, between_dates(self.daily, first, last), self.since)
-        increments = daily_revenue(converted).withColumn("last_batch_id", F.lit(batch_id))
-
-        self.totals.recover()
-        touched = self.totals.partitions_between(first, last)
-        stored = self.totals.read(touched)
-        summed = (
-            stored.unionByName(increments.join(stored, [*_KEY, "last_batch_id"], "left_anti"))
-            .groupBy(*_KEY)
-            .agg(*(F.sum(name).alias(name) for name in _MEASURES), F.max("last_batch_id").alias("last_batch_id"))
-        )
-        self.totals.overwrite_partitions(touched, summed)
+        if first is not None:
+            converted = at_exact_date(batch, between_dates(self.daily, first, last), self.since)
+            self.totals.add(scratch.keep(daily_revenue(converted)), batch_id, _add_up)
 
     def result(self) -> DataFrame:
-        return self.totals.read().drop("last_batch_id")
+        return self.totals.read()
+
+
+def _add_up(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("sale_date", "currency").agg(*(F.expr(f"sum({name}) AS {name}") for name in _MEASURES))

@@ -7,7 +7,9 @@ from ratelake.functions.dates import utc_date
 from ratelake.operators import ticks
 from ratelake.operators.skew import lookup
 from ratelake.schemas import KEY, SERIES
+from ratelake.session import concurrently
 from ratelake.streaming.job import StreamJob
+from ratelake.streaming.totals import RunningTotals
 from ratelake.warehouse.table import ByDate, ByHash, Table
 from ratelake.workspace import Scratch
 
@@ -21,15 +23,23 @@ def _by_day(timestamp: str) -> ByDate:
     return ByDate("tick_day", utc_date(timestamp), "day")
 
 
-def _distinct_ticks(stream: DataFrame, max_lateness: str | None) -> DataFrame:
-    """Drop repeated ticks.
+def _first_sightings(stream: DataFrame, max_lateness: str | None) -> DataFrame:
+    """Each tick once, in the batch in which it first comes.
 
-    That takes one state entry per tick. With `max_lateness`, such as "3 days", older entries are dropped
-    and so are ticks later than that; without it every tick counts and the state keeps growing.
+    This is an aggregation rather than `dropDuplicates`, so that a flood of copies collapses before the
+    shuffle. It takes one state entry per tick. With `max_lateness`, such as "3 days", older entries are
+    dropped and so are ticks later than that; without it every tick counts and the state keeps growing.
     """
     if max_lateness:
         stream = stream.withWatermark("quoted_at", max_lateness)
-    return stream.dropDuplicates(["tick_id", "quoted_at"])
+    # In a stream, the current timestamp is that of the batch, and stays the same if the batch is replayed.
+    return (
+        stream.withColumn("seen_at", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg(F.expr("min(seen_at) = max(seen_at) AS is_first"))
+        .where("is_first")
+        .drop("is_first")
+    )
 
 
 class LatestRates(StreamJob):
@@ -56,41 +66,36 @@ class HourlyBars(StreamJob):
         super().__init__(spark, folder)
         self.max_lateness = max_lateness
         rates = ", ".join(f"{name}_rate double" for name in ("open", "high", "low", "close", "avg"))
-        schema = f"{_SERIES_FIELDS}, hour_start timestamp, {rates}, tick_count bigint"
-        self.bars = Table(spark, f"{folder}/hourly_bars", schema, _by_day("hour_start"))
+        edges = ", ".join(f"{name}_tick struct<quoted_at: timestamp, tick_id: bigint>" for name in ("first", "last"))
+        schema = f"{_SERIES_FIELDS}, hour_start timestamp, {rates}, tick_count bigint, {edges}"
+        self.bars = RunningTotals(spark, f"{folder}/hourly_bars", schema, _by_day("hour_start"))
 
     def updates(self, stream: DataFrame) -> DataFrame:
-        return ticks.hourly_bars(_distinct_ticks(ticks.valid_ticks(stream), self.max_lateness))
+        return ticks.as_bars(_first_sightings(ticks.valid_ticks(stream), self.max_lateness))
 
     def apply(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        self.bars.replace(batch, [*SERIES, "hour_start"])
+        self.bars.add(batch, batch_id, ticks.merge_bars)
 
     def result(self) -> DataFrame:
-        return self.bars.read()
+        return self.bars.read().drop("first_tick", "last_tick")
 
 
 class FeedSessions(StreamJob):
-    """The stretches in which each source is active.
-
-    The state holds half-hour slots, which a late tick can only extend. Sessions can merge, so they are
-    stitched anew from the slots of each source that a batch touches.
-    """
+    """The stretches in which each source is active. A late tick may extend one, or join two into one."""
 
     def __init__(self, spark: SparkSession, folder: str, max_lateness: str | None = None):
         super().__init__(spark, folder)
         self.max_lateness = max_lateness
-        self.slots = Table(spark, f"{folder}/slots", f"{_SPAN_FIELDS}, slot_start timestamp", _BY_SOURCE)
-        self.sessions = Table(spark, f"{folder}/sessions", _SPAN_FIELDS, _BY_SOURCE)
+        # A session is filed under the last day on which a tick could still join it.
+        open_until = f"last_tick_at + INTERVAL {ticks.SESSION_GAP_SECONDS} SECONDS"
+        self.sessions = RunningTotals(spark, f"{folder}/sessions", _SPAN_FIELDS, _by_day(open_until))
 
     def updates(self, stream: DataFrame) -> DataFrame:
         timed = stream.where("quoted_at IS NOT NULL").select("tick_id", "source_id", "quoted_at")
-        return ticks.activity_slots(_distinct_ticks(timed, self.max_lateness))
+        return _first_sightings(timed, self.max_lateness)
 
     def apply(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        self.slots.replace(batch, ["source_id", "slot_start"])
-        sources = batch.select("source_id").distinct()
-        slots = self.slots.read_for_update(sources).join(sources, "source_id", "left_semi")
-        self.sessions.replace(ticks.sessions(slots), ["source_id"], scope=sources)
+        self.sessions.add(ticks.activity_spans(batch), batch_id, ticks.merge_sessions, reaches_forward=True)
 
     def result(self) -> DataFrame:
         return self.sessions.read()
@@ -107,9 +112,9 @@ class JumpAlerts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, threshold_pct: float = 1.0):
         super().__init__(spark, folder)
         self.threshold_pct = threshold_pct
-        dated = f"{_TICK_FIELDS}, rate_date date"
-        self.history = Table(spark, f"{folder}/ticks", dated, _by_day("quoted_at"))
-        self.day_edges = Table(spark, f"{folder}/day_edges", dated, _by_day("quoted_at"))
+        dated, by_date = f"{_TICK_FIELDS}, rate_date date", ByDate("tick_day", "rate_date", "day")
+        self.history = Table(spark, f"{folder}/ticks", dated, by_date)
+        self.day_edges = Table(spark, f"{folder}/day_edges", dated, by_date)
         alert = f"{_TICK_FIELDS}, previous_rate double, change_pct double"
         self.alerts = Table(spark, f"{folder}/jump_alerts", alert, _by_day("quoted_at"))
 
@@ -117,8 +122,8 @@ class JumpAlerts(StreamJob):
         return ticks.with_rate_date(ticks.valid_ticks(stream))
 
     def apply(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        days = batch.select(*KEY).distinct()
-        same_days = lookup(self.history.read_for_update(batch), days, KEY, "left_semi")
+        days = scratch.keep(batch.select(*KEY).distinct())
+        same_days = self.history.read_for_update(days).join(days, list(KEY), "left_semi")
         self.day_edges.recover()
         edges = lookup(self.day_edges.read(), days.select(*SERIES).distinct(), SERIES, "left_semi")
         context = scratch.keep(
@@ -127,17 +132,23 @@ class JumpAlerts(StreamJob):
             .groupBy(*batch.columns)
             .agg(F.expr("max(is_new) AS is_new"))
         )
-        compared = ticks.with_previous_tick(context, ["exchange_rate", "is_new"])
-        decided = scratch.keep(compared.where("is_new OR previous.is_new"))
-        self.alerts.replace(ticks.jumps(decided, self.threshold_pct), ["tick_id"], scope=decided)
-
-        self.day_edges.replace(self._edges(lookup(context, days, KEY, "left_semi")), KEY, scope=self._edges(batch))
+        touched_edges = self._edges(context.join(days, list(KEY), "left_semi"))
         # A replayed batch is appended twice, which is harmless: ticks are made distinct when read.
-        self.history.append(batch)
+        concurrently(
+            self.spark,
+            lambda: self._decide(context, scratch),
+            lambda: self.day_edges.replace(touched_edges, KEY, scope=days),
+            lambda: self.history.append(context.where("is_new")),
+        )
 
     def result(self) -> DataFrame:
         return self.alerts.read().selectExpr("tick_id", "* EXCEPT (tick_id)")
 
+    def _decide(self, context: DataFrame, scratch: Scratch) -> None:
+        compared = ticks.with_previous_tick(context, ["exchange_rate", "is_new"])
+        decided = scratch.keep(compared.where("is_new OR previous.is_new"))
+        self.alerts.replace(ticks.jumps(decided, self.threshold_pct), ["tick_id"], scope=decided)
+
     @staticmethod
     def _edges(dated_ticks: DataFrame) -> DataFrame:
         tick = "struct(quoted_at, tick_id, exchange_rate)"

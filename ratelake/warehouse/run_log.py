@@ -18,6 +18,9 @@ logger = logging.getLogger(__name__)
 RUN = ("run_id", "source_id")
 OUTCOMES = "run_id bigint, source_id bigint, rows_processed bigint, error_message string"
 
+# Rows without a time are filed under the epoch.
+BY_LOG_MONTH = ByDate("log_month", f"coalesce({utc_date('execution_date')}, DATE '1970-01-01')")
+
 _MAX_INT = 2**31 - 1
 
 
@@ -25,8 +28,7 @@ class RunLog:
     """Writes `running` when a step starts and `success` or `failed` when it ends. Failing to log only warns."""
 
     def __init__(self, spark: SparkSession, path: str):
-        layout = ByDate("log_month", f"coalesce({utc_date('execution_date')}, DATE '1970-01-01')")
-        self.table = Table(spark, path, f"{INPUT_TABLES['run_log']}, run_id bigint", layout)
+        self.table = Table(spark, path, f"{INPUT_TABLES['run_log']}, run_id bigint", BY_LOG_MONTH)
 
     @contextmanager
     def step(self, name: str) -> Iterator["Step"]:

@@ -89,7 +89,15 @@ class Table:
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The stored partitions that the rows belong to. The calendar or the bucket count bounds their number."""
         stored = self.partitions()
-        return stored and stored.intersection(row[0] for row in rows.selectExpr(self.layout.expression).distinct().collect())
+        if not stored:
+            return stored
+        return stored.intersection(row[0] for row in rows.selectExpr(self.layout.expression).distinct().collect())
+
+    def partitions_from(self, rows: DataFrame) -> set[int]:
+        """The stored partitions from the earliest that the rows belong to onwards."""
+        stored = self.partitions()
+        earliest = rows.selectExpr(f"min({self.layout.expression})").first()[0] if stored else None
+        return set() if earliest is None else {partition for partition in stored if partition >= earliest}
 
     def partitions_between(self, first: date, last: date) -> set[int]:
         low, high = self.layout.partition_of(first), self.layout.partition_of(last)
@@ -151,11 +159,15 @@ class Table:
         survivors = self.read(touched).join(scope.select(*key), list(key), "left_anti")
         self.overwrite_partitions(touched, survivors.unionByName(rows.select(*self._types)))
 
-    def overwrite_partitions(self, partitions: Collection[int], rows: DataFrame) -> None:
-        """Replace the content of these partitions with `rows`, which may be computed from them."""
+    def overwrite_partitions(self, partitions: Collection[int], rows: DataFrame, always_stage: bool = False) -> None:
+        """Replace the content of these partitions with `rows`, which may be computed from them.
+
+        If none of them is stored, nothing can be lost and the rows are just appended. A crash can leave part
+        of an append behind; `always_stage` is for callers that couldn't repeat the write on top of that.
+        """
         self.recover()
         doomed = self.partitions().intersection(partitions)
-        if not doomed:
+        if not doomed and not always_stage:
             self.append(rows)
             return
         stage = Scratch(self.spark, f"{self.path}/{_STAGING}")

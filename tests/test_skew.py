@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ratelake.operators.medians import with_median_band
+from ratelake.operators.medians import Medians
 from ratelake.operators.skew import Timeline, lookup
 from tests.support import assert_same_rows, final_plan, frame, rows_of, settings
 
@@ -28,17 +28,17 @@ def events(spark):
 
 @pytest.mark.parametrize("descending", [False, True])
 def test_timeline_equals_one_window_per_key(events, descending):
-    timeline = Timeline(events, ["time", "id"], descending)
+    timeline = Timeline(events, ["key"], ["time", "id"], descending)
     whole = Window.partitionBy("key").orderBy(*map(F.desc if descending else F.asc, ("time", "id")))
     previous = F.last("value", ignorenulls=True).over(whole.rowsBetween(Window.unboundedPreceding, -1))
-    assert_same_rows(timeline.with_previous(events, ["key"], "value", "found"), events.withColumn("found", previous))
+    assert_same_rows(timeline.with_previous(events, "value", "found"), events.withColumn("found", previous))
     numbered = events.withColumn("found", F.row_number().over(whole).cast("bigint"))
-    assert_same_rows(timeline.with_row_number(events, ["key"], "found"), numbered)
+    assert_same_rows(timeline.with_row_number(events, "found"), numbered)
 
 
 def test_timeline_spreads_a_hot_key_over_tasks(spark, events):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        scanned = Timeline(events, ["time", "id"]).with_previous(events, ["key"], "value", "found")
+        scanned = Timeline(events, ["key"], ["time", "id"]).with_previous(events, "value", "found")
         loads = scanned.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.count("found"))
         assert max(rows_of(loads, "rows"))[0] < events.count() * 0.4
 
@@ -62,7 +62,7 @@ def test_banded_median_is_exact_however_coarse_the_sketch(spark, accuracy):
     groups[0] = [float(dice.randrange(3)) for _ in range(500)]
     rows = frame(spark, "g int, x double", ((g, x) for g, values in groups.items() for x in values)).repartition(7)
     banded = defaultdict(list)
-    for g, value in rows_of(with_median_band(rows, ["g"], "x", accuracy), "g", "banded"):
+    for g, value in rows_of(Medians(rows, ["g"], max_values=0, accuracy=accuracy).band(rows, "x"), "g", "banded"):
         banded[g].append(value)
     assert {g: statistics.median(x) for g, x in banded.items()} == {g: statistics.median(x) for g, x in groups.items()}
     assert len(set(banded[4000])) <= 4000 * 8 / accuracy + 2

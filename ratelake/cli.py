@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratelake.config import START_DATE
 from ratelake.etl.extract import extract
@@ -16,7 +17,7 @@ from ratelake.etl.transform import transform, transform_files
 from ratelake.operators.currencies import Codes
 from ratelake.plans.directory import PLANS
 from ratelake.session import build_session
-from ratelake.sources.live_feed import backfill, slice_requests
+from ratelake.sources.live_feed import backfill, slice_requests, unanswered
 from ratelake.sources.payloads import read_payload_files, read_payload_table
 from ratelake.sources.quote_files import read_quote_files
 from ratelake.warehouse.star import Warehouse
@@ -39,7 +40,9 @@ def _fetch(spark: SparkSession, arguments: argparse.Namespace) -> None:
         "SELECT bigint(:id) AS source_id, :url AS feed_url", args={"id": arguments.source_id, "url": arguments.url}
     )
     end_date = arguments.end_date or datetime.now(UTC).date()
-    backfill(slice_requests(feeds, arguments.start_date, end_date), arguments.output).groupBy("http_status").count().show()
+    requests = slice_requests(feeds, arguments.start_date, end_date)
+    if failed := unanswered(requests, backfill(requests, arguments.output)).count():
+        raise SystemExit(f"{failed} requests got no good answer; run the command again to retry them")
 
 
 def _etl(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -75,7 +78,7 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
-        result.orderBy(*result.columns).show(arguments.rows, truncate=False)
+        result.orderBy(*map(F.desc, arguments.top_by), *result.columns).show(arguments.rows, truncate=False)
 
 
 def _payloads(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -144,4 +147,5 @@ def _parser() -> argparse.ArgumentParser:
     running.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the plan")
     running.add_argument("--output", help="a new folder for the whole result, as Parquet")
     running.add_argument("--rows", type=int, default=20, help="rows to print if there is no output folder")
+    running.add_argument("--top-by", action="append", default=[], metavar="COLUMN", help="print its highest rows first")
     return parser

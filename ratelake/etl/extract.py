@@ -27,7 +27,7 @@ def extract(
         step.start(payloads.selectExpr("payload_id AS run_id", "source_id").distinct())
         runs = scratch.keep(extract_runs(payloads, start_date, end_date, currencies))
         write_csv(flatten_payloads(runs).selectExpr("payload_id AS run_id", *KEY, "exchange_rate"), quotes_folder)
-        outcomes = runs.selectExpr("payload_id AS run_id", "source_id", "size(quotes) AS rows_processed", "error_message")
+        outcomes = runs.selectExpr("*", "payload_id AS run_id", "size(quotes) AS rows_processed")
         step.finish(handover.write_report(outcomes, quotes_folder))
 
 

@@ -18,8 +18,8 @@ COMPLETE = "_COMPLETE"
 
 def write_report(outcomes: DataFrame, folder: str) -> DataFrame:
     """Record each run's rows or error, mark the folder as complete, and return the record."""
-    report = outcomes.selectExpr(*RUN, "if(error_message IS NULL, rows_processed, 0) AS rows_processed", "error_message")
-    write_csv(report, f"{folder}/{_REPORT}")
+    rows = "if(error_message IS NULL, rows_processed, 0) AS rows_processed"
+    write_csv(outcomes.selectExpr(*RUN, rows, "error_message"), f"{folder}/{_REPORT}")
     Folder(outcomes.sparkSession, folder).mark(COMPLETE)
     return read_report(outcomes.sparkSession, folder)
 

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ratelake.functions.dates import utc_date
 from ratelake.operators.quotes import screen_quotes
 from ratelake.schemas import INPUT_TABLES
-from ratelake.warehouse.table import ByDate, Table
+from ratelake.session import concurrently
+from ratelake.warehouse.layouts import ByDate
+from ratelake.warehouse.table import Table
 
 
 class Quarantine:
@@ -20,5 +22,9 @@ class Quarantine:
 
     def screen(self, raw_quotes: DataFrame, known_codes: Sequence[str]) -> None:
         """File each quote in one of the tables. Screening the same quotes again adds nothing."""
-        for table, quotes in zip((self.accepted, self.rejected), screen_quotes(raw_quotes, known_codes)):
-            table.insert_missing(quotes, ["quote_id"])
+        accepted, rejected = screen_quotes(raw_quotes, known_codes)
+        concurrently(
+            raw_quotes.sparkSession,
+            lambda: self.accepted.insert_missing(accepted, ["quote_id"]),
+            lambda: self.rejected.insert_missing(rejected, ["quote_id"]),
+        )

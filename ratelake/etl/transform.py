@@ -1,16 +1,19 @@
 """The transform step: the quotes of each run to its pair rates and their year-to-date metrics, as CSV."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelake.config import CURRENCIES, PIVOT
 from ratelake.etl import handover
 from ratelake.functions.codes import is_usable_rate
-from ratelake.operators.cross_rates import legs, pair_rates
+from ratelake.operators.cross_rates import daily_legs, pair_rates
 from ratelake.operators.currencies import Codes
 from ratelake.operators.skew import lookup
 from ratelake.operators.ytd import ytd_metrics
 from ratelake.schemas import PAIR
+from ratelake.session import concurrently
 from ratelake.sources.csv_folders import read_csv, write_csv
 from ratelake.sources.quote_files import HEADER, parse_quote_files
 from ratelake.warehouse.run_log import RUN, RunLog
@@ -64,25 +67,27 @@ def _transform_lines(
     """Write the outputs of the runs in which every line is good, and return the outcome of each run."""
     with Scratch(lines.sparkSession) as scratch:
         # The text is parsed once, into one compact row per run and day.
-        days = scratch.keep(
-            lines.groupBy(*RUN, "rate_date").agg(legs("line_no", currencies), F.expr(f"min({_LINE_ERROR}) AS error"))
-        )
+        judged = lines.selectExpr("*", f"{_LINE_ERROR} AS error")
+        days = scratch.keep(daily_legs(judged, "line_no", (*RUN, "rate_date", "error"), currencies))
         good_days = days.where("error IS NULL").drop("error")
         failed = days.where("error IS NOT NULL").select("run_id").distinct()
         pairs = pair_rates(lookup(good_days, failed, ["run_id"], "left_anti"))
-        write_csv(pairs, pairs_folder)
+        writes = [partial(write_csv, pairs, pairs_folder)]
         if ytd_folder:
-            write_csv(ytd_metrics(pairs, series=(*RUN, *PAIR)), ytd_folder)
+            writes.append(partial(write_csv, ytd_metrics(pairs, series=(*RUN, *PAIR)), ytd_folder))
+        concurrently(lines.sparkSession, *writes)
+        return handover.write_report(_outcomes(runs, days, pair_rates(good_days)), pairs_folder)
+
 
-        outcomes = (
-            runs.select(*RUN)
-            .unionByName(days.selectExpr(*RUN, "error", "true AS has_lines"), allowMissingColumns=True)
-            .unionByName(pair_rates(good_days).selectExpr(*RUN, "true AS is_pair"), allowMissingColumns=True)
-            .groupBy(*RUN)
-            .agg(
-                # Every pair rate comes with one year-to-date row.
-                F.expr("2 * count(is_pair) AS rows_processed"),
-                F.expr("if(count(has_lines) = 0, 'the file holds no quote', min(error)) AS error_message"),
-            )
+def _outcomes(runs: DataFrame, days: DataFrame, pairs: DataFrame) -> DataFrame:
+    return (
+        runs.select(*RUN)
+        .unionByName(days.selectExpr(*RUN, "error", "true AS has_lines"), allowMissingColumns=True)
+        .unionByName(pairs.groupBy(*RUN).agg(F.expr("count(*) AS pair_rows")), allowMissingColumns=True)
+        .groupBy(*RUN)
+        .agg(
+            # Every pair rate comes with one year-to-date row.
+            F.expr("2 * coalesce(sum(pair_rows), 0) AS rows_processed"),
+            F.expr("if(count(has_lines) = 0, 'the file holds no quote', min(error)) AS error_message"),
         )
-        return handover.write_report(outcomes, pairs_folder)
+    )

@@ -26,11 +26,13 @@ def forecast_features(rates: DataFrame) -> DataFrame:
     """
     prices = rates.selectExpr(*KEY, "exchange_rate AS stored_rate", "double(exchange_rate) AS exchange_rate")
     recent = ", ".join(earlier("exchange_rate", back) for back in range(5))
+    following = {"next_date": F.lead("rate_date").over(by_date()), "next_rate": F.lead("stored_rate").over(by_date())}
     measured = (
         with_log_returns(lookup(prices, consensus_rates(prices), MARKET, "inner"))
-        .withColumns({"next_date": F.lead("rate_date").over(by_date()), "next_rate": F.lead("stored_rate").over(by_date())})
-        .selectExpr("*", "ln(consensus_rate / exchange_rate) AS gap", f"sort_array(array_compact(array({recent}))) AS recent")
-        .selectExpr("*", f"{earlier('gap')} AS previous_gap", "ln(recent[size(recent) div 2] / exchange_rate) AS way_back")
+        .withColumns(following)
+        .selectExpr("*", "ln(consensus_rate / exchange_rate) AS gap")
+        .selectExpr("*", f"{earlier('gap')} AS previous_gap", f"sort_array(array_compact(array({recent}))) AS recent")
+        .selectExpr("*", "ln(recent[size(recent) div 2] / exchange_rate) AS way_back")
     )
 
     def ordinary(move: str) -> str:
@@ -77,7 +79,10 @@ def backtest(rates: DataFrame, min_train_rows: int = 30) -> DataFrame:
     examples = (
         with_log_returns(rates)
         .selectExpr(
-            "quote_currency", "trunc(rate_date, 'month') AS month_start", f"{earlier('log_return')} AS x", "log_return AS y"
+            "quote_currency",
+            "trunc(rate_date, 'month') AS month_start",
+            f"{earlier('log_return')} AS x",
+            "log_return AS y",
         )
         .where(f"abs(x) < {OUTLIER} AND abs(y) < {OUTLIER}")
     )

@@ -23,12 +23,7 @@ def quote_features(quotes: DataFrame) -> DataFrame:
     shifted point both stand clear of ordinary noise.
     """
     winners = materialize(winning_quotes(quotes))
-    series = Window.partitionBy("source_id", "quote_currency").orderBy("rate_date")
-    nearby = F.sort_array(F.array(*(F.lag("exchange_rate", rows).over(series) for rows in range(-2, 3))), asc=False)
-    levels = winners.select(*QUOTE_KEY, nearby.alias("nearby"), F.count("*").over(series.rowsBetween(-2, 2)).alias("known"))
-    expected = lookup(
-        levels.selectExpr(*QUOTE_KEY, "nearby[known div 2] AS own_level"), consensus_rates(winners), MARKET, "inner"
-    )
+    expected = lookup(_own_levels(winners), consensus_rates(winners), MARKET, "inner")
 
     def distance(level: str) -> str:
         return f"tanh(abs(ln(exchange_rate) - ln({level})) / 0.03)"
@@ -72,3 +67,10 @@ def held_out_auc(scored: DataFrame) -> float | None:
     if held_out.select("label").distinct().count() < 2:
         return None
     return BinaryClassificationEvaluator(rawPredictionCol="error_score").evaluate(held_out)
+
+
+def _own_levels(winners: DataFrame) -> DataFrame:
+    """For each final quote, the median of itself and the two quotes on either side of it in its series."""
+    around = Window.partitionBy("source_id", "quote_currency").orderBy("rate_date").rowsBetween(-2, 2)
+    nearby = winners.withColumn("nearby", F.sort_array(F.collect_list("exchange_rate").over(around)))
+    return nearby.selectExpr(*QUOTE_KEY, "nearby[size(nearby) div 2] AS own_level")

@@ -6,6 +6,7 @@ from a grid by Gaussian likelihood, which can't fail to converge.
 """
 
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +22,11 @@ MIN_RETURNS = 30
 # Returns are clipped at this many times their upper quartile, so that one bad print isn't taken for a crisis.
 _CLIP = 5
 
-# Each model is a reaction to the last squared return (alpha) and a total persistence (alpha + beta).
-_CONSTANT = (0.0, 0.0)
-_GRID = np.array(
-    [_CONSTANT, *((alpha, total) for alpha in (0.02, 0.05, 0.1, 0.15, 0.25, 0.4) for total in (0.5, 0.8, 0.9, 0.95, 0.98))]
-)
+# A model is a reaction to the last squared return (alpha) and a persistence (alpha + beta). The first is constant.
+_REACTIONS = (0.02, 0.05, 0.1, 0.15, 0.25, 0.4)
+_PERSISTENCES = (0.5, 0.8, 0.9, 0.95, 0.98)
+_GRID = np.array([(0, 0), *product(_REACTIONS, _PERSISTENCES)])
+
 _SERIES_AT_ONCE = 1000
 _FITTED = ("observations", "alpha", "beta", "long_run_variance", "next_variance")
 

@@ -74,7 +74,7 @@ def weighted_consensus(votes: DataFrame, iterations: int = 5) -> DataFrame:
     logs = votes.selectExpr("source_id", *MARKET, "ln(exchange_rate) AS log_rate")
     by_source = Medians(votes, ["source_id"])
     for _ in range(iterations):
-        errors = logs.join(materialize(centres), list(MARKET)).selectExpr("*", "log_rate - centre AS error")
+        errors = lookup(logs, materialize(centres), MARKET, "inner").selectExpr("*", "log_rate - centre AS error")
         spreads = by_source.band(errors, "abs(error)").groupBy("source_id").agg(F.expr("median(banded) AS spread"))
         centres = (
             lookup(errors, spreads, ["source_id"], "inner")

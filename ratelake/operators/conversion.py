@@ -136,18 +136,20 @@ def constant_currency_revenue(sales: DataFrame, daily: DataFrame, since: date =
         "exchange_rate",
         f"first(exchange_rate) OVER ({year}) AS opening_rate",
     )
+    # A constant amount is only summed, so it may be larger than a single amount's type allows.
+    constant = f"coalesce({_in_euros('opening_rate')}, round(amount_local_currency / opening_rate, 2))"
     return (
         lookup(_sales_since(sales, since), rates, _RATE_KEY, "inner")
-        .selectExpr("*", f"{_in_euros('exchange_rate')} AS actual", f"{_in_euros('opening_rate')} AS constant")
+        .selectExpr("*", f"{_in_euros('exchange_rate')} AS actual", f"{constant} AS constant")
         .where("actual IS NOT NULL")
         .groupBy(F.trunc("sale_date", "month").alias("month_start"), "currency")
         .agg(
             F.expr("count(*) AS sale_count"),
             F.expr("sum(amount_local_currency) AS amount_local"),
             F.expr("sum(actual) AS actual_eur"),
-            F.expr("sum(constant) AS constant_eur"),
+            F.expr("try_cast(sum(constant) AS DECIMAL(28, 2)) AS constant_eur"),
         )
-        .selectExpr("*", "CAST(actual_eur - constant_eur AS DECIMAL(28, 2)) AS fx_effect_eur")
+        .selectExpr("*", "try_cast(actual_eur - constant_eur AS DECIMAL(28, 2)) AS fx_effect_eur")
     )
 
 

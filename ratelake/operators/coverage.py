@@ -7,7 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratelake.schemas import PAIR, SERIES, SOURCE_DAY
+from ratelake.operators.skew import lookup
+from ratelake.operators.timeseries import by_date
+from ratelake.schemas import KEY, PAIR, SERIES, SOURCE_DAY
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -126,17 +128,23 @@ def missing_day_ranges(daily: DataFrame, holidays: DataFrame, as_of: date) -> Da
 
 def calendar_gaps(daily: DataFrame) -> DataFrame:
     """The days between a source's first and last date on which one of its pairs has no rate."""
-    source = "OVER (PARTITION BY source_id)"
-    calendar = f"sequence(min(array_min(dates)) {source}, max(array_max(dates)) {source})"
+    spans = daily.groupBy("source_id").agg(
+        F.expr("min(rate_date) AS first_date"), F.expr("max(rate_date) AS last_date")
+    )
+    neighbours = {"before": F.lag("rate_date").over(by_date()), "after": F.lead("rate_date").over(by_date())}
+    beside_gaps = daily.select(*KEY).withColumns(neighbours).where("before IS NULL OR NOT after <=> rate_date + 1")
+    leading = "first_date, if(before IS NULL, rate_date - 1, NULL)"
+    following = "rate_date + 1, coalesce(after - 1, last_date)"
     return (
-        daily.groupBy(*SERIES)
-        .agg(F.expr("collect_list(rate_date) AS dates"))
-        .selectExpr(*SERIES, f"array_except({calendar}, dates) AS gaps")
-        .selectExpr(*SERIES, "explode(gaps) AS check_date")
+        lookup(beside_gaps, spans, ["source_id"], "inner")
+        .selectExpr(*SERIES, f"stack(2, {leading}, {following}) AS (gap_start, gap_end)")
+        .where("gap_start <= gap_end")
+        .selectExpr(*SERIES, "explode(sequence(gap_start, gap_end)) AS check_date")
         .selectExpr("*", "0L AS records_found", "date_format(check_date, 'EEEE') AS day_of_week")
     )
 
 
 def labelled(reports: Mapping[str, DataFrame]) -> DataFrame:
     """Reports on several tables as one, told apart by `table_name`."""
-    return reduce(DataFrame.union, (rows.select(F.lit(name).alias("table_name"), "*") for name, rows in reports.items()))
+    named = (rows.select(F.lit(name).alias("table_name"), "*") for name, rows in reports.items())
+    return reduce(DataFrame.union, named)

@@ -30,7 +30,7 @@ class Medians:
             return rows.selectExpr("*", f"{value} AS banded")
         margin = 3 / self._accuracy
         edges = f"percentile_approx({value}, array({0.5 - margin}D, {0.5 + margin}D), {self._accuracy}) AS band"
-        bands = rows.join(self._large, list(self._group), "left_semi").groupBy(*self._group).agg(F.expr(edges))
+        bands = lookup(rows, self._large, self._group, "left_semi").groupBy(*self._group).agg(F.expr(edges))
         # Small groups have a null band, which `greatest` and `least` skip.
         return lookup(rows, bands, self._group).selectExpr(
             "* EXCEPT (band)", f"least(greatest({value}, band[0]), band[1]) AS banded"

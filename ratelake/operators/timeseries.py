@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ratelake.functions.exact import percent_change, quotient, to_units
+from ratelake.functions.sql import bind
 from ratelake.operators import moments
 from ratelake.schemas import KEY, SERIES, SOURCE_DAY
 
@@ -106,8 +107,8 @@ def spikes(rates: DataFrame, lookback: int = 9, threshold_pct: int = 5) -> DataF
     return (
         rates.selectExpr(*KEY, "exchange_rate", f"array({recent}) AS recent")
         .where(f"recent[{lookback - 1}] IS NOT NULL")
-        .selectExpr(*KEY, "exchange_rate", f"explode(slice(sort_array(recent), {lookback // 2 + 1}, 1)) AS reference_rate")
-        .where(f"abs(exchange_rate - reference_rate) * 100 > reference_rate * {threshold_pct}")
+        .selectExpr(*KEY, "exchange_rate", f"sort_array(recent)[{lookback // 2}] AS reference_rate")
+        .where(bind("usual", "reference_rate", f"abs(exchange_rate - usual) * 100 > usual * {threshold_pct}"))
         .selectExpr("*", f"{percent_change('exchange_rate', 'reference_rate', 18, 4)} AS deviation_pct")
     )
 

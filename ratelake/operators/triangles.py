@@ -58,9 +58,8 @@ def triangulation_audit(daily: DataFrame) -> DataFrame:
     return (
         _with_neighbours(daily)
         .selectExpr("*", "posexplode(leaving_to) AS (place, via)")
-        .selectExpr(
-            "*", "leaving[place] AS first_leg", "get(arriving, int(array_position(arriving_from, via)) - 1) AS second_leg"
-        )
+        .selectExpr("*", "int(array_position(arriving_from, via)) - 1 AS onward")
+        .selectExpr("*", "leaving[place] AS first_leg", "get(arriving, onward) AS second_leg")
         .where(is_doubtful)
         .selectExpr(
             *KEY,

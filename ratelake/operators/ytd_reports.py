@@ -80,9 +80,10 @@ def leaderboard(ytd: DataFrame, base: str, quotes: Codes | None = None) -> DataF
 
 def currency_strength(ytd: DataFrame) -> DataFrame:
     """Each currency's mean, worst and best change against the others on its source's latest date, ranked."""
+    group = ("source_id", "base_currency", "rate_date")
     return (
         on_latest_date(ytd)
-        .groupBy("source_id", "base_currency", "rate_date")
+        .groupBy(*group)
         .agg(
             F.expr("count(*) AS pairs_count"),
             F.expr(f"{quotient('sum(ytd_change_pct)', 'count(ytd_change_pct)', 14, 8)} AS avg_ytd_change"),
@@ -90,9 +91,7 @@ def currency_strength(ytd: DataFrame) -> DataFrame:
             F.expr("max(ytd_change_pct) AS best_pair"),
         )
         .withColumn("rank", _rank_in_source("avg_ytd_change", ["base_currency"]))
-        .selectExpr(
-            "source_id", "base_currency", "rate_date", "rank", "pairs_count", "avg_ytd_change", "worst_pair", "best_pair"
-        )
+        .selectExpr(*group, "rank", "pairs_count", "avg_ytd_change", "worst_pair", "best_pair")
     )
 
 

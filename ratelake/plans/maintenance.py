@@ -19,7 +19,7 @@ from ratelake.session import concurrently
 from ratelake.sources.tables import read_table
 from ratelake.warehouse import facts
 from ratelake.warehouse.star import VIEWS
-from ratelake.workspace import Scratch, materialize
+from ratelake.workspace import materialize
 
 _STORED_COLUMNS = ("id", *KEY, "exchange_rate", "created_at", "updated_at")
 
@@ -54,7 +54,8 @@ def batch_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def staged_rate_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staged line once for every warehouse constraint that it breaks."""
     rules = constraints.daily_rules(dimension_codes(read_table(spark, data_dir, "dim_currencies")))
-    return constraints.violations(_staged_lines(spark, data_dir), rules).select("line_id", "rule", "batch_id", "source_id")
+    broken = constraints.violations(_staged_lines(spark, data_dir), rules)
+    return broken.select("line_id", "rule", "batch_id", "source_id")
 
 
 def staged_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,20 +74,16 @@ def append_daily_rates(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Append the staged batches that bring only new keys; returns the daily table with the new rows marked."""
     warehouse = seeded_warehouse(spark, data_dir, output_dir)
     warehouse.import_daily(read_table(spark, data_dir, "daily_rates"))
-    appended = append_staged(read_table(spark, data_dir, "staged_rates"), warehouse)
-    return _marked(warehouse.daily.read(), appended, "appended").selectExpr(*_STORED_COLUMNS, "appended")
+    load_id = append_staged(read_table(spark, data_dir, "staged_rates"), warehouse)
+    return warehouse.daily.read().selectExpr(*_STORED_COLUMNS, f"created_by <=> {load_id} AS appended")
 
 
 def upsert_daily_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the staged batches into the daily table; returns it with each row `inserted`, `updated` or `kept`."""
     warehouse = seeded_warehouse(spark, data_dir, output_dir)
     warehouse.import_daily(read_table(spark, data_dir, "daily_rates"))
-    changes = upsert_staged(read_table(spark, data_dir, "staged_rates"), warehouse)
-    return (
-        warehouse.daily.read()
-        .join(changes.select("id", "action"), "id", "left")
-        .selectExpr(*_STORED_COLUMNS, "coalesce(action, 'kept') AS action")
-    )
+    load_id = upsert_staged(read_table(spark, data_dir, "staged_rates"), warehouse)
+    return warehouse.daily.read().selectExpr(*_STORED_COLUMNS, f"{facts.action_of(load_id)} AS action")
 
 
 def replace_ytd_dates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -99,11 +96,13 @@ def replace_ytd_dates(spark: SparkSession, data_dir: str, output_dir: str | None
     same_series = daily.join(incoming.select(*SERIES).distinct(), list(SERIES), "left_semi")
     merged = same_series.join(incoming, list(KEY), "left_anti").unionByName(incoming)
     batch = materialize(ytd_metrics(merged).join(incoming, list(KEY), "left_semi"))
-    facts.replace_ytd_dates(warehouse, batch)
-    return _marked(warehouse.ytd.read(), batch, "from_batch").selectExpr(*KEY, *YTD_COLUMNS, "from_batch")
+    load_id = facts.replace_ytd_dates(warehouse, batch)
+    return warehouse.ytd.read().selectExpr(*KEY, *YTD_COLUMNS, f"created_by = {load_id} AS from_batch")
 
 
-def ytd_incremental(spark: SparkSession, data_dir: str, output_dir: str | None = None, since: date = AS_OF) -> DataFrame:
+def ytd_incremental(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, since: date = AS_OF
+) -> DataFrame:
     """Extend a YTD table that ends before `since` by the newer dates alone; returns the added rows."""
     daily, is_new = read_table(spark, data_dir, "daily_rates"), F.col("rate_date") >= since
     warehouse = open_warehouse(spark, output_dir)
@@ -115,17 +114,17 @@ def ytd_incremental(spark: SparkSession, data_dir: str, output_dir: str | None =
 def ytd_recompute_from(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the staged corrections and rebuild each source's YTD rows from its first one; returns those rows."""
     warehouse = warehouse_with_history(spark, data_dir, output_dir)
-    scratch = Scratch.until_exit(spark)
     changes = batches.rate_changes(pending_rates(spark, data_dir), warehouse.daily.read())
-    corrections = scratch.keep(changes.where("old_rate IS NOT NULL"))
+    corrections = materialize(changes.where("old_rate IS NOT NULL"))
     starts = corrections.groupBy("source_id").agg(F.expr("min(rate_date) AS start_date"))
 
     def rows_from_start() -> DataFrame:
         return lookup(warehouse.ytd.read(), starts, ["source_id"], "inner").where("rate_date >= start_date")
 
     figures = f"struct({', '.join(YTD_COLUMNS)})"
-    before = scratch.keep(rows_from_start().selectExpr(*KEY, f"{figures} AS before"))
-    facts.refresh_ytd(warehouse, facts.upsert_daily(warehouse, corrections, scratch))
+    before = materialize(rows_from_start().selectExpr(*KEY, f"{figures} AS before"))
+    facts.upsert_daily(warehouse, corrections)
+    facts.refresh_ytd(warehouse, corrections)
     return (
         rows_from_start()
         .join(before, list(KEY))
@@ -135,8 +134,3 @@ def ytd_recompute_from(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def _staged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_clean_codes(read_table(spark, data_dir, "staged_rates"))
-
-
-def _marked(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
-    """Add `flag`, true for the rows whose key is among `keys`."""
-    return rows.join(keys.selectExpr(*KEY, f"true AS {flag}"), list(KEY), "left").fillna({flag: False})

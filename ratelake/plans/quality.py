@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratelake.operators import checklist, coverage, rate_matrices, timeseries, triangles
 from ratelake.operators.cross_rates import cross_rates
+from ratelake.operators.currencies import for_pairs
 from ratelake.operators.quotes import usable_quotes
 from ratelake.operators.reconcile import reconcile
 from ratelake.operators.ytd import ytd_metrics
@@ -57,14 +58,15 @@ def date_spine(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.date_spine(stored_rates(spark, data_dir))
 
 
-def calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar_gaps(spark: SparkSession, data_dir: str, base: str | None = None, quote: str | None = None) -> DataFrame:
     """The calendar days on which a pair has no rate, with the weekday to tell weekends from lost days."""
-    return coverage.calendar_gaps(stored_rates(spark, data_dir))
+    return for_pairs(coverage.calendar_gaps(stored_rates(spark, data_dir)), base, quote)
 
 
 def missing_day_ranges(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The ranges of trading days that must be fetched again for each source."""
-    return coverage.missing_day_ranges(stored_rates(spark, data_dir), read_table(spark, data_dir, "market_holidays"), as_of)
+    holidays = read_table(spark, data_dir, "market_holidays")
+    return coverage.missing_day_ranges(stored_rates(spark, data_dir), holidays, as_of)
 
 
 def triangulation_check(

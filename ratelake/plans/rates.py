@@ -24,7 +24,8 @@ def cross_rates(spark: SparkSession, data_dir: str, currencies: Codes = CURRENCI
 
 def cross_rates_all_currencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair rates for all active currencies of the dimension."""
-    return cross_rates(spark, data_dir, dimension_codes(read_table(spark, data_dir, "dim_currencies"), active_only=True))
+    active = dimension_codes(read_table(spark, data_dir, "dim_currencies"), active_only=True)
+    return cross_rates(spark, data_dir, active)
 
 
 def rate_lookup(
@@ -62,7 +63,9 @@ def latest_rates_for(
     return of_base.union(in_basket).selectExpr("selection", "source_id", "currency_pair", "rate_date", "exchange_rate")
 
 
-def recent_rates(spark: SparkSession, data_dir: str, base: str = "EUR", quote: str = "NOK", count: int = 10) -> DataFrame:
+def recent_rates(
+    spark: SparkSession, data_dir: str, base: str = "EUR", quote: str = "NOK", count: int = 10
+) -> DataFrame:
     """The newest stored rows of one pair at each source."""
     return lookups.newest_rows(stored_rates(spark, data_dir, base, quote), count)
 

@@ -10,7 +10,9 @@ from ratelake.warehouse.star import Warehouse
 from ratelake.workspace import new_folder
 
 
-def stored_rates(spark: SparkSession, data_dir: str, bases: Codes | None = None, quotes: Codes | None = None) -> DataFrame:
+def stored_rates(
+    spark: SparkSession, data_dir: str, bases: Codes | None = None, quotes: Codes | None = None
+) -> DataFrame:
     """The data folder's daily rates, or those of some pairs."""
     return for_pairs(read_table(spark, data_dir, "daily_rates"), bases, quotes)
 

@@ -51,7 +51,8 @@ def ytd_month_ends(
 
 def ytd_leaderboard(spark: SparkSession, data_dir: str, base: str = "EUR", quotes: Codes | None = None) -> DataFrame:
     """The currencies ranked by their change against the base this year, at each source."""
-    return ytd_reports.leaderboard(ytd.ytd_at_year_close(stored_rates(spark, data_dir)), base, quotes).drop("std_dev_ytd")
+    closes = ytd.ytd_at_year_close(stored_rates(spark, data_dir))
+    return ytd_reports.leaderboard(closes, base, quotes).drop("std_dev_ytd")
 
 
 def currency_strength(spark: SparkSession, data_dir: str) -> DataFrame:

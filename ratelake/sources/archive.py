@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from ratelake.functions.dates import utc_date
 from ratelake.schemas import INPUT_TABLES
-from ratelake.warehouse.table import ByDate, Table
+from ratelake.session import shuffle_partitions
+from ratelake.warehouse.layouts import ByDate
+from ratelake.warehouse.table import Table
 
 
 class PayloadArchive:
@@ -19,7 +21,10 @@ class PayloadArchive:
 
     def add(self, payloads: DataFrame) -> None:
         """Store the payloads that the archive doesn't hold yet."""
-        self._table.insert_missing(payloads.dropDuplicates(["payload_id"]), ["payload_id"])
+        new = self._table.missing(payloads.dropDuplicates(["payload_id"]), ["payload_id"])
+        # Equal stretches of time share a long history's many folders, or one busy day, evenly among the tasks.
+        tasks = shuffle_partitions(payloads.sparkSession)
+        self._table.append(new.repartitionByRange(tasks, "fetched_at", "payload_id"), gather=False)
 
     def read(self, before: datetime | None = None) -> DataFrame:
         """The archived payloads, or those fetched before a moment; later folders are not opened."""

@@ -11,21 +11,20 @@ from datetime import UTC, date, datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ratelake.config import CURRENCIES, PIVOT
 from ratelake.functions.sql import literal
 from ratelake.operators.currencies import Codes, normalize_codes
 from ratelake.session import ship_with_tasks, shuffle_partitions
 from ratelake.warehouse.table import Table
-from ratelake.workspace import Scratch
 
 # Takes a request row and a timeout in seconds; returns the HTTP status and the body, or raises OSError.
 Transport = Callable[[dict, float], tuple[int, str | None]]
 
 SLICE = ("source_id", "slice_start", "slice_end")
 _ANSWER_SCHEMA = (
-    "source_id bigint, slice_start date, slice_end date, fetched_at timestamp, http_status int, body string, attempts int"
+    "source_id bigint, slice_start date, slice_end date, "
+    "fetched_at timestamp, http_status int, body string, attempts int"
 )
 _ANSWER_FIELDS = pa.schema(
     {"fetched_at": pa.timestamp("us", "UTC"), "http_status": pa.int32(), "body": pa.string(), "attempts": pa.int32()}
@@ -88,15 +87,17 @@ def backfill(requests: DataFrame, folder: str, client: FeedClient = FeedClient()
     The result has the columns of a payload table, so the extract step and the archive take it as it is.
     """
     spark = requests.sparkSession
-    saved = Table(spark, folder, f"payload_id bigint, {_ANSWER_SCHEMA}")
-    pending = requests.join(saved.read().where(F.col("http_status") == 200), list(SLICE), "left_anti")
-    with Scratch(spark) as scratch:
-        # Feeds may answer differently each time, so answers are pinned before anything depends on them.
-        answers = scratch.keep(_fetch(pending.repartition(shuffle_partitions(spark), *SLICE), client))
-        saved.append(saved.with_new_ids(answers, SLICE, "payload_id"))
+    saved = Table(spark, folder, f"payload_id bigint, {_ANSWER_SCHEMA}", id_column="payload_id")
+    pending = unanswered(requests, saved.read()).repartition(shuffle_partitions(spark), *SLICE)
+    saved.append(_fetch(pending, client), gather=False)
     return saved.read()
 
 
+def unanswered(requests: DataFrame, answers: DataFrame) -> DataFrame:
+    """The requests that have no answer with status 200."""
+    return requests.join(answers.where("http_status = 200"), list(SLICE), "left_anti")
+
+
 def _fetch(requests: DataFrame, client: FeedClient) -> DataFrame:
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(client.requests_per_task) as pool:

@@ -11,6 +11,7 @@ from ratelake.functions.dates import iso_date
 from ratelake.functions.sql import bind
 from ratelake.operators.currencies import Codes, normalize_codes
 from ratelake.schemas import INPUT_TABLES
+from ratelake.session import spread
 from ratelake.sources.tables import read_deliveries
 
 _PAYLOAD = ("payload_id", "source_id", "fetched_at")
@@ -44,8 +45,9 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     cleaned = f"transform(map_entries(day.value), raw -> struct({clean_code('raw.key')} AS key, raw.value AS value))"
     quote = "struct(date(day.key) AS rate_date, kept.key AS quote_currency, kept.value AS exchange_rate)"
     quotes_of_day = f"transform({bind('cleaned', cleaned, _last_of_equal_keys('cleaned'))}, kept -> {quote})"
+    all_quotes = f"flatten(transform(days, day -> {quotes_of_day}))"
     return (
-        payloads.dropDuplicates(["payload_id"])
+        spread(payloads.dropDuplicates(["payload_id"]))
         .withColumn("parsed", F.from_json(F.expr(_ENVELOPE), _ENVELOPE_SCHEMA, _STRICT_JSON))
         .selectExpr("*", f"if({is_whole}, map_entries(parsed.body.rates), NULL) AS listed_days")
         .selectExpr("*", f"{_last_of_equal_keys('listed_days')} AS days")
@@ -58,9 +60,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
                 ELSE 'ok'
             END AS status""",
         )
-        .selectExpr(
-            *_PAYLOAD, "status", f"if(status = 'ok', flatten(transform(days, day -> {quotes_of_day})), array()) AS quotes"
-        )
+        .selectExpr(*_PAYLOAD, "status", f"if(status = 'ok', {all_quotes}, array()) AS quotes")
     )
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratelake.functions.dates import iso_date
 from ratelake.functions.sql import bind
+from ratelake.session import spread
 from ratelake.sources.tables import read_deliveries
 
 HEADER = ("rate_date", "base_currency", "quote_currency", "exchange_rate")
@@ -27,7 +28,8 @@ def parse_quote_files(files: DataFrame) -> DataFrame:
     """
     places = ", ".join(f"array_position(header, '{name}')" for name in HEADER)
     lines = (
-        files.selectExpr("file_id", "source_id", r"array_remove(split(csv_text, '\r?\n'), '') AS lines")
+        spread(files)
+        .selectExpr("file_id", "source_id", r"array_remove(split(csv_text, '\r?\n'), '') AS lines")
         .selectExpr("*", f"{_fields('get(lines, 0)')} AS header")
         .selectExpr("file_id", "source_id", f"array({places}) AS places", "lines")
         .selectExpr("file_id", "source_id", "places", "posexplode_outer(lines) AS (line_no, line)")

@@ -7,8 +7,9 @@ from ratelake.operators.runs import STEP, failure_streaks
 from ratelake.operators.skew import lookup
 from ratelake.session import concurrently
 from ratelake.streaming.job import StreamJob
+from ratelake.warehouse.layouts import BY_SOURCE
 from ratelake.warehouse.run_log import BY_LOG_MONTH
-from ratelake.warehouse.table import ByHash, Table
+from ratelake.warehouse.table import Table
 from ratelake.workspace import Scratch
 
 _FIELDS = "id bigint, source_id bigint, etl_step string, execution_date timestamp, error_message string"
@@ -25,7 +26,7 @@ class FailureAlerts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.outcomes = Table(spark, f"{folder}/outcomes", f"{_FIELDS}, status string", BY_LOG_MONTH, STEP)
-        self.tails = Table(spark, f"{folder}/tails", f"{_FIELDS}, status string", ByHash("source_bucket", "source_id"))
+        self.tails = Table(spark, f"{folder}/tails", f"{_FIELDS}, status string", BY_SOURCE)
         alert = f"{_FIELDS}, last_success_id bigint, failures_in_a_row bigint"
         self.alerts = Table(spark, f"{folder}/failure_alerts", alert, BY_LOG_MONTH)
 
@@ -50,7 +51,8 @@ class FailureAlerts(StreamJob):
             lambda: self.outcomes.append(batch),
         )
         restarts = known.where("status = 'success'").groupBy(*STEP).agg(F.expr("max(id) AS from_id"))
-        self.tails.replace(lookup(known, restarts, STEP).where("from_id IS NULL OR id >= from_id"), STEP, scope=earliest)
+        new_tails = lookup(known, restarts, STEP).where("from_id IS NULL OR id >= from_id")
+        self.tails.replace(new_tails, STEP, scope=earliest)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -14,8 +14,9 @@ from ratelake.operators.ytd import ytd_at_year_close
 from ratelake.schemas import KEY, PAIR_RATES, SERIES, SOURCE_DAY, YTD_COLUMNS, YTD_RATES
 from ratelake.streaming.job import StreamJob
 from ratelake.warehouse.facts import upsert_daily
+from ratelake.warehouse.layouts import ByDate
 from ratelake.warehouse.star import Warehouse
-from ratelake.warehouse.table import ByDate, Table
+from ratelake.warehouse.table import Table
 from ratelake.workspace import Scratch
 
 _BY_MONTH = ByDate("rate_month", "rate_date")
@@ -85,7 +86,7 @@ class PayloadIngest(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         judged = scratch.keep(judge_payloads(batch, *self.dates))
         self.failed.insert_missing(judged.where("error_message IS NOT NULL"), ["payload_id"])
-        upsert_daily(self.warehouse, newest_payload_rates(judged), scratch)
+        upsert_daily(self.warehouse, scratch.keep(newest_payload_rates(judged)))
 
     def result(self) -> DataFrame:
         return self.warehouse.daily.read().selectExpr(*KEY, "exchange_rate", "payload_id")
@@ -121,7 +122,7 @@ class DailyClose(StreamJob):
 
         due = closes.where("exchange_rate IS NOT NULL OR previous_rate IS DISTINCT FROM stored_rate")
         rates = due.selectExpr(*KEY, "coalesce(exchange_rate, previous_rate) AS exchange_rate")
-        upsert_daily(self.warehouse, rates.where("exchange_rate IS NOT NULL"), scratch)
+        upsert_daily(self.warehouse, rates.where("exchange_rate IS NOT NULL"))
         daily.delete(rates.where("exchange_rate IS NULL"), KEY)
 
     def result(self) -> DataFrame:

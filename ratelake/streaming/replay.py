@@ -1,28 +1,40 @@
 """Running a streaming job over stored history."""
 
-from itertools import pairwise
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ratelake.streaming.job import StreamJob
+from ratelake.workspace import Folder
+
+_CUT = "_CUT"
 
 
 def replay(history: DataFrame, arrival: str, job: StreamJob, deliveries: int = 3) -> DataFrame:
     """Feed `history` to the job in deliveries of about equal size, and return the job's result.
 
-    `arrival` names a non-null number that grows with arrival time. The job stops after each delivery and
-    resumes from its checkpoint for the next, as one that is started on a schedule does.
+    `arrival` names a number that grows with arrival time. The job stops after each delivery and resumes
+    from its checkpoint for the next, as one that is started on a schedule does. Calling this again for the
+    same job folder goes on with the deliveries that are left, so no row is delivered twice.
     """
-    cuts = history.approxQuantile(arrival, [n / deliveries for n in range(1, deliveries)], 0.01)
-    position = F.col(arrival).cast("double")
-    for after, through in pairwise([float("-inf"), *sorted(set(cuts)), float("inf")]):
-        deliver(history.where((position > after) & (position <= through)), job)
+    pending, inbox = Folder(job.spark, f"{job.folder}/pending"), Folder(job.spark, f"{job.folder}/inbox")
+    if _CUT not in pending.names():
+        cuts = history.approxQuantile(arrival, [n / deliveries for n in range(1, deliveries)], 0.01)
+        delivery = sum(((F.col(arrival) > cut).cast("int") for cut in cuts), F.lit(0))
+        history.withColumn("delivery", delivery).write.parquet(pending.path, mode="overwrite", partitionBy="delivery")
+        pending.mark(_CUT)
+
+    inbox.create()
+    waiting = [name for name in pending.names() if name.startswith("delivery=")]
+    for name in waiting:
+        pending.move(name, inbox)
+        catch_up(job, history.schema)
+    if not waiting:
+        catch_up(job, history.schema)
     return job.result()
 
 
-def deliver(rows: DataFrame, job: StreamJob) -> None:
-    """Put rows into the job's inbox folder, and run the job until it has caught up."""
-    inbox = f"{job.folder}/inbox"
-    rows.write.parquet(inbox, mode="append")
-    job.start(job.spark.readStream.schema(rows.schema).parquet(inbox)).awaitTermination()
+def catch_up(job: StreamJob, schema: StructType) -> None:
+    """Run the job over the Parquet files under its `inbox` folder that it hasn't seen, and stop."""
+    stream = job.spark.readStream.schema(schema).parquet(f"{job.folder}/inbox", recursiveFileLookup=True)
+    job.start(stream).awaitTermination()

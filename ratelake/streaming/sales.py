@@ -10,7 +10,7 @@ from ratelake.operators.conversion import at_exact_date, daily_revenue
 from ratelake.operators.lookups import between_dates
 from ratelake.streaming.job import StreamJob
 from ratelake.streaming.totals import RunningTotals
-from ratelake.warehouse.table import ByDate
+from ratelake.warehouse.layouts import ByDate
 from ratelake.workspace import Scratch
 
 _MEASURES = ("sale_count", "converted_count", "revenue_eur")

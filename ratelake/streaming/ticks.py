@@ -10,13 +10,13 @@ from ratelake.schemas import KEY, SERIES
 from ratelake.session import concurrently
 from ratelake.streaming.job import StreamJob
 from ratelake.streaming.totals import RunningTotals
-from ratelake.warehouse.table import ByDate, ByHash, Table
+from ratelake.warehouse.layouts import BY_SOURCE, ByDate
+from ratelake.warehouse.table import Table
 from ratelake.workspace import Scratch
 
 _SERIES_FIELDS = "source_id bigint, base_currency string, quote_currency string"
 _TICK_FIELDS = f"{_SERIES_FIELDS}, tick_id bigint, quoted_at timestamp, exchange_rate double"
 _SPAN_FIELDS = "source_id bigint, first_tick_at timestamp, last_tick_at timestamp, tick_count bigint"
-_BY_SOURCE = ByHash("source_bucket", "source_id")
 
 
 def _by_day(timestamp: str) -> ByDate:
@@ -47,7 +47,7 @@ class LatestRates(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.board = Table(spark, f"{folder}/latest_rates", _TICK_FIELDS, _BY_SOURCE)
+        self.board = Table(spark, f"{folder}/latest_rates", _TICK_FIELDS, BY_SOURCE)
 
     def updates(self, stream: DataFrame) -> DataFrame:
         return ticks.last_ticks(ticks.valid_ticks(stream))
@@ -123,7 +123,7 @@ class JumpAlerts(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         days = scratch.keep(batch.select(*KEY).distinct())
-        same_days = self.history.read_for_update(days).join(days, list(KEY), "left_semi")
+        same_days = lookup(self.history.read_for_update(days), days, KEY, "left_semi")
         self.day_edges.recover()
         edges = lookup(self.day_edges.read(), days.select(*SERIES).distinct(), SERIES, "left_semi")
         context = scratch.keep(
@@ -132,7 +132,7 @@ class JumpAlerts(StreamJob):
             .groupBy(*batch.columns)
             .agg(F.expr("max(is_new) AS is_new"))
         )
-        touched_edges = self._edges(context.join(days, list(KEY), "left_semi"))
+        touched_edges = self._edges(lookup(context, days, KEY, "left_semi"))
         # A replayed batch is appended twice, which is harmless: ticks are made distinct when read.
         concurrently(
             self.spark,

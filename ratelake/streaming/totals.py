@@ -5,7 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratelake.warehouse.table import ByDate, Table
+from ratelake.warehouse.layouts import ByDate
+from ratelake.warehouse.table import Table
 
 
 class RunningTotals:

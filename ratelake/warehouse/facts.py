@@ -1,4 +1,7 @@
-"""Changes to the two fact tables. Each can be repeated after a failure and ends in the same state."""
+"""Changes to the two fact tables. Each can be repeated after a failure and ends with the same facts.
+
+A change returns its *load id*, which the rows that it wrote carry in `created_by` or `updated_by`.
+"""
 
 from datetime import date
 
@@ -6,62 +9,69 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratelake.operators import constraints
+from ratelake.operators.skew import lookup
 from ratelake.operators.ytd import ytd_metrics, ytd_metrics_since
 from ratelake.schemas import KEY, SOURCE_DAY
-from ratelake.warehouse.star import Warehouse
+from ratelake.warehouse.star import Warehouse, new_load_id
 from ratelake.workspace import Scratch
 
 
-def append_daily(warehouse: Warehouse, rates: DataFrame) -> None:
-    """Add valid rates whose keys are known to be new, filling ids and timestamps. Nothing is rewritten."""
-    rows = warehouse.stamped(rates.selectExpr(*KEY, "exchange_rate", "NULL AS payload_id"))
-    warehouse.daily.recover()
-    warehouse.daily.append(warehouse.daily.with_new_ids(rows, KEY))
+def action_of(load_id: int) -> str:
+    """An expression for what a load did to a stored row: `inserted`, `updated` or `kept`."""
+    return f"CASE {load_id} WHEN created_by THEN 'inserted' WHEN updated_by THEN 'updated' ELSE 'kept' END"
+
+
+def append_daily(warehouse: Warehouse, rates: DataFrame) -> int:
+    """Add valid rates whose keys are known to be new. Nothing is rewritten."""
+    load_id = new_load_id()
+    warehouse.daily.append(warehouse.stamped(rates.selectExpr(*KEY, "exchange_rate", "NULL AS payload_id"), load_id))
+    return load_id
 
 
-def upsert_daily(warehouse: Warehouse, rates: DataFrame, scratch: Scratch) -> DataFrame:
-    """Merge valid rates with unique keys into the daily fact, and return the written rows with their `action`.
+def upsert_daily(warehouse: Warehouse, rates: DataFrame) -> int:
+    """Merge valid rates with unique keys into the daily fact, in one pass over the partitions that they touch.
 
     A stored key keeps its id and `created_at`. Where rates name their `payload_id`, an older payload never
-    replaces a newer one. The returned rows live in `scratch`.
+    replaces a newer one.
     """
-    table = warehouse.daily
+    table, load_id = warehouse.daily, new_load_id()
     table.recover()
-    payload = "payload_id" if "payload_id" in rates.columns else "bigint(NULL) AS payload_id"
     touched = table.partitions_of(rates)
-    stored = table.read(touched)
-    merged = (
-        warehouse.stamped(rates.selectExpr(*KEY, "exchange_rate", payload))
-        .join(stored.selectExpr(*KEY, "id", "created_at AS first_stored", "payload_id AS stored_from"), list(KEY), "left")
-        .where("(payload_id < stored_from) IS NOT TRUE")
-        .selectExpr(
-            "id",
-            *KEY,
-            "exchange_rate",
-            "if(id IS NULL, created_at, first_stored) AS created_at",
-            "updated_at",
-            "coalesce(payload_id, stored_from) AS payload_id",
-            "if(id IS NULL, 'inserted', 'updated') AS action",
-        )
+    payload = "payload_id" if "payload_id" in rates.columns else "bigint(NULL) AS payload_id"
+    incoming = warehouse.stamped(rates.selectExpr(*KEY, "exchange_rate", payload), load_id)
+
+    def choose(condition: str, *columns: str) -> list[str]:
+        return [f"if({condition}, new.{name}, old.{name}) AS {name}" for name in columns]
+
+    is_newer = "new.exchange_rate IS NOT NULL AND (new.payload_id < old.payload_id) IS NOT TRUE"
+    matched = table.read(touched).alias("old").join(incoming.alias("new"), list(KEY), "full")
+    merged = matched.selectExpr(
+        "id",
+        *KEY,
+        *choose(is_newer, "exchange_rate", "updated_at", "updated_by"),
+        *choose("id IS NULL", "created_at", "created_by"),
+        "greatest(new.payload_id, old.payload_id) AS payload_id",
     )
-    changes = scratch.keep(table.with_new_ids(merged, KEY))
-    table.overwrite_partitions(touched, stored.join(changes, "id", "left_anti").unionByName(changes.drop("action")))
-    return changes
+    table.overwrite_partitions(touched, merged)
+    return load_id
 
 
-def rebuild_ytd(warehouse: Warehouse) -> None:
+def rebuild_ytd(warehouse: Warehouse) -> int:
     """Derive the whole year-to-date fact afresh from the daily fact."""
+    load_id = new_load_id()
     warehouse.daily.recover()
-    warehouse.ytd.overwrite(warehouse.stamped(ytd_metrics(warehouse.daily.read())))
+    warehouse.ytd.overwrite(warehouse.stamped(ytd_metrics(warehouse.daily.read()), load_id))
+    return load_id
 
 
-def refresh_ytd(warehouse: Warehouse, changed: DataFrame, history: DataFrame | None = None) -> None:
+def refresh_ytd(warehouse: Warehouse, changed: DataFrame, history: DataFrame | None = None) -> int:
     """Bring the year-to-date fact in line with the daily fact after the `changed` sources and dates were written.
 
     A rate counts towards all later rows of its year. So each source's rows are replaced from its first
     changed date to the end of its last changed year, building on the rates before that. They are read
     from the daily fact, or from `history` where the rates are kept elsewhere.
     """
+    load_id = new_load_id()
     warehouse.daily.recover()
     warehouse.ytd.recover()
     with Scratch(warehouse.spark) as scratch:
@@ -72,35 +82,38 @@ def refresh_ytd(warehouse: Warehouse, changed: DataFrame, history: DataFrame | N
         )
         first, last = spans.selectExpr("min(stale_from)", "max(stale_to)").first()
         if first is None:
-            return
+            return load_id
 
         if history is None:
             history = warehouse.daily.read_dates(date(first.year, 1, 1), last)
-        rates = history.join(spans, "source_id").where("rate_date BETWEEN trunc(stale_from, 'year') AND stale_to")
-        fresh = warehouse.stamped(ytd_metrics_since(rates, F.expr("rate_date >= stale_from")))
+        counts_towards_span = "rate_date BETWEEN trunc(stale_from, 'year') AND stale_to"
+        rates = lookup(history, spans, ["source_id"], "inner").where(counts_towards_span)
+        fresh = warehouse.stamped(ytd_metrics_since(rates, F.expr("rate_date >= stale_from")), load_id)
         touched = warehouse.ytd.partitions_between(first, last)
         still_right = (
-            warehouse.ytd.read(touched)
-            .join(spans, "source_id", "left")
+            lookup(warehouse.ytd.read(touched), spans, ["source_id"])
             .where("(rate_date BETWEEN stale_from AND stale_to) IS NOT TRUE")
             .drop("stale_from", "stale_to")
         )
         warehouse.ytd.overwrite_partitions(touched, still_right.unionByName(fresh))
+    return load_id
 
 
-def replace_ytd_dates(warehouse: Warehouse, batch: DataFrame) -> None:
+def replace_ytd_dates(warehouse: Warehouse, batch: DataFrame) -> int:
     """Delete every pair on each source and date of a year-to-date batch, and insert the batch.
 
     The batch is validated first, so a bad one deletes nothing.
     """
     constraints.enforce(batch, constraints.ytd_rules(warehouse.known_codes()), KEY)
-    warehouse.ytd.replace(warehouse.stamped(batch), SOURCE_DAY)
+    load_id = new_load_id()
+    warehouse.ytd.replace(warehouse.stamped(batch, load_id), SOURCE_DAY, scope=batch.select(*SOURCE_DAY).distinct())
+    return load_id
 
 
-def days_without_ytd(warehouse: Warehouse, since: date = date.min) -> DataFrame:
-    """The sources and dates, from `since` on, that have daily rates but no year-to-date rows yet."""
+def days_without_ytd(warehouse: Warehouse, since: date) -> DataFrame:
+    """The sources and dates, from `since` on, that have more daily rates than year-to-date rows."""
     daily, ytd = (
-        table.read_dates(since).where(f"rate_date >= DATE '{since}'").select(*SOURCE_DAY).distinct()
+        table.read_dates(since).where(F.col("rate_date") >= since).groupBy(*SOURCE_DAY).count()
         for table in (warehouse.daily, warehouse.ytd)
     )
-    return daily.join(ytd, list(SOURCE_DAY), "left_anti")
+    return daily.join(ytd, [*SOURCE_DAY, "count"], "left_anti")

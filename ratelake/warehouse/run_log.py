@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from ratelake.functions.dates import utc_date
 from ratelake.schemas import INPUT_TABLES
-from ratelake.warehouse.table import ByDate, Table
+from ratelake.warehouse.layouts import ByDate
+from ratelake.warehouse.table import Table
 
 logger = logging.getLogger(__name__)
 
@@ -28,7 +29,7 @@ class RunLog:
     """Writes `running` when a step starts and `success` or `failed` when it ends. Failing to log only warns."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, f"{INPUT_TABLES['run_log']}, run_id bigint", BY_LOG_MONTH)
+        self.table = Table(spark, path, f"{INPUT_TABLES['run_log']}, run_id bigint", BY_LOG_MONTH, id_column="id")
 
     @contextmanager
     def step(self, name: str) -> Iterator["Step"]:
@@ -69,10 +70,7 @@ class Step:
         now = datetime.now(UTC)
         seconds = int((now - self._started_at).total_seconds())
         try:
-            newest = self._table.read().select("id").orderBy(F.desc("id")).first()
             rows = entries.selectExpr(
-                # Unique even if a task is run again, because no shuffle lies between here and the write.
-                f"{newest.id if newest else 0}L + 1 + monotonically_increasing_id() AS id",
                 *RUN,
                 f"TIMESTAMP '{now}' AS execution_date",
                 f"'{self._name}' AS etl_step",

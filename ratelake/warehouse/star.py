@@ -1,5 +1,6 @@
 """The star schema: a currency dimension, the daily and year-to-date facts, and the run log."""
 
+import secrets
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +13,12 @@ from ratelake.operators.coverage import load_summary
 from ratelake.operators.currencies import dimension_codes
 from ratelake.operators.ytd import ytd_metrics
 from ratelake.operators.ytd_reports import LATEST_YTD_COLUMNS
-from ratelake.schemas import AUDIT_FIELDS, INPUT_TABLES, KEY, PAIR, SERIES, SOURCE_DAY, YTD_RATES
+from ratelake.schemas import AUDIT_FIELDS, INPUT_TABLES, KEY, PAIR, SERIES, SOURCE_DAY, YTD_COLUMNS, YTD_RATES
 from ratelake.session import concurrently
 from ratelake.sources.tables import table_path
+from ratelake.warehouse.layouts import ByDate
 from ratelake.warehouse.run_log import RunLog
-from ratelake.warehouse.table import ByDate, Table
+from ratelake.warehouse.table import Table
 from ratelake.workspace import Folder
 
 # Each view shows these columns of the newest row of every source and pair in a fact table.
@@ -25,6 +27,12 @@ VIEWS = {
     "latest_ytd": ("ytd_rates", LATEST_YTD_COLUMNS),
 }
 
+_LINEAGE_FIELDS = "created_by bigint, updated_by bigint"
+
+
+def new_load_id() -> int:
+    return secrets.randbits(63)
+
 
 class Warehouse:
     """The tables under one root folder. Opening it changes nothing; a table appears with its first write.
@@ -40,14 +48,16 @@ class Warehouse:
         self.run_time = run_time
 
         by_date, by_pair = ByDate(f"rate_{grain}", "rate_date", grain), (*PAIR, *SOURCE_DAY)
-        daily_schema = f"{INPUT_TABLES['daily_rates']}, payload_id bigint"
+        daily_schema = f"{INPUT_TABLES['daily_rates']}, payload_id bigint, {_LINEAGE_FIELDS}"
+        ytd_schema = f"{YTD_RATES}, {AUDIT_FIELDS}, {_LINEAGE_FIELDS}"
         self.currencies = Table(spark, table_path(root, "dim_currencies"), INPUT_TABLES["dim_currencies"])
-        self.daily = Table(spark, table_path(root, "daily_rates"), daily_schema, by_date, by_pair)
-        self.ytd = Table(spark, table_path(root, "ytd_rates"), f"{YTD_RATES}, {AUDIT_FIELDS}", by_date, by_pair)
+        self.daily = Table(spark, table_path(root, "daily_rates"), daily_schema, by_date, by_pair, id_column="id")
+        self.ytd = Table(spark, table_path(root, "ytd_rates"), ytd_schema, by_date, by_pair)
         self.log = RunLog(spark, table_path(root, "run_log"))
 
-        self.refused_lines = Table(spark, table_path(root, "refused_lines"), f"{INPUT_TABLES['staged_rates']}, rule string")
-        self.deferred_lines = Table(spark, table_path(root, "deferred_lines"), INPUT_TABLES["staged_rates"])
+        staged_schema = INPUT_TABLES["staged_rates"]
+        self.refused_lines = Table(spark, table_path(root, "refused_lines"), f"{staged_schema}, rule string")
+        self.deferred_lines = Table(spark, table_path(root, "deferred_lines"), staged_schema)
 
     @property
     def tables(self) -> dict[str, Table]:
@@ -84,7 +94,7 @@ class Warehouse:
             currencies = self.spark.sql(f"VALUES {listed} AS configured(currency_code, currency_name)")
         if "is_active" not in currencies.columns:
             currencies = currencies.withColumn("is_active", F.lit(True))
-        self.currencies.insert_missing(self.stamped(currencies), ["currency_code"])
+        self.currencies.insert_missing(self.stamped(currencies, new_load_id()), ["currency_code"])
 
     def import_history(self, daily: DataFrame) -> None:
         """Move the daily rows of an existing warehouse in, unchanged, and derive their YTD rows. Stored keys stay."""
@@ -94,25 +104,23 @@ class Warehouse:
         self.log.table.insert_missing(run_log.selectExpr("*", "NULL AS run_id"), ["id"])
 
     def import_daily(self, daily: DataFrame) -> None:
-        self.daily.insert_missing(daily.selectExpr("*", "NULL AS payload_id"), KEY)
+        unknown_origin = (f"NULL AS {name}" for name in ("payload_id", "created_by", "updated_by"))
+        self.daily.insert_missing(daily.selectExpr("*", *unknown_origin), KEY)
 
     def import_ytd(self, daily: DataFrame) -> None:
-        self.ytd.insert_missing(self.stamped(ytd_metrics(daily)), KEY)
+        self.ytd.insert_missing(self.stamped(ytd_metrics(daily), new_load_id()), KEY)
 
-    def stamped(self, rows: DataFrame) -> DataFrame:
-        """The rows with the run time in both audit columns."""
-        now = F.lit(self.run_time or datetime.now(UTC))
-        return rows.withColumns({"created_at": now, "updated_at": now})
+    def stamped(self, rows: DataFrame, load_id: int) -> DataFrame:
+        """The rows as created and last updated by that load, at the run time."""
+        now, load = F.lit(self.run_time or datetime.now(UTC)), F.lit(load_id)
+        return rows.withColumns({"created_at": now, "updated_at": now, "created_by": load, "updated_by": load})
 
     def known_codes(self) -> list[str]:
         return dimension_codes(self.currencies.read())
 
-    def facts(self, days: DataFrame | None = None) -> DataFrame:
-        """Every stored rate beside its year-to-date row, or only those of some sources and dates."""
-        daily, ytd = self.daily.read().select(*KEY, "exchange_rate"), self.ytd.read().drop("created_at", "updated_at")
-        if days is not None:
-            daily, ytd = (fact.join(days, list(SOURCE_DAY), "left_semi") for fact in (daily, ytd))
-        return daily.join(ytd, list(KEY), "left")
+    def with_ytd(self, rates: DataFrame) -> DataFrame:
+        """Rows of the daily fact, each followed by its stored year-to-date columns."""
+        return rates.join(self.ytd.read().selectExpr(*KEY, *YTD_COLUMNS), list(KEY), "left")
 
     def summary(self) -> DataFrame:
         return load_summary(self.daily.read(), self.ytd.read())

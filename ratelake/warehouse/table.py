@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,47 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratelake.functions.sql import literal
-from ratelake.session import shuffle_partitions
+from ratelake.warehouse.layouts import ByDate, ByHash
 from ratelake.workspace import Folder, Scratch
 
 logger = logging.getLogger(__name__)
 
 _STAGING = "_staging"
+_EMPTIED = "_EMPTIED_"
 _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
 
-# What a date written as the number yyyyMMdd is divided by at each grain.
-_GRAINS = {"day": 1, "month": 100, "year": 10_000}
-
-
-@dataclass(frozen=True)
-class ByDate:
-    """One partition per day, month or year of a date expression, named like 20241216, 202412 or 2024."""
-
-    column: str
-    of: str
-    grain: str = "month"
-
-    @property
-    def expression(self) -> str:
-        return f"int((year({self.of}) * 10000 + month({self.of}) * 100 + day({self.of})) div {_GRAINS[self.grain]})"
-
-    def partition_of(self, day: date) -> int:
-        return (day.year * 10_000 + day.month * 100 + day.day) // _GRAINS[self.grain]
-
-
-@dataclass(frozen=True)
-class ByHash:
-    """A fixed number of partitions, by the hash of some columns, for tables that have no time axis."""
-
-    column: str
-    of: str
-    buckets: int = 8
-
-    @property
-    def expression(self) -> str:
-        return f"int(pmod(xxhash64({self.of}), {self.buckets}))"
-
 
 class Table:
     """Rows of a declared schema under `path`. A change rewrites only the partitions that it touches.
@@ -58,6 +26,9 @@ class Table:
     Spark's partition overwrite deletes a folder before it moves the new one in. So new partitions are
     first written whole to a staging folder, which is kept until they are published. If a writer dies in
     between, the next one publishes them again, and no stored row is lost.
+
+    Files are sorted by `sort_by`, so that filters on those columns skip most of them. A row written without
+    a value in `id_column` gets one that the table doesn't use.
     """
 
     def __init__(
@@ -67,21 +38,19 @@ class Table:
         schema: str,
         layout: ByDate | ByHash | None = None,
         sort_by: Sequence[str] = (),
+        id_column: str | None = None,
     ):
         self.spark = spark
         self.path = path
-        self.schema = schema
-        self.layout = layout
-        self.catalog_name: str | None = None
+        self._layout = layout
         self._partition_by = [layout.column] if layout else []
         self._sort_by = sort_by
+        self._id_column = id_column
+        self._id_floor = 0
         self._types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
+        self._stored_schema = f"{schema}, {layout.column} int" if layout else schema
         self._folder = Folder(spark, path)
-
-    @property
-    def stored_schema(self) -> str:
-        """The schema with the partition column."""
-        return f"{self.schema}, {self.layout.column} int" if self.layout else self.schema
+        self._catalog_name: str | None = None
 
     def partitions(self) -> set[int]:
         return self._partitions_in(self._folder)
@@ -91,26 +60,25 @@ class Table:
         stored = self.partitions()
         if not stored:
             return stored
-        return stored.intersection(row[0] for row in rows.selectExpr(self.layout.expression).distinct().collect())
+        return stored.intersection(row[0] for row in rows.selectExpr(self._layout.expression).distinct().collect())
 
     def partitions_from(self, rows: DataFrame) -> set[int]:
         """The stored partitions from the earliest that the rows belong to onwards."""
         stored = self.partitions()
-        earliest = rows.selectExpr(f"min({self.layout.expression})").first()[0] if stored else None
+        earliest = rows.selectExpr(f"min({self._layout.expression})").first()[0] if stored else None
         return set() if earliest is None else {partition for partition in stored if partition >= earliest}
 
     def partitions_between(self, first: date, last: date) -> set[int]:
-        low, high = self.layout.partition_of(first), self.layout.partition_of(last)
+        low, high = self._layout.partition_of(first), self._layout.partition_of(last)
         return {partition for partition in self.partitions() if low <= partition <= high}
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The table as it is now, or some partitions of it. The frame is good until the next change."""
-        wanted = None if partitions is None else self.partitions().intersection(partitions)
-        if wanted == set() or not self._folder.exists():
+        if (partitions is not None and not partitions) or not self._folder.exists():
             return self._no_rows()
-        rows = self.spark.read.schema(self.stored_schema).parquet(self.path)
-        if wanted:
-            rows = rows.where(f"{self.layout.column} IN ({', '.join(map(str, sorted(wanted)))})")
+        rows = self.spark.read.schema(self._stored_schema).parquet(self.path)
+        if partitions:
+            rows = rows.where(f"{self._layout.column} IN ({', '.join(map(str, sorted(partitions)))})")
         return rows.drop(*self._partition_by)
 
     def read_dates(self, first: date = date.min, last: date = date.max) -> DataFrame:
@@ -120,32 +88,20 @@ class Table:
     def read_for_update(self, rows: DataFrame) -> DataFrame:
         """The partitions that the rows belong to, after any interrupted write has been finished."""
         self.recover()
-        return self.read(self.partitions_of(rows) if self.layout else None)
+        return self.read(self.partitions_of(rows) if self._layout else None)
+
+    def missing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The rows whose key isn't stored."""
+        return rows.join(self.read_for_update(rows), list(key), "left_anti")
 
     def append(self, rows: DataFrame, gather: bool = True) -> None:
-        """Add rows. Without `gather`, tasks write what they hold, which saves a shuffle but can make small files."""
+        """Add rows. Without `gather`, each task writes the rows that it holds, and there is no shuffle."""
         self.recover()
-        self._write(self._gathered(rows) if gather else self._typed(rows), self.path, "append")
-
-    def overwrite(self, rows: DataFrame) -> None:
-        """Make `rows` the table's whole content."""
-        if self.layout:
-            self.recover()
-            self.overwrite_partitions(self.partitions(), rows)
-        else:
-            self._write(self._gathered(rows), self.path, "overwrite")
-
-    def clear(self) -> None:
-        self.overwrite(self._no_rows())
+        self._write(self._prepared(rows, gather), self.path, "append")
 
     def insert_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose key isn't stored, so that repeating the call adds nothing."""
-        self.append(rows.join(self.read_for_update(rows), list(key), "left_anti"))
-
-    def delete(self, scope: DataFrame, key: Sequence[str]) -> None:
-        """Delete the stored rows that match a row of `scope` on `key`."""
-        if not scope.isEmpty():
-            self.replace(self._no_rows(), key, scope)
+        self.append(self.missing(rows, key))
 
     def replace(self, rows: DataFrame, key: Sequence[str], scope: DataFrame | None = None) -> None:
         """Delete the stored rows that match a row of `scope` on `key`, and insert `rows`.
@@ -156,30 +112,45 @@ class Table:
         self.recover()
         scope = rows if scope is None else scope
         touched = self.partitions_of(scope)
-        survivors = self.read(touched).join(scope.select(*key), list(key), "left_anti")
-        self.overwrite_partitions(touched, survivors.unionByName(rows.select(*self._types)))
+        survivors = self.read(touched).join(scope.selectExpr(*key), list(key), "left_anti")
+        self.overwrite_partitions(touched, survivors.unionByName(rows.selectExpr(*self._types)))
+
+    def delete(self, scope: DataFrame, key: Sequence[str]) -> None:
+        """Delete the stored rows that match a row of `scope` on `key`."""
+        if not scope.isEmpty():
+            self.replace(self._no_rows(), key, scope)
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Make `rows` the table's whole content."""
+        self.recover()
+        if self._layout:
+            self.overwrite_partitions(self.partitions(), rows)
+        else:
+            self._write(self._prepared(rows), self.path, "overwrite")
+
+    def clear(self) -> None:
+        self.overwrite(self._no_rows())
 
     def overwrite_partitions(self, partitions: Collection[int], rows: DataFrame, always_stage: bool = False) -> None:
-        """Replace the content of these partitions with `rows`, which may be computed from them.
+        """Replace the content of these stored partitions with `rows`, which may be computed from them.
 
-        If none of them is stored, nothing can be lost and the rows are just appended. A crash can leave part
-        of an append behind; `always_stage` is for callers that couldn't repeat the write on top of that.
+        Without partitions nothing can be lost, and the rows are just appended. A crash can leave part of an
+        append behind; `always_stage` is for callers that couldn't repeat the write on top of that.
         """
-        self.recover()
-        doomed = self.partitions().intersection(partitions)
-        if not doomed and not always_stage:
+        if not partitions and not always_stage:
             self.append(rows)
             return
         stage = Scratch(self.spark, f"{self.path}/{_STAGING}")
-        self._write(self._gathered(rows), stage.path, "error")
-        for partition in doomed - self._partitions_in(stage):
-            Folder(self.spark, f"{stage.path}/{self.layout.column}={partition}").create()
+        self._write(self._prepared(rows), stage.path, "error")
+        emptied = set(partitions) - self._partitions_in(stage)
+        for partition in emptied:
+            stage.mark(f"{_EMPTIED}{partition}")
         stage.mark(_READY)
         self._publish(stage)
         stage.remove()
 
     def recover(self) -> None:
-        """Finish an overwrite whose writer stopped after staging it."""
+        """Finish an overwrite whose writer stopped after staging it. Call this before reading rows to rewrite."""
         staging = Folder(self.spark, f"{self.path}/{_STAGING}")
         for name in staging.names():
             stage = Folder(self.spark, f"{staging.path}/{name}")
@@ -188,57 +159,60 @@ class Table:
                 self._publish(stage)
                 logger.warning("finished an interrupted write; %s is no longer needed", stage.path)
 
-    def with_new_ids(self, rows: DataFrame, key: Sequence[str], column: str = "id") -> DataFrame:
-        """Give the rows that have no id in `column` one that the table doesn't use.
-
-        Rows are hashed by `key` into lanes, and each lane takes every n-th number after the highest stored
-        id. So no task numbers all rows, and a task that is run again hands out the same ids.
-        """
-        lowest = highest = 0
-        if self._folder.exists():
-            lowest, highest = self.read().selectExpr(f"nvl(min({column}), 0)", f"nvl(max({column}), 0)").first()
-        # Imported ids may reach the top of the range; then new ones count down from the lowest.
-        start = f"{highest}L +" if highest < max(2**62, -lowest) else f"{lowest}L -"
-        lanes, listed = 16 * shuffle_partitions(self.spark), ", ".join(key)
-        if column not in rows.columns:
-            rows = rows.withColumn(column, F.expr("bigint(NULL)"))
-        place = f"count_if({column} IS NULL) OVER (PARTITION BY lane ORDER BY {listed} ROWS UNBOUNDED PRECEDING)"
-        return (
-            rows.selectExpr("*", f"pmod(xxhash64({listed}), {lanes}) AS lane")
-            .withColumn(column, F.expr(f"coalesce({column}, {start} ({place} * {lanes} - lane))"))
-            .drop("lane")
-        )
-
     def register(self, name: str) -> None:
         """Make the table known to the session's catalog under `name`, and keep that entry current."""
         self._folder.create()
-        partitioned = f"PARTITIONED BY ({self.layout.column})" if self.layout else ""
+        partitioned = f"PARTITIONED BY ({self._layout.column})" if self._layout else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({self.stored_schema}) USING parquet {partitioned} "
+            f"CREATE TABLE IF NOT EXISTS {name} ({self._stored_schema}) USING parquet {partitioned} "
             f"LOCATION {literal(self._folder.uri)}"
         )
-        self.catalog_name = name
+        self._catalog_name = name
         self._refresh_catalog()
 
-    def _typed(self, rows: DataFrame) -> DataFrame:
-        """The declared columns in their declared types, and the partition column."""
-        columns = [f"CAST({name} AS {data_type}) AS {name}" for name, data_type in self._types.items()]
-        return rows.selectExpr(*columns, *(f"{self.layout.expression} AS {name}" for name in self._partition_by))
+    def _prepared(self, rows: DataFrame, gather: bool = True) -> DataFrame:
+        """The rows as they are stored: in the declared types, with their partition, and with ids."""
+        if self._id_column and self._id_column not in rows.columns:
+            rows = rows.selectExpr("*", f"NULL AS {self._id_column}")
+        rows = rows.selectExpr(
+            *(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in self._types.items()),
+            *(f"{self._layout.expression} AS {name}" for name in self._partition_by),
+        )
+        if gather:
+            # A rebalance makes well-sized files: it merges small partitions and splits large ones.
+            rows = rows.hint("rebalance", *self._partition_by)
+        if self._sort_by:
+            rows = rows.sortWithinPartitions(*self._partition_by, *self._sort_by)
+        return self._numbered(rows) if self._id_column else rows
+
+    def _numbered(self, rows: DataFrame) -> DataFrame:
+        """Each writing task draws from a range of its own, so ids stay unique when a task is run again."""
+        column, highest = self._id_column, self._highest_id()
+        if highest < 2**62:
+            fresh = f"{highest}L + 1 + monotonically_increasing_id()"
+        else:
+            # Imported ids reach the top of the range, so new ones count down from the lowest.
+            (lowest,) = self.read().selectExpr(f"least(min({column}), 0)").first()
+            fresh = f"{lowest}L - 1 - monotonically_increasing_id()"
+        return rows.withColumn(column, F.expr(f"coalesce({column}, {fresh})"))
 
-    def _gathered(self, rows: DataFrame) -> DataFrame:
-        """Typed rows, gathered into well-sized and sorted files. Spark splits a partition that is large."""
-        if not self.layout:
-            return self._typed(rows).hint("rebalance")
-        column = self.layout.column
-        return self._typed(rows).hint("rebalance", column).sortWithinPartitions(column, *self._sort_by)
+    def _highest_id(self) -> int:
+        """Looks only above an id that is known to be high, so Parquet's statistics spare it nearly all rows."""
+        stored = self.partitions()
+        newest_first = [{max(stored)}] if len(stored) > 1 and not self._id_floor else []
+        for partitions in (*newest_first, None):
+            higher = self.read(partitions).selectExpr(self._id_column).where(f"{self._id_column} > {self._id_floor}")
+            if top := higher.orderBy(F.desc(self._id_column)).first():
+                self._id_floor = top[0]
+        return self._id_floor
 
     def _publish(self, stage: Folder) -> None:
         # A dynamic overwrite passes over partitions for which it has no rows.
-        for partition in self._partitions_in(stage):
-            name = f"{self.layout.column}={partition}"
-            if not Folder(self.spark, f"{stage.path}/{name}").names():
-                self._no_rows().write.parquet(f"{self.path}/{name}", mode="overwrite")
-        self._write(self.spark.read.schema(self.stored_schema).parquet(stage.path), self.path, "overwrite")
+        for name in stage.names():
+            if name.startswith(_EMPTIED):
+                folder = f"{self.path}/{self._layout.column}={name.removeprefix(_EMPTIED)}"
+                self._no_rows().write.parquet(folder, mode="overwrite")
+        self._write(self.spark.read.schema(self._stored_schema).parquet(stage.path), self.path, "overwrite")
         stage.mark(_PUBLISHED)
 
     def _write(self, rows: DataFrame, path: str, mode: str) -> None:
@@ -247,8 +221,8 @@ class Table:
             self._refresh_catalog()
 
     def _refresh_catalog(self) -> None:
-        if self.catalog_name:
-            self.spark.sql(f"{'REPAIR' if self.layout else 'REFRESH'} TABLE {self.catalog_name}")
+        if self._catalog_name:
+            self.spark.sql(f"{'REPAIR' if self._layout else 'REFRESH'} TABLE {self._catalog_name}")
 
     def _partitions_in(self, folder: Folder) -> set[int]:
         found = [name.split("=", 1) for name in folder.names() if "=" in name]

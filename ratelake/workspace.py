@@ -44,6 +44,11 @@ class Folder:
         """Put an empty marker file into the folder."""
         self._files.create(self._to_path(self._location, name)).close()
 
+    def move(self, name: str, target: Self) -> None:
+        """Move a child into another folder of the same file system."""
+        if not self._files.rename(self._to_path(self._location, name), self._to_path(target._location, name)):
+            raise OSError(f"could not move {name} from {self.path} to {target.path}")
+
 
 class Scratch(Folder):
     """A new folder for intermediate results, removed when its `with` block ends."""
@@ -51,14 +56,6 @@ class Scratch(Folder):
     def __init__(self, spark: SparkSession, parent: str | None = None):
         super().__init__(spark, new_folder(spark, "scratch", parent))
 
-    @classmethod
-    def until_exit(cls, spark: SparkSession) -> Self:
-        """A scratch folder that is removed when the application ends, for results that stay lazy."""
-        scratch = cls(spark)
-        scratch.create()
-        scratch._files.deleteOnExit(scratch._location)
-        return scratch
-
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once and return a frame that reads the written copy."""
         path = new_folder(self.spark, "rows", self.path)
@@ -68,6 +65,11 @@ class Scratch(Folder):
     def remove(self) -> None:
         self._files.delete(self._location, True)
 
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self.create()
+        self._files.deleteOnExit(self._location)
+
     def __enter__(self) -> Self:
         return self
 
@@ -93,5 +95,7 @@ def new_folder(spark: SparkSession, label: str, parent: str | None = None) -> st
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and keep the copy until the application ends."""
-    return Scratch.until_exit(rows.sparkSession).keep(rows)
+    """Compute `rows` once and keep the copy until the application ends, for results that stay lazy."""
+    scratch = Scratch(rows.sparkSession)
+    scratch.remove_at_exit()
+    return scratch.keep(rows)

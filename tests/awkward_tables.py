@@ -9,6 +9,8 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
+from ratelake.config import CURRENCIES
+from ratelake.plans.defaults import RUN_TIME
 from ratelake.schemas import INPUT_TABLES
 from tests.support import arrow_table
 
@@ -16,10 +18,12 @@ LEVELS = {"EUR": 1.0, "NOK": 11.5, "SEK": 11.25, "PLN": 4.3, "QAA": 512.0}
 SOURCES = (-3, 1, 2, 2**62)
 DIRTY_CODES = (None, "", " ", "nok", " Sek ", "\tNOK", "NØK", "KRONER", "XXX", "EUR", "O'K")
 DIRTY_RATES = (None, float("nan"), float("inf"), float("-inf"), 0.0, -2.5)
+ODD_NUMBERS = ("", "0", "1,5", "NaN", "1d", "+.5e1", "2.")
 DATES = sorted(
     {date(2023, 12, 27) + timedelta(days=n) for n in range(9)}
-    | {date(2024, 2, 29), date(2024, 9, 30), date(2024, 10, 1), date(2024, 12, 31), date(2025, 1, 10), date(2025, 1, 11)}
+    | {date(2024, 2, 29), date(2024, 9, 30), date(2024, 10, 1)}
     | {date(2024, 11, 10) + timedelta(days=n) for n in range(39)}
+    | {date(2024, 12, 31), date(2025, 1, 10), date(2025, 1, 11)}
 )
 
 
@@ -49,7 +53,7 @@ class _Generator(random.Random):
         return [row] * self.sometimes(1, (2, 3), 0.1)
 
     def dim_currencies(self):
-        flags = {"NOK": True, "EUR": False, "SEK": True, "PLN": None, "RON": True, "DKK": True, "CZK": False, "QAA": True}
+        flags = dict.fromkeys((*CURRENCIES, "QAA"), True) | {"EUR": False, "PLN": None, "CZK": False}
         return [(code, f"Żab {code}", active) for code, active in flags.items()]
 
     def market_holidays(self):
@@ -60,8 +64,9 @@ class _Generator(random.Random):
         for source, density in zip(SOURCES[:3], (0.3, 0.97, 0.8)):
             for when in self.sample(DATES, int(len(DATES) * density)):
                 for base, quote in permutations(("EUR", "NOK", "SEK", "QAA"), 2):
-                    stamp = self.sometimes(datetime.combine(when, time(17), UTC), (None, datetime(2025, 1, 11, tzinfo=UTC)))
-                    rate = 7.5 if (source, quote) == (2, "SEK") else self.sometimes(self.rate(base, quote, 8), (1e-8,), 0.01)
+                    stamp = self.sometimes(datetime.combine(when, time(17), UTC), (None, RUN_TIME))
+                    is_pegged = (source, quote) == (2, "SEK")
+                    rate = 7.5 if is_pegged else self.sometimes(self.rate(base, quote, 8), (1e-8,), 0.01)
                     if self.random() < density:
                         yield next(ids), source, when, base, quote, Decimal(f"{rate:.8f}"), stamp, stamp
 
@@ -71,7 +76,8 @@ class _Generator(random.Random):
             received = datetime.combine(when, time(), UTC) + timedelta(hours=self.choice((0, 1, 23, 24)))
             quote = (self.sometimes("EUR", DIRTY_CODES), self.sometimes(code, DIRTY_CODES, 0.1))
             rate = self.sometimes(self.rate("EUR", code), DIRTY_RATES)
-            yield from self.repeated((quote_id, self.choice(SOURCES), self.sometimes(when, (None,)), *quote, rate, received))
+            origin = (self.choice(SOURCES), self.sometimes(when, (None,)))
+            yield from self.repeated((quote_id, *origin, *quote, rate, received))
 
     def quote_reviews(self):
         return [(quote_id, self.choice((True, False, None))) for quote_id in range(20)]
@@ -122,10 +128,12 @@ class _Generator(random.Random):
                 for when in self.sample(DATES[::2], self.randrange(5))
             }
             body = json.dumps({"note": {"rates": 1}, "rates": rates}, indent=self.choice((None, 2)))
-            broken = (None, "", "null", "{}", "<html>", body[:-1], f"{body} x", f"{body}}}", f"[{body}]", '{"rates":[]}')
+            mangled = (body[:-1], f"{body} x", f"{body}}}", f"[{body}]")
+            broken = (None, "", "null", "{}", "<html>", *mangled, '{"rates":[]}')
             fetched = datetime(2024, 10, 1, tzinfo=UTC) + timedelta(hours=self.choice((-30, -1, 0, 2)))
             status = self.sometimes(200, (None, 404, 503), 0.1)
-            yield from self.repeated((payload_id, self.choice(SOURCES), fetched, status, self.sometimes(body, broken, 0.15)))
+            source = self.choice(SOURCES)
+            yield from self.repeated((payload_id, source, fetched, status, self.sometimes(body, broken, 0.15)))
 
     def quote_files(self):
         for file_id in range(60):
@@ -137,7 +145,7 @@ class _Generator(random.Random):
                     "rate_date": self.sometimes(self.choice(DATES[3:7]), ("", "2024-02-30", "2024-1-5"), 0.02),
                     "base_currency": self.sometimes("EUR", ("", "eur", "NOK"), 0.03),
                     "quote_currency": self.sometimes(code, ("", "nok", "NØK")),
-                    "exchange_rate": self.sometimes(self.rate("EUR", code), ("", "0", "1,5", "NaN", "1d", "+.5e1", "2.")),
+                    "exchange_rate": self.sometimes(self.rate("EUR", code), ODD_NUMBERS),
                 }
                 values = [fields[name] for name in names]
                 lines.append(self.sometimes(values, (values[:2], [*values, ""], [], [" "]), 0.03))

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from ratelake.operators.ytd import ytd_metrics
 from ratelake.plans import sql
-from ratelake.schemas import INPUT_TABLES
+from ratelake.schemas import INPUT_TABLES, KEY, YTD_COLUMNS
 from ratelake.warehouse.star import Warehouse
 
 DAY = date(2024, 3, 4)
@@ -83,7 +83,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 def assert_ytd_is_current(warehouse: Warehouse) -> None:
     """The stored year-to-date fact equals a full rebuild from the stored rates."""
-    assert_same_rows(warehouse.ytd.read().drop("created_at", "updated_at"), ytd_metrics(warehouse.daily.read()))
+    assert_same_rows(warehouse.ytd.read().select(*KEY, *YTD_COLUMNS), ytd_metrics(warehouse.daily.read()))
 
 
 def physical_plan(result: DataFrame, mode: str = "simple") -> str:
@@ -139,7 +139,8 @@ def _tuples(table: pa.Table) -> list[tuple]:
 
 
 def _signature(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    types = ("timestamp" if pa.types.is_timestamp(kind) else str(kind) for kind in table.schema.types)
+    return list(zip(table.schema.names, types))
 
 
 def _agree(got: object, wanted: object) -> bool:

@@ -19,7 +19,7 @@ def test_weekends_and_euros_convert_only_at_the_last_known_rate(spark):
 
 
 def test_a_tick_applies_from_its_own_instant_for_exactly_a_day(spark):
-    ticks = [(5, 1, moment(0), "EUR", "NOK", 10.0), (6, 1, moment(0), "EUR", "NOK", 20.0), (7, 1, moment(9), "EUR", "NOK", 0.0)]
+    ticks = [(n, 1, moment(at), "EUR", "NOK", rate) for n, at, rate in ((5, 0, 10.0), (6, 0, 20.0), (7, 9, 0.0))]
     times = (moment(-0.001), moment(0), moment(24 * 60), moment(24 * 60 + 0.001), None)
     sold = sales(spark, *((None, time, "NOK") for time in times))
     converted = conversion.at_tick(sold, valid_ticks(frame(spark, "rate_ticks", ticks * 2)))

@@ -48,7 +48,8 @@ def test_each_run_stops_at_its_first_failure_and_the_newest_good_one_wins(spark,
     assert logged(warehouse, "run_id = 1")[1::2] == ["extract success 2", "transform success 12", "load success 12"]
     assert logged(warehouse, "run_id = 3")[1:] == ["extract success 2", "transform running 0", "transform failed 0"]
     assert logged(warehouse, "run_id = 4") == ["extract running 0", "extract failed 0"]
-    assert not logged(warehouse, "status != 'running' AND (end_time >= start_time AND duration_seconds >= 0) IS NOT TRUE")
+    timed = logged(warehouse, "end_time >= start_time AND duration_seconds >= 0")
+    assert timed == logged(warehouse, "status != 'running'")
 
 
 def test_a_stopped_job_resumes_from_its_files(spark, warehouse):
@@ -88,7 +89,8 @@ def test_a_log_that_cannot_be_written_only_warns(spark, tmp_path, caplog):
 
 
 def test_load_refuses_runs_that_break_a_constraint(spark, warehouse, tmp_path):
-    rows = [(run, 1, day(run), "EUR", code, Decimal(run)) for run, code in ((1, "NOK"), (2, "NOK"), (2, "NOK"), (3, "XXX"))]
+    lines = ((1, "NOK"), (2, "NOK"), (2, "NOK"), (3, "XXX"))
+    rows = [(run, 1, day(run), "EUR", code, Decimal(run)) for run, code in lines]
     write_csv(frame(spark, handover.PAIR_RATES, rows), f"{tmp_path}/pairs")
     handover.write_report(frame(spark, OUTCOMES, [(run, 1, 2) for run in (1, 2, 3)]), f"{tmp_path}/pairs")
     load(f"{tmp_path}/pairs", warehouse)
@@ -109,13 +111,14 @@ def test_incremental_load_fills_gaps_and_catches_up_after_a_crash(spark, warehou
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(facts, "refresh_ytd", crash)
         load_new_dates(quotes, warehouse)
-    assert load_new_dates(quotes, warehouse).isEmpty()
+    load_id = load_new_dates(quotes, warehouse)
+    assert warehouse.daily.read().where(f"created_by = {load_id}").isEmpty()
     assert euro_krone(warehouse) == [10, 16, 10, 16]
     assert_ytd_is_current(warehouse)
 
 
 def test_quarantine_files_each_quote_once(spark, tmp_path):
-    quotes = [(1, " eur", "nok ", 1.0), (2, "NOK", None, 1.0), (3, "usd", "?", 0.0), (4, "EUR", "", 0.0), (5, "EUR", "nok", 0.0)]
+    quotes = [(1, " eur", "nok ", 1), (2, "NOK", None, 1), (3, "usd", "?", 0), (4, "EUR", "", 0), (5, "EUR", "nok", 0)]
     raw = frame(spark, "raw_quotes", [(n, 1, day(0), *quote, moment()) for n, *quote in quotes * 2])
     quarantine = Quarantine(spark, str(tmp_path))
     for _ in range(2):

@@ -8,6 +8,8 @@ from ratelake.operators.ytd import ytd_metrics
 from ratelake.schemas import KEY
 from tests.support import DAY, daily, day, frame, rows_of
 
+RULES = constraints.daily_rules(CURRENCIES)
+
 
 @pytest.mark.parametrize(
     ("row", "rules"),
@@ -23,17 +25,17 @@ from tests.support import DAY, daily, day, frame, rows_of
     ],
 )
 def test_each_fault_breaks_its_own_rules(spark, row, rules):
-    broken = constraints.violations(frame(spark, "staged_rates", [(1, 1, 1, *row)]), constraints.daily_rules(CURRENCIES))
+    broken = constraints.violations(frame(spark, "staged_rates", [(1, 1, 1, *row)]), RULES)
     assert [rule for (rule,) in rows_of(broken, "rule")] == rules
 
 
 def test_the_largest_stored_rate_is_valid(spark):
-    constraints.enforce(daily(spark, [(DAY, "EUR/NOK", "9999999999.99999999")]), constraints.daily_rules(CURRENCIES), KEY)
+    constraints.enforce(daily(spark, [(DAY, "EUR/NOK", "9999999999.99999999")]), RULES, KEY)
 
 
 def test_the_audit_counts_violations_in_every_table(spark):
     currencies = frame(spark, "dim_currencies", [("EUR", "Euro"), ("NOK", None), ("NOK", "n" * 101)])
-    rates = daily(spark, [(day(0), "EUR/NOK", 11), (day(0), "EUR/NOK", 0), (day(1), "EUR/XXX", 1), (day(2), "EUR/EUR", 1)])
+    rates = daily(spark, [(DAY, "EUR/NOK", 11), (DAY, "EUR/NOK", 0), (DAY, "EUR/XXX", 1), (DAY, "EUR/EUR", 1)])
     run_log = frame(spark, "run_log", [(1, 1, None, "load", None), (2, 1, None, "load", "success")])
     audit = checklist.constraint_audit(currencies, rates, ytd_metrics(rates.where("id = 3")), run_log)
     assert audit.count() == 16
@@ -53,7 +55,8 @@ def test_the_audit_counts_violations_in_every_table(spark):
 def test_a_weekend_is_a_calendar_gap(spark):
     rates = daily(spark, [(day(4), "EUR/NOK", 11), (day(7), "EUR/NOK", 11)])
     assert [count for _, count in rows_of(coverage.date_spine(rates), "check_date", "records_found")] == [1, 0, 0, 1]
-    assert rows_of(coverage.calendar_gaps(rates), "check_date", "day_of_week") == [(day(5), "Saturday"), (day(6), "Sunday")]
+    gaps = rows_of(coverage.calendar_gaps(rates), "check_date", "day_of_week")
+    assert gaps == [(day(5), "Saturday"), (day(6), "Sunday")]
 
 
 def test_rates_on_closed_days_do_not_break_a_missing_range(spark):
@@ -80,7 +83,12 @@ def test_a_triangle_is_judged_by_its_rounded_gap(spark, legs, calculated, differ
 
 @pytest.mark.parametrize(
     ("legs", "consistent"),
-    [(("1.00000999", 1, 1), True), (("1.00001", 1, 1), False), (("0.99999", 1, 1), False), (("9999999999",) * 3, False)],
+    [
+        (("1.00000999", 1, 1), True),
+        (("1.00001", 1, 1), False),
+        (("0.99999", 1, 1), False),
+        (("9999999999",) * 3, False),
+    ],
 )
 def test_a_cycle_is_judged_by_its_exact_product(spark, legs, consistent):
     rates = daily(spark, [(DAY, pair, rate) for pair, rate in zip(("EUR/NOK", "NOK/SEK", "SEK/EUR"), legs)])

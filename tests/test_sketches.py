@@ -14,7 +14,8 @@ from tests.support import assert_same_rows, frame, moment, rows_of, series
 
 def assert_near_quantile(estimate: float, values: list[float], level: float, error: float) -> None:
     ordered, n = sorted(values), len(values)
-    assert ordered[max(math.floor((level - error) * n) - 1, 0)] <= estimate <= ordered[min(math.ceil((level + error) * n), n - 1)]
+    lowest, highest = max(math.floor((level - error) * n) - 1, 0), min(math.ceil((level + error) * n), n - 1)
+    assert ordered[lowest] <= estimate <= ordered[highest]
 
 
 @pytest.mark.parametrize("days", [2, 3, 30_000])
@@ -32,7 +33,8 @@ def test_tick_consensus_pools_sources_by_utc_hour(spark):
     dice = random.Random(8)
     rates = [dice.lognormvariate(2, 0.1) for _ in range(20_000)]
     ticks = [(n, n % 9, moment(n % 60), "EUR", dice.choice(("NOK", "nok ")), rate) for n, rate in enumerate(rates)]
-    odd = [(-1, 1, moment(60), "EUR", "NOK", 3.0), (-2, 1, None, "EUR", "NOK", 1.0), (-3, 1, moment(), "EUR", "NOK", math.nan)]
+    strays = ((-1, moment(60), 3.0), (-2, None, 1.0), (-3, moment(), math.nan))
+    odd = [(n, 1, when, "EUR", "NOK", rate) for n, when, rate in strays]
     busy, lone = rows_of(sketches.tick_consensus(valid_ticks(frame(spark, "rate_ticks", ticks + odd)).repartition(6)))
     assert lone == ("EUR", "NOK", moment(60), 1, 3, 3, 3, 3, 3)
     assert busy[2:6] == (moment(), len(rates), min(rates), max(rates))
@@ -53,4 +55,5 @@ def test_quote_coverage_is_close_and_ignores_order_and_repeats(spark, medium_dat
         rows = [row[1:] for row in landed if period in (row[0], "total")]
         assert row_count == len(rows)
         assert (sources, keys) == pytest.approx((len({row[0] for row in rows}), len(set(rows))), rel=0.03)
-    assert_same_rows(sketches.quote_coverage(quotes.union(quotes).repartition(5)).drop("row_count"), coverage.drop("row_count"))
+    doubled = sketches.quote_coverage(quotes.union(quotes).repartition(5))
+    assert_same_rows(doubled.drop("row_count"), coverage.drop("row_count"))

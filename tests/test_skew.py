@@ -19,10 +19,9 @@ def events(spark):
     dice = random.Random(4)
     ids = [-(2**63), 2**63 - 1, *dice.sample(range(10**6), 3000)]
     keys = dice.choices(["hot", "sparse", "rare", None], [80, 15, 1, 4], k=len(ids))
-    rows = [
-        (key, dice.choice((5, 5, 5, dice.randrange(99))), n, n if dice.random() < (0.01 if key == "sparse" else 0.7) else None)
-        for key, n in zip(keys, ids)
-    ]
+    times = [dice.choice((5, 5, 5, dice.randrange(99))) for _ in ids]
+    values = [n if dice.random() < (0.01 if key == "sparse" else 0.7) else None for key, n in zip(keys, ids)]
+    rows = zip(keys, times, ids, values)
     return frame(spark, "key string, time bigint, id bigint, value bigint", rows)
 
 
@@ -48,11 +47,12 @@ def test_lookup_lets_spark_split_the_hot_partition(spark):
     details = rows.groupBy("key").agg(F.min("id").alias("first_id"))
     small_limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     with settings(spark, small_limits):
-        assert "skew=true" in final_plan(lookup(rows, details, ["key"]))
+        assert "skew=true" in final_plan(lookup(rows, details, ["key"]).groupBy("key").sum("id", "first_id"))
 
 
 @pytest.mark.parametrize("accuracy", [1, 20, 10_000])

@@ -82,6 +82,13 @@ def test_csv_with_another_header_or_no_folder_is_an_error(spark, tmp_path):
         read_csv(spark, f"{tmp_path}/missing", "a int")
 
 
+def test_csv_output_does_not_replace_someone_elses_files(spark, tmp_path):
+    (tmp_path / "notes.txt").touch()
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_csv(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_the_archive_keeps_one_copy_by_utc_date(spark, tmp_path):
     rows = [(1, 1, moment(-1), 200, "{}"), (2, 1, moment(0), None, None), (3, 1, moment(90), 503, "<html>")]
     archive = PayloadArchive(spark, str(tmp_path))

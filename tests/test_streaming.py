@@ -6,11 +6,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ratelake.plans.defaults import END_DATE
+from ratelake.plans.streams import stream_sales_eur
 from ratelake.sources.tables import read_table
 from ratelake.streaming.failures import FailureAlerts
 from ratelake.streaming.job import StreamJob
 from ratelake.streaming.rates import CrossRates, DailyClose, PayloadIngest, YtdFigures
-from ratelake.streaming.replay import deliver
+from ratelake.streaming.replay import catch_up
 from ratelake.streaming.sales import SalesTotals
 from ratelake.streaming.ticks import FeedSessions, HourlyBars, JumpAlerts, LatestRates
 from ratelake.warehouse.star import Warehouse
@@ -18,6 +19,11 @@ from tests.awkward_tables import write_tables
 from tests.support import DAY, assert_same_rows, daily, frame, moment, payload, rows_of, run_sql
 
 
+def deliver(rows, job: StreamJob) -> None:
+    rows.write.parquet(f"{job.folder}/inbox", mode="append")
+    catch_up(job, rows.schema)
+
+
 def daily_close(spark, folder, rates) -> DailyClose:
     warehouse = Warehouse(spark, f"{folder}/warehouse")
     warehouse.import_daily(rates)
@@ -85,9 +91,15 @@ def test_order_repeats_and_a_crash_do_not_change_the_result(rough_runs, awkward,
     assert_same_rows(rough_runs[plan].result(), run_sql(awkward, plan))
 
 
+def test_replaying_into_the_same_folder_counts_nothing_twice(spark, awkward, tmp_path):
+    for _ in range(2):
+        totals = stream_sales_eur(spark, awkward, str(tmp_path))
+    assert_same_rows(totals, run_sql(awkward, "stream_sales_eur"))
+
+
 def ticks(spark, *rows):
     """Ticks of EUR/NOK at source 1, from (id, minute, rate)."""
-    return frame(spark, "rate_ticks", [(n, 1, moment(minute), "EUR", "NOK", rate, moment()) for n, minute, rate in rows])
+    return frame(spark, "rate_ticks", [(n, 1, moment(minute), "EUR", "NOK", rate) for n, minute, rate in rows])
 
 
 def test_a_late_tick_withdraws_and_adds_alerts_across_silent_days(spark, tmp_path):

@@ -4,7 +4,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from ratelake.warehouse.table import ByDate, Table
+from ratelake.warehouse.layouts import ByDate
+from ratelake.warehouse.table import Table
 from ratelake.workspace import Scratch, shared_root
 from tests.support import day, frame, rows_of
 
@@ -14,7 +15,7 @@ STORED = [(1, MARCH, "a"), (2, MARCH, "b"), (3, APRIL, "c")]
 
 
 def open_table(spark, folder: Path, grain: str = "month") -> Table:
-    return Table(spark, str(folder), SCHEMA, ByDate(grain, "rate_date", grain))
+    return Table(spark, str(folder), SCHEMA, ByDate(grain, "rate_date", grain), id_column="id")
 
 
 @pytest.fixture
@@ -72,13 +73,13 @@ def test_a_table_refuses_another_layout(spark, table, tmp_path):
 
 
 @pytest.mark.parametrize("stored_id", [-5, 10, 2**63 - 1])
-def test_new_ids_are_unused_and_independent_of_partitioning(spark, table, stored_id):
-    table.append(frame(spark, SCHEMA, [(stored_id, MAY, "edge")]))
-    rows = frame(spark, SCHEMA, [STORED[0], *((None, MAY, str(n)) for n in range(500))])
-    numbered = rows_of(table.with_new_ids(rows, ["note"]))
-    ids = {row[0] for row in numbered}
-    assert len(ids) == 501 and STORED[0] in numbered and ids.isdisjoint({None, 2, 3, stored_id})
-    assert rows_of(table.with_new_ids(rows.repartition(5), ["note"])) == numbered
+def test_rows_without_an_id_get_unused_ones(spark, table, tmp_path, stored_id):
+    table.append(frame(spark, SCHEMA, [(stored_id, MARCH, "edge")]))
+    unnumbered = frame(spark, SCHEMA, [(None, day(n % 90), "new") for n in range(500)])
+    for writer in (open_table(spark, tmp_path), table, table):
+        writer.append(unnumbered)
+    assert rows_of(table.read().selectExpr("count(*)", "count(DISTINCT id)")) == [(1504, 1504)]
+    assert rows_of(table.read().where("note != 'new'")) == sorted([*STORED, (stored_id, MARCH, "edge")])
 
 
 def test_scratch_removes_its_own_folder_only(spark, tmp_path):

@@ -41,7 +41,8 @@ def test_a_spike_lies_strictly_beyond_the_threshold_and_needs_a_full_history(spa
 
 def test_correlation_is_signed_and_undefined_for_a_constant_return(spark):
     wave = [1 + n * n % 7 for n in range(25)]
-    levels = {"NOK": wave, "SEK": [3 * x for x in wave], "PLN": [840 // x for x in wave], "DKK": [2**n for n in range(25)]}
+    levels = {"NOK": wave, "SEK": [3 * x for x in wave], "PLN": [840 // x for x in wave]}
+    levels["DKK"] = [2**n for n in range(25)]
     rates = daily(spark, [(day(n), f"EUR/{code}", x) for code, values in levels.items() for n, x in enumerate(values)])
     found = rows_of(timeseries.return_correlations(rates), "currency_a", "currency_b", "correlation")
     assert [value for _, _, value in found] == pytest.approx([None, None, None, -1, 1, -1])

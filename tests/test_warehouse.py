@@ -28,8 +28,9 @@ def staged(spark, *lines):
 
 
 def test_an_upsert_keeps_the_identity_of_stored_rows(spark, warehouse):
-    changes = upsert_staged(staged(spark, (1, day(3), "NOK", 14.0), (1, day(4), "nok ", 1.000000005)), warehouse)
-    assert column(changes, "action") == ["updated", "inserted"]
+    load_id = upsert_staged(staged(spark, (1, day(3), "NOK", 14.0), (1, day(4), "nok ", 1.000000005)), warehouse)
+    actions = warehouse.daily.read().selectExpr("rate_date", f"{facts.action_of(load_id)} AS action")
+    assert column(actions, "action") == ["kept", "kept", "kept", "updated", "inserted"]
     *_, kept, updated, inserted = rows_of(warehouse.daily.read(), "id", "exchange_rate", "created_at", "updated_at")
     assert (kept, updated) == ((3, 10, None, None), (4, 14, None, moment()))
     assert inserted[1:] == (Decimal("1.00000001"), moment(), moment())
@@ -43,9 +44,9 @@ def test_a_correction_reaches_later_metrics_and_loading_twice_equals_once(spark,
     assert column(warehouse.ytd.read(), "ytd_avg_rate") == [11, Decimal("11.5"), 12, Decimal("12.25")]
     assert column(warehouse.ytd.read(), "updated_at") == [moment(), moment(), moment(60), moment(60)]
 
-    once = warehouse.daily.read().toArrow()
+    once = warehouse.daily.read().drop("updated_by").toArrow()
     load_staged(lines, warehouse)
-    assert_same_rows(warehouse.daily.read(), once)
+    assert_same_rows(warehouse.daily.read().drop("updated_by"), once)
     assert rows_of(warehouse.refused_lines.read(), "line_id", "rule") == [(1, "known_currency"), (2, "known_currency")]
     outcomes = warehouse.log.table.read().select("run_id", "status", "rows_processed").distinct()
     assert rows_of(outcomes) == [(1, "running", 0), (1, "success", 2), (2, "failed", 0), (2, "running", 0)]
@@ -54,10 +55,11 @@ def test_a_correction_reaches_later_metrics_and_loading_twice_equals_once(spark,
 def test_append_takes_only_batches_with_new_keys(spark, warehouse):
     new, repeating, invalid = (1, day(5), "NOK", 9.0), (2, day(5), "NOK", 8.0), (3, day(7), "NOK", 0.0)
     lines = staged(spark, new, repeating, (2, day(6), "NOK", 8.0), invalid, (4, day(0), "NOK", 11.0))
-    assert rows_of(append_staged(lines, warehouse), "rate_date") == [(day(5),)]
+    load_id = append_staged(lines, warehouse)
+    assert rows_of(warehouse.daily.read().where(f"created_by = {load_id}"), "rate_date") == [(day(5),)]
     assert rows_of(warehouse.deferred_lines.read(), "batch_id") == [(2,), (2,), (4,)]
     assert rows_of(warehouse.refused_lines.read(), "batch_id") == [(3,)]
-    assert append_staged(lines, warehouse).isEmpty()
+    append_staged(lines, warehouse)
     assert column(warehouse.daily.read(), "exchange_rate") == [11, 12, 10, 13, 9]
 
 

@@ -49,7 +49,9 @@ def test_metrics_since_a_date_equal_those_of_a_full_pass(spark, small_data, sinc
     assert_same_rows(ytd.ytd_metrics_since(rates.repartition(5), is_wanted), ytd.ytd_metrics(rates).where(is_wanted))
 
 
-@pytest.mark.parametrize("report", [ytd_reports.latest_ytd, ytd_reports.currency_strength, ytd_reports.volatility_ranking])
+@pytest.mark.parametrize(
+    "report", [ytd_reports.latest_ytd, ytd_reports.currency_strength, ytd_reports.volatility_ranking]
+)
 def test_reports_read_the_same_from_the_whole_table_as_from_year_closes(spark, small_data, report):
     rates = read_table(spark, small_data, "daily_rates")
     assert_same_rows(report(ytd.ytd_metrics(rates)), report(ytd.ytd_at_year_close(rates)))

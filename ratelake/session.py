@@ -21,21 +21,34 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine the data is small, so the aim is to occupy all cores and to keep each job's fixed cost low.
+LOCAL_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("ratelake").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("ratelake").config(map=SETTINGS)
+    if master:
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if _is_local_master(master) else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own process."""
-    master = spark.sparkContext.master
-    return master == "local" or master.startswith("local[")
+    return _is_local_master(spark.sparkContext.master)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session is sized for."""
+    """The number of tasks that the session is sized for; its cores, if it is local and doesn't say."""
+    if spark.conf.get("spark.sql.shuffle.partitions", None) is None and is_local(spark):
+        return spark.sparkContext.defaultParallelism
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -59,3 +72,7 @@ def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> None:
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that call them, so executors need no installed copy."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def _is_local_master(master: str) -> bool:
+    return master == "local" or master.startswith("local[")

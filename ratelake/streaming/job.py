@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ratelake.session import shuffle_partitions
 from ratelake.workspace import Scratch
 
 # State that outgrows the heap must live on disk and be checkpointed by its changes.
@@ -63,9 +64,10 @@ class StreamJob(ABC):
 @contextmanager
 def _default_settings(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session leaves open, for as long as a query takes to copy them."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": shuffle_partitions(spark)}
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:

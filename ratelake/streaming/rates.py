@@ -13,7 +13,7 @@ from ratelake.operators.ticks import TICK_ORDER, valid_ticks, with_rate_date
 from ratelake.operators.ytd import ytd_at_year_close
 from ratelake.schemas import KEY, PAIR_RATES, SERIES, SOURCE_DAY, YTD_COLUMNS, YTD_RATES
 from ratelake.streaming.job import StreamJob
-from ratelake.warehouse.facts import upsert_daily
+from ratelake.warehouse.facts import refresh_ytd, upsert_daily
 from ratelake.warehouse.layouts import ByDate
 from ratelake.warehouse.star import Warehouse
 from ratelake.warehouse.table import Table
@@ -67,12 +67,21 @@ class YtdFigures(StreamJob):
 class PayloadIngest(StreamJob):
     """Feed payloads into a warehouse's daily fact as they arrive. Payloads that fail are set aside.
 
-    It needs no state, because a stored rate remembers its payload and yields only to a newer one.
+    It needs no state, because a stored rate remembers its payload and yields only to a newer one. With
+    `with_ytd`, each batch also brings the year-to-date fact in line.
     """
 
-    def __init__(self, warehouse: Warehouse, folder: str, start_date: date = START_DATE, end_date: date | None = None):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        folder: str,
+        start_date: date = START_DATE,
+        end_date: date | None = None,
+        with_ytd: bool = False,
+    ):
         super().__init__(warehouse.spark, folder)
         self.warehouse = warehouse
+        self.with_ytd = with_ytd
         self.dates = (start_date, end_date)
         self.failed = Table(
             self.spark,
@@ -86,7 +95,10 @@ class PayloadIngest(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         judged = scratch.keep(judge_payloads(batch, *self.dates))
         self.failed.insert_missing(judged.where("error_message IS NOT NULL"), ["payload_id"])
-        upsert_daily(self.warehouse, scratch.keep(newest_payload_rates(judged)))
+        rates = scratch.keep(newest_payload_rates(judged))
+        upsert_daily(self.warehouse, rates)
+        if self.with_ytd:
+            refresh_ytd(self.warehouse, rates)
 
     def result(self) -> DataFrame:
         return self.warehouse.daily.read().selectExpr(*KEY, "exchange_rate", "payload_id")
@@ -97,12 +109,14 @@ class DailyClose(StreamJob):
 
     The state is one row per source and day with the last tick of each currency. A journal remembers what
     each key held before the stream first wrote it. That value comes back if the final close gives the
-    pair no storable rate, so the outcome doesn't depend on which ticks were seen on the way.
+    pair no storable rate, so the outcome doesn't depend on which ticks were seen on the way. With
+    `with_ytd`, each batch also brings the year-to-date fact in line.
     """
 
-    def __init__(self, warehouse: Warehouse, folder: str):
+    def __init__(self, warehouse: Warehouse, folder: str, with_ytd: bool = False):
         super().__init__(warehouse.spark, folder)
         self.warehouse = warehouse
+        self.with_ytd = with_ytd
         self.journal = Table(self.spark, f"{folder}/closes", f"{PAIR_RATES}, previous_rate decimal(18,8)", _BY_MONTH)
 
     def updates(self, stream: DataFrame) -> DataFrame:
@@ -124,6 +138,8 @@ class DailyClose(StreamJob):
         rates = due.selectExpr(*KEY, "coalesce(exchange_rate, previous_rate) AS exchange_rate")
         upsert_daily(self.warehouse, rates.where("exchange_rate IS NOT NULL"))
         daily.delete(rates.where("exchange_rate IS NULL"), KEY)
+        if self.with_ytd:
+            refresh_ytd(self.warehouse, batch)
 
     def result(self) -> DataFrame:
         """The stored rates that come from ticks, each with the rate that it replaced."""

@@ -141,9 +141,12 @@ class Table:
             self.append(rows)
             return
         stage = Scratch(self.spark, f"{self.path}/{_STAGING}")
-        self._write(self._prepared(rows), stage.path, "error")
-        emptied = set(partitions) - self._partitions_in(stage)
-        for partition in emptied:
+        try:
+            self._write(self._prepared(rows), stage.path, "error")
+        except Exception:
+            stage.remove()
+            raise
+        for partition in set(partitions) - self._partitions_in(stage):
             stage.mark(f"{_EMPTIED}{partition}")
         stage.mark(_READY)
         self._publish(stage)

@@ -16,7 +16,7 @@ from ratelake.streaming.sales import SalesTotals
 from ratelake.streaming.ticks import FeedSessions, HourlyBars, JumpAlerts, LatestRates
 from ratelake.warehouse.star import Warehouse
 from tests.awkward_tables import write_tables
-from tests.support import DAY, assert_same_rows, daily, frame, moment, payload, rows_of, run_sql
+from tests.support import DAY, assert_same_rows, assert_ytd_is_current, daily, frame, moment, payload, rows_of, run_sql
 
 
 def deliver(rows, job: StreamJob) -> None:
@@ -24,10 +24,10 @@ def deliver(rows, job: StreamJob) -> None:
     catch_up(job, rows.schema)
 
 
-def daily_close(spark, folder, rates) -> DailyClose:
+def daily_close(spark, folder, rates, with_ytd=False) -> DailyClose:
     warehouse = Warehouse(spark, f"{folder}/warehouse")
     warehouse.import_daily(rates)
-    return DailyClose(warehouse, folder)
+    return DailyClose(warehouse, folder, with_ytd)
 
 
 # For each plan: the table that it streams, and how to open its job from a session, a folder and the daily rates.
@@ -128,18 +128,20 @@ def test_a_lateness_limit_closes_old_bars(spark, tmp_path):
 
 
 def test_a_close_without_a_storable_rate_restores_the_stored_one(spark, tmp_path):
-    job = daily_close(spark, str(tmp_path), daily(spark, [(DAY, "EUR/NOK", 11)]))
+    job = daily_close(spark, str(tmp_path), daily(spark, [(DAY, "EUR/NOK", 11)]), with_ytd=True)
     deliver(ticks(spark, (1, 0, 10.0)), job)
     assert rows_of(job.result(), "base_currency", "previous_rate") == [("EUR", 11), ("NOK", None)]
     deliver(ticks(spark, (2, 5, 1e12)), job)
     assert job.result().isEmpty()
     assert rows_of(job.warehouse.daily.read(), "id", "exchange_rate") == [(1, 11)]
+    assert_ytd_is_current(job.warehouse)
 
 
 def test_an_old_payload_that_comes_late_only_fills_holes(spark, tmp_path):
-    job = PayloadIngest(Warehouse(spark, str(tmp_path)), str(tmp_path))
+    job = PayloadIngest(Warehouse(spark, str(tmp_path)), str(tmp_path), with_ytd=True)
     deliver(frame(spark, "feed_payloads", [payload(5, {DAY: {"NOK": 11}}), payload(6, {DAY: {"NOK": -1}})]), job)
     deliver(frame(spark, "feed_payloads", [payload(1, {DAY: {"NOK": 10, "SEK": 9}})]), job)
     euro_rates = job.result().where("base_currency = 'EUR'")
     assert rows_of(euro_rates, "quote_currency", "exchange_rate", "payload_id") == [("NOK", 11, 5), ("SEK", 9, 1)]
     assert rows_of(job.failed.read(), "payload_id") == [(6,)]
+    assert_ytd_is_current(job.warehouse)

@@ -12,6 +12,7 @@ from ratelake.operators.currencies import dimension_codes
 from ratelake.operators.runs import latest_statuses
 from ratelake.operators.triangles import triangulation
 from ratelake.schemas import KEY
+from ratelake.workspace import materialize
 
 # The findings that each check tolerates.
 TOLERANCES = {
@@ -27,17 +28,14 @@ TOLERANCES = {
 def validation_report(daily: DataFrame, holidays: DataFrame, run_log: DataFrame, as_of: date) -> DataFrame:
     """One row per stored source and check: the number of findings, and whether the check passed."""
     full_day = len(CURRENCIES) * (len(CURRENCIES) - 1)
-    sources = (
-        coverage.pair_coverage(daily)
-        .groupBy("source_id")
-        .agg(
-            F.expr(f"{full_day} - count(*) AS missing_pairs"),
-            F.datediff(F.lit(as_of), F.max("last_date")).alias("days_behind"),
-        )
+    days, pairs = materialize(coverage.day_coverage(daily)), materialize(coverage.pair_coverage(daily))
+    sources = pairs.groupBy("source_id").agg(
+        F.expr(f"{full_day} - count(*) AS missing_pairs"),
+        F.datediff(F.lit(as_of), F.max("last_date")).alias("days_behind"),
     )
     faults = {
-        "incomplete_dates": coverage.incomplete_dates(daily),
-        "missing_trading_days": coverage.trading_days(coverage.date_spine(daily), holidays).where("records_found = 0"),
+        "incomplete_dates": coverage.incomplete_dates(days, pairs),
+        "missing_trading_days": coverage.trading_days(coverage.date_spine(days), holidays).where("records_found = 0"),
         "broken_triangles": triangulation(daily).where("NOT consistent"),
         "unsuccessful_steps": latest_statuses(run_log).where("status != 'success'"),
     }

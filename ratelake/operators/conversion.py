@@ -81,9 +81,10 @@ def at_tick(sales: DataFrame, ticks: DataFrame, max_age: timedelta = timedelta(h
         "struct(tick_id, quoted_at, exchange_rate AS fx_to_eur) AS tick",
     )
     events = sale_events.unionByName(tick_events.distinct(), allowMissingColumns=True)
+    with_repeats = sale_events.unionByName(tick_events, allowMissingColumns=True)
     is_fresh = f"unix_micros(sold_at) - unix_micros(last_tick.quoted_at) <= {max_age // timedelta(microseconds=1)}"
     return (
-        Timeline(events, _SERIES, ["micros", "is_sale", "id"])
+        Timeline(with_repeats, _SERIES, ["micros", "is_sale", "id"])
         .with_previous(events, "tick", "last_tick")
         .where("is_sale = 1")
         .selectExpr("id AS sale_id", "sold_at", "amount_local_currency", f"if({is_fresh}, last_tick, NULL) AS tick")

@@ -1,4 +1,8 @@
-"""How complete and how fresh the facts are. Every check first reduces the facts to days or pairs."""
+"""How complete and how fresh the facts are.
+
+Keys are unique in the facts, so a count of rows is a count of distinct dates or pairs. A source's rows meet
+in one task only after they were reduced to its days or its pairs.
+"""
 
 from collections.abc import Mapping, Sequence
 from datetime import date
@@ -72,21 +76,23 @@ def pair_coverage(daily: DataFrame) -> DataFrame:
     )
 
 
-def incomplete_dates(daily: DataFrame) -> DataFrame:
-    """Dates on which a source has fewer than n(n-1) pairs, n being the currencies that it ever has."""
+def day_coverage(daily: DataFrame) -> DataFrame:
+    """The number of pairs of each source and stored date."""
+    return daily.groupBy(*SOURCE_DAY).agg(F.expr("count(*) AS pair_count"))
+
+
+def incomplete_dates(days: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The `day_coverage` rows with fewer than n(n-1) pairs, n being the currencies in the source's `pair_coverage`."""
     expected = (
-        daily.select(*SERIES)
-        .distinct()
-        .selectExpr("source_id", "explode(array(base_currency, quote_currency)) AS currency")
+        pairs.selectExpr("source_id", "explode(array(base_currency, quote_currency)) AS currency")
         .groupBy("source_id")
         .agg(F.expr("count(DISTINCT currency) * (count(DISTINCT currency) - 1) AS expected_pairs"))
     )
-    days = daily.groupBy(*SOURCE_DAY).agg(F.expr("count(*) AS pair_count"))
     return days.join(expected, "source_id").where("pair_count < expected_pairs")
 
 
-def date_spine(daily: DataFrame, through: date | None = None) -> DataFrame:
-    """Every calendar day of each source from its first date on, with the rows stored for it.
+def date_spine(days: DataFrame, through: date | None = None) -> DataFrame:
+    """`day_coverage` filled out to every calendar day from each source's first date on.
 
     The calendar ends on `through`, or else on the source's last date. Each stored day brings the empty
     days that follow it, so no calendar table is joined.
@@ -94,12 +100,10 @@ def date_spine(daily: DataFrame, through: date | None = None) -> DataFrame:
     in_order = Window.partitionBy("source_id").orderBy("rate_date")
     last_day = F.lit(through) if through else F.col("rate_date")
     return (
-        daily.where(F.col("rate_date") <= last_day)
-        .groupBy(*SOURCE_DAY)
-        .agg(F.expr("count(*) AS stored"))
+        days.where(F.col("rate_date") <= last_day)
         .withColumn("until", F.coalesce(F.date_sub(F.lead("rate_date").over(in_order), 1), last_day))
         .selectExpr("*", "explode(sequence(rate_date, until)) AS check_date")
-        .selectExpr("source_id", "check_date", "if(check_date = rate_date, stored, 0) AS records_found")
+        .selectExpr("source_id", "check_date", "if(check_date = rate_date, pair_count, 0) AS records_found")
     )
 
 
@@ -113,7 +117,7 @@ def missing_day_ranges(daily: DataFrame, holidays: DataFrame, as_of: date) -> Da
     """Runs of successive trading days, up to `as_of`, on which a source has no rate at all."""
     so_far = Window.partitionBy("source_id").orderBy("check_date").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        trading_days(date_spine(daily, as_of), holidays)
+        trading_days(date_spine(day_coverage(daily), as_of), holidays)
         .withColumn("rows_so_far", F.sum("records_found").over(so_far))
         .where("records_found = 0")
         .groupBy("source_id", "rows_so_far")

@@ -28,11 +28,11 @@ def latest_statuses(run_log: DataFrame) -> DataFrame:
 
 
 def attempts(run_log: DataFrame) -> DataFrame:
-    """Each start with the outcome logged directly after it, or as `unfinished` if there is none."""
+    """Each start with the outcome that its step and run logged directly after it, or else as `unfinished`."""
     timed = run_log.where("execution_date IS NOT NULL").selectExpr(
-        "id", *STEP, "status", "execution_date", "unix_micros(execution_date) AS micros"
+        "id", *STEP, "run_id", "status", "execution_date", "unix_micros(execution_date) AS micros"
     )
-    backwards = Timeline(timed, STEP, ["micros", "id"], descending=True)
+    backwards = Timeline(timed, [*STEP, "run_id"], ["micros", "id"], descending=True)
     return (
         backwards.with_previous(timed, "struct(id, status, micros)", "following")
         .where("status = 'running'")

@@ -55,13 +55,16 @@ def month_ends(ytd: DataFrame, year: int) -> DataFrame:
 
 def on_latest_date(ytd: DataFrame) -> DataFrame:
     """Each source's rows on its latest date over all pairs. Pairs that stopped earlier drop out."""
-    latest = ytd.groupBy("source_id").agg(F.expr("max(rate_date) AS rate_date"))
-    return ytd.join(latest, list(SOURCE_DAY), "left_semi")
+    newest = newest_rows(ytd, 1).selectExpr("*", "max(rate_date) OVER (PARTITION BY source_id) AS latest_date")
+    return newest.where("rate_date = latest_date").drop("rank", "latest_date")
 
 
 def leaderboard(ytd: DataFrame, base: str, quotes: Codes | None = None) -> DataFrame:
-    """The pairs of one base on each source's latest date, ranked by their change this year."""
-    figures = for_pairs(on_latest_date(ytd), base, quotes).selectExpr("*", f"{CURRENCY_PAIR} AS currency_pair")
+    """The pairs of one base on each source's latest date over all pairs, ranked by their change this year."""
+    # With the date found apart, figures are read or derived for the chosen pairs only.
+    latest = ytd.groupBy("source_id").agg(F.expr("max(rate_date) AS rate_date"))
+    current = for_pairs(ytd, base, quotes).join(latest, list(SOURCE_DAY), "left_semi")
+    figures = current.selectExpr("*", f"{CURRENCY_PAIR} AS currency_pair")
     return figures.withColumn("rank", _rank_in_source("ytd_change_pct", ["currency_pair"])).selectExpr(
         "source_id",
         "currency_pair",

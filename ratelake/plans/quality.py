@@ -50,12 +50,13 @@ def pair_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incomplete_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates on which a source has fewer pairs than its currencies should give."""
-    return coverage.incomplete_dates(stored_rates(spark, data_dir))
+    daily = stored_rates(spark, data_dir)
+    return coverage.incomplete_dates(coverage.day_coverage(daily), coverage.pair_coverage(daily))
 
 
 def date_spine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every calendar day of each source's history, with the number of rates stored for it."""
-    return coverage.date_spine(stored_rates(spark, data_dir))
+    return coverage.date_spine(coverage.day_coverage(stored_rates(spark, data_dir)))
 
 
 def calendar_gaps(spark: SparkSession, data_dir: str, base: str | None = None, quote: str | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ WITH running AS (
            count(*) OVER year_so_far AS n,
            sum(units) OVER year_so_far AS total,
            n * sum(units * units) OVER year_so_far - total * total AS spread,
+           floor(sqrt(nullif(spread, 0)) / n)::HUGEINT AS root,
            min(exchange_rate) OVER year_so_far AS lowest,
            max(exchange_rate) OVER year_so_far AS highest,
            first(units) OVER year_so_far AS opening
@@ -20,7 +21,8 @@ SELECT source_id, rate_date, base_currency, quote_currency, exchange_rate,
        n::INTEGER AS ytd_days_count,
        TRY_CAST((2 * nullif(spread, 0) + n * n * 100000000) // (n * n * 200000000) * 0.00000001 AS DECIMAL(18, 8))
            AS ytd_variance,
-       (floor(sqrt(nullif(spread, 0)) / n + 0.5)::HUGEINT * 0.00000001)::DECIMAL(18, 8) AS ytd_std_dev,
+       ((root + (4 * spread >= n * n * (2 * root + 1) * (2 * root + 1))::INTEGER) * 0.00000001)::DECIMAL(18, 8)
+           AS ytd_std_dev,
        TRY_CAST((2000000 * (units - opening) + sign(units - opening) * opening) // (2 * opening) * 0.0001
            AS DECIMAL(10, 4)) AS ytd_change_pct
 FROM running

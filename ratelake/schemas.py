@@ -41,9 +41,11 @@ INPUT_TABLES = {
         "sale_id bigint, source_id bigint, sale_date date, sold_at timestamp, product_id bigint, "
         "amount_local_currency decimal(18,2), local_currency string"
     ),
+    # `run_id` tells apart runs that are processed together. It reads as null from a log that lacks it.
     "run_log": (
         "id bigint, source_id bigint, execution_date timestamp, etl_step string, status string, "
-        "rows_processed int, error_message string, start_time timestamp, end_time timestamp, duration_seconds int"
+        "rows_processed int, error_message string, start_time timestamp, end_time timestamp, duration_seconds int, "
+        "run_id bigint"
     ),
     "dim_currencies": f"currency_code string, currency_name string, is_active boolean, {AUDIT_FIELDS}",
     "market_holidays": "holiday_date date, holiday_name string",

@@ -19,13 +19,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_deliveries(spark: SparkSession, folder: str, source_id: int) -> DataFrame:
     """One row per text file in a folder: `id`, `source_id`, `delivered_at` and the whole `text`.
 
-    An id is the second in which the file was written, followed by a hash of its path. So it is the same
-    on every read, and later files have higher ids.
+    An id is made of the second in which the file was written, a hash of its path, and its place among the
+    files that share both. So ids are unique, the same on every read, and higher for later files.
     """
-    written = "_metadata.file_modification_time"
-    return spark.read.text(folder, wholetext=True).selectExpr(
-        f"shiftleft(unix_seconds({written}), 31) + pmod(xxhash64(_metadata.file_path), {2**31}) AS id",
+    files = spark.read.text(folder, wholetext=True).selectExpr(
+        "_metadata.file_path AS path", "_metadata.file_modification_time AS delivered_at", "value AS text"
+    )
+    slot = f"shiftleft(unix_seconds(delivered_at), 19) + pmod(xxhash64(path), {2**19})"
+    return files.selectExpr(
+        f"shiftleft({slot}, 12) + row_number() OVER (PARTITION BY {slot} ORDER BY path) AS id",
         f"{source_id:d}L AS source_id",
-        f"{written} AS delivered_at",
-        "value AS text",
+        "delivered_at",
+        "text",
     )

@@ -35,7 +35,7 @@ class FailureAlerts(StreamJob):
         return outcomes.selectExpr("id", *STEP, "execution_date", "error_message", "status")
 
     def apply(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        earliest = batch.groupBy(*STEP).agg(F.expr("min(id) AS earliest_id"))
+        earliest = scratch.keep(batch.groupBy(*STEP).agg(F.expr("min(id) AS earliest_id")))
         tails = lookup(self.tails.read_for_update(batch), earliest, STEP, "inner")
         late_steps = tails.where("status = 'success' AND id >= earliest_id").select(*STEP)
         known = batch.unionByName(tails.drop("earliest_id"))
@@ -43,13 +43,15 @@ class FailureAlerts(StreamJob):
             known = known.unionByName(lookup(self.outcomes.read(), late_steps, STEP, "left_semi"))
         known = scratch.keep(known.distinct())
 
-        # Tails are written last, as a replay relies on the outcomes for whatever they no longer hold.
-        # It appends its batch a second time, which is harmless: rows are made distinct when read.
+        # Only alerts from a step's earliest new row on can change.
+        affected = lookup(known.where("status = 'failed'"), earliest, STEP).where("id >= earliest_id")
+        alerts = lookup(failure_streaks(known), earliest, STEP).where("id >= earliest_id")
         concurrently(
-            self.spark,
-            lambda: self.alerts.replace(failure_streaks(known), ["id"], scope=known.where("status = 'failed'")),
-            lambda: self.outcomes.append(batch),
+            self.spark, lambda: self.alerts.replace(alerts, ["id"], scope=affected), lambda: self.outcomes.append(batch)
         )
+
+        # Tails are written last, as a replay relies on the outcomes for whatever they no longer hold.
+        # It appends its batch a second time, which is harmless: rows are made distinct when read.
         restarts = known.where("status = 'success'").groupBy(*STEP).agg(F.expr("max(id) AS from_id"))
         new_tails = lookup(known, restarts, STEP).where("from_id IS NULL OR id >= from_id")
         self.tails.replace(new_tails, STEP, scope=earliest)

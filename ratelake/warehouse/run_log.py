@@ -29,7 +29,7 @@ class RunLog:
     """Writes `running` when a step starts and `success` or `failed` when it ends. Failing to log only warns."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, f"{INPUT_TABLES['run_log']}, run_id bigint", BY_LOG_MONTH, id_column="id")
+        self.table = Table(spark, path, INPUT_TABLES["run_log"], BY_LOG_MONTH, id_column="id")
 
     @contextmanager
     def step(self, name: str) -> Iterator["Step"]:

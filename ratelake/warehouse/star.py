@@ -101,7 +101,7 @@ class Warehouse:
         concurrently(self.spark, lambda: self.import_daily(daily), lambda: self.import_ytd(daily))
 
     def import_run_log(self, run_log: DataFrame) -> None:
-        self.log.table.insert_missing(run_log.selectExpr("*", "NULL AS run_id"), ["id"])
+        self.log.table.insert_missing(run_log, ["id"])
 
     def import_daily(self, daily: DataFrame) -> None:
         unknown_origin = (f"NULL AS {name}" for name in ("payload_id", "created_by", "updated_by"))

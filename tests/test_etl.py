@@ -12,6 +12,7 @@ from ratelake.etl.jobs import load_new_dates, run_etl
 from ratelake.etl.load import LoadStopped, load
 from ratelake.etl.quarantine import Quarantine
 from ratelake.etl.transform import transform
+from ratelake.plans.monitoring import run_attempts
 from ratelake.sources.csv_folders import read_csv, write_csv
 from ratelake.warehouse import facts
 from ratelake.warehouse.run_log import OUTCOMES, RunLog
@@ -50,6 +51,7 @@ def test_each_run_stops_at_its_first_failure_and_the_newest_good_one_wins(spark,
     assert logged(warehouse, "run_id = 4") == ["extract running 0", "extract failed 0"]
     timed = logged(warehouse, "end_time >= start_time AND duration_seconds >= 0")
     assert timed == logged(warehouse, "status != 'running'")
+    assert rows_of(run_attempts(spark, warehouse.root).groupBy("outcome").count()) == [("failed", 2), ("success", 7)]
 
 
 def test_a_stopped_job_resumes_from_its_files(spark, warehouse):

@@ -6,7 +6,7 @@ from ratelake.config import CURRENCIES
 from ratelake.operators import checklist, constraints, coverage, triangles
 from ratelake.operators.ytd import ytd_metrics
 from ratelake.schemas import KEY
-from tests.support import DAY, daily, day, frame, rows_of
+from tests.support import DAY, column, daily, day, frame, rows_of
 
 RULES = constraints.daily_rules(CURRENCIES)
 
@@ -54,7 +54,7 @@ def test_the_audit_counts_violations_in_every_table(spark):
 
 def test_a_weekend_is_a_calendar_gap(spark):
     rates = daily(spark, [(day(4), "EUR/NOK", 11), (day(7), "EUR/NOK", 11)])
-    assert [count for _, count in rows_of(coverage.date_spine(rates), "check_date", "records_found")] == [1, 0, 0, 1]
+    assert column(coverage.date_spine(coverage.day_coverage(rates)), "records_found", "check_date") == [1, 0, 0, 1]
     gaps = rows_of(coverage.calendar_gaps(rates), "check_date", "day_of_week")
     assert gaps == [(day(5), "Saturday"), (day(6), "Sunday")]
 

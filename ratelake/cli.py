@@ -47,14 +47,15 @@ def _fetch(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _etl(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Extract, transform and load in turn."""
-    payloads, warehouse = _payloads(spark, arguments), _seeded_warehouse(spark, arguments)
+    warehouse = _seeded_warehouse(spark, arguments)
+    payloads = _payloads(warehouse, arguments)
     run_etl(payloads, warehouse, arguments.start_date, arguments.end_date, resume=arguments.resume)
 
 
 def _extract(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Turn feed payloads into a CSV folder of quotes."""
-    log = Warehouse(spark, arguments.warehouse).log
-    extract(_payloads(spark, arguments), arguments.output, log, arguments.start_date, arguments.end_date)
+    warehouse = Warehouse(spark, arguments.warehouse)
+    extract(_payloads(warehouse, arguments), arguments.output, warehouse.log, arguments.start_date, arguments.end_date)
 
 
 def _transform(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -81,14 +82,16 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.orderBy(*map(F.desc, arguments.top_by), *result.columns).show(arguments.rows, truncate=False)
 
 
-def _payloads(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    if arguments.source_id is None:
-        return read_payload_table(spark, arguments.input)
-    return read_payload_files(spark, arguments.input, arguments.source_id)
+def _payloads(warehouse: Warehouse, arguments: argparse.Namespace) -> DataFrame:
+    # An input that can't be opened is logged as a failed extract.
+    with warehouse.log.step("extract"):
+        if arguments.source_id is None:
+            return read_payload_table(warehouse.spark, arguments.input)
+        return read_payload_files(warehouse.spark, arguments.input, arguments.source_id)
 
 
 def _seeded_warehouse(spark: SparkSession, arguments: argparse.Namespace) -> Warehouse:
-    warehouse = Warehouse(spark, arguments.warehouse)
+    warehouse = Warehouse(spark, arguments.warehouse, arguments.grain)
     warehouse.seed_currencies()
     return warehouse
 
@@ -130,6 +133,8 @@ def _parser() -> argparse.ArgumentParser:
     for step in (whole, extracting, transforming, loading):
         step.add_argument("--input", required=True, help="the step's input table or folder")
         step.add_argument("--warehouse", required=True, help="the warehouse's root folder, which holds the run log")
+    for step in (whole, loading):
+        step.add_argument("--grain", choices=("day", "month", "year"), default="month", help="span of a partition")
     for step in (whole, extracting, transforming):
         step.add_argument("--source-id", type=int, help="read the input as loose JSON or CSV files of this source")
     for step in (fetching, whole, extracting):

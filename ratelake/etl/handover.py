@@ -25,6 +25,7 @@ def write_report(outcomes: DataFrame, folder: str) -> DataFrame:
 
 
 def read_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The outcome of every run in the step that wrote the folder."""
     return read_csv(spark, f"{folder}/{_REPORT}", OUTCOMES)
 
 

@@ -7,6 +7,7 @@ def iso_date(text: str) -> str:
 
 
 def utc_date(timestamp: str) -> str:
+    """The calendar date."""
     return f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / 86400)))"
 
 

@@ -13,6 +13,7 @@ _TOO_LARGE = "2E18"
 
 
 def to_units(value: str, scale: int = 8) -> str:
+    """A decimal of up to 18 digits as its whole number of units."""
     return f"bigint({value} * {10**scale})"
 
 
@@ -53,6 +54,7 @@ def percent(part: str, whole: str, precision: int, scale: int) -> str:
 
 
 def percent_change(new: str, old: str, precision: int, scale: int) -> str:
+    """100 * (new - old) / old, with the rounding and nulls of `quotient`."""
     return percent(f"{new} - {old}", old, precision, scale)
 
 

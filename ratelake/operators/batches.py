@@ -50,6 +50,7 @@ def refused_batches(lines: DataFrame, known_codes: Sequence[str]) -> DataFrame:
 
 
 def accepted_lines(lines: DataFrame, refused: DataFrame) -> DataFrame:
+    """The lines of the batches that are not among the `refused_batches`."""
     return lookup(lines, refused, ["batch_id"], "left_anti")
 
 

@@ -30,6 +30,7 @@ def dimension_codes(currencies: DataFrame, active_only: bool = False) -> list[st
 
 
 def with_clean_codes(rows: DataFrame) -> DataFrame:
+    """The rows with base and quote trimmed of spaces and in upper case."""
     return rows.withColumns({column: F.expr(clean_code(column)) for column in PAIR})
 
 

@@ -16,13 +16,15 @@ _MAX_DRAWS = 16_384
 
 
 def lookup(rows: DataFrame, details: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows with hot keys to `details`, which has one row per key, of the same types.
+    """Join rows with hot keys to `details`, which has one row per key.
 
     Spark broadcasts `details` if it turns out small. Otherwise adaptive execution splits the hot
     partitions of `rows`, but not if the join shares its shuffle with an aggregate or a window before or
     after it. Joining on a hash of the key as well gives the join a shuffle of its own.
     """
-    key_hash = f"xxhash64({', '.join(on)}) AS _key_hash"
+    # Equal values hash alike only if they have the same type.
+    typed_key = (f"try_cast({name} AS {data_type})" for name, data_type in details.dtypes if name in on)
+    key_hash = f"xxhash64({', '.join(typed_key)}) AS _key_hash"
     joined = rows.selectExpr("*", key_hash).join(details.selectExpr("*", key_hash), [*on, "_key_hash"], how)
     return joined.drop("_key_hash")
 

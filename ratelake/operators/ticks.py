@@ -23,6 +23,7 @@ def valid_ticks(ticks: DataFrame) -> DataFrame:
 
 
 def with_rate_date(ticks: DataFrame) -> DataFrame:
+    """Add `rate_date`, the UTC date on which a tick was quoted."""
     return ticks.selectExpr("*", f"{utc_date('quoted_at')} AS rate_date")
 
 

@@ -15,6 +15,7 @@ from ratelake.schemas import KEY, SERIES, SOURCE_DAY
 
 
 def by_date() -> WindowSpec:
+    """The window of one source and pair, oldest first."""
     return Window.partitionBy(*SERIES).orderBy("rate_date")
 
 

@@ -2,7 +2,8 @@ WITH compared AS (
     SELECT *, list(units) OVER before AS recent, list_sort(recent)[5] AS usual
     FROM ($stored_units)
     WINDOW before AS (
-        PARTITION BY source_id, base_currency, quote_currency ORDER BY rate_date ROWS BETWEEN 9 PRECEDING AND 1 PRECEDING
+        PARTITION BY source_id, base_currency, quote_currency ORDER BY rate_date
+        ROWS BETWEEN 9 PRECEDING AND 1 PRECEDING
     )
 )
 SELECT source_id, rate_date, base_currency, quote_currency, exchange_rate,

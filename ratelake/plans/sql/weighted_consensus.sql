@@ -5,7 +5,8 @@ WITH RECURSIVE refined AS (
     UNION ALL
     SELECT iteration + 1, source_id, rate_date, quote_currency, x, sum(weight * x) OVER market / sum(weight) OVER market
     FROM (
-        SELECT *, 1 / (1e-8 + (median(abs(x - centre)) OVER (PARTITION BY source_id)) ** 2 + (x - centre) ** 2) AS weight
+        SELECT *, median(abs(x - centre)) OVER (PARTITION BY source_id) AS spread,
+               1 / (1e-8 + spread ** 2 + (x - centre) ** 2) AS weight
         FROM refined
         WHERE iteration < 5
     )

@@ -25,6 +25,7 @@ def pending_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def open_warehouse(spark: SparkSession, output_dir: str | None) -> Warehouse:
+    """The warehouse in `output_dir`, or a new, empty one."""
     return Warehouse(spark, output_dir or new_folder(spark, "warehouse"), run_time=RUN_TIME)
 
 

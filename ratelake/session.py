@@ -1,5 +1,6 @@
 """Spark session helpers. The library runs in any session; these are the settings it is tuned for."""
 
+import os
 import sys
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -23,6 +24,7 @@ SETTINGS = {
 
 # On one machine the data is small, so the aim is to occupy all cores and to keep each job's fixed cost low.
 LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count()),
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.artifact.isolation.enabled": "false",

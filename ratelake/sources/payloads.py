@@ -24,6 +24,7 @@ _STRICT_JSON = {"columnNameOfCorruptRecord": "corrupt", "allowNonNumericNumbers"
 
 
 def read_payload_table(spark: SparkSession, path: str) -> DataFrame:
+    """Saved answers in a Parquet table, such as the one that a backfill writes."""
     return spark.read.schema(INPUT_TABLES["feed_payloads"]).parquet(path)
 
 

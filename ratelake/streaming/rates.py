@@ -9,9 +9,11 @@ from ratelake.etl.jobs import judge_payloads, newest_payload_rates
 from ratelake.operators.cross_rates import daily_legs, pair_rates
 from ratelake.operators.currencies import for_pairs
 from ratelake.operators.quotes import usable_quotes
+from ratelake.operators.skew import lookup
 from ratelake.operators.ticks import TICK_ORDER, valid_ticks, with_rate_date
 from ratelake.operators.ytd import ytd_at_year_close
-from ratelake.schemas import KEY, PAIR_RATES, SERIES, SOURCE_DAY, YTD_COLUMNS, YTD_RATES
+from ratelake.schemas import INPUT_TABLES, KEY, PAIR_RATES, SERIES, SOURCE_DAY, YTD_COLUMNS, YTD_RATES
+from ratelake.session import concurrently
 from ratelake.streaming.job import StreamJob
 from ratelake.warehouse.facts import refresh_ytd, upsert_daily
 from ratelake.warehouse.layouts import ByDate
@@ -83,26 +85,30 @@ class PayloadIngest(StreamJob):
         self.warehouse = warehouse
         self.with_ytd = with_ytd
         self.dates = (start_date, end_date)
-        self.failed = Table(
-            self.spark,
-            f"{folder}/failed_payloads",
-            "payload_id bigint, source_id bigint, fetched_at timestamp, error_message string",
-        )
+        failed_schema = f"{INPUT_TABLES['feed_payloads']}, error_message string"
+        self.failed = Table(self.spark, f"{folder}/failed_payloads", failed_schema)
 
     def updates(self, stream: DataFrame) -> DataFrame:
         return stream
 
     def apply(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         judged = scratch.keep(judge_payloads(batch, *self.dates))
-        self.failed.insert_missing(judged.where("error_message IS NOT NULL"), ["payload_id"])
-        rates = scratch.keep(newest_payload_rates(judged))
-        upsert_daily(self.warehouse, rates)
-        if self.with_ytd:
-            refresh_ytd(self.warehouse, rates)
+        errors = judged.where("error_message IS NOT NULL").select("payload_id", "error_message")
+        failed = lookup(batch, errors, ["payload_id"], "inner").distinct()
+        concurrently(
+            self.spark,
+            lambda: self.failed.insert_missing(failed, ["payload_id"]),
+            lambda: self._load(scratch.keep(newest_payload_rates(judged))),
+        )
 
     def result(self) -> DataFrame:
         return self.warehouse.daily.read().selectExpr(*KEY, "exchange_rate", "payload_id")
 
+    def _load(self, rates: DataFrame) -> None:
+        upsert_daily(self.warehouse, rates)
+        if self.with_ytd:
+            refresh_ytd(self.warehouse, rates)
+
 
 class DailyClose(StreamJob):
     """Ticks into a warehouse's daily fact, so that each day ends on the pair rates of its closing ticks.

@@ -52,6 +52,7 @@ class Step:
         self._runs: DataFrame | None = None
 
     def start(self, runs: DataFrame) -> None:
+        """Log `running` for each of the runs."""
         self._runs = runs.select(*RUN)
         self._append(self._runs.selectExpr("*", "0 AS rows_processed", "string(NULL) AS error_message"), ended=False)
 

@@ -31,13 +31,14 @@ _LINEAGE_FIELDS = "created_by bigint, updated_by bigint"
 
 
 def new_load_id() -> int:
+    """A number by which the rows of one write can be found again."""
     return secrets.randbits(63)
 
 
 class Warehouse:
     """The tables under one root folder. Opening it changes nothing; a table appears with its first write.
 
-    The root is laid out as a data folder, so every report in `ratelake.plans` can be pointed at it.
+    The root is laid out as a data folder, so the plans that read only these tables can be pointed at it.
     `grain` is the span of one fact partition (`day`, `month` or `year`), and so the least that a correction
     rewrites. `run_time` goes into the audit columns; it defaults to the time of each write.
     """
@@ -101,13 +102,16 @@ class Warehouse:
         concurrently(self.spark, lambda: self.import_daily(daily), lambda: self.import_ytd(daily))
 
     def import_run_log(self, run_log: DataFrame) -> None:
+        """Move the rows of an existing run log in, except those whose id is stored."""
         self.log.table.insert_missing(run_log, ["id"])
 
     def import_daily(self, daily: DataFrame) -> None:
+        """The daily half of `import_history`."""
         unknown_origin = (f"NULL AS {name}" for name in ("payload_id", "created_by", "updated_by"))
         self.daily.insert_missing(daily.selectExpr("*", *unknown_origin), KEY)
 
     def import_ytd(self, daily: DataFrame) -> None:
+        """The year-to-date half of `import_history`."""
         self.ytd.insert_missing(self.stamped(ytd_metrics(daily), new_load_id()), KEY)
 
     def stamped(self, rows: DataFrame, load_id: int) -> DataFrame:
@@ -123,4 +127,5 @@ class Warehouse:
         return rates.join(self.ytd.read().selectExpr(*KEY, *YTD_COLUMNS), list(KEY), "left")
 
     def summary(self) -> DataFrame:
+        """The rows of both facts, the latest date and the number of pairs."""
         return load_summary(self.daily.read(), self.ytd.read())

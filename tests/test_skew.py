@@ -42,6 +42,13 @@ def test_timeline_spreads_a_hot_key_over_tasks(spark, events):
         assert max(rows_of(loads, "rows"))[0] < events.count() * 0.4
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_lookup_equals_a_plain_join_across_nulls_and_key_types(spark, how):
+    rows = frame(spark, "key bigint, id int", [(1, 1), (1, 2), (None, 3), (2**40, 4)])
+    details = frame(spark, "key int, name string", [(1, "one"), (None, "none")])
+    assert_same_rows(lookup(rows, details, ["key"], how), rows.join(details, "key", how))
+
+
 def test_lookup_lets_spark_split_the_hot_partition(spark):
     rows = spark.range(60_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, id, 0) AS key")
     details = rows.groupBy("key").agg(F.min("id").alias("first_id"))

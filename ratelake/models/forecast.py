@@ -90,8 +90,9 @@ def backtest(rates: DataFrame, min_train_rows: int = 30) -> DataFrame:
     fits = _fits_on_earlier_months(examples).where(F.col("train_rows") >= min_train_rows)
     return (
         lookup(examples, fits, month, "inner")
-        .groupBy(*month, "train_rows", "intercept", "slope")
+        .groupBy(*month)
         .agg(
+            *(F.expr(f"max({name}) AS {name}") for name in ("train_rows", "intercept", "slope")),
             F.expr("count(*) AS test_rows"),
             F.expr("avg(abs(y - intercept - slope * x)) AS model_mae"),
             F.expr("avg(abs(y)) AS naive_mae"),

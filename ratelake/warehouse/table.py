@@ -18,6 +18,7 @@ _STAGING = "_staging"
 _EMPTIED = "_EMPTIED_"
 _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
+_SALTS = 4
 
 
 class Table:
@@ -182,12 +183,21 @@ class Table:
             *(f"{self._layout.expression} AS {name}" for name in self._partition_by),
         )
         if gather:
-            # A rebalance makes well-sized files: it merges small partitions and splits large ones.
-            rows = rows.hint("rebalance", *self._partition_by)
+            rows = self._gathered(rows)
         if self._sort_by:
             rows = rows.sortWithinPartitions(*self._partition_by, *self._sort_by)
         return self._numbered(rows) if self._id_column else rows
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """A rebalance makes well-sized files: it merges small partitions into one task and splits large ones."""
+        if not self._layout:
+            return rows.hint("rebalance")
+        # The salt shares a busy partition among tasks even before it is large enough to be split. It leaves out
+        # doubles, whose last digits can change when a lost task is run again.
+        exact = ", ".join(name for name, data_type in self._types.items() if data_type != "double")
+        salted = rows.selectExpr("*", f"pmod(hash({exact}), {_SALTS}) AS _salt")
+        return salted.hint("rebalance", self._layout.column, "_salt").drop("_salt")
+
     def _numbered(self, rows: DataFrame) -> DataFrame:
         """Each writing task draws from a range of its own, so ids stay unique when a task is run again."""
         column, highest = self._id_column, self._highest_id()

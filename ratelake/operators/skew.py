@@ -46,10 +46,9 @@ class Timeline:
         self._key_hash = f"xxhash64({', '.join(keys)})"
         self._position = f"array({self._key_hash}, {', '.join(self._order)})"
 
-        draws = min(_DRAWS_PER_TASK * shuffle_partitions(sample.sparkSession), _MAX_DRAWS)
-        drawn = sample.selectExpr(f"{self._position} AS cut").orderBy(F.expr("xxhash64(cut)")).take(draws)
-        frequency = Counter(row.cut[0] for row in drawn)
-        self._cuts = sorted(row.cut for row in drawn if frequency[row.cut[0]] >= _HOT_DRAWS)
+        drawn = _draw(sample, [self._key_hash, *self._order])
+        frequency = Counter(key_hash for key_hash, *_ in drawn)
+        self._cuts = sorted(position for position in drawn if frequency[position[0]] >= _HOT_DRAWS)
 
     def with_previous(self, rows: DataFrame, value: str, name: str) -> DataFrame:
         """Add `name`: the nearest non-null `value` among the earlier rows of the same key."""
@@ -68,7 +67,8 @@ class Timeline:
         if not self._cuts:
             return valued.withColumn(name, F.expr(combine).over(_before(keys, self._order))).drop("_value")
 
-        is_hot = f"{self._key_hash} IN ({', '.join(sorted({f'{cut[0]}L' for cut in self._cuts}))})"
+        hot_hashes = sorted({f"{cut[0]}L" for cut in self._cuts})
+        is_hot = f"{self._key_hash} IN ({', '.join(hot_hashes)})"
         block = f"if({is_hot}, {_binary_search(self._cuts, self._position)}, 0) AS _block"
         openings = (
             valued.where(is_hot)
@@ -87,6 +87,14 @@ class Timeline:
         )
 
 
+def _draw(rows: DataFrame, values: Sequence[str]) -> list[list[int]]:
+    """A uniform draw of distinct tuples, bounded in one pass: each of a fixed number of slots keeps its lowest hash."""
+    slots = min(_DRAWS_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_DRAWS)
+    lot = f"xxhash64({', '.join(values)})"
+    winner = F.expr("array({})".format(", ".join(f"min_by({value}, {lot})" for value in values)))
+    return [row[1] for row in rows.groupBy(F.expr(f"pmod({lot}, {slots})")).agg(winner).collect()]
+
+
 def _before(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*map(F.expr, order)).rowsBetween(Window.unboundedPreceding, -1)
 

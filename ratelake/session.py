@@ -60,7 +60,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out to all cores before costly per-row work, if they come from too few files to occupy them."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+    # Counted in the JVM, since `DataFrame.inputFiles` would fetch every name.
+    return rows.repartition(cores) if len(rows._jdf.inputFiles()) < cores else rows
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> None:

@@ -22,9 +22,10 @@ def action_of(load_id: int) -> str:
 
 
 def append_daily(warehouse: Warehouse, rates: DataFrame) -> int:
-    """Add valid rates whose keys are known to be new. Nothing is rewritten."""
+    """Add valid rates whose keys are known to be new. No stored row is rewritten."""
     load_id = new_load_id()
-    warehouse.daily.append(warehouse.stamped(rates.selectExpr(*KEY, "exchange_rate", "NULL AS payload_id"), load_id))
+    rows = warehouse.stamped(rates.selectExpr(*KEY, "exchange_rate", "NULL AS payload_id"), load_id)
+    warehouse.daily.append(rows)
     return load_id
 
 
@@ -116,4 +117,4 @@ def days_without_ytd(warehouse: Warehouse, since: date) -> DataFrame:
         table.read_dates(since).where(F.col("rate_date") >= since).groupBy(*SOURCE_DAY).count()
         for table in (warehouse.daily, warehouse.ytd)
     )
-    return daily.join(ytd, [*SOURCE_DAY, "count"], "left_anti")
+    return daily.join(ytd, [*SOURCE_DAY, "count"], "left_anti").drop("count")

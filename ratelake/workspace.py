@@ -40,6 +40,13 @@ class Folder:
             return []
         return sorted(child.getPath().getName() for child in self._files.listStatus(self._location))
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._to_path(self._location, name))
+
+    def count(self, pattern: str) -> int:
+        """The number of children whose name matches a glob pattern, without fetching the names."""
+        return len(self._files.globStatus(self._to_path(self._location, pattern)) or ())
+
     def mark(self, name: str) -> None:
         """Put an empty marker file into the folder."""
         self._files.create(self._to_path(self._location, name)).close()

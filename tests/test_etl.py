@@ -106,13 +106,17 @@ def test_load_refuses_runs_that_break_a_constraint(spark, warehouse, tmp_path):
 def test_incremental_load_fills_gaps_and_catches_up_after_a_crash(spark, warehouse, monkeypatch):
     warehouse.import_history(daily(spark, [(day(0), "EUR/NOK", 10), (day(2), "EUR/NOK", 10)]))
     quotes = frame(spark, "raw_quotes", [(n, 1, day(n), "EUR", "NOK", 16.0, moment()) for n in range(4)])
+    append = facts.append_daily
 
-    def crash(*_):
+    def crash_halfway(target, rates):
+        append(target, rates.where("base_currency = 'NOK'"))
         raise OSError("made-up crash")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(facts, "refresh_ytd", crash)
+        patch.setattr(facts, "append_daily", crash_halfway)
         load_new_dates(quotes, warehouse)
+    load_new_dates(quotes, warehouse)
+    assert warehouse.daily.read().count() == 6
     load_id = load_new_dates(quotes, warehouse)
     assert warehouse.daily.read().where(f"created_by = {load_id}").isEmpty()
     assert euro_krone(warehouse) == [10, 16, 10, 16]

@@ -84,7 +84,7 @@ def test_csv_with_another_header_or_no_folder_is_an_error(spark, tmp_path):
 
 def test_csv_output_does_not_replace_someone_elses_files(spark, tmp_path):
     (tmp_path / "notes.txt").touch()
-    with pytest.raises(FileExistsError, match="notes.txt"):
+    with pytest.raises(FileExistsError, match="not CSV output"):
         write_csv(spark.range(1), str(tmp_path))
     assert (tmp_path / "notes.txt").exists()
 

@@ -105,11 +105,13 @@ def spikes(rates: DataFrame, lookback: int = 9, threshold_pct: int = 5) -> DataF
     if lookback % 2 == 0:
         raise ValueError("lookback must be odd, so that the median is one of the stored rates")
     recent = ", ".join(earlier("exchange_rate", back) for back in range(1, lookback + 1))
+    # A filter gets its own copy of the sort for every mention of the median, so it is mentioned once.
+    is_spike = bind("usual", "reference_rate", f"abs(exchange_rate - usual) * 100 > usual * {threshold_pct}")
     return (
         rates.selectExpr(*KEY, "exchange_rate", f"array({recent}) AS recent")
         .where(f"recent[{lookback - 1}] IS NOT NULL")
         .selectExpr(*KEY, "exchange_rate", f"sort_array(recent)[{lookback // 2}] AS reference_rate")
-        .where(bind("usual", "reference_rate", f"abs(exchange_rate - usual) * 100 > usual * {threshold_pct}"))
+        .where(is_spike)
         .selectExpr("*", f"{percent_change('exchange_rate', 'reference_rate', 18, 4)} AS deviation_pct")
     )
 

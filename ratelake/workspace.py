@@ -63,10 +63,10 @@ class Scratch(Folder):
     def __init__(self, spark: SparkSession, parent: str | None = None):
         super().__init__(spark, new_folder(spark, "scratch", parent))
 
-    def keep(self, rows: DataFrame) -> DataFrame:
+    def keep(self, rows: DataFrame, compression: str | None = None) -> DataFrame:
         """Compute `rows` once and return a frame that reads the written copy."""
         path = new_folder(self.spark, "rows", self.path)
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=compression)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def remove(self) -> None:

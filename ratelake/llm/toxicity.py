@@ -1,27 +1,27 @@
-"""A toxicity classifier on bags of subwords, after Joulin et al. (2017) and Bojanowski et al. (2017).
+"""A toxicity classifier on bags of subwords, after Joulin et al. (2017).
 
-Every character n-gram of a word is hashed to a row of an embedding table, and so is the word itself. A word's vector
-is the mean of its rows, a text's vector the mean of its words', and a linear softmax turns that into probabilities.
-A misspelling that training never saw still shares most of its rows with the word that it imitates.
+A word's vector is the mean of the embeddings of its character n-grams, a text's vector is the mean of its words',
+and a linear softmax turns that into the probabilities of clean and toxic. Embeddings and softmax are trained
+together. A misspelling that training never saw still shares most of its n-grams with the word that it imitates.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratelake.llm import ragged
-from ratelake.llm.columns import TEXT, document_key
-from ratelake.llm.workers import PerWorker, over_texts
-from ratelake.operators.skew import lookup
+from ratelake.llm.columns import TEXT
+from ratelake.llm.subwords import Bags, Subwords
+from ratelake.llm.workers import PerWorker, chunks, over_texts
 from ratelake.workspace import Scratch
 
-_SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
-_WORDS_PER_BLOCK = 1 << 15
+# Rows whose step would be smaller than this share of the largest step stay at zero and aren't stored.
+_LEAST_STEP = 1e-3
 
 
 @dataclass(frozen=True)
@@ -29,88 +29,38 @@ class Training:
     """The model's shape and how it is fitted.
 
     Fitting happens on one machine, on a seeded random sample of whole labelled texts. Of each class it holds at
-    most `rows_per_class` texts and `bytes_per_class` bytes.
+    most `rows_per_class` texts and `bytes_per_class` bytes. The two classes weigh the same.
     """
 
-    rows_per_class: int = 6000
-    bytes_per_class: int = 20 << 20
-    ngram_sizes: tuple[int, ...] = (3, 4, 5, 6)
-    bucket_bits: int = 19
-    dimensions: int = 4
-    steps: int = 120
-    learning_rate: float = 0.3
-    sparsity: float = 1e-3
+    rows_per_class: int = 10_000
+    bytes_per_class: int = 16 << 20
+    subwords: Subwords = Subwords()
+    dimensions: int = 16
+    steps: int = 150
+    learning_rate: float = 0.2
     seed: int = 0
 
 
-class SubwordBags:
-    """Texts as shares of distinct words, and those words as rows of the embedding table."""
-
-    def __init__(self, texts: pa.Array, ngram_sizes: tuple[int, ...], bucket_bits: int):
-        words, bounds = ragged.split_words(pc.utf8_lower(texts), _SEPARATORS)
-        coded = words.dictionary_encode()
-        self._words, self._text_bounds = coded.indices.to_numpy(), bounds
-        self.n_words = np.diff(bounds)
-
-        blocks = range(0, max(len(coded.dictionary), 1), _WORDS_PER_BLOCK)
-        hashed = [_subword_rows(coded.dictionary[at : at + _WORDS_PER_BLOCK], ngram_sizes, bucket_bits) for at in blocks]
-        self._rows, self._n_rows = (np.concatenate(part) for part in zip(*hashed))
-        self._word_bounds = ragged.bounds_of(self._n_rows)
-        self._buckets = 1 << bucket_bits
-
-    def means(self, per_row: np.ndarray) -> np.ndarray:
-        """Each text's mean of a value per table row; 0 for a text without words."""
-        per_word = ragged.sums(per_row[self._rows], self._word_bounds) / self._n_rows
-        return ragged.sums(per_word[self._words], self._text_bounds) / np.maximum(self.n_words, 1)
-
-    def spread(self, per_text: np.ndarray) -> np.ndarray:
-        """The transpose of `means`: each table row's share of a value per text."""
-        per_word, per_row = np.zeros(len(self._n_rows)), np.zeros(self._buckets, np.float32)
-        np.add.at(per_word, self._words, np.repeat(per_text / np.maximum(self.n_words, 1), self.n_words))
-        np.add.at(per_row, self._rows, np.repeat((per_word / self._n_rows).astype(np.float32), self._n_rows))
-        return per_row
-
-
-def _subword_rows(words: pa.Array, ngram_sizes: tuple[int, ...], bucket_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The table rows of `<word>` and its character n-grams, word after word, and how many each word has."""
-    marked = pc.binary_join_element_wise("<", words.cast(pa.string()), ">", "")
-    letters = np.frombuffer(ragged.from_strings(marked)[0].tobytes().decode().encode("utf-32-le"), "<u4")
-    bounds = ragged.bounds_of(pc.utf8_length(marked).to_numpy())
-    remaining = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(letters))
-
-    # One row per letter: the n-grams that start at it, and at a word's first letter the word itself.
-    hashes = np.zeros((len(letters), len(ngram_sizes) + 1), np.uint64)
-    exists = np.zeros(hashes.shape, bool)
-    rolling = np.zeros(len(letters), np.uint64)
-    for size in range(1, max(ngram_sizes) + 1):
-        rolling = (rolling + np.roll(letters, 1 - size)) * _MIXER
-        if size in ngram_sizes:
-            hashes[:, ngram_sizes.index(size)], exists[:, ngram_sizes.index(size)] = rolling, remaining >= size
-    hashes[bounds[:-1], -1] = ragged.sums(letters * _MIXER ** remaining.astype(np.uint64), bounds)
-    exists[bounds[:-1], -1] = True
-    return (hashes[exists] >> np.uint64(64 - bucket_bits)).astype(np.int32), ragged.sums(exists.sum(axis=1), bounds)
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
-    """An embedding table, and the weights and biases of a softmax over the classes clean and toxic."""
+    """The `embeddings` of some `rows` of the subword table, the others being zero, and the softmax on top."""
 
-    ngram_sizes: tuple[int, ...]
+    subwords: Subwords
+    rows: np.ndarray
     embeddings: np.ndarray
     weights: np.ndarray
     biases: np.ndarray
 
-    def bags(self, texts: pa.Array) -> SubwordBags:
-        return SubwordBags(texts, self.ngram_sizes, len(self.embeddings).bit_length() - 1)
+    def probabilities(self, texts: pa.Array) -> np.ndarray:
+        """The probability of the toxic class for each text."""
+        return _softmax_of_two(self.subwords.bags(texts).means(self._margins) + np.diff(self.biases))
 
-    def probabilities(self, bags: SubwordBags) -> np.ndarray:
-        """The probability of the toxic class.
-
-        It depends only on the difference of the two logits, which is linear in the embeddings. So the table is
-        projected first, and numbers are averaged instead of vectors.
-        """
-        margin = bags.means(self.embeddings @ np.diff(self.weights).ravel()) + np.diff(self.biases)
-        return (1 + np.tanh(margin / 2)) / 2
+    @cached_property
+    def _margins(self) -> np.ndarray:
+        """Only the difference of the logits matters, and it is linear: so project first, and average mere numbers."""
+        table = np.zeros(1 << self.subwords.bits, np.float32)
+        table[self.rows] = self.embeddings @ np.diff(self.weights).ravel()
+        return table
 
 
 def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
@@ -119,15 +69,114 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     Other labels and null ids are ignored. A text counts once per class, however often it or its label is repeated.
     Without any label the model scores everything 0.5.
     """
-    examples, prior = _sample(docs, labels, training)
-    return fit(examples["text"].combine_chunks(), examples["toxic"].to_numpy(), prior, training)
+    with Scratch(docs.sparkSession) as scratch:
+        examples = _sample(docs, labels, training, scratch).toArrow().sort_by("lot")
+    return fit(examples["text"].combine_chunks(), examples["toxic"].to_numpy(), training)
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add `score`, the probability that the whole text is toxic. Nothing is shuffled, and the model has a fixed size.
+    """Add `score`, the probability that the whole text is toxic. Nothing is shuffled, and the table bounds the model.
 
     A text without words, such as a null one, gets the probability that the biases alone give.
     """
     shared = PerWorker(docs.sparkSession, lambda: model)
-    scores = over_texts(lambda texts: pa.array(shared.value.probabilities(shared.value.bags(texts))), "double")
-    return docs.withColumn("score", scores)
+    return docs.withColumn("score", over_texts(lambda texts: pa.array(shared.value.probabilities(texts)), "double"))
+
+
+def fit(texts: pa.Array, toxic: np.ndarray, training: Training = Training()) -> ToxicityModel:
+    """Minimise the cross-entropy over embeddings, weights and biases at once, with Adam.
+
+    A few abusive words make a long text toxic, and a free model would rather memorise its many other rare n-grams.
+    So the step size of each embedding is the probability that its n-gram has to do with the class at all.
+    """
+    bags = [training.subwords.bags(chunk) for chunk in chunks(texts)]
+    relevance = _relevance(bags, toxic, 1 << training.subwords.bits)
+    rows = np.flatnonzero(relevance >= _LEAST_STEP)
+    columns, shares, bounds = _sparse_matrix(bags, rows, len(relevance))
+    importance = 0.5 / np.bincount(toxic)[toxic]
+
+    embeddings, biases = np.zeros((len(rows), training.dimensions)), np.zeros(2)
+    weights = np.random.default_rng(training.seed).normal(size=(training.dimensions, 2))
+    rate = training.learning_rate
+    optimizers = (_Adam(embeddings, rate * relevance[rows, None]), _Adam(weights, rate), _Adam(biases, rate))
+    for _ in range(training.steps):
+        direction = np.diff(weights).ravel()
+        margins = ragged.sums((embeddings @ direction)[columns] * shares, bounds) + np.diff(biases)
+        errors = importance * (_softmax_of_two(margins) - toxic)
+        row_errors = np.bincount(columns, shares * np.repeat(errors, np.diff(bounds)), len(rows))
+        signs = np.array([-1, 1])
+        gradients = (np.outer(row_errors, direction), np.outer(row_errors @ embeddings, signs), errors.sum() * signs)
+        for optimizer, gradient in zip(optimizers, gradients):
+            optimizer.step(gradient)
+    return ToxicityModel(training.subwords, rows, embeddings, weights, biases)
+
+
+class _Adam:
+    """Kingma and Ba's optimizer (2015) for one array, which it changes in place."""
+
+    def __init__(self, values: np.ndarray, rate: float | np.ndarray):
+        self._values, self._rate = values, rate
+        self._mean, self._square, self._steps = 0, 0, 0
+
+    def step(self, gradient: np.ndarray) -> None:
+        self._steps += 1
+        self._mean = 0.9 * self._mean + 0.1 * gradient
+        self._square = 0.999 * self._square + 0.001 * gradient**2
+        mean, square = self._mean / (1 - 0.9**self._steps), self._square / (1 - 0.999**self._steps)
+        self._values -= self._rate * mean / (np.sqrt(square) + 1e-12)
+
+
+def _relevance(bags: list[Bags], toxic: np.ndarray, n_rows: int) -> np.ndarray:
+    """For each row, the probability that the texts in which it occurs depend on the class, scaled so the best is 1.
+
+    The evidence is the likelihood ratio against occurring in both classes alike. The prior odds are one against
+    the number of rows in use.
+    """
+    texts_with_row = np.zeros((2, n_rows), np.int32)
+    for (rows, _), label in zip(_each_text(bags), toxic):
+        texts_with_row[label, rows] += 1
+    used = np.flatnonzero(texts_with_row.any(axis=0))
+    relevance, seen = np.zeros(n_rows, np.float32), texts_with_row[:, used]
+    if seen.any(axis=1).all():
+        expected = np.outer(seen.sum(axis=1) / seen.sum(), seen.sum(axis=0))
+        evidence = (seen * np.log(np.maximum(seen, 1) / expected)).sum(axis=0)
+        belief = _softmax_of_two(evidence - np.log(len(used)))
+        relevance[used] = belief / belief.max()
+    return relevance
+
+
+def _sparse_matrix(bags: list[Bags], rows: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For one text after the other: places in `rows` and their shares of the text. Also each text's bounds."""
+    place_of_row = np.full(n_rows, -1, np.int32)
+    place_of_row[rows] = np.arange(len(rows))
+    columns, shares = [np.empty(0, int)], [np.empty(0)]
+    for own_rows, own_shares in _each_text(bags):
+        places = place_of_row[own_rows]
+        distinct, repeats = np.unique(places[places >= 0], return_inverse=True)
+        columns.append(distinct)
+        shares.append(np.bincount(repeats, own_shares[places >= 0]))
+    return np.concatenate(columns), np.concatenate(shares), np.cumsum(list(map(len, columns)))
+
+
+def _each_text(bags: list[Bags]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    return (chunk.shares(text) for chunk in bags for text in range(len(chunk.text_bounds) - 1))
+
+
+def _softmax_of_two(margin: np.ndarray) -> np.ndarray:
+    """The probability of the class whose logit is `margin` above the other's."""
+    return (1 + np.tanh(margin / 2)) / 2
+
+
+def _sample(docs: DataFrame, labels: DataFrame, training: Training, scratch: Scratch) -> DataFrame:
+    """The examples are chosen by their hashes and sizes first, so that only the chosen texts are ever moved."""
+    texts = docs.selectExpr("doc_id", f"make_valid_utf8({TEXT}) AS text")
+    texts = texts.selectExpr("*", f"xxhash64({training.seed}, text) AS lot", "octet_length(text) AS size")
+    labelled = texts.drop("text").join(labels.where("toxic IN (0, 1)").select("doc_id", "toxic").distinct(), "doc_id")
+    candidates = labelled.where(f"size <= {training.bytes_per_class}").selectExpr("int(toxic) AS toxic", "lot", "size")
+    by_lot = Window.partitionBy("toxic").orderBy("lot")
+    # Spark applies a limit on the row number before the shuffle, too.
+    drawn = candidates.distinct().withColumn("place", F.row_number().over(by_lot))
+    drawn = drawn.where(f"place <= {training.rows_per_class}").withColumn("filled", F.sum("size").over(by_lot))
+    chosen = scratch.keep(drawn.where(f"filled <= {training.bytes_per_class}").select("toxic", "lot", "size"))
+    examples = texts.join(F.broadcast(chosen), ["lot", "size"]).select("toxic", "lot", "text").distinct()
+    return examples.withColumn("lot", F.xxhash64("lot", "toxic"))

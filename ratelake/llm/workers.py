@@ -35,7 +35,7 @@ def over_chunks(compute: Callable[[pa.Array], pa.Array], result_type: str, value
     @F.arrow_udf(result_type)
     def chunked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from map(compute, _chunks(batch))
+            yield from map(compute, chunks(batch))
 
     return chunked(values)
 
@@ -45,9 +45,10 @@ def over_texts(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Col
     return over_chunks(compute, result_type, F.expr(f"make_valid_utf8({TEXT})"))
 
 
-def _chunks(values: pa.Array) -> Iterator[pa.Array]:
+def chunks(values: pa.Array) -> Iterator[pa.Array]:
+    """The values in order, in slices of at most `CHUNK_BYTES`. A larger value is a slice by itself."""
     if len(values) > 1 and values.nbytes > CHUNK_BYTES:
-        yield from _chunks(values[: len(values) // 2])
-        yield from _chunks(values[len(values) // 2 :])
+        yield from chunks(values[: len(values) // 2])
+        yield from chunks(values[len(values) // 2 :])
     elif len(values):
         yield values

@@ -34,18 +34,24 @@ class Signal:
     """
 
     name: str
-    ratio: str
+    count: str
+    per: str
     least_spread: float
     two_sided: bool = False
 
+    @property
+    def ratio(self) -> str:
+        """Null for a text without words, which so takes no part in a sketch and is never out of bounds."""
+        return f"try_divide({self.count}, {self.per})"
+
 
 SIGNALS = (
-    Signal("word_length", "word_chars / n_words", 0.5, two_sided=True),
-    Signal("symbols", "n_symbols / word_chars", 0.01),
-    Signal("capitals", "n_capitals / word_chars", 0.05),
-    Signal("non_letters", "n_non_letters / word_chars", 0.05),
-    Signal("duplicate_lines", "n_dup_lines / n_lines", 0.125),
-    Signal("repeated_words", "n_repeat_words / n_words", 0.1),
+    Signal("word_length", "word_chars", "n_words", 0.5, two_sided=True),
+    Signal("symbols", "n_symbols", "word_chars", 0.01),
+    Signal("capitals", "n_capitals", "word_chars", 0.05),
+    Signal("non_letters", "n_non_letters", "word_chars", 0.05),
+    Signal("duplicate_lines", "n_dup_lines", "n_lines", 0.125),
+    Signal("repeated_words", "n_repeat_words", "n_words", 0.1),
 )
 
 
@@ -79,8 +85,8 @@ def measure(docs: DataFrame) -> DataFrame:
 
 def sketch_signals(measured: DataFrame, signals: Sequence[Signal] = SIGNALS) -> DataFrame:
     """A quantile sketch per `lang`, `source` and `signal`, of all measured documents that have a word."""
-    values = ", ".join(f"{literal(signal.name)}, double({signal.ratio})" for signal in signals)
-    rows = measured.where("n_words > 0").selectExpr("lang", "source", f"stack({len(signals)}, {values}) AS (signal, value)")
+    values = ", ".join(f"{literal(signal.name)}, {signal.ratio}" for signal in signals)
+    rows = measured.selectExpr("lang", "source", f"stack({len(signals)}, {values}) AS (signal, value)")
     return quantile_sketch.sketch(rows, ["lang", "source", "signal"], "value")
 
 
@@ -150,7 +156,7 @@ def _judged(docs: DataFrame, signals: Sequence[Signal], spreads: float, min_grou
 
     def if_outside(signal: Signal) -> str:
         name = literal(signal.name)
-        return f"if(n_words > 0 AND {signal.ratio} NOT BETWEEN bounds[{name}].low AND bounds[{name}].high, {name}, NULL)"
+        return f"if({signal.ratio} NOT BETWEEN bounds[{name}].low AND bounds[{name}].high, {name}, NULL)"
 
     return (
         lookup(measured.select("*", group), bounds, ["group"])

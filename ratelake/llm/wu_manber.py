@@ -68,5 +68,5 @@ class WuManber:
     def _hashes(self, text: np.ndarray, ends: np.ndarray) -> np.ndarray:
         mixed = np.zeros(len(ends), np.uint64)
         for back in range(self._block, 0, -1):
-            mixed = (mixed + text[ends - back].astype(np.uint64)) * _MIXER
+            mixed = (mixed ^ mixed >> np.uint64(32) ^ text[ends - back].astype(np.uint64)) * _MIXER
         return (mixed >> np.uint64(64 - self._bits)).astype(np.int64)

@@ -23,16 +23,17 @@ class Bags:
     word_bounds: np.ndarray
 
     def means(self, per_row: np.ndarray) -> np.ndarray:
-        """For each text, the mean over its words of the mean over a word's rows; 0 for a text without words."""
-        per_word = ragged.sums(per_row[self.rows], self.word_bounds) / np.diff(self.word_bounds)
-        return ragged.sums(per_word[self.words], self.text_bounds) / np.maximum(np.diff(self.text_bounds), 1)
+        """For each text, the mean over the rows of all its words; 0 for a text without words."""
+        per_word = (ragged.sums(per_row[self.rows], self.word_bounds).astype(float), np.diff(self.word_bounds))
+        totals, n_rows = (ragged.sums(values[self.words], self.text_bounds) for values in per_word)
+        return totals / np.maximum(n_rows, 1)
 
     def shares(self, text: int) -> tuple[np.ndarray, np.ndarray]:
         """The rows of one text, some of them repeatedly, and the weights that `means` gives them."""
         words, counts = np.unique(self.words[self.text_bounds[text] : self.text_bounds[text + 1]], return_counts=True)
         starts = self.word_bounds[words]
         lengths = self.word_bounds[words + 1] - starts
-        return self.rows[ragged.ranges(starts, lengths)], np.repeat(counts / counts.sum() / lengths, lengths)
+        return self.rows[ragged.ranges(starts, lengths)], np.repeat(counts / (counts @ lengths), lengths)
 
 
 @dataclass(frozen=True)

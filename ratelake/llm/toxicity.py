@@ -1,8 +1,8 @@
 """A toxicity classifier on bags of subwords, after Joulin et al. (2017).
 
-A word's vector is the mean of the embeddings of its character n-grams, a text's vector is the mean of its words',
-and a linear softmax turns that into the probabilities of clean and toxic. Embeddings and softmax are trained
-together. A misspelling that training never saw still shares most of its n-grams with the word that it imitates.
+A text's vector is the mean of the embeddings of its words and of all their character n-grams, and a linear softmax
+turns that into the probabilities of clean and toxic. Embeddings and softmax are trained together.
+A misspelling that training never saw still shares most of its n-grams with the word that it imitates.
 """
 
 from collections.abc import Iterator

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ratelake.llm import ragged
 from ratelake.llm.columns import TEXT
-from ratelake.llm.subwords import Bags, Subwords
+from ratelake.llm.subwords import Subwords
 from ratelake.llm.workers import PerWorker, chunks, over_texts
 from ratelake.workspace import Scratch
 
@@ -70,7 +70,8 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     Without any label the model scores everything 0.5.
     """
     with Scratch(docs.sparkSession) as scratch:
-        examples = _sample(docs, labels, training, scratch).toArrow().sort_by("lot")
+        examples = _sample(docs, labels, training, scratch).toArrow()
+    examples = examples.sort_by([("lot", "ascending"), ("toxic", "ascending")])
     return fit(examples["text"].combine_chunks(), examples["toxic"].to_numpy(), training)
 
 
@@ -89,10 +90,9 @@ def fit(texts: pa.Array, toxic: np.ndarray, training: Training = Training()) ->
     A few abusive words make a long text toxic, and a free model would rather memorise its many other rare n-grams.
     So the step size of each embedding is the probability that its n-gram has to do with the class at all.
     """
-    bags = [training.subwords.bags(chunk) for chunk in chunks(texts)]
-    relevance = _relevance(bags, toxic, 1 << training.subwords.bits)
+    relevance = _relevance(texts, toxic, training.subwords)
     rows = np.flatnonzero(relevance >= _LEAST_STEP)
-    columns, shares, bounds = _sparse_matrix(bags, rows, len(relevance))
+    columns, shares, bounds = _sparse_matrix(texts, rows, training.subwords)
     importance = 0.5 / np.bincount(toxic)[toxic]
 
     embeddings, biases = np.zeros((len(rows), training.dimensions)), np.zeros(2)
@@ -126,17 +126,17 @@ class _Adam:
         self._values -= self._rate * mean / (np.sqrt(square) + 1e-12)
 
 
-def _relevance(bags: list[Bags], toxic: np.ndarray, n_rows: int) -> np.ndarray:
+def _relevance(texts: pa.Array, toxic: np.ndarray, subwords: Subwords) -> np.ndarray:
     """For each row, the probability that the texts in which it occurs depend on the class, scaled so the best is 1.
 
     The evidence is the likelihood ratio against occurring in both classes alike. The prior odds are one against
     the number of rows in use.
     """
-    texts_with_row = np.zeros((2, n_rows), np.int32)
-    for (rows, _), label in zip(_each_text(bags), toxic):
+    texts_with_row = np.zeros((2, 1 << subwords.bits), np.int32)
+    for (rows, _), label in zip(_each_text(texts, subwords), toxic):
         texts_with_row[label, rows] += 1
     used = np.flatnonzero(texts_with_row.any(axis=0))
-    relevance, seen = np.zeros(n_rows, np.float32), texts_with_row[:, used]
+    relevance, seen = np.zeros(1 << subwords.bits, np.float32), texts_with_row[:, used]
     if seen.any(axis=1).all():
         expected = np.outer(seen.sum(axis=1) / seen.sum(), seen.sum(axis=0))
         evidence = (seen * np.log(np.maximum(seen, 1) / expected)).sum(axis=0)
@@ -145,12 +145,12 @@ def _relevance(bags: list[Bags], toxic: np.ndarray, n_rows: int) -> np.ndarray:
     return relevance
 
 
-def _sparse_matrix(bags: list[Bags], rows: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _sparse_matrix(texts: pa.Array, rows: np.ndarray, subwords: Subwords) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For one text after the other: places in `rows` and their shares of the text. Also each text's bounds."""
-    place_of_row = np.full(n_rows, -1, np.int32)
+    place_of_row = np.full(1 << subwords.bits, -1, np.int32)
     place_of_row[rows] = np.arange(len(rows))
     columns, shares = [np.empty(0, int)], [np.empty(0)]
-    for own_rows, own_shares in _each_text(bags):
+    for own_rows, own_shares in _each_text(texts, subwords):
         places = place_of_row[own_rows]
         distinct, repeats = np.unique(places[places >= 0], return_inverse=True)
         columns.append(distinct)
@@ -158,8 +158,10 @@ def _sparse_matrix(bags: list[Bags], rows: np.ndarray, n_rows: int) -> tuple[np.
     return np.concatenate(columns), np.concatenate(shares), np.cumsum(list(map(len, columns)))
 
 
-def _each_text(bags: list[Bags]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    return (chunk.shares(text) for chunk in bags for text in range(len(chunk.text_bounds) - 1))
+def _each_text(texts: pa.Array, subwords: Subwords) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows and shares of each text. They take far more memory than the texts, so they aren't kept."""
+    for chunk in chunks(texts):
+        yield from map(subwords.bags(chunk).shares, range(len(chunk)))
 
 
 def _softmax_of_two(margin: np.ndarray) -> np.ndarray:
@@ -173,10 +175,9 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training, scratch: Scr
     texts = texts.selectExpr("*", f"xxhash64({training.seed}, text) AS lot", "octet_length(text) AS size")
     labelled = texts.drop("text").join(labels.where("toxic IN (0, 1)").select("doc_id", "toxic").distinct(), "doc_id")
     candidates = labelled.where(f"size <= {training.bytes_per_class}").selectExpr("int(toxic) AS toxic", "lot", "size")
-    by_lot = Window.partitionBy("toxic").orderBy("lot")
-    # Spark applies a limit on the row number before the shuffle, too.
-    drawn = candidates.distinct().withColumn("place", F.row_number().over(by_lot))
-    drawn = drawn.where(f"place <= {training.rows_per_class}").withColumn("filled", F.sum("size").over(by_lot))
-    chosen = scratch.keep(drawn.where(f"filled <= {training.bytes_per_class}").select("toxic", "lot", "size"))
-    examples = texts.join(F.broadcast(chosen), ["lot", "size"]).select("toxic", "lot", "text").distinct()
-    return examples.withColumn("lot", F.xxhash64("lot", "toxic"))
+    candidates = scratch.keep(candidates.distinct())
+
+    clean, toxic = (candidates.where(f"toxic = {n}").orderBy("lot").limit(training.rows_per_class) for n in (0, 1))
+    drawn = clean.union(toxic).withColumn("filled", F.sum("size").over(Window.partitionBy("toxic").orderBy("lot")))
+    chosen = drawn.where(f"filled <= {training.bytes_per_class}")
+    return texts.join(F.broadcast(chosen), ["lot", "size"]).select("toxic", "lot", "text").distinct()

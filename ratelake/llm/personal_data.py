@@ -61,7 +61,9 @@ _MIN_CANDIDATE_CHARS = 6
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
 
 
-def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, seeds: DataFrame | None = None, bootstrap: Bootstrap = Bootstrap()
+) -> DataFrame:
     """Add `base_spans` and `learned_spans`: arrays of `kind`, `start` and exclusive `end`, in code points.
 
     Base spans are each detector's leftmost non-overlapping matches that pass its check, by detector and then by
@@ -71,15 +73,16 @@ def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, bootstra
     Null and empty texts have no spans. A pattern counts each distinct identifier once, so copies of a text add no
     evidence. A tie between kinds goes to the later name. Only hashes of identifiers are written to scratch storage.
     """
-    found, name = _with_learned_spans(docs, seeds, bootstrap)
-    fields = F.expr(f"named_struct('base_spans', {_base_spans()}, 'learned_spans', coalesce({name}, array()))")
-    return with_fields(found, fields).drop(name)
+    # Detecting before the join keeps the texts out of it, unless the caller wants them.
+    detected = with_fields(docs.drop("learned_spans"), F.expr(f"named_struct('base_spans', {_base_spans()})"))
+    return _joined(detected, _learned_spans(docs, seeds, bootstrap), "learned_spans")
 
 
 def redact(docs: DataFrame, seeds: DataFrame | None = None, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
     """Replace every span of `find_personal_data` in `text` by its kind, as in `[EMAIL]`. A null text stays null."""
-    found, name = _with_learned_spans(docs, seeds, bootstrap)
-    all_spans = f"concat({_base_spans()}, coalesce({name}, array()))"
+    name = unused_name(docs, "learned")
+    found = _joined(docs, _learned_spans(docs, seeds, bootstrap), name)
+    all_spans = f"concat({_base_spans()}, {name})"
     return found.withColumn("text", F.expr(let({"marked": all_spans}, spans.replaced("text", "marked")))).drop(name)
 
 
@@ -92,9 +95,14 @@ def _base_spans() -> str:
     return f"CAST(if(text RLIKE '{_ANY_CLUE}', concat({', '.join(map(detected, DETECTORS))}), array()) AS {_SPANS})"
 
 
-def _with_learned_spans(docs: DataFrame, seeds: DataFrame | None, bootstrap: Bootstrap) -> tuple[DataFrame, str]:
-    """The documents with one more column, and its name: their learned spans, or null."""
-    key, name = unused_name(docs, "key"), unused_name(docs, "learned")
+def _joined(docs: DataFrame, learned: DataFrame, name: str) -> DataFrame:
+    key = unused_name(docs, "key")
+    joined = docs.withColumn(key, document_key("text")).join(learned.toDF(key, name), key, "left")
+    return joined.withColumn(name, F.coalesce(name, F.array())).drop(key)
+
+
+def _learned_spans(docs: DataFrame, seeds: DataFrame | None, bootstrap: Bootstrap) -> DataFrame:
+    """The `key` and the `spans` of each distinct document that has learned spans."""
     with Scratch(docs.sparkSession) as scratch:
         mentions = scratch.keep(_mentions(docs))
         edges = scratch.keep(mentions.selectExpr("explode(patterns) AS pattern", "instance").distinct())
@@ -104,13 +112,12 @@ def _with_learned_spans(docs: DataFrame, seeds: DataFrame | None, bootstrap: Boo
         known = scratch.keep(known.dropna().groupBy("instance").agg(F.expr("max(kind) AS kind")))
 
         identifiers = known.union(bootstrap.discover(edges, known, scratch).drop("confidence"))
-        learned = materialize(
+        return materialize(
             lookup(mentions.where("detected IS NULL").drop("patterns"), identifiers, ["instance"], "inner")
             .groupBy("key")
             .agg(F.expr("sort_array(collect_set(struct(start, end, kind))) AS found"))
-            .selectExpr(f"key AS {key}", f"transform(found, span -> struct(span.kind, span.start, span.end)) AS {name}")
+            .selectExpr("key", "transform(found, span -> struct(span.kind, span.start, span.end)) AS spans")
         )
-    return docs.withColumn(key, document_key("text")).join(learned, key, "left").drop(key), name
 
 
 def _mentions(docs: DataFrame) -> DataFrame:

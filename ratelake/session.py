@@ -2,6 +2,7 @@
 
 import os
 import sys
+import tempfile
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -22,6 +23,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Without its native library, Hadoop starts a process for every local file and folder that it creates.
+QUICK_PROCESS_START = "-Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else ""
+
 # On one machine the data is small, so the aim is to occupy all cores and to keep each job's fixed cost low.
 LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": str(os.cpu_count()),
@@ -29,20 +33,30 @@ LOCAL_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
-    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.driver.extraJavaOptions": (
         "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:+IgnoreUnrecognizedVMOptions "
-        "-XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+        f"-XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m {QUICK_PROCESS_START}"
     ),
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session. Without `master`, the one given to spark-submit applies."""
+    """Get or create a session. Without `master`, the one given to spark-submit applies.
+
+    A local session that names no `spark.checkpoint.dir` gets a temporary one.
+    """
     builder = SparkSession.builder.appName("ratelake").config(map=SETTINGS)
     if master:
         builder = builder.master(master).config(map=LOCAL_SETTINGS if _is_local_master(master) else {})
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    if is_local(spark) and not checkpoint_folder(spark):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ratelake-"))
+    return spark
+
+
+def checkpoint_folder(spark: SparkSession) -> str | None:
+    """The folder that the session names for checkpoints, if any."""
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -1,5 +1,6 @@
 """What all streaming jobs share."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -18,6 +19,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# The settings belong to the whole session, so only one job at a time may apply and withdraw them.
+_STARTING = threading.Lock()
+
 
 class StreamJob(ABC):
     """Turns a stream into updates, and applies each batch of them to tables under `folder`.
@@ -51,7 +55,7 @@ class StreamJob(ABC):
             .trigger(**(trigger or {"availableNow": True}))
             .foreachBatch(self._apply_pinned)
         )
-        with _default_settings(stream.sparkSession):
+        with _STARTING, _default_settings(stream.sparkSession):
             return writer.start()
 
     def _apply_pinned(self, batch: DataFrame, batch_id: int) -> None:

@@ -1,10 +1,12 @@
 """GARCH(1,1) volatility models, one per source and pair (Bollerslev, 1986).
 
 Spark gathers each series, which the calendar bounds, and a task fits all series of an Arrow batch
-together. The long-run variance is fixed at the sample's, and the two remaining parameters are chosen
-from a grid by Gaussian likelihood, which can't fail to converge.
+together. Returns may have heavy tails, and then move the variance by their score, as in Harvey and
+Chakravarty (2008), so that one bad print isn't taken for a crisis. The long-run variance is estimated
+first; the tails and the two other parameters are chosen from a grid by likelihood, which can't fail to converge.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import product
 
@@ -16,11 +18,9 @@ from pyspark.sql import functions as F
 from ratelake.schemas import SERIES
 from ratelake.session import ship_with_tasks
 
-# Shorter series keep a constant volatility.
-MIN_RETURNS = 30
-
-# Returns are clipped at this many times their upper quartile, so that one bad print isn't taken for a crisis.
-_CLIP = 5
+# Degrees of freedom of the Student-t distributions that returns may follow. The first is as good as Gaussian.
+_TAILS = (1e8, 8, 4)
+_VARIANCE_STEPS = 30
 
 # A model is a reaction to the last squared return (alpha) and a persistence (alpha + beta). The first is constant.
 _REACTIONS = (0.02, 0.05, 0.1, 0.15, 0.25, 0.4)
@@ -80,24 +80,37 @@ def _padded_returns(log_rates: pa.ListArray) -> np.ndarray:
 
 
 def _fit(returns: np.ndarray) -> tuple[np.ndarray, ...]:
-    sizes = np.abs(returns)
-    observations = np.isfinite(sizes).sum(axis=1, dtype=np.int32)
-    limit = _CLIP * np.nanquantile(sizes, 0.75, axis=1, keepdims=True)
-    squares = np.where(limit > 0, np.minimum(sizes, limit), sizes) ** 2
-    long_run = np.nanmean(squares, axis=1)
+    squares = returns**2
+    deviance, long_run, upcoming = (np.hstack(part) for part in zip(*(_filter(squares, tail) for tail in _TAILS)))
+    alpha, persistence = np.tile(_GRID, (len(_TAILS), 1)).T
+
+    # Akaike's criterion: each parameter must earn its place against the constant Gaussian model.
+    parameters = 2 * (alpha > 0) + (np.repeat(_TAILS, len(_GRID)) < _TAILS[0])
+    best = np.where(long_run[:, 0] > 0, (deviance + 2 * parameters).argmin(axis=1), 0)
+    chosen, observations = (np.arange(len(best)), best), np.isfinite(returns).sum(axis=1, dtype=np.int32)
+    return observations, alpha[best], persistence[best] - alpha[best], long_run[chosen], upcoming[chosen]
+
+
+def _filter(squares: np.ndarray, tail: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each series and model of the grid: the deviance, the long-run variance and the next variance."""
+
+    def weighted(shock: np.ndarray, variance: np.ndarray) -> np.ndarray:
+        """What a squared return says about the variance. Under heavy tails, that has a ceiling."""
+        return (tail + 1) * shock / (tail - 2 + shock / np.where(variance > 0, variance, 1))
+
+    long_run = np.nanmean(squares, axis=1, keepdims=True)
+    for _ in range(_VARIANCE_STEPS):
+        long_run = np.nanmean(weighted(squares, long_run), axis=1, keepdims=True)
+    unit = np.where(long_run > 0, long_run, 1)
+    per_return = np.log(unit * (tail - 2)) + 2 * (math.lgamma(tail / 2) - math.lgamma((tail + 1) / 2))
 
     # Variances are in units of the long-run variance, one per series and model.
     alpha, persistence = _GRID.T
-    variance = np.ones((len(returns), len(_GRID)))
+    variance = np.ones((len(squares), len(_GRID)))
     deviance = np.zeros_like(variance)
-    for shock in (squares / np.where(long_run > 0, long_run, 1)[:, None]).T:
+    for shock in (squares / unit).T:
         started = np.isfinite(shock)
         current, seen = variance[started], shock[started, None]
-        deviance[started] += np.log(current) + seen / current
-        variance[started] = 1 - persistence + alpha * seen + (persistence - alpha) * current
-
-    # Akaike's criterion: the two parameters must earn their place against the constant model.
-    deviance[:, 1:] += 4
-    best = np.where((observations >= MIN_RETURNS) & (long_run > 0), deviance.argmin(axis=1), 0)
-    upcoming = long_run * variance[np.arange(len(best)), best]
-    return observations, alpha[best], persistence[best] - alpha[best], long_run, upcoming
+        deviance[started] += per_return[started] + np.log(current) + (tail + 1) * np.log1p(seen / current / (tail - 2))
+        variance[started] = 1 - persistence + alpha * weighted(seen, current) + (persistence - alpha) * current
+    return deviance, np.broadcast_to(long_run, variance.shape), long_run * variance

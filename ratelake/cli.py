@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ratelake.config import START_DATE
 from ratelake.etl.extract import extract
 from ratelake.etl.jobs import run_etl
-from ratelake.etl.load import load
+from ratelake.etl.load import LoadResult, load, load_fact_files
 from ratelake.etl.transform import transform, transform_files
 from ratelake.operators.currencies import Codes
 from ratelake.plans.directory import PLANS
@@ -49,7 +49,8 @@ def _etl(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Extract, transform and load in turn."""
     warehouse = _seeded_warehouse(spark, arguments)
     payloads = _payloads(warehouse, arguments)
-    run_etl(payloads, warehouse, arguments.start_date, arguments.end_date, resume=arguments.resume)
+    options = {"resume": arguments.resume, "only_new": arguments.only_new}
+    _report(run_etl(payloads, warehouse, arguments.start_date, arguments.end_date, **options), arguments)
 
 
 def _extract(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -68,8 +69,17 @@ def _transform(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Load a CSV folder of pair rates into the warehouse."""
-    load(arguments.input, _seeded_warehouse(spark, arguments))
+    """Load the transform step's pair rates, or plain CSV files of both facts, into the warehouse."""
+    warehouse = _seeded_warehouse(spark, arguments)
+    if arguments.input_ytd:
+        _report(load_fact_files(arguments.input, arguments.input_ytd, warehouse)[0], arguments)
+    else:
+        _report(load(arguments.input, warehouse), arguments)
+
+
+def _report(result: LoadResult, arguments: argparse.Namespace) -> None:
+    if not arguments.no_summary:
+        result.report()
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -91,7 +101,7 @@ def _payloads(warehouse: Warehouse, arguments: argparse.Namespace) -> DataFrame:
 
 
 def _seeded_warehouse(spark: SparkSession, arguments: argparse.Namespace) -> Warehouse:
-    warehouse = Warehouse(spark, arguments.warehouse, arguments.grain)
+    warehouse = Warehouse(spark, arguments.warehouse, arguments.grain, buckets=arguments.buckets)
     warehouse.seed_currencies()
     return warehouse
 
@@ -103,8 +113,10 @@ def _typed_setting(plan: Callable, setting: str) -> tuple[str, object]:
     if name not in parameters:
         raise SystemExit(f"{plan.__name__} has no parameter {name!r}; it takes: {', '.join(parameters) or 'none'}")
     declared = parameters[name].annotation
-    if declared in (date, datetime):
-        return name, declared.fromisoformat(text)
+    if declared is date:
+        return name, date.fromisoformat(text)
+    if declared in (datetime, datetime | None):
+        return name, datetime.fromisoformat(text)
     if declared in (Codes, Codes | None):
         return name, text.split(",")
     if declared is bool:
@@ -134,7 +146,9 @@ def _parser() -> argparse.ArgumentParser:
         step.add_argument("--input", required=True, help="the step's input table or folder")
         step.add_argument("--warehouse", required=True, help="the warehouse's root folder, which holds the run log")
     for step in (whole, loading):
-        step.add_argument("--grain", choices=("day", "month", "year"), default="month", help="span of a partition")
+        step.add_argument("--grain", choices=("day", "month", "year"), help="span of a new warehouse's partitions")
+        step.add_argument("--buckets", type=int, help="number of a new warehouse's source buckets")
+        step.add_argument("--no-summary", action="store_true", help="don't scan both facts for a closing summary")
     for step in (whole, extracting, transforming):
         step.add_argument("--source-id", type=int, help="read the input as loose JSON or CSV files of this source")
     for step in (fetching, whole, extracting):
@@ -145,6 +159,8 @@ def _parser() -> argparse.ArgumentParser:
     fetching.add_argument("--url", required=True, help="the feed's address, to which /START..END is appended")
     fetching.add_argument("--source-id", type=int, required=True)
     whole.add_argument("--resume", action="store_true", help="skip the steps that the last attempt completed")
+    whole.add_argument("--only-new", action="store_true", help="skip the payloads that earlier such runs dealt with")
+    loading.add_argument("--input-ytd", help="year-to-date rows to load as they are, with --input as plain pair rates")
     transforming.add_argument("--output-ytd", help="a folder for each run's year-to-date metrics")
 
     running.add_argument("plan", choices=PLANS, metavar="plan")

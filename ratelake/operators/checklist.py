@@ -11,7 +11,8 @@ from ratelake.operators import constraints, coverage
 from ratelake.operators.currencies import dimension_codes
 from ratelake.operators.runs import latest_statuses
 from ratelake.operators.triangles import triangulation
-from ratelake.schemas import KEY
+from ratelake.operators.ytd import ytd_metrics
+from ratelake.schemas import KEY, SERIES, YTD_COLUMNS
 from ratelake.workspace import materialize
 
 # The findings that each check tolerates.
@@ -62,3 +63,28 @@ def constraint_audit(currencies: DataFrame, daily: DataFrame, ytd: DataFrame, ru
             "run_log": constraints.violation_counts(run_log, constraints.run_log_rules(), ["id"]),
         }
     )
+
+
+def ytd_audit(daily: DataFrame, ytd: DataFrame) -> DataFrame:
+    """How the stored year-to-date rows of each series differ from those that its daily rates give.
+
+    It counts the rows that are missing, that have no rate, and that are outdated, and gives the first date of any
+    of them as `rebuild_from`. The `reported_` columns are what reports show now, right or not.
+    """
+    figures = f"struct({', '.join(YTD_COLUMNS)})"
+    expected = ytd_metrics(daily).selectExpr(*KEY, f"{figures} AS expected")
+    matched = expected.join(ytd.selectExpr(*KEY, f"{figures} AS stored"), list(KEY), "full")
+    stored_date = "if(stored IS NOT NULL, rate_date, NULL)"
+    measures = {
+        "daily_rows": "count(expected)",
+        "ytd_rows": "count(stored)",
+        "daily_latest": "max(if(expected IS NOT NULL, rate_date, NULL))",
+        "ytd_latest": f"max({stored_date})",
+        "missing_rows": "count_if(stored IS NULL)",
+        "orphan_rows": "count_if(expected IS NULL)",
+        "outdated_rows": "count_if(stored != expected)",
+        "rebuild_from": "min(if(stored IS DISTINCT FROM expected, rate_date, NULL))",
+        "reported_avg_rate": f"max_by(stored.ytd_avg_rate, {stored_date})",
+        "reported_change_pct": f"max_by(stored.ytd_change_pct, {stored_date})",
+    }
+    return matched.groupBy(*SERIES).agg(*(F.expr(f"{measure} AS {name}") for name, measure in measures.items()))

@@ -20,7 +20,7 @@ def ytd_metrics(rates: DataFrame, series: Sequence[str] = SERIES) -> DataFrame:
     """One row per rate, with the statistics of its series from 1 January through its date."""
     group = (*series, "rate_year")
     # Shuffling and sorting first keeps the wide summaries out of both.
-    ordered = _with_year(rates).repartition(*group).sortWithinPartitions(*group, "rate_date")
+    ordered = with_year(rates).repartition(*group).sortWithinPartitions(*group, "rate_date")
     return _metrics(_accumulate(_summaries(ordered, series), series), series)
 
 
@@ -29,22 +29,23 @@ def ytd_metrics_since(rates: DataFrame, is_wanted: Column) -> DataFrame:
 
     The earlier rates of the year collapse into one opening summary per series.
     """
-    opening = _merge(_summaries(_with_year(rates.where(~is_wanted)))).withColumn("is_wanted", F.lit(False))
-    wanted = _summaries(_with_year(rates.where(is_wanted))).withColumn("is_wanted", F.lit(True))
+    opening = _merge(_summaries(with_year(rates.where(~is_wanted)))).withColumn("is_wanted", F.lit(False))
+    wanted = _summaries(with_year(rates.where(is_wanted))).withColumn("is_wanted", F.lit(True))
     return _metrics(_accumulate(opening.unionByName(wanted)).where("is_wanted"))
 
 
 def ytd_at_year_close(rates: DataFrame) -> DataFrame:
     """The last row of `ytd_metrics` in each year of each series. Works on a stream too."""
-    return _metrics(_merge(_summaries(_with_year(rates))))
+    return _metrics(_merge(_summaries(with_year(rates))))
 
 
 def ytd_at_month_close(rates: DataFrame) -> DataFrame:
     """The last row of `ytd_metrics` in each month of each series."""
-    return _metrics(_accumulate(_merge(_summaries(_with_year(rates)), F.month("rate_date"))))
+    return _metrics(_accumulate(_merge(_summaries(with_year(rates)), F.month("rate_date"))))
 
 
-def _with_year(rates: DataFrame) -> DataFrame:
+def with_year(rates: DataFrame) -> DataFrame:
+    """Add `rate_year`."""
     return rates.withColumn("rate_year", F.year("rate_date"))
 
 

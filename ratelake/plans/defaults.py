@@ -8,7 +8,7 @@ from datetime import UTC, date, datetime
 # The last closed day of the warehouse, from which reports look back.
 AS_OF = date(2024, 12, 16)
 
-# The last date requested from the feeds, and the time stamped on the rows that the following load writes.
+# The last date requested from the feeds, and the time stamped on the rows that a trial load writes.
 END_DATE = date(2025, 1, 10)
 RUN_TIME = datetime(2025, 1, 11, tzinfo=UTC)
 

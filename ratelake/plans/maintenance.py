@@ -1,28 +1,27 @@
 """Creating the warehouse, examining staged batches, and each way of changing a fact table on its own."""
 
 import uuid
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelake.etl.load import append_staged, upsert_staged
 from ratelake.operators import batches, constraints
+from ratelake.operators.checklist import ytd_audit
 from ratelake.operators.coverage import row_counts
 from ratelake.operators.currencies import dimension_codes, with_clean_codes
 from ratelake.operators.skew import lookup
 from ratelake.operators.ytd import ytd_metrics
 from ratelake.plans.defaults import AS_OF
 from ratelake.plans.starting_points import open_warehouse, pending_rates, seeded_warehouse, warehouse_with_history
-from ratelake.schemas import KEY, SERIES, YTD_COLUMNS
+from ratelake.schemas import DAILY_COLUMNS, KEY, SERIES, YTD_COLUMNS
 from ratelake.session import concurrently
 from ratelake.sources.tables import read_table
 from ratelake.warehouse import facts
 from ratelake.warehouse.star import VIEWS
 from ratelake.workspace import materialize
 
-_STORED_COLUMNS = ("id", *KEY, "exchange_rate", "created_at", "updated_at")
-
 
 def create_warehouse(
     spark: SparkSession,
@@ -30,10 +29,11 @@ def create_warehouse(
     output_dir: str | None = None,
     database: str | None = None,
     drop_existing: bool = False,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Create the star schema and its views in the catalog and move the history in; returns each object's rows."""
     database = database or f"rates_{uuid.uuid4().hex}"
-    warehouse = open_warehouse(spark, output_dir)
+    warehouse = open_warehouse(spark, output_dir, run_time)
     warehouse.create(database, drop_existing)
     concurrently(
         spark,
@@ -70,50 +70,69 @@ def upsert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return batches.upsert_counts(lines, refused, read_table(spark, data_dir, "daily_rates"))
 
 
-def append_daily_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def append_daily_rates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime | None = None
+) -> DataFrame:
     """Append the staged batches that bring only new keys; returns the daily table with the new rows marked."""
-    warehouse = seeded_warehouse(spark, data_dir, output_dir)
+    warehouse = seeded_warehouse(spark, data_dir, output_dir, run_time)
     warehouse.import_daily(read_table(spark, data_dir, "daily_rates"))
     load_id = append_staged(read_table(spark, data_dir, "staged_rates"), warehouse)
-    return warehouse.daily.read().selectExpr(*_STORED_COLUMNS, f"created_by <=> {load_id} AS appended")
+    return warehouse.daily.read().selectExpr(*DAILY_COLUMNS, f"created_by <=> {load_id} AS appended")
 
 
-def upsert_daily_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_daily_rates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime | None = None
+) -> DataFrame:
     """Merge the staged batches into the daily table; returns it with each row `inserted`, `updated` or `kept`."""
-    warehouse = seeded_warehouse(spark, data_dir, output_dir)
+    warehouse = seeded_warehouse(spark, data_dir, output_dir, run_time)
     warehouse.import_daily(read_table(spark, data_dir, "daily_rates"))
     load_id = upsert_staged(read_table(spark, data_dir, "staged_rates"), warehouse)
-    return warehouse.daily.read().selectExpr(*_STORED_COLUMNS, f"{facts.action_of(load_id)} AS action")
+    return warehouse.daily.read().selectExpr(*DAILY_COLUMNS, f"{facts.action_of(load_id)} AS action")
 
 
-def replace_ytd_dates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def replace_ytd_dates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime | None = None
+) -> DataFrame:
     """Replace whole dates of the YTD table by the metrics of the staged keys; returns it with those rows marked."""
-    daily = read_table(spark, data_dir, "daily_rates").select(*KEY, "exchange_rate")
-    warehouse = seeded_warehouse(spark, data_dir, output_dir)
-    warehouse.import_ytd(daily)
-
-    incoming = materialize(pending_rates(spark, data_dir))
-    same_series = daily.join(incoming.select(*SERIES).distinct(), list(SERIES), "left_semi")
-    merged = same_series.join(incoming, list(KEY), "left_anti").unionByName(incoming)
-    batch = materialize(ytd_metrics(merged).join(incoming, list(KEY), "left_semi"))
-    load_id = facts.replace_ytd_dates(warehouse, batch)
+    warehouse = seeded_warehouse(spark, data_dir, output_dir, run_time)
+    warehouse.import_ytd(read_table(spark, data_dir, "daily_rates"))
+    load_id = facts.replace_ytd_dates(warehouse, _staged_metrics(spark, data_dir))
     return warehouse.ytd.read().selectExpr(*KEY, *YTD_COLUMNS, f"created_by = {load_id} AS from_batch")
 
 
+def stored_ytd_audit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime | None = None
+) -> DataFrame:
+    """Load the staged batches by `upsert_daily_rates` and `replace_ytd_dates`; returns the `ytd_audit` of the result."""
+    warehouse = warehouse_with_history(spark, data_dir, output_dir, run_time)
+    concurrently(
+        spark,
+        lambda: upsert_staged(read_table(spark, data_dir, "staged_rates"), warehouse),
+        lambda: facts.replace_ytd_dates(warehouse, _staged_metrics(spark, data_dir)),
+    )
+    return ytd_audit(warehouse.daily.read(), warehouse.ytd.read())
+
+
 def ytd_incremental(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, since: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    since: date = AS_OF,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Extend a YTD table that ends before `since` by the newer dates alone; returns the added rows."""
     daily, is_new = read_table(spark, data_dir, "daily_rates"), F.col("rate_date") >= since
-    warehouse = open_warehouse(spark, output_dir)
+    warehouse = open_warehouse(spark, output_dir, run_time)
     warehouse.import_ytd(daily.where(~is_new))
     facts.refresh_ytd(warehouse, daily.where(is_new), history=daily)
     return warehouse.ytd.read_dates(since).where(is_new).selectExpr(*KEY, *YTD_COLUMNS)
 
 
-def ytd_recompute_from(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ytd_recompute_from(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime | None = None
+) -> DataFrame:
     """Apply the staged corrections and rebuild each source's YTD rows from its first one; returns those rows."""
-    warehouse = warehouse_with_history(spark, data_dir, output_dir)
+    warehouse = warehouse_with_history(spark, data_dir, output_dir, run_time)
     changes = batches.rate_changes(pending_rates(spark, data_dir), warehouse.daily.read())
     corrections = materialize(changes.where("old_rate IS NOT NULL"))
     starts = corrections.groupBy("source_id").agg(F.expr("min(rate_date) AS start_date"))
@@ -134,3 +153,12 @@ def ytd_recompute_from(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def _staged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_clean_codes(read_table(spark, data_dir, "staged_rates"))
+
+
+def _staged_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The year-to-date rows of the staged keys, over the stored rates merged with the staged ones."""
+    daily = read_table(spark, data_dir, "daily_rates").select(*KEY, "exchange_rate")
+    incoming = materialize(pending_rates(spark, data_dir))
+    same_series = daily.join(incoming.select(*SERIES).distinct(), list(SERIES), "left_semi")
+    merged = same_series.join(incoming, list(KEY), "left_anti").unionByName(incoming)
+    return materialize(ytd_metrics(merged).join(incoming, list(KEY), "left_semi"))

@@ -7,8 +7,9 @@ from ratelake.sources.tables import read_table
 
 
 def recent_runs(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
-    """The newest rows of the run log."""
-    return runs.recent_runs(read_table(spark, data_dir, "run_log"), count)
+    """The newest rows of the run log. A count beyond the range of an int shows as null; the log has it in full."""
+    newest = runs.recent_runs(read_table(spark, data_dir, "run_log"), count)
+    return newest.withColumn("rows_processed", newest["rows_processed"].try_cast("int"))
 
 
 def run_attempts(spark: SparkSession, data_dir: str) -> DataFrame:

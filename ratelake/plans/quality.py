@@ -9,9 +9,8 @@ from ratelake.operators.cross_rates import cross_rates
 from ratelake.operators.currencies import for_pairs
 from ratelake.operators.quotes import usable_quotes
 from ratelake.operators.reconcile import reconcile
-from ratelake.operators.ytd import ytd_metrics
 from ratelake.plans.defaults import AS_OF
-from ratelake.plans.starting_points import stored_rates
+from ratelake.plans.starting_points import stored_rates, stored_ytd
 from ratelake.sources.tables import read_table
 
 
@@ -33,14 +32,18 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of both facts, the latest date and the number of pairs, in one row."""
-    daily = stored_rates(spark, data_dir)
-    return coverage.load_summary(daily, ytd_metrics(daily))
+    return coverage.load_summary(stored_rates(spark, data_dir), stored_ytd(spark, data_dir))
 
 
 def freshness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date span and coverage of both facts for each source."""
-    daily = stored_rates(spark, data_dir)
-    return coverage.freshness({"Daily Rates": daily, "YTD Metrics": ytd_metrics(daily)})
+    facts = {"Daily Rates": stored_rates(spark, data_dir), "YTD Metrics": stored_ytd(spark, data_dir)}
+    return coverage.freshness(facts)
+
+
+def ytd_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair's missing, orphaned and outdated year-to-date rows, and the date from which to rebuild them."""
+    return checklist.ytd_audit(stored_rates(spark, data_dir), stored_ytd(spark, data_dir))
 
 
 def pair_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,10 +119,9 @@ def reconcile_quotes_with_warehouse(spark: SparkSession, data_dir: str) -> DataF
 
 
 def _warehouse_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    daily = stored_rates(spark, data_dir)
     return {
         "dim_currencies": read_table(spark, data_dir, "dim_currencies"),
-        "daily_rates": daily,
-        "ytd_rates": ytd_metrics(daily),
+        "daily_rates": stored_rates(spark, data_dir),
+        "ytd_rates": stored_ytd(spark, data_dir),
         "run_log": read_table(spark, data_dir, "run_log"),
     }

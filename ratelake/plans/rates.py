@@ -1,6 +1,6 @@
 """Pair rates: deriving them, looking them up, and following them through time."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ def rate_lookup(
     spark: SparkSession, data_dir: str, base: str = "EUR", quote: str = "NOK", day: date = date(2024, 12, 15)
 ) -> DataFrame:
     """One pair's rate on one exact date, at every source that has it."""
-    return lookups.rates_on(stored_rates(spark, data_dir, base, quote), day)
+    return lookups.rates_on(stored_rates(spark, data_dir, base, quote, day, day), day)
 
 
 def rate_range_scan(
@@ -44,8 +44,8 @@ def rate_range_scan(
     end_date: date = date(2024, 12, 31),
 ) -> DataFrame:
     """The rates of one base against some currencies over a date range."""
-    rates = lookups.between_dates(stored_rates(spark, data_dir, base, quotes), start_date, end_date)
-    return rates.selectExpr(*KEY, "exchange_rate")
+    rates = stored_rates(spark, data_dir, base, quotes, start_date, end_date)
+    return lookups.between_dates(rates, start_date, end_date).selectExpr(*KEY, "exchange_rate")
 
 
 def latest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +79,8 @@ def daily_change(
     quote: str | None = None,
 ) -> DataFrame:
     """Recent rates with the previous rate and the percent change."""
-    return timeseries.daily_change(stored_rates(spark, data_dir, base, quote), as_of, days)
+    rates = stored_rates(spark, data_dir, base, quote, first=as_of - timedelta(days=days))
+    return timeseries.daily_change(rates, as_of, days)
 
 
 def rolling_volatility(

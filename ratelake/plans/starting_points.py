@@ -1,20 +1,55 @@
 """The inputs and warehouse states from which several plans start."""
 
+from collections.abc import Callable
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ratelake.operators import batches
 from ratelake.operators.currencies import Codes, dimension_codes, for_pairs, with_clean_codes
+from ratelake.operators.lookups import between_dates
+from ratelake.operators.ytd import ytd_metrics
 from ratelake.plans.defaults import RUN_TIME
+from ratelake.schemas import DAILY_COLUMNS, KEY, YTD_COLUMNS
 from ratelake.sources.tables import read_table
 from ratelake.warehouse.star import Warehouse
 from ratelake.workspace import new_folder
 
 
 def stored_rates(
-    spark: SparkSession, data_dir: str, bases: Codes | None = None, quotes: Codes | None = None
+    spark: SparkSession,
+    data_dir: str,
+    bases: Codes | None = None,
+    quotes: Codes | None = None,
+    first: date = date.min,
+    last: date = date.max,
 ) -> DataFrame:
-    """The data folder's daily rates, or those of some pairs."""
-    return for_pairs(read_table(spark, data_dir, "daily_rates"), bases, quotes)
+    """The data folder's daily rates, or those of some pairs.
+
+    Of a warehouse, only the partitions from `first` to `last` are opened. Rows of other dates may remain.
+    """
+    warehouse = Warehouse.at(spark, data_dir)
+    daily = warehouse.daily.read_dates(first, last) if warehouse else read_table(spark, data_dir, "daily_rates")
+    return for_pairs(daily.selectExpr(*DAILY_COLUMNS), bases, quotes)
+
+
+def stored_ytd(
+    spark: SparkSession,
+    data_dir: str,
+    derive: Callable[[DataFrame], DataFrame] = ytd_metrics,
+    bases: Codes | None = None,
+    quotes: Codes | None = None,
+    year: int | None = None,
+) -> DataFrame:
+    """A warehouse's year-to-date rows as they are stored, or those of some pairs or of one year.
+
+    A plain data folder has no such table. There, `derive` makes the rows that the caller needs from the daily rates.
+    """
+    span = (date(year, 1, 1), date(year, 12, 31)) if year else ()
+    warehouse = Warehouse.at(spark, data_dir)
+    rows = warehouse.ytd.read_dates(*span) if warehouse else read_table(spark, data_dir, "daily_rates")
+    rows = for_pairs(between_dates(rows, *span) if span else rows, bases, quotes)
+    return rows.selectExpr(*KEY, *YTD_COLUMNS) if warehouse else derive(rows)
 
 
 def pending_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,20 +59,29 @@ def pending_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return batches.winning_rates(batches.accepted_lines(lines, refused))
 
 
-def open_warehouse(spark: SparkSession, output_dir: str | None) -> Warehouse:
-    """The warehouse in `output_dir`, or a new, empty one."""
-    return Warehouse(spark, output_dir or new_folder(spark, "warehouse"), run_time=RUN_TIME)
+def open_warehouse(spark: SparkSession, output_dir: str | None, run_time: datetime | None) -> Warehouse:
+    """The warehouse in `output_dir`, or a new, empty one for a trial.
+
+    Without a `run_time`, the first stamps its rows with the clock, and a trial with a fixed time.
+    """
+    if output_dir:
+        return Warehouse(spark, output_dir, run_time=run_time)
+    return Warehouse(spark, new_folder(spark, "warehouse"), run_time=run_time or RUN_TIME)
 
 
-def seeded_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None) -> Warehouse:
+def seeded_warehouse(
+    spark: SparkSession, data_dir: str, output_dir: str | None, run_time: datetime | None
+) -> Warehouse:
     """A warehouse that knows the data folder's currencies."""
-    warehouse = open_warehouse(spark, output_dir)
+    warehouse = open_warehouse(spark, output_dir, run_time)
     warehouse.seed_currencies(read_table(spark, data_dir, "dim_currencies"))
     return warehouse
 
 
-def warehouse_with_history(spark: SparkSession, data_dir: str, output_dir: str | None) -> Warehouse:
+def warehouse_with_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None, run_time: datetime | None
+) -> Warehouse:
     """A warehouse that holds the data folder's currencies, its daily rates and their year-to-date rows."""
-    warehouse = seeded_warehouse(spark, data_dir, output_dir)
+    warehouse = seeded_warehouse(spark, data_dir, output_dir, run_time)
     warehouse.import_history(read_table(spark, data_dir, "daily_rates"))
     return warehouse

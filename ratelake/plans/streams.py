@@ -1,6 +1,7 @@
 """The streaming jobs, caught up on stored history. Each returns its table once all deliveries are in."""
 
-from datetime import date
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,16 +23,19 @@ def stream_payload_ingest(
     output_dir: str | None = None,
     start_date: date = START_DATE,
     end_date: date = END_DATE,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Load feed payloads into an empty daily fact as they arrive."""
-    warehouse = open_warehouse(spark, output_dir)
+    warehouse = open_warehouse(spark, output_dir, run_time)
     job = PayloadIngest(warehouse, f"{warehouse.root}/payload_ingest", start_date, end_date)
     return replay(read_table(spark, data_dir, "feed_payloads"), "payload_id", job)
 
 
-def stream_daily_close(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_daily_close(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime | None = None
+) -> DataFrame:
     """Update the daily fact from ticks, so that each day ends on its closing pair rates."""
-    warehouse = open_warehouse(spark, output_dir)
+    warehouse = open_warehouse(spark, output_dir, run_time)
     warehouse.import_daily(stored_rates(spark, data_dir))
     job = DailyClose(warehouse, f"{warehouse.root}/daily_close")
     return replay(read_table(spark, data_dir, "rate_ticks"), "tick_id", job)
@@ -69,7 +73,7 @@ def stream_feed_sessions(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def stream_sales_eur(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep running euro totals of sales per day and currency."""
-    job = SalesTotals(stored_rates(spark, data_dir), _folder(spark, output_dir))
+    job = SalesTotals(spark, _folder(spark, output_dir), partial(stored_rates, spark, data_dir, None, None))
     return replay(read_table(spark, data_dir, "local_sales"), "sale_id", job)
 
 

@@ -1,4 +1,7 @@
-"""Year-to-date metrics and the reports on them. A report derives only the rows that it reads."""
+"""Year-to-date metrics and the reports on them.
+
+On a warehouse, a report reads the stored year-to-date fact. On a plain data folder it derives just the rows it needs.
+"""
 
 from datetime import date
 
@@ -11,7 +14,7 @@ from ratelake.operators.currencies import Codes
 from ratelake.operators.lookups import between_dates
 from ratelake.operators.quotes import usable_quotes
 from ratelake.plans.defaults import AS_OF
-from ratelake.plans.starting_points import stored_rates
+from ratelake.plans.starting_points import stored_rates, stored_ytd
 from ratelake.sources.tables import read_table
 
 
@@ -28,38 +31,38 @@ def euro_moves_from_quotes(spark: SparkSession, data_dir: str, as_of: date = AS_
 
 def latest_ytd(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest year-to-date figures of every pair at every source."""
-    return ytd_reports.latest_ytd(ytd.ytd_at_year_close(stored_rates(spark, data_dir)))
+    return ytd_reports.latest_ytd(stored_ytd(spark, data_dir, ytd.ytd_at_year_close))
 
 
 def latest_ytd_for(spark: SparkSession, data_dir: str, base: str = "EUR", quote: str = "NOK") -> DataFrame:
     """One pair's newest year-to-date figures at every source."""
-    return ytd_reports.latest_ytd(ytd.ytd_at_year_close(stored_rates(spark, data_dir, base, quote)))
+    return ytd_reports.latest_ytd(stored_ytd(spark, data_dir, ytd.ytd_at_year_close, base, quote))
 
 
 def ytd_snapshot(spark: SparkSession, data_dir: str, base: str = "EUR", quote: str = "NOK") -> DataFrame:
     """One pair's performance so far this year, from its first rate to its current one, at every source."""
-    return ytd_reports.snapshot(ytd.ytd_at_year_close(stored_rates(spark, data_dir, base, quote)))
+    return ytd_reports.snapshot(stored_ytd(spark, data_dir, ytd.ytd_at_year_close, base, quote))
 
 
 def ytd_month_ends(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, base: str | None = None, quote: str | None = None
 ) -> DataFrame:
     """How the figures progress from one calendar month end to the next in the year of `as_of`."""
-    rates = between_dates(stored_rates(spark, data_dir, base, quote), date(as_of.year, 1, 1), date(as_of.year, 12, 31))
-    return ytd_reports.month_ends(ytd.ytd_at_month_close(rates), as_of.year)
+    figures = stored_ytd(spark, data_dir, ytd.ytd_at_month_close, base, quote, as_of.year)
+    return ytd_reports.month_ends(figures, as_of.year)
 
 
 def ytd_leaderboard(spark: SparkSession, data_dir: str, base: str = "EUR", quotes: Codes | None = None) -> DataFrame:
     """The currencies ranked by their change against the base this year, at each source."""
-    closes = ytd.ytd_at_year_close(stored_rates(spark, data_dir))
+    closes = stored_ytd(spark, data_dir, ytd.ytd_at_year_close)
     return ytd_reports.leaderboard(closes, base, quotes).drop("std_dev_ytd")
 
 
 def currency_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strongest and weakest currencies this year, by their mean change against all the others."""
-    return ytd_reports.currency_strength(ytd.ytd_at_year_close(stored_rates(spark, data_dir)))
+    return ytd_reports.currency_strength(stored_ytd(spark, data_dir, ytd.ytd_at_year_close))
 
 
 def volatility_ranking(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """Each source's most volatile pairs this year."""
-    return ytd_reports.volatility_ranking(ytd.ytd_at_year_close(stored_rates(spark, data_dir)), top)
+    return ytd_reports.volatility_ranking(stored_ytd(spark, data_dir, ytd.ytd_at_year_close), top)

@@ -4,6 +4,8 @@ PAIR = ("base_currency", "quote_currency")
 SERIES = ("source_id", *PAIR)
 SOURCE_DAY = ("source_id", "rate_date")
 KEY = (*SOURCE_DAY, *PAIR)
+DAILY_COLUMNS = ("id", *KEY, "exchange_rate", "created_at", "updated_at")
+PAYLOAD = ("payload_id", "source_id", "fetched_at")
 
 YTD_TYPES = {
     "ytd_avg_rate": "decimal(18,8)",
@@ -20,6 +22,7 @@ YTD_COLUMNS = tuple(YTD_TYPES)
 
 KEY_FIELDS = "source_id bigint, rate_date date, base_currency string, quote_currency string"
 YTD_FIELDS = ", ".join(f"{name} {data_type}" for name, data_type in YTD_TYPES.items())
+PAYLOAD_FIELDS = "payload_id bigint, source_id bigint, fetched_at timestamp"
 AUDIT_FIELDS = "created_at timestamp, updated_at timestamp"
 
 QUOTES = f"{KEY_FIELDS}, exchange_rate double"
@@ -27,7 +30,7 @@ PAIR_RATES = f"{KEY_FIELDS}, exchange_rate decimal(18,8)"
 YTD_RATES = f"{KEY_FIELDS}, {YTD_FIELDS}"
 
 INPUT_TABLES = {
-    "feed_payloads": "payload_id bigint, source_id bigint, fetched_at timestamp, http_status int, body string",
+    "feed_payloads": f"{PAYLOAD_FIELDS}, http_status int, body string",
     "quote_files": "file_id bigint, source_id bigint, delivered_at timestamp, csv_text string",
     "raw_quotes": f"quote_id bigint, {QUOTES}, received_at timestamp",
     "quote_reviews": "quote_id bigint, is_erroneous boolean",
@@ -44,8 +47,8 @@ INPUT_TABLES = {
     # `run_id` tells apart runs that are processed together. It reads as null from a log that lacks it.
     "run_log": (
         "id bigint, source_id bigint, execution_date timestamp, etl_step string, status string, "
-        "rows_processed int, error_message string, start_time timestamp, end_time timestamp, duration_seconds int, "
-        "run_id bigint"
+        "rows_processed bigint, error_message string, start_time timestamp, end_time timestamp, "
+        "duration_seconds int, run_id bigint"
     ),
     "dim_currencies": f"currency_code string, currency_name string, is_active boolean, {AUDIT_FIELDS}",
     "market_holidays": "holiday_date date, holiday_name string",

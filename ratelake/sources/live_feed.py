@@ -16,6 +16,7 @@ from ratelake.config import CURRENCIES, PIVOT
 from ratelake.functions.sql import literal
 from ratelake.operators.currencies import Codes, normalize_codes
 from ratelake.session import ship_with_tasks, shuffle_partitions
+from ratelake.sources.payloads import parse_payloads
 from ratelake.warehouse.table import Table
 
 # Takes a request row and a timeout in seconds; returns the HTTP status and the body, or raises OSError.
@@ -94,8 +95,9 @@ def backfill(requests: DataFrame, folder: str, client: FeedClient = FeedClient()
 
 
 def unanswered(requests: DataFrame, answers: DataFrame) -> DataFrame:
-    """The requests that have no answer with status 200."""
-    return requests.join(answers.where("http_status = 200"), list(SLICE), "left_anti")
+    """The requests that have no answer with status 200 and a whole table of rates, be it an empty one."""
+    whole = parse_payloads(answers).where("status IN ('ok', 'empty')")
+    return requests.join(answers.join(whole, "payload_id", "left_semi"), list(SLICE), "left_anti")
 
 
 def _fetch(requests: DataFrame, client: FeedClient) -> DataFrame:

@@ -8,19 +8,20 @@ from pyspark.sql import functions as F
 from ratelake.config import CURRENCIES, PIVOT
 from ratelake.functions.codes import clean_code, is_one_of
 from ratelake.functions.dates import iso_date
-from ratelake.functions.sql import bind
+from ratelake.functions.sql import bind, literal
 from ratelake.operators.currencies import Codes, normalize_codes
-from ratelake.schemas import INPUT_TABLES
+from ratelake.schemas import INPUT_TABLES, PAYLOAD
 from ratelake.session import spread
 from ratelake.sources.tables import read_deliveries
 
-_PAYLOAD = ("payload_id", "source_id", "fetched_at")
-
-# The JSON reader stops after the first value and ignores what follows it. So a body is parsed inside an
-# envelope whose last member, `complete`, is reached only if the body is one whole value.
-_ENVELOPE = """concat('{"body":', body, ',"complete":true}')"""
-_ENVELOPE_SCHEMA = "body struct<rates: map<string, map<string, double>>>, complete boolean, corrupt string"
-_STRICT_JSON = {"columnNameOfCorruptRecord": "corrupt", "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+# The JSON reader stops after the first value and ignores what follows it. So a body is parsed inside an envelope
+# whose last member is the body's own hash, which no body can supply. That leaves bodies which add members to the
+# envelope, and those aren't the sole element of an array.
+_IS_ONE_ELEMENT = "json_array_length(concat('[', body, ']')) = 1"
+_STRICT_JSON = (
+    "map('columnNameOfCorruptRecord', 'corrupt', 'allowNonNumericNumbers', 'false', 'allowSingleQuotes', 'false')"
+)
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
 
 def read_payload_table(spark: SparkSession, path: str) -> DataFrame:
@@ -39,19 +40,16 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Each distinct payload with its `status` and its array of `quotes`, which is empty unless that is `ok`.
 
     The other statuses are `http_error`, `malformed` and `empty`. One impossible date or one rate that is
-    no number makes the whole body malformed. Codes are cleaned, and of equal keys the last wins.
+    no number makes the whole body malformed. Codes are cleaned, and of equal keys only the last counts.
     """
-    is_whole = "parsed.complete AND parsed.corrupt IS NULL"
     is_bad_day = f"{iso_date('day.key')} IS NULL OR day.value IS NULL"
-    cleaned = f"transform(map_entries(day.value), raw -> struct({clean_code('raw.key')} AS key, raw.value AS value))"
     quote = "struct(date(day.key) AS rate_date, kept.key AS quote_currency, kept.value AS exchange_rate)"
-    quotes_of_day = f"transform({bind('cleaned', cleaned, _last_of_equal_keys('cleaned'))}, kept -> {quote})"
-    all_quotes = f"flatten(transform(days, day -> {quotes_of_day}))"
+    all_quotes = f"flatten(transform(days, day -> transform(day.value, kept -> {quote})))"
+    days = f"if(http_status = 200 AND {_IS_ONE_ELEMENT}, coalesce({_typed_days()}, {_days_read_as_text()}), NULL)"
     return (
         spread(payloads.dropDuplicates(["payload_id"]))
-        .withColumn("parsed", F.from_json(F.expr(_ENVELOPE), _ENVELOPE_SCHEMA, _STRICT_JSON))
-        .selectExpr("*", f"if({is_whole}, map_entries(parsed.body.rates), NULL) AS listed_days")
-        .selectExpr("*", f"{_last_of_equal_keys('listed_days')} AS days")
+        # A generator keeps the optimizer from copying the parse into later filters.
+        .selectExpr("*", f"explode(array({days})) AS days")
         .selectExpr(
             "*",
             f"""CASE
@@ -61,7 +59,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
                 ELSE 'ok'
             END AS status""",
         )
-        .selectExpr(*_PAYLOAD, "status", f"if(status = 'ok', {all_quotes}, array()) AS quotes")
+        .selectExpr(*PAYLOAD, "status", f"if(status = 'ok', {all_quotes}, array()) AS quotes")
     )
 
 
@@ -90,13 +88,51 @@ def flatten_payloads(parsed: DataFrame) -> DataFrame:
     """One row per quote, with the pivot as its base."""
     # An outer explode keeps the optimizer from copying the whole parse into a filter for empty arrays.
     return (
-        parsed.selectExpr(*_PAYLOAD, "inline_outer(quotes)")
+        parsed.selectExpr(*PAYLOAD, "inline_outer(quotes)")
         .where("rate_date IS NOT NULL")
-        .selectExpr(*_PAYLOAD, "rate_date", f"'{PIVOT}' AS base_currency", "quote_currency", "exchange_rate")
+        .selectExpr(*PAYLOAD, "rate_date", f"'{PIVOT}' AS base_currency", "quote_currency", "exchange_rate")
     )
 
 
+def _typed_days() -> str:
+    """The winning days (`key`) with their winning quotes (`value`); null if any value has the wrong type."""
+    quotes = _winning_quotes("map_entries(day.value)", "raw.key")
+    days = _last_of_equal_keys(f"map_entries({_member('body', 'rates', 'map<string, map<string, double>>')})")
+    return f"transform({days}, day -> struct(day.key AS key, {quotes} AS value))"
+
+
+def _days_read_as_text() -> str:
+    """The same where a value of the wrong type may lose to an equal key. A day with a bad winner has null quotes.
+
+    Each level is read as text, and typed only after its keys are resolved. Every JSON string is first marked with
+    a leading tilde, or the text "1.5" would read just like the number.
+    """
+
+    def entries(text: str) -> str:
+        parsed = "if(startswith(json, '{'), map_entries(from_json(json, 'map<string, string>')), NULL)"
+        return bind("json", text, parsed)
+
+    marked = f"""regexp_replace(body, {literal(_JSON_STRING)}, '"~$1"')"""
+    typed = "transform(texts, quote -> struct(quote.key AS key, try_cast(quote.value AS double) AS value))"
+    numbers = f"if(exists(texts, quote -> left(quote.value, 1) IN ('~', '{{', '[', 't', 'f')), NULL, {typed})"
+    quotes = bind("texts", _winning_quotes(entries("day.value"), "substring(raw.key, 2)"), numbers)
+    days = _last_of_equal_keys(entries(_member(marked, "~rates", "string")))
+    return f"transform({days}, day -> struct(substring(day.key, 2) AS key, {quotes} AS value))"
+
+
+def _member(json: str, name: str, data_type: str) -> str:
+    """The last member of that name of a JSON object; null unless the text is read to its end without a fault."""
+    envelope = f"""concat('{{"body":', {json}, ',"seal":"', md5(body), '"}}')"""
+    schema = f"body struct<`{name}`: {data_type}>, seal string, corrupt string"
+    member = f"if(parsed.seal = md5(body) AND parsed.corrupt IS NULL, parsed.body.`{name}`, NULL)"
+    return bind("parsed", f"from_json({envelope}, '{schema}', {_STRICT_JSON})", member)
+
+
+def _winning_quotes(entries: str, code: str) -> str:
+    return _last_of_equal_keys(f"transform({entries}, raw -> struct({clean_code(code)} AS key, raw.value AS value))")
+
+
 def _last_of_equal_keys(entries: str) -> str:
-    comes_again = f"array_contains(slice({entries}.key, place + 2, size({entries})), entry.key)"
-    all_differ = f"size(array_distinct({entries}.key)) = size({entries})"
-    return f"if({all_differ}, {entries}, filter({entries}, (entry, place) -> NOT {comes_again}))"
+    comes_again = "array_contains(slice(listed.key, place + 2, size(listed)), entry.key)"
+    all_differ = "size(array_distinct(listed.key)) = size(listed)"
+    return bind("listed", entries, f"if({all_differ}, listed, filter(listed, (entry, place) -> NOT {comes_again}))")

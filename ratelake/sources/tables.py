@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ratelake.schemas import INPUT_TABLES
+from ratelake.warehouse.staging import require_published
+from ratelake.workspace import Folder
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -12,8 +14,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table, a Parquet file or folder, with exactly its declared columns."""
-    schema = StructType.fromDDL(INPUT_TABLES[name])
-    return spark.read.schema(schema).parquet(table_path(data_dir, name)).selectExpr(*schema.names)
+    schema, path = StructType.fromDDL(INPUT_TABLES[name]), table_path(data_dir, name)
+    require_published(Folder(spark, path))
+    return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
 
 
 def read_deliveries(spark: SparkSession, folder: str, source_id: int) -> DataFrame:

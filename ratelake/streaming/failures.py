@@ -7,7 +7,7 @@ from ratelake.operators.runs import STEP, failure_streaks
 from ratelake.operators.skew import lookup
 from ratelake.session import concurrently
 from ratelake.streaming.job import StreamJob
-from ratelake.warehouse.layouts import BY_SOURCE
+from ratelake.warehouse.layouts import SOURCE_BUCKETS, BySource, with_buckets
 from ratelake.warehouse.run_log import BY_LOG_MONTH
 from ratelake.warehouse.table import Table
 from ratelake.workspace import Scratch
@@ -23,12 +23,13 @@ class FailureAlerts(StreamJob):
     too, and read for those steps alone.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = SOURCE_BUCKETS):
         super().__init__(spark, folder)
-        self.outcomes = Table(spark, f"{folder}/outcomes", f"{_FIELDS}, status string", BY_LOG_MONTH, STEP)
-        self.tails = Table(spark, f"{folder}/tails", f"{_FIELDS}, status string", BY_SOURCE)
+        cells = with_buckets(BY_LOG_MONTH, buckets)
+        self.outcomes = Table(spark, f"{folder}/outcomes", f"{_FIELDS}, status string", cells, STEP)
+        self.tails = Table(spark, f"{folder}/tails", f"{_FIELDS}, status string", BySource(buckets))
         alert = f"{_FIELDS}, last_success_id bigint, failures_in_a_row bigint"
-        self.alerts = Table(spark, f"{folder}/failure_alerts", alert, BY_LOG_MONTH)
+        self.alerts = Table(spark, f"{folder}/failure_alerts", alert, cells)
 
     def updates(self, stream: DataFrame) -> DataFrame:
         outcomes = stream.where("status IN ('success', 'failed')")
@@ -40,7 +41,8 @@ class FailureAlerts(StreamJob):
         late_steps = tails.where("status = 'success' AND id >= earliest_id").select(*STEP)
         known = batch.unionByName(tails.drop("earliest_id"))
         if not late_steps.isEmpty():
-            known = known.unionByName(lookup(self.outcomes.read(), late_steps, STEP, "left_semi"))
+            same_sources = self.outcomes.read(self.outcomes.partitions_spanned(late_steps))
+            known = known.unionByName(lookup(same_sources, late_steps, STEP, "left_semi"))
         known = scratch.keep(known.distinct())
 
         # Only alerts from a step's earliest new row on can change.

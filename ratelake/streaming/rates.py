@@ -16,7 +16,7 @@ from ratelake.schemas import INPUT_TABLES, KEY, PAIR_RATES, SERIES, SOURCE_DAY,
 from ratelake.session import concurrently
 from ratelake.streaming.job import StreamJob
 from ratelake.warehouse.facts import refresh_ytd, upsert_daily
-from ratelake.warehouse.layouts import ByDate
+from ratelake.warehouse.layouts import SOURCE_BUCKETS, ByDate, with_buckets
 from ratelake.warehouse.star import Warehouse
 from ratelake.warehouse.table import Table
 from ratelake.workspace import Scratch
@@ -31,9 +31,9 @@ class CrossRates(StreamJob):
     replaces all pairs of its day.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = SOURCE_BUCKETS):
         super().__init__(spark, folder)
-        self.pairs = Table(spark, f"{folder}/pair_rates", PAIR_RATES, _BY_MONTH)
+        self.pairs = Table(spark, f"{folder}/pair_rates", PAIR_RATES, with_buckets(_BY_MONTH, buckets))
 
     def updates(self, stream: DataFrame) -> DataFrame:
         return daily_legs(usable_quotes(stream), "quote_id")
@@ -51,10 +51,10 @@ class YtdFigures(StreamJob):
     The state is one fixed-size summary per series and year, into which a late day merges like any other.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = SOURCE_BUCKETS):
         super().__init__(spark, folder)
-        by_year = ByDate("year", "rate_date", "year")
-        self.figures = Table(spark, f"{folder}/ytd_figures", f"{YTD_RATES}, rate_year int", by_year)
+        cells = with_buckets(ByDate("year", "rate_date", "year"), buckets)
+        self.figures = Table(spark, f"{folder}/ytd_figures", f"{YTD_RATES}, rate_year int", cells)
 
     def updates(self, stream: DataFrame) -> DataFrame:
         return ytd_at_year_close(stream).selectExpr("*", "year(rate_date) AS rate_year")
@@ -105,7 +105,7 @@ class PayloadIngest(StreamJob):
         return self.warehouse.daily.read().selectExpr(*KEY, "exchange_rate", "payload_id")
 
     def _load(self, rates: DataFrame) -> None:
-        upsert_daily(self.warehouse, rates)
+        upsert_daily(self.warehouse, rates, keep_newer_payloads=True)
         if self.with_ytd:
             refresh_ytd(self.warehouse, rates)
 
@@ -123,7 +123,8 @@ class DailyClose(StreamJob):
         super().__init__(warehouse.spark, folder)
         self.warehouse = warehouse
         self.with_ytd = with_ytd
-        self.journal = Table(self.spark, f"{folder}/closes", f"{PAIR_RATES}, previous_rate decimal(18,8)", _BY_MONTH)
+        cells = with_buckets(ByDate(f"rate_{warehouse.grain}", "rate_date", warehouse.grain), warehouse.buckets)
+        self.journal = Table(self.spark, f"{folder}/closes", f"{PAIR_RATES}, previous_rate decimal(18,8)", cells)
 
     def updates(self, stream: DataFrame) -> DataFrame:
         return daily_legs(with_rate_date(for_pairs(valid_ticks(stream), bases=PIVOT)), TICK_ORDER)
@@ -150,5 +151,5 @@ class DailyClose(StreamJob):
     def result(self) -> DataFrame:
         """The stored rates that come from ticks, each with the rate that it replaced."""
         closed = self.journal.read().where("exchange_rate IS NOT NULL").drop("exchange_rate")
-        stored = self.warehouse.daily.read(self.journal.partitions())
+        stored = self.warehouse.daily.read(self.journal.partitions() & self.warehouse.daily.partitions())
         return stored.join(closed, list(KEY)).selectExpr(*KEY, "exchange_rate", "previous_rate")

@@ -1,8 +1,9 @@
 """Running euro totals of streaming sales."""
 
+from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelake.config import START_DATE
@@ -17,14 +18,17 @@ _MEASURES = ("sale_count", "converted_count", "revenue_eur")
 
 
 class SalesTotals(StreamJob):
-    """Sales and euro revenue per date and currency, converted at the `daily` rates of the exact date.
+    """Sales and euro revenue per date and currency, converted at the daily rates of the exact date.
 
-    The table is the only state, and a batch reads only the rates of its own dates.
+    The table is the only state. A batch asks `read_rates`, such as a warehouse's `daily.read_dates`, for the rates
+    from its first date to its last, so it opens only their partitions.
     """
 
-    def __init__(self, daily: DataFrame, folder: str, since: date = START_DATE):
-        super().__init__(daily.sparkSession, folder)
-        self.daily = daily
+    def __init__(
+        self, spark: SparkSession, folder: str, read_rates: Callable[[date, date], DataFrame], since: date = START_DATE
+    ):
+        super().__init__(spark, folder)
+        self.read_rates = read_rates
         self.since = since
         schema = "sale_date date, currency string, sale_count bigint, converted_count bigint, revenue_eur decimal(28,2)"
         self.totals = RunningTotals(self.spark, f"{folder}/totals", schema, ByDate("sale_year", "sale_date", "year"))
@@ -35,7 +39,7 @@ class SalesTotals(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         first, last = batch.selectExpr("min(sale_date)", "max(sale_date)").first()
         if first is not None:
-            converted = at_exact_date(batch, between_dates(self.daily, first, last), self.since)
+            converted = at_exact_date(batch, between_dates(self.read_rates(first, last), first, last), self.since)
             self.totals.add(scratch.keep(daily_revenue(converted)), batch_id, _add_up)
 
     def result(self) -> DataFrame:

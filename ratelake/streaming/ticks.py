@@ -10,7 +10,7 @@ from ratelake.schemas import KEY, SERIES
 from ratelake.session import concurrently
 from ratelake.streaming.job import StreamJob
 from ratelake.streaming.totals import RunningTotals
-from ratelake.warehouse.layouts import BY_SOURCE, ByDate
+from ratelake.warehouse.layouts import SOURCE_BUCKETS, ByDate, BySource, Level, with_buckets
 from ratelake.warehouse.table import Table
 from ratelake.workspace import Scratch
 
@@ -19,35 +19,36 @@ _TICK_FIELDS = f"{_SERIES_FIELDS}, tick_id bigint, quoted_at timestamp, exchange
 _SPAN_FIELDS = "source_id bigint, first_tick_at timestamp, last_tick_at timestamp, tick_count bigint"
 
 
-def _by_day(timestamp: str) -> ByDate:
-    return ByDate("tick_day", utc_date(timestamp), "day")
+def _by_day(timestamp: str, buckets: int) -> tuple[Level, ...]:
+    return with_buckets(ByDate("tick_day", utc_date(timestamp), "day"), buckets)
 
 
-def _first_sightings(stream: DataFrame, max_lateness: str | None) -> DataFrame:
-    """Each tick once, in the batch in which it first comes.
+class SeenTicks:
+    """The ids of all ticks so far, so that a repeat is known however late it comes.
 
-    This is an aggregation rather than `dropDuplicates`, so that a flood of copies collapses before the
-    shuffle. It takes one state entry per tick. With `max_lateness`, such as "3 days", older entries are
-    dropped and so are ticks later than that; without it every tick counts and the state keeps growing.
+    They are kept in a table rather than in the stream's state, and a batch reads only its own days and buckets.
     """
-    if max_lateness:
-        stream = stream.withWatermark("quoted_at", max_lateness)
-    # In a stream, the current timestamp is that of the batch, and stays the same if the batch is replayed.
-    return (
-        stream.withColumn("seen_at", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg(F.expr("min(seen_at) = max(seen_at) AS is_first"))
-        .where("is_first")
-        .drop("is_first")
-    )
+
+    def __init__(self, spark: SparkSession, folder: str, buckets: int):
+        schema = "tick_id bigint, source_id bigint, quoted_at timestamp, batch_id bigint"
+        self._table = Table(spark, f"{folder}/seen_ticks", schema, _by_day("quoted_at", buckets))
+
+    def first_sightings(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> DataFrame:
+        """Each tick of the batch once, unless an earlier batch had it. A replayed batch gets the same answer."""
+        earlier = self._table.read_for_update(batch).where(f"batch_id < {batch_id}")
+        # With the batch on the right, Spark can broadcast it and leave the stored ids where they are.
+        repeats = earlier.join(batch.select("tick_id").distinct(), "tick_id", "left_semi")
+        new = scratch.keep(batch.distinct().join(repeats, "tick_id", "left_anti"))
+        self._table.append(new.withColumn("batch_id", F.lit(batch_id)))
+        return new
 
 
 class LatestRates(StreamJob):
     """The newest tick of every source and pair. The state is that one tick."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = SOURCE_BUCKETS):
         super().__init__(spark, folder)
-        self.board = Table(spark, f"{folder}/latest_rates", _TICK_FIELDS, BY_SOURCE)
+        self.board = Table(spark, f"{folder}/latest_rates", _TICK_FIELDS, BySource(buckets))
 
     def updates(self, stream: DataFrame) -> DataFrame:
         return ticks.last_ticks(ticks.valid_ticks(stream))
@@ -62,19 +63,19 @@ class LatestRates(StreamJob):
 class HourlyBars(StreamJob):
     """Hourly bars of every source and pair. A late tick corrects the bar of its own hour."""
 
-    def __init__(self, spark: SparkSession, folder: str, max_lateness: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = SOURCE_BUCKETS):
         super().__init__(spark, folder)
-        self.max_lateness = max_lateness
+        self.seen = SeenTicks(spark, folder, buckets)
         rates = ", ".join(f"{name}_rate double" for name in ("open", "high", "low", "close", "avg"))
         edges = ", ".join(f"{name}_tick struct<quoted_at: timestamp, tick_id: bigint>" for name in ("first", "last"))
         schema = f"{_SERIES_FIELDS}, hour_start timestamp, {rates}, tick_count bigint, {edges}"
-        self.bars = RunningTotals(spark, f"{folder}/hourly_bars", schema, _by_day("hour_start"))
+        self.bars = RunningTotals(spark, f"{folder}/hourly_bars", schema, _by_day("hour_start", buckets))
 
     def updates(self, stream: DataFrame) -> DataFrame:
-        return ticks.as_bars(_first_sightings(ticks.valid_ticks(stream), self.max_lateness))
+        return ticks.valid_ticks(stream)
 
     def apply(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        self.bars.add(batch, batch_id, ticks.merge_bars)
+        self.bars.add(ticks.as_bars(self.seen.first_sightings(batch, batch_id, scratch)), batch_id, ticks.merge_bars)
 
     def result(self) -> DataFrame:
         return self.bars.read().drop("first_tick", "last_tick")
@@ -83,19 +84,19 @@ class HourlyBars(StreamJob):
 class FeedSessions(StreamJob):
     """The stretches in which each source is active. A late tick may extend one, or join two into one."""
 
-    def __init__(self, spark: SparkSession, folder: str, max_lateness: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = SOURCE_BUCKETS):
         super().__init__(spark, folder)
-        self.max_lateness = max_lateness
+        self.seen = SeenTicks(spark, folder, buckets)
         # A session is filed under the last day on which a tick could still join it.
         open_until = f"last_tick_at + INTERVAL {ticks.SESSION_GAP_SECONDS} SECONDS"
-        self.sessions = RunningTotals(spark, f"{folder}/sessions", _SPAN_FIELDS, _by_day(open_until))
+        self.sessions = RunningTotals(spark, f"{folder}/sessions", _SPAN_FIELDS, _by_day(open_until, buckets))
 
     def updates(self, stream: DataFrame) -> DataFrame:
-        timed = stream.where("quoted_at IS NOT NULL").select("tick_id", "source_id", "quoted_at")
-        return _first_sightings(timed, self.max_lateness)
+        return stream.where("quoted_at IS NOT NULL").select("tick_id", "source_id", "quoted_at")
 
     def apply(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        self.sessions.add(ticks.activity_spans(batch), batch_id, ticks.merge_sessions, reaches_forward=True)
+        spans = ticks.activity_spans(self.seen.first_sightings(batch, batch_id, scratch))
+        self.sessions.add(spans, batch_id, ticks.merge_sessions, reaches_from=utc_date("first_tick_at"))
 
     def result(self) -> DataFrame:
         return self.sessions.read()
@@ -109,14 +110,14 @@ class JumpAlerts(StreamJob):
     then decided anew for the batch's ticks and for the ticks that directly follow them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, threshold_pct: float = 1.0):
+    def __init__(self, spark: SparkSession, folder: str, threshold_pct: float = 1.0, buckets: int = SOURCE_BUCKETS):
         super().__init__(spark, folder)
         self.threshold_pct = threshold_pct
-        dated, by_date = f"{_TICK_FIELDS}, rate_date date", ByDate("tick_day", "rate_date", "day")
-        self.history = Table(spark, f"{folder}/ticks", dated, by_date)
-        self.day_edges = Table(spark, f"{folder}/day_edges", dated, by_date)
+        dated, cells = f"{_TICK_FIELDS}, rate_date date", with_buckets(ByDate("tick_day", "rate_date", "day"), buckets)
+        self.history = Table(spark, f"{folder}/ticks", dated, cells)
+        self.day_edges = Table(spark, f"{folder}/day_edges", dated, cells)
         alert = f"{_TICK_FIELDS}, previous_rate double, change_pct double"
-        self.alerts = Table(spark, f"{folder}/jump_alerts", alert, _by_day("quoted_at"))
+        self.alerts = Table(spark, f"{folder}/jump_alerts", alert, _by_day("quoted_at", buckets))
 
     def updates(self, stream: DataFrame) -> DataFrame:
         return ticks.with_rate_date(ticks.valid_ticks(stream))
@@ -125,7 +126,8 @@ class JumpAlerts(StreamJob):
         days = scratch.keep(batch.select(*KEY).distinct())
         same_days = lookup(self.history.read_for_update(days), days, KEY, "left_semi")
         self.day_edges.recover()
-        edges = lookup(self.day_edges.read(), days.select(*SERIES).distinct(), SERIES, "left_semi")
+        same_sources = self.day_edges.read(self.day_edges.partitions_spanned(days))
+        edges = lookup(same_sources, days.select(*SERIES).distinct(), SERIES, "left_semi")
         context = scratch.keep(
             batch.withColumn("is_new", F.lit(True))
             .unionByName(same_days.unionByName(edges).withColumn("is_new", F.lit(False)))

@@ -1,11 +1,11 @@
 """A table of aggregates into which a stream's batches are merged, each exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratelake.warehouse.layouts import ByDate
+from ratelake.warehouse.layouts import Level
 from ratelake.warehouse.table import Table
 
 
@@ -15,7 +15,7 @@ class RunningTotals:
     A batch's partitions are published all or not at all, so finding its id in any of them settles it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, layout: ByDate):
+    def __init__(self, spark: SparkSession, path: str, schema: str, layout: Level | Sequence[Level]):
         self._table = Table(spark, path, f"{schema}, batch_id bigint", layout)
 
     def read(self) -> DataFrame:
@@ -26,15 +26,17 @@ class RunningTotals:
         increments: DataFrame,
         batch_id: int,
         merge: Callable[[DataFrame], DataFrame],
-        reaches_forward: bool = False,
+        reaches_from: str | None = None,
     ) -> None:
         """Replace the partitions of `increments` by `merge` over their rows and the increments.
 
-        With `reaches_forward`, an increment may also merge with rows of any later partition.
+        With `reaches_from`, a date expression, an increment may merge with any row of its source from that date on.
         """
         table = self._table
         table.recover()
-        touched = table.partitions_from(increments) if reaches_forward else table.partitions_of(increments)
+        touched = (
+            table.partitions_spanned(increments, reaches_from) if reaches_from else table.partitions_of(increments)
+        )
         stored = table.read(touched)
         if not touched or stored.where(f"batch_id = {batch_id}").isEmpty():
             merged = merge(stored.drop("batch_id").unionByName(increments))

@@ -3,6 +3,8 @@
 A change returns its *load id*, which the rows that it wrote carry in `created_by` or `updated_by`.
 """
 
+from collections.abc import Collection
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,12 +12,22 @@ from pyspark.sql import functions as F
 
 from ratelake.operators import constraints
 from ratelake.operators.skew import lookup
-from ratelake.operators.ytd import ytd_metrics, ytd_metrics_since
-from ratelake.schemas import KEY, SOURCE_DAY
+from ratelake.operators.ytd import with_year, ytd_metrics, ytd_metrics_since
+from ratelake.schemas import KEY, SERIES, SOURCE_DAY
+from ratelake.warehouse.layouts import Partition
 from ratelake.warehouse.star import Warehouse, new_load_id
 from ratelake.workspace import Scratch
 
 
+@dataclass(frozen=True)
+class Upsert:
+    """What a merge did. A stored key that came again counts as updated, even at the same rate."""
+
+    load_id: int
+    rows_inserted: int
+    rows_updated: int
+
+
 def action_of(load_id: int) -> str:
     """An expression for what a load did to a stored row: `inserted`, `updated` or `kept`."""
     return f"CASE {load_id} WHEN created_by THEN 'inserted' WHEN updated_by THEN 'updated' ELSE 'kept' END"
@@ -29,32 +41,51 @@ def append_daily(warehouse: Warehouse, rates: DataFrame) -> int:
     return load_id
 
 
-def upsert_daily(warehouse: Warehouse, rates: DataFrame) -> int:
-    """Merge valid rates with unique keys into the daily fact, in one pass over the partitions that they touch.
+def upsert_daily(warehouse: Warehouse, rates: DataFrame, keep_newer_payloads: bool = False) -> Upsert:
+    """Merge valid rates with unique keys into the daily fact. `rates` is read several times, so store it first.
 
-    A stored key keeps its id and `created_at`. Where rates name their `payload_id`, an older payload never
-    replaces a newer one.
+    An incoming rate replaces the stored one, which keeps its id and `created_at`. Only partitions that hold a
+    replaced rate are rewritten; new keys elsewhere are appended. The stored side of every join can stay where it is,
+    so Spark broadcasts a batch that it measures to be small.
+
+    With `keep_newer_payloads`, rates carry a `payload_id`, which is stored, and never replace those of a higher one.
+    That is only meaningful while all payload ids come from one sequence.
     """
     table, load_id = warehouse.daily, new_load_id()
-    table.recover()
-    touched = table.partitions_of(rates)
-    payload = "payload_id" if "payload_id" in rates.columns else "bigint(NULL) AS payload_id"
+    payload = "payload_id" if keep_newer_payloads else "bigint(NULL) AS payload_id"
     incoming = warehouse.stamped(rates.selectExpr(*KEY, "exchange_rate", payload), load_id)
+    table.recover()
+    nearby, total = table.partitions_of(rates), rates.count()
+    if not nearby:
+        table.append(incoming)
+        return Upsert(load_id, total, 0)
 
-    def choose(condition: str, *columns: str) -> list[str]:
-        return [f"if({condition}, new.{name}, old.{name}) AS {name}" for name in columns]
-
-    is_newer = "new.exchange_rate IS NOT NULL AND (new.payload_id < old.payload_id) IS NOT TRUE"
-    matched = table.read(touched).alias("old").join(incoming.alias("new"), list(KEY), "full")
-    merged = matched.selectExpr(
-        "id",
-        *KEY,
-        *choose(is_newer, "exchange_rate", "updated_at", "updated_by"),
-        *choose("id IS NULL", "created_at", "created_by"),
-        "greatest(new.payload_id, old.payload_id) AS payload_id",
-    )
-    table.overwrite_partitions(touched, merged)
-    return load_id
+    with Scratch(warehouse.spark) as scratch:
+        stored_keys = table.read(nearby).selectExpr(*KEY, "payload_id AS stored_payload_id")
+        matched = scratch.keep(stored_keys.join(incoming, list(KEY)))
+        replaces = "(payload_id < stored_payload_id) IS NOT TRUE"
+        n_matched, n_updated = matched.selectExpr("count(*)", f"count_if({replaces})").first()
+        updates = matched.where(replaces)
+        touched = table.partitions_of(updates)
+
+        changing = ("exchange_rate", "payload_id", "updated_at", "updated_by")
+        merged = (
+            table.read(touched)
+            .alias("old")
+            .join(updates.alias("new"), list(KEY), "left")
+            # An id that can't be null tells the table that it needn't look for its highest one.
+            .selectExpr(
+                "coalesce(id, 0) AS id",
+                *KEY,
+                "old.created_at",
+                "old.created_by",
+                *(f"coalesce(new.{name}, old.{name}) AS {name}" for name in changing),
+            )
+        )
+        if n_matched < total:
+            merged = merged.unionByName(incoming.join(matched, list(KEY), "left_anti"), allowMissingColumns=True)
+        table.overwrite_partitions(touched, merged)
+    return Upsert(load_id, total - n_matched, n_updated)
 
 
 def rebuild_ytd(warehouse: Warehouse) -> int:
@@ -66,37 +97,31 @@ def rebuild_ytd(warehouse: Warehouse) -> int:
 
 
 def refresh_ytd(warehouse: Warehouse, changed: DataFrame, history: DataFrame | None = None) -> int:
-    """Bring the year-to-date fact in line with the daily fact after the `changed` sources and dates were written.
+    """Bring the year-to-date fact in line with the daily fact after the `changed` keys were written.
 
-    A rate counts towards all later rows of its year. So each source's rows are replaced from its first
-    changed date to the end of its last changed year, building on the rates before that. They are read
-    from the daily fact, or from `history` where the rates are kept elsewhere.
+    A rate counts towards the later rows of its pair and year. So those are replaced, from each year's first changed
+    date on, building on the rates before it. If `changed` has no currency columns, all pairs of its sources count.
+    Rates are read from the daily fact, or from `history` where they are kept elsewhere. Only partitions that hold a
+    stale row are rewritten, so new dates are just appended.
     """
-    load_id = new_load_id()
-    warehouse.daily.recover()
-    warehouse.ytd.recover()
+    daily, ytd, load_id = warehouse.daily, warehouse.ytd, new_load_id()
+    daily.recover()
+    ytd.recover()
+    scope = [*(name for name in SERIES if name in changed.columns), "rate_year"]
+    year_start, year_end = "trunc(stale_from, 'year')", "make_date(rate_year, 12, 31)"
     with Scratch(warehouse.spark) as scratch:
-        spans = scratch.keep(
-            changed.groupBy("source_id").agg(
-                F.expr("min(rate_date) AS stale_from"), F.expr("make_date(year(max(rate_date)), 12, 31) AS stale_to")
-            )
-        )
-        first, last = spans.selectExpr("min(stale_from)", "max(stale_to)").first()
-        if first is None:
-            return load_id
-
+        spans = scratch.keep(with_year(changed).groupBy(*scope).agg(F.expr("min(rate_date) AS stale_from")))
         if history is None:
-            history = warehouse.daily.read_dates(date(first.year, 1, 1), last)
-        counts_towards_span = "rate_date BETWEEN trunc(stale_from, 'year') AND stale_to"
-        rates = lookup(history, spans, ["source_id"], "inner").where(counts_towards_span)
+            history = daily.read(daily.partitions_spanned(spans, year_start, year_end))
+        rates = lookup(with_year(history), spans, scope, "inner")
         fresh = warehouse.stamped(ytd_metrics_since(rates, F.expr("rate_date >= stale_from")), load_id)
-        touched = warehouse.ytd.partitions_between(first, last)
-        still_right = (
-            lookup(warehouse.ytd.read(touched), spans, ["source_id"])
-            .where("(rate_date BETWEEN stale_from AND stale_to) IS NOT TRUE")
-            .drop("stale_from", "stale_to")
-        )
-        warehouse.ytd.overwrite_partitions(touched, still_right.unionByName(fresh))
+
+        def stored(partitions: Collection[Partition], stale: bool) -> DataFrame:
+            judged = lookup(with_year(ytd.read(partitions)), spans, scope)
+            return judged.where(f"((rate_date >= stale_from) IS TRUE) = {stale}").drop("stale_from", "rate_year")
+
+        touched = ytd.partitions_of(stored(ytd.partitions_spanned(spans, "stale_from", year_end), stale=True))
+        ytd.overwrite_partitions(touched, stored(touched, stale=False).unionByName(fresh))
     return load_id
 
 

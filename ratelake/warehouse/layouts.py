@@ -1,15 +1,20 @@
-"""How a table's rows are divided into partitions. A partition is named by one integer."""
+"""How a table's rows are divided into partitions. A partition is named by one integer for each level of folders."""
 
 from dataclasses import dataclass
 from datetime import date
 
+# A change to one source rewrites at most its bucket. Size the count so that a bucket's month fills a file or a few.
+SOURCE_BUCKETS = 32
+
 # What a date written as the number yyyyMMdd is divided by at each grain.
 _GRAINS = {"day": 1, "month": 100, "year": 10_000}
 
+Partition = tuple[int, ...]
+
 
 @dataclass(frozen=True)
 class ByDate:
-    """One partition per day, month or year of a date expression, named like 20241216, 202412 or 2024."""
+    """One folder per day, month or year of a date expression, named like 20241216, 202412 or 2024."""
 
     column: str
     of: str
@@ -17,23 +22,38 @@ class ByDate:
 
     @property
     def expression(self) -> str:
-        return f"int((year({self.of}) * 10000 + month({self.of}) * 100 + day({self.of})) div {_GRAINS[self.grain]})"
+        return self.expression_of(self.of)
+
+    def expression_of(self, day: str) -> str:
+        return f"int((year({day}) * 10000 + month({day}) * 100 + day({day})) div {_GRAINS[self.grain]})"
 
-    def partition_of(self, day: date) -> int:
+    def period_of(self, day: date) -> int:
         return (day.year * 10_000 + day.month * 100 + day.day) // _GRAINS[self.grain]
 
 
 @dataclass(frozen=True)
-class ByHash:
-    """A fixed number of partitions, by the hash of a column, for tables that have no time axis."""
+class BySource:
+    """A fixed number of folders, by the hash of `source_id`.
 
-    column: str
-    of: str
-    buckets: int = 4
+    The number is part of the column's name, so a table can't be opened with another by mistake.
+    """
+
+    buckets: int = SOURCE_BUCKETS
+
+    @property
+    def column(self) -> str:
+        return f"source_bucket_of_{self.buckets}"
 
     @property
     def expression(self) -> str:
-        return f"int(pmod(xxhash64({self.of}), {self.buckets}))"
+        return f"int(pmod(xxhash64(bigint(source_id)), {self.buckets}))"
+
+
+Level = ByDate | BySource
 
 
-BY_SOURCE = ByHash("source_bucket", "source_id")
+def with_buckets(by_date: ByDate, buckets: int) -> tuple[Level, ...]:
+    """Periods that are each divided among that many source buckets. A single bucket needs no folder."""
+    if buckets < 1:
+        raise ValueError("there must be at least one source bucket")
+    return (by_date, BySource(buckets)) if buckets > 1 else (by_date,)

@@ -22,8 +22,6 @@ OUTCOMES = "run_id bigint, source_id bigint, rows_processed bigint, error_messag
 # Rows without a time are filed under the epoch.
 BY_LOG_MONTH = ByDate("log_month", f"coalesce({utc_date('execution_date')}, DATE '1970-01-01')")
 
-_MAX_INT = 2**31 - 1
-
 
 class RunLog:
     """Writes `running` when a step starts and `success` or `failed` when it ends. Failing to log only warns."""
@@ -76,7 +74,7 @@ class Step:
                 f"TIMESTAMP '{now}' AS execution_date",
                 f"'{self._name}' AS etl_step",
                 f"if({ended}, if(error_message IS NULL, 'success', 'failed'), 'running') AS status",
-                f"if(error_message IS NULL, least(rows_processed, {_MAX_INT}), 0) AS rows_processed",
+                "if(error_message IS NULL, rows_processed, 0) AS rows_processed",
                 "error_message",
                 f"TIMESTAMP '{self._started_at}' AS start_time",
                 f"if({ended}, TIMESTAMP '{now}', NULL) AS end_time",

@@ -2,21 +2,33 @@
 
 import secrets
 from datetime import UTC, datetime
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelake.config import CURRENCY_NAMES
 from ratelake.functions.codes import CURRENCY_PAIR
+from ratelake.functions.dates import utc_date
 from ratelake.functions.sql import literal
 from ratelake.operators.coverage import load_summary
 from ratelake.operators.currencies import dimension_codes
 from ratelake.operators.ytd import ytd_metrics
 from ratelake.operators.ytd_reports import LATEST_YTD_COLUMNS
-from ratelake.schemas import AUDIT_FIELDS, INPUT_TABLES, KEY, PAIR, SERIES, SOURCE_DAY, YTD_COLUMNS, YTD_RATES
+from ratelake.schemas import (
+    AUDIT_FIELDS,
+    INPUT_TABLES,
+    KEY,
+    PAIR,
+    PAYLOAD_FIELDS,
+    SERIES,
+    SOURCE_DAY,
+    YTD_COLUMNS,
+    YTD_RATES,
+)
 from ratelake.session import concurrently
 from ratelake.sources.tables import table_path
-from ratelake.warehouse.layouts import ByDate
+from ratelake.warehouse.layouts import SOURCE_BUCKETS, ByDate, with_buckets
 from ratelake.warehouse.run_log import RunLog
 from ratelake.warehouse.table import Table
 from ratelake.workspace import Folder
@@ -39,27 +51,47 @@ class Warehouse:
     """The tables under one root folder. Opening it changes nothing; a table appears with its first write.
 
     The root is laid out as a data folder, so the plans that read only these tables can be pointed at it.
-    `grain` is the span of one fact partition (`day`, `month` or `year`), and so the least that a correction
-    rewrites. `run_time` goes into the audit columns; it defaults to the time of each write.
+    A fact partition holds one `grain` of time (`day`, `month` or `year`) of one of `buckets` groups of sources,
+    and is the least that a correction rewrites. Both default to those of the stored facts, and for a new warehouse
+    to months and `SOURCE_BUCKETS`. `run_time` goes into the audit columns; it defaults to the time of each write.
     """
 
-    def __init__(self, spark: SparkSession, root: str, grain: str = "month", run_time: datetime | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        grain: str | None = None,
+        run_time: datetime | None = None,
+        buckets: int | None = None,
+    ):
         self.spark = spark
         self.root = root
         self.run_time = run_time
 
-        by_date, by_pair = ByDate(f"rate_{grain}", "rate_date", grain), (*PAIR, *SOURCE_DAY)
+        usual_grain, usual_buckets = _stored_layout(spark, root) or ("month", SOURCE_BUCKETS)
+        self.grain, self.buckets = grain or usual_grain, buckets or usual_buckets
+        cells = with_buckets(ByDate(f"rate_{self.grain}", "rate_date", self.grain), self.buckets)
+        by_pair = (*PAIR, *SOURCE_DAY)
         daily_schema = f"{INPUT_TABLES['daily_rates']}, payload_id bigint, {_LINEAGE_FIELDS}"
         ytd_schema = f"{YTD_RATES}, {AUDIT_FIELDS}, {_LINEAGE_FIELDS}"
         self.currencies = Table(spark, table_path(root, "dim_currencies"), INPUT_TABLES["dim_currencies"])
-        self.daily = Table(spark, table_path(root, "daily_rates"), daily_schema, by_date, by_pair, id_column="id")
-        self.ytd = Table(spark, table_path(root, "ytd_rates"), ytd_schema, by_date, by_pair)
+        self.daily = Table(spark, table_path(root, "daily_rates"), daily_schema, cells, by_pair, id_column="id")
+        self.ytd = Table(spark, table_path(root, "ytd_rates"), ytd_schema, cells, by_pair)
         self.log = RunLog(spark, table_path(root, "run_log"))
 
         staged_schema = INPUT_TABLES["staged_rates"]
         self.refused_lines = Table(spark, table_path(root, "refused_lines"), f"{staged_schema}, rule string")
         self.deferred_lines = Table(spark, table_path(root, "deferred_lines"), staged_schema)
 
+        by_fetch_month = ByDate("fetch_month", utc_date("fetched_at"))
+        self.seen_payloads = Table(spark, table_path(root, "seen_payloads"), PAYLOAD_FIELDS, by_fetch_month)
+
+    @classmethod
+    def at(cls, spark: SparkSession, folder: str) -> Self | None:
+        """The warehouse whose root is `folder`, or None if that is a plain data folder."""
+        has_facts = _stored_layout(spark, folder) or Folder(spark, table_path(folder, "ytd_rates")).exists()
+        return cls(spark, folder) if has_facts else None
+
     @property
     def tables(self) -> dict[str, Table]:
         return {
@@ -129,3 +161,14 @@ class Warehouse:
     def summary(self) -> DataFrame:
         """The rows of both facts, the latest date and the number of pairs."""
         return load_summary(self.daily.read(), self.ytd.read())
+
+
+def _stored_layout(spark: SparkSession, root: str) -> tuple[str, int] | None:
+    """The grain and the bucket count that the names of the facts' folders show, if there are any."""
+    periods = Folder(spark, root).glob("{daily,ytd}_rates.parquet/rate_{day,month,year}=*")
+    if not periods:
+        return None
+    table, period = periods[0]
+    cells = Folder(spark, f"{root}/{table}/{period}").glob("source_bucket_of_*=*")
+    buckets = int(cells[0][0].partition("=")[0].rpartition("_")[2]) if cells else 1
+    return period.partition("=")[0].removeprefix("rate_"), buckets

@@ -1,5 +1,6 @@
 """A partitioned Parquet folder that can be appended to and corrected. It expects one writer at a time."""
 
+import json
 import logging
 from collections.abc import Collection, Sequence
 from datetime import date
@@ -9,16 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratelake.functions.sql import literal
-from ratelake.warehouse.layouts import ByDate, ByHash
+from ratelake.warehouse import staging
+from ratelake.warehouse.layouts import BySource, Level, Partition
 from ratelake.workspace import Folder, Scratch
 
 logger = logging.getLogger(__name__)
 
-_STAGING = "_staging"
-_EMPTIED = "_EMPTIED_"
-_READY = "_READY"
-_PUBLISHED = "_PUBLISHED"
 _SALTS = 4
+_MAX_WRITING_TASKS = 2**20
+
+# The stages that this process wrote and hasn't published yet, by name. Only these may be removed.
+_own_stages: dict[str, Scratch] = {}
 
 
 class Table:
@@ -26,10 +28,11 @@ class Table:
 
     Spark's partition overwrite deletes a folder before it moves the new one in. So new partitions are
     first written whole to a staging folder, which is kept until they are published. If a writer dies in
-    between, the next one publishes them again, and no stored row is lost.
+    between, readers are refused until the next writer publishes them again, and no stored row is lost.
 
+    `layout` is one level of folders or several; the methods that take dates need the first to be by date.
     Files are sorted by `sort_by`, so that filters on those columns skip most of them. A row written without
-    a value in `id_column` gets one that the table doesn't use.
+    a value in `id_column` gets one above all stored ids.
     """
 
     def __init__(
@@ -37,54 +40,59 @@ class Table:
         spark: SparkSession,
         path: str,
         schema: str,
-        layout: ByDate | ByHash | None = None,
+        layout: Level | Sequence[Level] = (),
         sort_by: Sequence[str] = (),
         id_column: str | None = None,
     ):
         self.spark = spark
         self.path = path
-        self._layout = layout
-        self._partition_by = [layout.column] if layout else []
+        self._layout = [layout] if isinstance(layout, Level) else list(layout)
+        self._partition_by = [level.column for level in self._layout]
         self._sort_by = sort_by
         self._id_column = id_column
         self._id_floor = 0
         self._types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
-        self._stored_schema = f"{schema}, {layout.column} int" if layout else schema
+        self._stored_schema = ", ".join([schema, *(f"{column} int" for column in self._partition_by)])
         self._folder = Folder(spark, path)
         self._catalog_name: str | None = None
 
-    def partitions(self) -> set[int]:
+    def partitions(self) -> set[Partition]:
         return self._partitions_in(self._folder)
 
-    def partitions_of(self, rows: DataFrame) -> set[int]:
-        """The stored partitions that the rows belong to. The calendar or the bucket count bounds their number."""
+    def partitions_of(self, rows: DataFrame) -> set[Partition]:
+        """The stored partitions that the rows belong to. The calendar and the bucket count bound their number."""
         stored = self.partitions()
         if not stored:
             return stored
-        return stored.intersection(row[0] for row in rows.selectExpr(self._layout.expression).distinct().collect())
+        found = rows.selectExpr(*(level.expression for level in self._layout)).distinct()
+        return stored.intersection(map(tuple, found.collect()))
 
-    def partitions_from(self, rows: DataFrame) -> set[int]:
-        """The stored partitions from the earliest that the rows belong to onwards."""
+    def partitions_spanned(
+        self, rows: DataFrame, first: str = f"DATE '{date.min}'", last: str = f"DATE '{date.max}'"
+    ) -> set[Partition]:
+        """The stored partitions of each row's source that overlap the span between two date expressions."""
         stored = self.partitions()
-        earliest = rows.selectExpr(f"min({self._layout.expression})").first()[0] if stored else None
-        return set() if earliest is None else {partition for partition in stored if partition >= earliest}
-
-    def partitions_between(self, first: date, last: date) -> set[int]:
-        low, high = self._layout.partition_of(first), self._layout.partition_of(last)
-        return {partition for partition in self.partitions() if low <= partition <= high}
+        if not stored:
+            return stored
+        by_date, *others = self._layout
+        ends = (f"{by_date.expression_of(last)} AS high", *(level.expression for level in others))
+        spans = rows.groupBy(*map(F.expr, ends)).agg(F.expr(f"min({by_date.expression_of(first)})")).collect()
+        periods = {partition[0] for partition in stored}
+        return stored.intersection(
+            (period, *bucket) for high, *bucket, low in spans for period in periods if low <= period <= high
+        )
 
-    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The table as it is now, or some partitions of it. The frame is good until the next change."""
+        staging.require_published(self._folder)
         if (partitions is not None and not partitions) or not self._folder.exists():
             return self._no_rows()
-        rows = self.spark.read.schema(self._stored_schema).parquet(self.path)
-        if partitions:
-            rows = rows.where(f"{self._layout.column} IN ({', '.join(map(str, sorted(partitions)))})")
-        return rows.drop(*self._partition_by)
+        return self._scan(self.path, partitions).drop(*self._partition_by)
 
     def read_dates(self, first: date = date.min, last: date = date.max) -> DataFrame:
-        """The whole partitions that overlap a date range."""
-        return self.read(self.partitions_between(first, last))
+        """The whole partitions that overlap a date range. Other periods aren't even listed."""
+        low, high = map(self._layout[0].period_of, (first, last))
+        return self.read({partition[:1] for partition in self.partitions() if low <= partition[0] <= high})
 
     def read_for_update(self, rows: DataFrame) -> DataFrame:
         """The partitions that the rows belong to, after any interrupted write has been finished."""
@@ -132,41 +140,43 @@ class Table:
     def clear(self) -> None:
         self.overwrite(self._no_rows())
 
-    def overwrite_partitions(self, partitions: Collection[int], rows: DataFrame, always_stage: bool = False) -> None:
+    def overwrite_partitions(
+        self, partitions: Collection[Partition], rows: DataFrame, always_stage: bool = False
+    ) -> None:
         """Replace the content of these stored partitions with `rows`, which may be computed from them.
 
-        Without partitions nothing can be lost, and the rows are just appended. A crash can leave part of an
-        append behind; `always_stage` is for callers that couldn't repeat the write on top of that.
+        Rows of other partitions are added to what is there. Without partitions nothing can be lost, and the rows
+        are just appended. A crash can leave part of an append behind; `always_stage` is for callers that couldn't
+        repeat the write on top of that.
         """
         if not partitions and not always_stage:
             self.append(rows)
             return
-        stage = Scratch(self.spark, f"{self.path}/{_STAGING}")
+        stage = Scratch(self.spark, f"{self.path}/{staging.STAGING}")
         try:
             self._write(self._prepared(rows), stage.path, "error")
         except Exception:
             stage.remove()
             raise
-        for partition in set(partitions) - self._partitions_in(stage):
-            stage.mark(f"{_EMPTIED}{partition}")
-        stage.mark(_READY)
-        self._publish(stage)
-        stage.remove()
+        _own_stages[stage.path.rpartition("/")[2]] = stage
+        stage.mark(staging.REPLACED, json.dumps(sorted(partitions)))
+        stage.mark(staging.READY)
+        self.recover()
 
     def recover(self) -> None:
-        """Finish an overwrite whose writer stopped after staging it. Call this before reading rows to rewrite."""
-        staging = Folder(self.spark, f"{self.path}/{_STAGING}")
-        for name in staging.names():
-            stage = Folder(self.spark, f"{staging.path}/{name}")
-            content = stage.names()
-            if _READY in content and _PUBLISHED not in content:
-                self._publish(stage)
-                logger.warning("finished an interrupted write; %s is no longer needed", stage.path)
+        """Publish what is staged. Call this before reading rows to rewrite, in case an earlier writer stopped."""
+        for name in staging.unpublished_stages(self._folder):
+            stage = Folder(self.spark, f"{self.path}/{staging.STAGING}/{name}")
+            self._publish(stage)
+            if name in _own_stages:
+                _own_stages.pop(name).remove()
+            else:
+                logger.warning("finished another run's interrupted write; %s is no longer needed", stage.path)
 
     def register(self, name: str) -> None:
         """Make the table known to the session's catalog under `name`, and keep that entry current."""
         self._folder.create()
-        partitioned = f"PARTITIONED BY ({self._layout.column})" if self._layout else ""
+        partitioned = f"PARTITIONED BY ({', '.join(self._partition_by)})" if self._layout else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({self._stored_schema}) USING parquet {partitioned} "
             f"LOCATION {literal(self._folder.uri)}"
@@ -178,41 +188,39 @@ class Table:
         """The rows as they are stored: in the declared types, with their partition, and with ids."""
         if self._id_column and self._id_column not in rows.columns:
             rows = rows.selectExpr("*", f"NULL AS {self._id_column}")
+        needs_ids = self._id_column and rows.schema[self._id_column].nullable
         rows = rows.selectExpr(
             *(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in self._types.items()),
-            *(f"{self._layout.expression} AS {name}" for name in self._partition_by),
+            *(f"{level.expression} AS {level.column}" for level in self._layout),
         )
         if gather:
             rows = self._gathered(rows)
         if self._sort_by:
             rows = rows.sortWithinPartitions(*self._partition_by, *self._sort_by)
-        return self._numbered(rows) if self._id_column else rows
+        return self._numbered(rows) if needs_ids else rows
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """A rebalance makes well-sized files: it merges small partitions into one task and splits large ones."""
-        if not self._layout:
-            return rows.hint("rebalance")
-        # The salt shares a busy partition among tasks even before it is large enough to be split. It leaves out
+        if not self._layout or isinstance(self._layout[-1], BySource):
+            return rows.hint("rebalance", *self._partition_by)
+        # The salt shares a busy period among tasks even before it is large enough to be split. It leaves out
         # doubles, whose last digits can change when a lost task is run again.
         exact = ", ".join(name for name, data_type in self._types.items() if data_type != "double")
         salted = rows.selectExpr("*", f"pmod(hash({exact}), {_SALTS}) AS _salt")
-        return salted.hint("rebalance", self._layout.column, "_salt").drop("_salt")
+        return salted.hint("rebalance", *self._partition_by, "_salt").drop("_salt")
 
     def _numbered(self, rows: DataFrame) -> DataFrame:
-        """Each writing task draws from a range of its own, so ids stay unique when a task is run again."""
-        column, highest = self._id_column, self._highest_id()
-        if highest < 2**62:
-            fresh = f"{highest}L + 1 + monotonically_increasing_id()"
-        else:
-            # Imported ids reach the top of the range, so new ones count down from the lowest.
-            (lowest,) = self.read().selectExpr(f"least(min({column}), 0)").first()
-            fresh = f"{lowest}L - 1 - monotonically_increasing_id()"
-        return rows.withColumn(column, F.expr(f"coalesce({column}, {fresh})"))
+        """Each writing task draws from a residue class of its own, so ids stay unique when a task is run again."""
+        place_in_task = f"monotonically_increasing_id() % {2**33}"
+        task = f"if(spark_partition_id() < {_MAX_WRITING_TASKS}, spark_partition_id(), NULL)"
+        fresh = f"try_add({self._highest_id()}L, 1 + {place_in_task} * {_MAX_WRITING_TASKS} + {task})"
+        used_up = f"raise_error({literal(f'the ids of {self.path} are used up')})"
+        return rows.withColumn(self._id_column, F.expr(f"coalesce({self._id_column}, {fresh}, {used_up})"))
 
     def _highest_id(self) -> int:
         """Looks only above an id that is known to be high, so Parquet's statistics spare it nearly all rows."""
-        stored = self.partitions()
-        newest_first = [{max(stored)}] if len(stored) > 1 and not self._id_floor else []
+        periods = {partition[:1] for partition in self.partitions()}
+        newest_first = [{max(periods)}] if len(periods) > 1 and not self._id_floor else []
         for partitions in (*newest_first, None):
             higher = self.read(partitions).selectExpr(self._id_column).where(f"{self._id_column} > {self._id_floor}")
             if top := higher.orderBy(F.desc(self._id_column)).first():
@@ -220,13 +228,35 @@ class Table:
         return self._id_floor
 
     def _publish(self, stage: Folder) -> None:
+        """Stored files are only ever replaced by Spark's writer. Staged files that replace nothing are just moved."""
+        replaced = set(map(tuple, json.loads(stage.note(staging.REPLACED))))
+        staged, stored = self._partitions_in(stage), self.partitions()
+        for partition in staged - replaced:
+            folder = self._folder_of(partition)
+            files = map("/".join, stage.glob(f"{folder}/part-*")) if partition in stored else [folder]
+            for name in files:
+                stage.move(name, self._folder)
         # A dynamic overwrite passes over partitions for which it has no rows.
-        for name in stage.names():
-            if name.startswith(_EMPTIED):
-                folder = f"{self.path}/{self._layout.column}={name.removeprefix(_EMPTIED)}"
-                self._no_rows().write.parquet(folder, mode="overwrite")
-        self._write(self.spark.read.schema(self._stored_schema).parquet(stage.path), self.path, "overwrite")
-        stage.mark(_PUBLISHED)
+        for partition in replaced - staged:
+            self._no_rows().write.parquet(f"{self.path}/{self._folder_of(partition)}", mode="overwrite")
+        if replaced & staged:
+            self._write(self._scan(stage.path), self.path, "overwrite")
+        else:
+            self._refresh_catalog()
+        stage.mark(staging.PUBLISHED)
+
+    def _scan(self, root: str, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """All rows under `root`, or those of some partitions, which may be named by their first levels only."""
+        reader = self.spark.read.schema(self._stored_schema)
+        if partitions is None:
+            return reader.parquet(root)
+        folders = sorted({f"{root}/{self._folder_of(partition[:1])}" for partition in partitions})
+        columns = ", ".join(self._partition_by[: len(min(partitions))])
+        wanted = ", ".join(literal("/".join(map(str, partition))) for partition in sorted(partitions))
+        return reader.option("basePath", root).parquet(*folders).where(f"concat_ws('/', {columns}) IN ({wanted})")
+
+    def _folder_of(self, partition: Partition) -> str:
+        return "/".join(f"{column}={value}" for column, value in zip(self._partition_by, partition))
 
     def _write(self, rows: DataFrame, path: str, mode: str) -> None:
         rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode=mode, partitionBy=self._partition_by)
@@ -237,11 +267,12 @@ class Table:
         if self._catalog_name:
             self.spark.sql(f"{'REPAIR' if self._layout else 'REFRESH'} TABLE {self._catalog_name}")
 
-    def _partitions_in(self, folder: Folder) -> set[int]:
-        found = [name.split("=", 1) for name in folder.names() if "=" in name]
-        if any(column not in self._partition_by for column, _ in found):
+    def _partitions_in(self, folder: Folder) -> set[Partition]:
+        pattern = "/".join(["*=*", *["[^_.]*"] * (len(self._layout) - 1)])
+        found = [dict(name.partition("=")[::2] for name in names) for names in folder.glob(pattern)]
+        if any(list(levels) != self._partition_by for levels in found):
             raise ValueError(f"{folder.path} is not partitioned by {self._partition_by}")
-        return {int(value) for _, value in found}
+        return {tuple(map(int, levels.values())) for levels in found}
 
     def _no_rows(self) -> DataFrame:
         nulls = ", ".join(f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in self._types.items())

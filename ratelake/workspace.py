@@ -4,13 +4,13 @@ Intermediate results are written there as Parquet. That cuts their lineage, surv
 executors, and tells the planner their true size when it chooses a join.
 """
 
-import tempfile
 import uuid
+from contextlib import closing
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratelake.session import is_local
+from ratelake.session import checkpoint_folder, is_local
 
 
 class Folder:
@@ -47,13 +47,31 @@ class Folder:
         """The number of children whose name matches a glob pattern, without fetching the names."""
         return len(self._files.globStatus(self._to_path(self._location, pattern)) or ())
 
-    def mark(self, name: str) -> None:
-        """Put an empty marker file into the folder."""
-        self._files.create(self._to_path(self._location, name)).close()
+    def glob(self, pattern: str) -> list[tuple[str, ...]]:
+        """The descendants that match a glob pattern, each as the names that lead to it."""
+        found = self._files.globStatus(self._to_path(self._location, pattern))
+        if not found:
+            return []
+        # Fetched as one text, since every call into the JVM takes time.
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listed = getattr(self.spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(tuple(path.split("/")[-1 - pattern.count("/") :]) for path in listed.split("\0"))
+
+    def mark(self, name: str, note: str = "") -> None:
+        """Put a small marker file into the folder."""
+        with closing(self._files.create(self._to_path(self._location, name))) as marker:
+            marker.writeBytes(note)
+
+    def note(self, name: str) -> str:
+        """What a marker file says."""
+        with closing(self._files.open(self._to_path(self._location, name))) as marker:
+            return bytes(marker.readAllBytes()).decode()
 
     def move(self, name: str, target: Self) -> None:
-        """Move a child into another folder of the same file system."""
-        if not self._files.rename(self._to_path(self._location, name), self._to_path(target._location, name)):
+        """Move a descendant to the same place under another folder of the same file system."""
+        destination = self._to_path(target._location, name)
+        self._files.mkdirs(destination.getParent())
+        if not self._files.rename(self._to_path(self._location, name), destination):
             raise OSError(f"could not move {name} from {self.path} to {target.path}")
 
 
@@ -85,15 +103,12 @@ class Scratch(Folder):
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that all executors share. Only a local session may fall back on a temporary one."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
+    """The folder that all executors share. Only a local session may fall back on its catalog's folder."""
+    if root := checkpoint_folder(spark):
         return root.rstrip("/")
     if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ratelake-"))
-    return context.getCheckpointDir()
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
 
 
 def new_folder(spark: SparkSession, label: str, parent: str | None = None) -> str:

@@ -60,7 +60,7 @@ class _Generator(random.Random):
         return [(date(2024, 1, 1), "New Year"), (date(2024, 11, 12), None), (date(2024, 12, 16), "Ledger Rest")]
 
     def daily_rates(self):
-        ids = iter(range(2**63 - 1, 0, -7))
+        ids = iter(range(2**63 - 2**40, 0, -7))
         for source, density in zip(SOURCES[:3], (0.3, 0.97, 0.8)):
             for when in self.sample(DATES, int(len(DATES) * density)):
                 for base, quote in permutations(("EUR", "NOK", "SEK", "QAA"), 2):

@@ -8,13 +8,16 @@ from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from fractions import Fraction
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ratelake.config import CURRENCY_NAMES
 from ratelake.operators.ytd import ytd_metrics
 from ratelake.plans import sql
 from ratelake.schemas import INPUT_TABLES, KEY, YTD_COLUMNS
@@ -43,6 +46,18 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFra
     return spark.createDataFrame(arrow_table(schema, rows))
 
 
+def data_folder(folder: Path, **tables: Iterable[Sequence]) -> str:
+    """A data folder with the given rows. Other tables are empty, but for the configured currencies."""
+    tables = {"dim_currencies": CURRENCY_NAMES.items()} | tables
+    for name in INPUT_TABLES:
+        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def data_files(folder: Path) -> set[Path]:
+    return set(folder.rglob("part-*.parquet"))
+
+
 def daily(spark: SparkSession, rates: Iterable[tuple[date, str, object]], source_id: int = 1) -> DataFrame:
     """Stored rates from (date, 'BASE/QUOTE', rate) triples."""
     rows = ((n, source_id, when, *pair.split("/"), Decimal(str(rate))) for n, (when, pair, rate) in enumerate(rates, 1))

@@ -14,6 +14,7 @@ from ratelake.etl.quarantine import Quarantine
 from ratelake.etl.transform import transform
 from ratelake.plans.monitoring import run_attempts
 from ratelake.sources.csv_folders import read_csv, write_csv
+from ratelake.sources.payloads import read_payload_files
 from ratelake.warehouse import facts
 from ratelake.warehouse.run_log import OUTCOMES, RunLog
 from ratelake.warehouse.star import Warehouse
@@ -74,6 +75,33 @@ def test_resume_after_a_finished_job_takes_the_new_payloads(spark, warehouse):
     assert euro_krone(warehouse) == [10, 11]
 
 
+def test_a_later_load_replaces_a_rate_wherever_its_payload_ids_come_from(spark, warehouse, tmp_path):
+    (tmp_path / "loose").mkdir()
+    (tmp_path / "loose" / "answer.json").write_text(payload(0, {day(0): {"NOK": 10}})[-1])
+    loaded = run_etl(read_payload_files(spark, f"{tmp_path}/loose", source_id=1), warehouse)
+    assert (loaded.rows_inserted, loaded.rows_updated) == (2, 0)
+    # Every fetch folder counts its ids afresh.
+    for payload_id, rate in ((2, 11), (1, 12)):
+        loaded = run_etl(frame(spark, "feed_payloads", [payload(payload_id, {day(0): {"NOK": rate}})]), warehouse)
+        assert euro_krone(warehouse) == [rate] and (loaded.rows_inserted, loaded.rows_updated) == (0, 2)
+    assert_ytd_is_current(warehouse)
+
+
+def test_a_run_over_new_payloads_parses_only_those(spark, warehouse):
+    old = [payload(1, {day(0): {"NOK": 10}}), payload(2, {})]
+    same_id_fetched_later = (1, 1, moment(5), *payload(1, {day(1): {"NOK": 11}})[3:])
+    for payloads in (old, [*old, same_id_fetched_later]):
+        run_etl(frame(spark, "feed_payloads", payloads), warehouse, only_new=True)
+    assert euro_krone(warehouse) == [10, 11]
+    assert len(logged(warehouse, "etl_step = 'extract' AND status = 'running'")) == 3
+
+
+def test_a_count_beyond_32_bits_is_logged_exactly(spark, warehouse):
+    with warehouse.log.step("load") as step:
+        step.finish(frame(spark, OUTCOMES, [(1, 1, 5_000_000_000)]))
+    assert logged(warehouse) == ["load success 5000000000"]
+
+
 def test_a_step_without_its_input_fails_the_job_and_is_logged(spark, warehouse, tmp_path):
     with pytest.raises(AnalysisException):
         transform(spark, f"{tmp_path}/missing", f"{tmp_path}/pairs", None, warehouse.log)

@@ -67,3 +67,12 @@ def test_a_second_backfill_fetches_only_what_failed(spark, tmp_path):
     ]
     assert saved.select("payload_id").distinct().count() == 9
     assert flatten_payloads(parse_payloads(saved)).count() == 6
+
+
+def test_a_cut_body_is_fetched_again_and_an_empty_table_is_not(spark, tmp_path):
+    def client(body):
+        return FeedClient(lambda request, timeout: (200, body))
+
+    for body in ('{"rates": {"2024-03-04": {"NO', '{"rates": {}}', "never asked for"):
+        saved = backfill(requests(spark, 1), str(tmp_path), client(body))
+    assert rows_of(parse_payloads(saved).groupBy("status").count()) == [("empty", 3), ("malformed", 3)]

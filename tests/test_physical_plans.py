@@ -52,4 +52,4 @@ def test_filters_reach_the_scan_and_audit_columns_are_not_read(plan_of, name, pu
 
 @pytest.mark.parametrize("name", ["rate_feed_scan", "flatten_rate_payload"])
 def test_a_payload_is_parsed_once(spark, small_data, name):
-    assert physical_plan(PLANS[name](spark, small_data), "formatted").count("from_json") == 1
+    assert physical_plan(PLANS[name](spark, small_data), "formatted").count("StructField(rates,") == 1

@@ -9,13 +9,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrameWriter
 
 from ratelake.operators.ytd import ytd_metrics
+from ratelake.plans.interchange import reprocess_payload_archive
 from ratelake.schemas import QUOTES, YTD_RATES
 from ratelake.sources.archive import PayloadArchive
 from ratelake.sources.csv_folders import read_csv, write_csv
 from ratelake.sources.database import embedded_database
 from ratelake.sources.payloads import flatten_payloads, parse_payloads
 from ratelake.sources.quote_files import parse_quote_files
-from tests.support import DAY, assert_same_rows, column, frame, moment, rows_of, series
+from tests.support import DAY, assert_same_rows, column, data_folder, frame, moment, payload, rows_of, series
 
 HEADER = "rate_date,base_currency,quote_currency,exchange_rate"
 
@@ -39,13 +40,25 @@ def test_only_a_whole_json_table_of_numbers_is_ok(spark):
         "{'rates': {}}": "malformed",
         '{"Rates": {}}': "malformed",
         None: "malformed",
+        '{"rates": {}},"x":1': "malformed",
+        '{"rates": {}},"complete":true} junk': "malformed",
+        '{"rates": {}}] junk': "malformed",
+        '{"rates": 5, "rates": {"2024-01-02": {"NOK": 1}}}': "ok",
+        '{"rates": {"2024-01-02": {"NOK": 1}}, "rates": 5}': "malformed",
+        '{"rates": 5, "rates": "{}"}': "malformed",
+        '{"rates": {"2024-01-02": [], "2024-01-02": {}}}': "empty",
+        '{"rates": {"2024-01-02": {"NOK": "x", "NOK": 9.8}}}': "ok",
+        '{"rates": {"2024-01-02": {"NOK": 9.8, "NOK": "9.8"}}}': "malformed",
+        '{"rates": {"2024-01-02": {"NOK": 9.8, "SEK": true}}}': "malformed",
     }
     assert column(parsed(spark, *statuses), "status", "payload_id") == list(statuses.values())
 
 
-def test_the_last_of_equal_keys_wins(spark):
-    body = '{"rates": {"2024-01-02": {"PLN": 4}, "2024-01-02": {"NOK": 1, "SEK": 11, " nok": 11.5}}}'
-    quotes = rows_of(flatten_payloads(parsed(spark, body)), "rate_date", "quote_currency", "exchange_rate")
+@pytest.mark.parametrize("loser", ["1", r'"a \" quote"', '{"a": [1]}'])
+def test_the_last_of_equal_keys_wins_whatever_the_others_hold(spark, loser):
+    body = '{"rates": {"2024-01-02": {"PLN": 4}, "2024-01-02": {"NOK": @, "SEK": 11, " nok": 1.15e1}}}'
+    flat = flatten_payloads(parsed(spark, body.replace("@", loser)))
+    quotes = rows_of(flat, "rate_date", "quote_currency", "exchange_rate")
     assert quotes == [(date(2024, 1, 2), "NOK", 11.5), (date(2024, 1, 2), "SEK", 11.0)]
 
 
@@ -99,6 +112,20 @@ def test_the_archive_keeps_one_copy_by_utc_date(spark, tmp_path):
     assert sorted(path.name for path in tmp_path.glob("fetch*")) == ["fetch_date=20240303", "fetch_date=20240304"]
 
 
+def test_a_rebuild_from_the_archive_covers_the_dates_asked_for(spark, tmp_path):
+    folder = data_folder(tmp_path, feed_payloads=[payload(1, {DAY: {"NOK": 11}, date(2025, 2, 3): {"NOK": 12}})])
+    rebuilt = reprocess_payload_archive(spark, folder, start_date=date(2025, 1, 1), end_date=date(2025, 2, 28))
+    assert rows_of(rebuilt, "rate_date", "base_currency") == [(date(2025, 2, 3), "EUR"), (date(2025, 2, 3), "NOK")]
+
+
+def test_a_database_table_keeps_its_definition_when_it_is_filled_again(spark):
+    rates = series(spark, [1, 2, 3])
+    with embedded_database(spark) as database:
+        database.write_facts(rates, "daily_rates")
+        database.write_facts(rates.drop("id").limit(1), "daily_rates")
+        assert rows_of(database.read_facts(spark, "daily_rates"), "id", "exchange_rate") == [(None, 1)]
+
+
 def test_the_database_returns_the_written_rows(spark):
     metrics = ytd_metrics(series(spark, ["9999999999.99999999", *(Decimal(n) / 8 for n in range(1, 30))]))
     with embedded_database(spark) as database:

@@ -14,9 +14,22 @@ from ratelake.streaming.rates import CrossRates, DailyClose, PayloadIngest, YtdF
 from ratelake.streaming.replay import catch_up
 from ratelake.streaming.sales import SalesTotals
 from ratelake.streaming.ticks import FeedSessions, HourlyBars, JumpAlerts, LatestRates
+from ratelake.warehouse.layouts import BySource
 from ratelake.warehouse.star import Warehouse
+from ratelake.workspace import Scratch
 from tests.awkward_tables import write_tables
-from tests.support import DAY, assert_same_rows, assert_ytd_is_current, daily, frame, moment, payload, rows_of, run_sql
+from tests.support import (
+    DAY,
+    assert_same_rows,
+    assert_ytd_is_current,
+    daily,
+    data_files,
+    frame,
+    moment,
+    payload,
+    rows_of,
+    run_sql,
+)
 
 
 def deliver(rows, job: StreamJob) -> None:
@@ -39,7 +52,7 @@ JOBS = {
     "stream_feed_sessions": ("rate_ticks", lambda spark, folder, _: FeedSessions(spark, folder)),
     "stream_jump_alerts": ("rate_ticks", lambda spark, folder, _: JumpAlerts(spark, folder)),
     "stream_failure_alerts": ("run_log", lambda spark, folder, _: FailureAlerts(spark, folder)),
-    "stream_sales_eur": ("local_sales", lambda _, folder, rates: SalesTotals(rates, folder)),
+    "stream_sales_eur": ("local_sales", lambda spark, folder, rates: SalesTotals(spark, folder, lambda *_: rates)),
     "stream_daily_close": ("rate_ticks", daily_close),
     "stream_payload_ingest": (
         "feed_payloads",
@@ -120,11 +133,74 @@ def test_a_late_tick_joins_sessions_at_exactly_the_gap(spark, tmp_path):
     assert rows_of(job.result()) == [(1, moment(10), moment(70), 3), (1, moment(100.001), moment(100.001), 1)]
 
 
-def test_a_lateness_limit_closes_old_bars(spark, tmp_path):
-    job = HourlyBars(spark, str(tmp_path), max_lateness="2 hours")
-    deliver(ticks(spark, (1, 0, 1.0), (2, 600, 1.0)), job)
-    deliver(ticks(spark, (3, 1, 1.0), (4, 590, 1.0)), job)
-    assert rows_of(job.result(), "hour_start", "tick_count") == [(moment(0), 1), (moment(540), 1), (moment(600), 1)]
+def test_sessions_around_midnight_do_not_depend_on_cuts_or_order(spark, tmp_path):
+    minutes = [-100, -69, -40, -30, -20, -1, 0, 29, 60]
+    cuts = [(minutes[:cut], minutes[cut:]) for cut in range(1, len(minutes))]
+    deliveries = [([-40], [-20]), *cuts, *(halves[::-1] for halves in cuts)]
+
+    def run(number: int) -> list[tuple]:
+        job = FeedSessions(spark, f"{tmp_path}/{number}")
+        for batch_id, delivered in enumerate(deliveries[number]):
+            with Scratch(spark) as scratch:
+                job.apply(job.updates(ticks(spark, *((minute, minute, 1.0) for minute in delivered))), batch_id, scratch)
+        return rows_of(job.result())
+
+    def plain_sessions(times: list[int]) -> list[tuple]:
+        sessions = []
+        for time in sorted(times):
+            if not sessions or time - sessions[-1][-1] > 30:
+                sessions.append([])
+            sessions[-1].append(time)
+        return [(1, moment(own[0]), moment(own[-1]), len(own)) for own in sessions]
+
+    with ThreadPoolExecutor(6) as pool:
+        found = list(pool.map(run, range(len(deliveries))))
+    assert found == [plain_sessions(first + second) for first, second in deliveries]
+
+
+def test_a_tick_counts_once_however_late_and_leaves_no_stream_state(spark, tmp_path):
+    job, year = HourlyBars(spark, str(tmp_path)), 365 * 1440
+    deliver(ticks(spark, (1, 0, 1.0), (2, year, 1.0)), job)
+    deliver(ticks(spark, (3, 1, 1.0), (3, 1, 1.0), (1, 0, 1.0)), job)
+    assert rows_of(job.result(), "hour_start", "tick_count") == [(moment(0), 2), (moment(year), 1)]
+    assert not (tmp_path / "checkpoint" / "state").exists()
+
+
+def test_a_batch_for_one_source_changes_only_its_bucket(spark, awkward, tmp_path):
+    rates = read_table(spark, awkward, "daily_rates")
+
+    def changed_buckets(plan: str) -> set[str]:
+        (table, open_job), folder = JOBS[plan], tmp_path / plan
+        rows, job = read_table(spark, awkward, table), open_job(spark, str(folder), rates)
+        is_late = f"source_id = 1 AND pmod(xxhash64({rows.columns[0]}), 2) = 0"
+        deliver(rows.where(f"NOT ({is_late})"), job)
+        before = data_files(folder)
+        deliver(rows.where(is_late), job)
+        return {path.parent.name for path in before ^ data_files(folder)} - {"inbox", "failed_payloads"}
+
+    # Sales totals are sums over all sources.
+    plans = JOBS.keys() - {"stream_sales_eur"}
+    bucket = f"{BySource().column}={rates.where('source_id = 1').selectExpr(BySource().expression).first()[0]}"
+    with ThreadPoolExecutor(5) as pool:
+        assert dict(zip(plans, pool.map(changed_buckets, plans))) == dict.fromkeys(plans, {bucket})
+
+
+def test_streams_that_start_together_all_keep_their_state_on_disk(spark, tmp_path):
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(lambda n: deliver(ticks(spark, (1, 0, 1.0)), LatestRates(spark, f"{tmp_path}/{n}")), range(8)))
+    offsets = [path.read_text() for path in tmp_path.glob("*/checkpoint/offsets/0")]
+    assert len(offsets) == 8 and all("RocksDBStateStoreProvider" in text for text in offsets)
+    assert all(list(tmp_path.glob(f"{n}/checkpoint/state/**/1.changelog")) for n in range(8))
+
+
+def test_the_local_session_can_commit_a_state_snapshot(spark, tmp_path):
+    setting = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        deliver(ticks(spark, (1, 0, 1.0)), LatestRates(spark, str(tmp_path)))
+    finally:
+        spark.conf.unset(setting)
+    assert list(tmp_path.glob("checkpoint/state/**/1.zip"))
 
 
 def test_a_close_without_a_storable_rate_restores_the_stored_one(spark, tmp_path):

@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratelake.warehouse.layouts import ByDate
+from ratelake.warehouse.staging import UnfinishedWrite
 from ratelake.warehouse.table import Table
-from ratelake.workspace import Scratch, shared_root
+from ratelake.workspace import Folder, Scratch, shared_root
 from tests.support import day, frame, rows_of
 
 SCHEMA = "id bigint, rate_date date, note string"
@@ -62,9 +63,26 @@ def test_a_write_that_dies_while_publishing_is_finished_by_the_next(spark, table
         table.replace(frame(spark, SCHEMA, [(2, MARCH, "new")]), ["id"])
 
     reopened = open_table(spark, tmp_path)
+    with pytest.raises(UnfinishedWrite):
+        reopened.read_dates(MAY)
     reopened.replace(frame(spark, SCHEMA, [(5, MARCH, "later")]), ["id"])
     reopened.recover()
     assert rows_of(reopened.read()) == [(1, MARCH, "a"), (2, MARCH, "new"), (3, APRIL, "c"), (5, MARCH, "later")]
+    assert not list(tmp_path.glob("_staging/*"))
+
+
+def test_a_write_that_dies_between_two_moves_adds_each_row_once(spark, table, monkeypatch):
+    move, rows = Folder.move, [(2, MARCH, "new"), (4, APRIL, "added"), (5, MAY, "added")]
+
+    def move_and_die(*arguments):
+        move(*arguments)
+        raise OSError("made-up crash")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
+        patch.setattr(Folder, "move", move_and_die)
+        table.overwrite_partitions({(202403,)}, frame(spark, SCHEMA, rows))
+    table.recover()
+    assert rows_of(table.read()) == sorted([*rows, STORED[2]])
 
 
 def test_a_table_refuses_another_layout(spark, table, tmp_path):
@@ -72,14 +90,22 @@ def test_a_table_refuses_another_layout(spark, table, tmp_path):
         open_table(spark, tmp_path, "year").replace(frame(spark, SCHEMA, STORED), ["id"])
 
 
-@pytest.mark.parametrize("stored_id", [-5, 10, 2**63 - 1])
-def test_rows_without_an_id_get_unused_ones(spark, table, tmp_path, stored_id):
+@pytest.mark.parametrize("stored_id", [-5, 10, 2**63 - 2**40])
+def test_rows_without_an_id_get_higher_unused_ones(spark, table, tmp_path, stored_id):
     table.append(frame(spark, SCHEMA, [(stored_id, MARCH, "edge")]))
     unnumbered = frame(spark, SCHEMA, [(None, day(n % 90), "new") for n in range(500)])
     for writer in (open_table(spark, tmp_path), table, table):
         writer.append(unnumbered)
     assert rows_of(table.read().selectExpr("count(*)", "count(DISTINCT id)")) == [(1504, 1504)]
     assert rows_of(table.read().where("note != 'new'")) == sorted([*STORED, (stored_id, MARCH, "edge")])
+    assert table.read().where(f"note = 'new' AND id <= {max(stored_id, 3)}").isEmpty()
+
+
+def test_used_up_ids_are_an_error(spark, table):
+    table.append(frame(spark, SCHEMA, [(2**63 - 1, MARCH, "edge")]))
+    with pytest.raises(Exception, match="ids of .* are used up"):
+        table.append(frame(spark, SCHEMA, [(None, MARCH, "new")]))
+    assert table.read().count() == 4
 
 
 def test_scratch_removes_its_own_folder_only(spark, tmp_path):

@@ -1,16 +1,39 @@
-from datetime import date
+import re
+from datetime import UTC, date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
-from ratelake.etl.load import append_staged, load_staged, upsert_staged
+from ratelake.etl.load import LoadStopped, append_staged, load_fact_files, load_staged, upsert_staged
 from ratelake.operators.constraints import ConstraintViolation
 from ratelake.operators.ytd import ytd_metrics
+from ratelake.plans import quality
+from ratelake.plans.directory import PLANS
+from ratelake.plans.interchange import facts_csv_round_trip
 from ratelake.plans.rates import latest_rates
+from ratelake.plans.starting_points import open_warehouse
 from ratelake.plans.year_to_date import latest_ytd
+from ratelake.schemas import KEY
+from ratelake.sources.csv_folders import write_csv
+from ratelake.sources.tables import read_table
 from ratelake.warehouse import facts
+from ratelake.warehouse.staging import UnfinishedWrite
 from ratelake.warehouse.star import Warehouse
-from tests.support import assert_same_rows, assert_ytd_is_current, column, daily, day, frame, moment, rows_of, series
+from tests.support import (
+    assert_same_rows,
+    assert_ytd_is_current,
+    column,
+    daily,
+    data_files,
+    day,
+    frame,
+    moment,
+    physical_plan,
+    rows_of,
+    series,
+)
 
 
 @pytest.fixture
@@ -39,8 +62,8 @@ def test_an_upsert_keeps_the_identity_of_stored_rows(spark, warehouse):
 def test_a_correction_reaches_later_metrics_and_loading_twice_equals_once(spark, warehouse):
     lines = staged(spark, (1, day(2), "NOK", 13.0), (2, day(0), "NOK", 99.0), (2, day(9), "XXX", 1.0))
     warehouse.run_time = moment(60)
-    summary = load_staged(lines, warehouse).summary
-    assert tuple(summary) == (4, 4, day(3), 1)
+    loaded = load_staged(lines, warehouse)
+    assert (loaded.rows_inserted, loaded.rows_updated, *loaded.summary) == (0, 1, 4, 4, day(3), 1)
     assert column(warehouse.ytd.read(), "ytd_avg_rate") == [11, Decimal("11.5"), 12, Decimal("12.25")]
     assert column(warehouse.ytd.read(), "updated_at") == [moment(), moment(), moment(60), moment(60)]
 
@@ -102,3 +125,106 @@ def test_the_catalog_follows_loads_and_drops_only_on_request(spark, warehouse):
 
     warehouse.create("rate_book", drop_existing=True)
     assert all(spark.table(f"rate_book.{name}").isEmpty() for name in warehouse.tables)
+
+
+def test_a_load_rewrites_only_the_cells_that_it_changes(spark, tmp_path):
+    dates = [date(2023, 12, 29), date(2024, 1, 10), date(2024, 2, 9), date(2024, 3, 8), date(2025, 1, 2)]
+    keys = [(source, when, "EUR", code) for source in range(1, 13) for when in dates for code in ("NOK", "SEK")]
+    Warehouse(spark, str(tmp_path), buckets=4).import_history(
+        frame(spark, "daily_rates", [(n, *key, Decimal(10)) for n, key in enumerate(keys)])
+    )
+    warehouse = Warehouse(spark, str(tmp_path), run_time=moment())
+    warehouse.seed_currencies()
+
+    def rewritten_by(*lines) -> set[tuple[str, ...]]:
+        before = data_files(tmp_path)
+        load_staged(staged(spark, *lines), warehouse)
+        return {path.relative_to(tmp_path).parts[:3] for path in before - data_files(tmp_path)}
+
+    bucket = f"source_bucket_of_4={spark.sql('SELECT pmod(xxhash64(1L), 4)').first()[0]}"
+    assert rewritten_by((1, dates[2], "NOK", 11.0)) == {
+        ("daily_rates.parquet", "rate_month=202402", bucket),
+        ("ytd_rates.parquet", "rate_month=202402", bucket),
+        ("ytd_rates.parquet", "rate_month=202403", bucket),
+    }
+    recomputed = warehouse.ytd.read().where(F.col("updated_at") == moment())
+    assert rows_of(recomputed, *KEY) == [(1, when, "EUR", "NOK") for when in dates[2:4]]
+    assert rewritten_by((2, date(2025, 1, 3), "NOK", 12.0)) == set()
+    assert_ytd_is_current(warehouse)
+    with pytest.raises(ValueError, match="not partitioned by"):
+        Warehouse(spark, str(tmp_path), buckets=8).daily.read_dates()
+
+
+@pytest.mark.parametrize(("grain", "buckets"), [("day", 2), ("month", 1), ("year", 2)])
+def test_reports_by_date_open_only_their_partitions(spark, tmp_path, grain, buckets):
+    rates = daily(spark, [(when, "EUR/NOK", 11) for when in (date(2023, 5, 31), date(2024, 11, 30), date(2024, 12, 15))])
+    Warehouse(spark, str(tmp_path), grain, buckets=buckets).import_history(rates)
+    for name, rows in {"rate_lookup": 1, "rate_range_scan": 2, "daily_change": 2, "ytd_month_ends": 1}.items():
+        report = PLANS[name](spark, str(tmp_path))
+        assert re.search(rf"PartitionFilters: \[.*rate_{grain}", physical_plan(report, "formatted"))
+        assert report.count() == rows and not any(f"rate_{grain}=2023" in path for path in report.inputFiles())
+
+
+def test_checks_and_reports_see_the_gap_that_a_stopped_load_leaves(spark, warehouse):
+    with pytest.raises(LoadStopped):
+        load_staged(staged(spark, (1, day(2), "NOK", 14.0), (1, day(4), "NOK", 9.0)), warehouse, lambda: True)
+    assert rows_of(quality.load_summary(spark, warehouse.root)) == [(5, 4, day(4), 1)]
+    assert {("daily_rates", 5), ("ytd_rates", 4)} < set(rows_of(quality.table_row_counts(spark, warehouse.root)))
+    freshness = rows_of(quality.freshness_report(spark, warehouse.root), "table_name", "latest_date")
+    assert freshness == [("Daily Rates", day(4)), ("YTD Metrics", day(3))]
+    assert rows_of(latest_ytd(spark, warehouse.root), "rate_date", "ytd_avg_rate") == [(day(3), Decimal("11.5"))]
+    assert rows_of(quality.ytd_audit(spark, warehouse.root)) == [
+        (1, "EUR", "NOK", 5, 4, day(4), day(3), 1, 0, 2, day(2), Decimal("11.5"), Decimal("18.1818"))
+    ]
+
+    warehouse.import_ytd(daily(spark, [(day(0), "EUR/XXX", 1)]))
+    broken = quality.warehouse_constraint_audit(spark, warehouse.root).where("violations > 0")
+    assert rows_of(broken) == [("ytd_rates", "known_currency", 1)]
+    orphans = quality.ytd_audit(spark, warehouse.root).where("orphan_rows = 1")
+    assert rows_of(orphans, "quote_currency", "daily_latest", "rebuild_from") == [("XXX", None, day(0))]
+
+
+def test_a_ytd_fact_that_was_never_written_counts_as_empty(spark, tmp_path):
+    Warehouse(spark, str(tmp_path)).import_daily(series(spark, [1, 2]))
+    assert rows_of(quality.load_summary(spark, str(tmp_path))) == [(2, 0, day(1), 1)]
+    assert rows_of(quality.ytd_audit(spark, str(tmp_path)), "missing_rows", "reported_avg_rate") == [(2, None)]
+
+
+def test_reports_refuse_a_half_published_table(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouse.daily, "_publish", lambda stage: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        upsert_staged(staged(spark, (1, day(0), "NOK", 14.0)), warehouse)
+    with pytest.raises(UnfinishedWrite):
+        latest_rates(spark, warehouse.root)
+    with pytest.raises(UnfinishedWrite):
+        read_table(spark, warehouse.root, "daily_rates")
+
+
+def test_exported_files_load_back_as_they_are(spark, warehouse, tmp_path):
+    facts_csv_round_trip(spark, warehouse.root, f"{tmp_path}/export")
+    other = Warehouse(spark, f"{tmp_path}/other")
+    other.seed_currencies()
+    other.import_history(daily(spark, [(day(-1), "EUR/NOK", 1), (day(0), "EUR/NOK", 1), (day(0), "EUR/SEK", 1)]))
+    loaded, counts = load_fact_files(f"{tmp_path}/export/daily_rates", f"{tmp_path}/export/ytd_rates", other)
+    assert (loaded.rows_inserted, loaded.rows_updated) == (3, 1) and rows_of(counts) == [(1, 3, 1, 2, 4)]
+    assert column(other.ytd.read(), "ytd_days_count") == [1, 1, 2, 3, 4]
+    assert rows_of(other.log.table.read(), "status", "rows_processed") == [("running", 0), ("success", 8)]
+
+
+@pytest.mark.parametrize("bad_input", ["daily", "ytd"])
+def test_a_bad_or_missing_fact_file_changes_nothing(spark, warehouse, tmp_path, bad_input):
+    rates = {name: daily(spark, [(day(0), "EUR/XXX" if name == bad_input else "EUR/NOK", 5)]) for name in ("daily", "ytd")}
+    write_csv(rates["daily"].select(*KEY, "exchange_rate"), f"{tmp_path}/daily")
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        load_fact_files(f"{tmp_path}/daily", f"{tmp_path}/ytd", warehouse)
+    write_csv(ytd_metrics(rates["ytd"]), f"{tmp_path}/ytd")
+    with pytest.raises(ConstraintViolation, match="known_currency"):
+        load_fact_files(f"{tmp_path}/daily", f"{tmp_path}/ytd", warehouse)
+    assert column(warehouse.daily.read(), "exchange_rate") == [11, 12, 10, 13]
+    assert_ytd_is_current(warehouse)
+
+
+def test_a_real_warehouse_is_stamped_by_the_clock(spark, tmp_path):
+    started, opened = datetime.now(UTC), open_warehouse(spark, str(tmp_path), None)
+    opened.seed_currencies()
+    assert opened.currencies.read().where(F.col("created_at") >= started).count() == 7

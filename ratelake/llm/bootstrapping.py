@@ -1,4 +1,4 @@
-"""Growing a set of known entities through the patterns that they occur in, as in Snowball (Agichtein and Gravano, 2000).
+"""Growing a set of known entities through the patterns around them, as in Snowball (Agichtein and Gravano, 2000).
 
 Patterns and instances form a bipartite graph. Known instances lend confidence to their patterns, and confident
 patterns lend it to their other instances. Both steps are joins and sums, so a pattern with a huge number of

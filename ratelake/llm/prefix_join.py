@@ -47,7 +47,8 @@ def _cuts(entries: DataFrame) -> list[bytes]:
     """A uniform draw of distinct bounds: each of a fixed number of slots keeps the one with the lowest hash."""
     slots = min(_CUTS_PER_TASK * shuffle_partitions(entries.sparkSession), _MAX_CUTS)
     drawn = F.expr(f"min_by(substring(bound, 1, {_CUT_BYTES}), xxhash64(bound))")
-    return sorted(bytes(cut) for _, cut in entries.groupBy(F.expr(f"pmod(xxhash64(bound), {slots})")).agg(drawn).collect())
+    by_slot = entries.groupBy(F.expr(f"pmod(xxhash64(bound), {slots})")).agg(drawn)
+    return sorted(bytes(cut) for _, cut in by_slot.collect())
 
 
 def _ranges_reached(cuts: list[bytes], entries: pa.StructArray) -> pa.Array:

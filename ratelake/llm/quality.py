@@ -96,7 +96,7 @@ def thresholds(
     spreads: float = SPREADS,
     min_group_docs: int = MIN_GROUP_DOCS,
 ) -> DataFrame:
-    """The `low` and `high` bound per `lang`, `source` and `signal`: `spreads` interquartile ranges beyond the quartiles.
+    """The `low` and `high` bound of each group and `signal`: `spreads` interquartile ranges beyond the quartiles.
 
     A group of fewer than `min_group_docs` documents takes the merged sketch of its language, or failing that of
     the corpus. `sketches` may be the union of the sketches of several deliveries.
@@ -177,7 +177,7 @@ def _repeated_words(words: str) -> str:
     """Sorting brings equal runs together: first cheaply, as a hash above a position, then exactly for the suspects."""
 
     def with_twin(entries: str, key: str) -> str:
-        own, before, after = (key.format(entry) for entry in ("entry", f"get({entries}, i - 1)", f"get({entries}, i + 1)"))
+        own, before, after = map(key.format, ("entry", f"get({entries}, i - 1)", f"get({entries}, i + 1)"))
         return f"filter({entries}, (entry, i) -> {own} = {before} OR {own} = {after})"
 
     run = f"{words}[at], {words}[at + 1], {words}[at + 2]"

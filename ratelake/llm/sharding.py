@@ -41,8 +41,8 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0, source: str = "so
         lots = scratch.keep(copies.selectExpr("row_id", "stratum", "xxhash64(stratum, content, rank) AS lot"))
         # Each source starts at a phase of its own, or all small sources would meet in the middle.
         fraction = f"(rank + {_uniform('stratum')}) / total AS fraction"
-        shuffled = _ranked(lots, ["stratum"], _uniform("lot"), "lot", blocks)
-        interleaved = _ranked(scratch.keep(shuffled.selectExpr("row_id", "lot", fraction)), [], "fraction", "lot", blocks)
+        shuffled = _ranked(lots, ["stratum"], _uniform("lot"), "lot", blocks).selectExpr("row_id", "lot", fraction)
+        interleaved = _ranked(scratch.keep(shuffled), [], "fraction", "lot", blocks)
 
         cut = interleaved.selectExpr("*", f"rank * {shards} div total AS shard")
         slot = f"rank - (shard * total + {shards - 1}) div {shards} AS slot"

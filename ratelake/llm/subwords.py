@@ -47,8 +47,9 @@ class Subwords:
         words, text_bounds = ragged.split_words(pc.utf8_lower(texts), _SEPARATORS)
         coded = words.dictionary_encode()
         blocks = range(0, max(len(coded.dictionary), 1), _WORDS_PER_BLOCK)
-        rows, n_rows = zip(*(self._rows(coded.dictionary[first : first + _WORDS_PER_BLOCK]) for first in blocks))
-        return Bags(coded.indices.to_numpy(), text_bounds, np.concatenate(rows), ragged.bounds_of(np.concatenate(n_rows)))
+        hashed = [self._rows(coded.dictionary[first : first + _WORDS_PER_BLOCK]) for first in blocks]
+        rows, n_rows = map(np.concatenate, zip(*hashed))
+        return Bags(coded.indices.to_numpy(), text_bounds, rows, ragged.bounds_of(n_rows))
 
     def _rows(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The rows of one word after the other, and how many each word has."""

@@ -2,7 +2,8 @@
 
 A text's vector is the mean of the embeddings of its words and of all their character n-grams, and a linear softmax
 turns that into the probabilities of clean and toxic. Embeddings and softmax are trained together.
-A misspelling that training never saw still shares most of its n-grams with the word that it imitates.
+A misspelling that training never saw still shares most of its n-grams with the word that it imitates. So may
+a harmless word that training never saw, which can tip the score of a very short text.
 """
 
 from collections.abc import Iterator

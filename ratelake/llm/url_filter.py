@@ -27,8 +27,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     is ignored, and any verdict but `allow` and `block` is an error.
     """
     judged, address, winner = _with_winner(pages, rules)
-    fields = F.struct(f"{address}.*", f"{winner}.rule", F.coalesce(f"{winner}.verdict", F.lit(default)).alias("verdict"))
-    return with_fields(judged, fields).drop(address, winner)
+    verdict = F.coalesce(f"{winner}.verdict", F.lit(default)).alias("verdict")
+    return with_fields(judged, F.struct(f"{address}.*", f"{winner}.rule", verdict)).drop(address, winner)
 
 
 def drop_blocked(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:

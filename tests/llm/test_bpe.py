@@ -14,7 +14,7 @@ from ratelake.llm.pieces import PieceCache, read_tokenizer
 from tests.llm.support import ODD_TEXTS, by_id, corpus, with_clashing_columns
 from tests.support import frame, physical_plan
 
-FRAGMENTS = st.sampled_from([" ", "  ", "\n", "\u00a0", "\u2009", "'", "ll", "s", "the", "é", "\u0301", "<|endoftext|>"])
+FRAGMENTS = st.sampled_from([*" \n\u00a0\u2009'sé\u0301", "  ", "ll", "the", "<|endoftext|>"])
 
 
 @pytest.fixture(scope="module", params=["byte_tokenizer", "word_tokenizer"])

@@ -18,8 +18,8 @@ def test_the_prefix_join_equals_testing_all_pairs(spark):
     keys = ["".join(dice.choices("abé😀", k=dice.randint(0, 7))) for _ in range(3000)] + ["a" * 2000]
     prefixes = ["".join(dice.choices("abé😀", k=dice.randint(0, 5))) for _ in range(300)] + ["a" * 1000]
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        joined = prefix_join(frame(spark, "key string", zip([*keys, None])), frame(spark, "prefix string", zip(prefixes)))
-        found = rows_of(joined)
+        sides = frame(spark, "key string", zip([*keys, None])), frame(spark, "prefix string", zip(prefixes))
+        found = rows_of(prefix_join(*sides))
     assert found == sorted((key, prefix) for key, prefix in product(set(keys), set(prefixes)) if key.startswith(prefix))
 
 

@@ -103,7 +103,7 @@ def replace_ytd_dates(
 def stored_ytd_audit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
-    """Load the staged batches by `upsert_daily_rates` and `replace_ytd_dates`; returns the `ytd_audit` of the result."""
+    """Upsert the staged rates and replace only their own YTD dates; returns the audit of what that leaves."""
     warehouse = warehouse_with_history(spark, data_dir, output_dir, run_time)
     concurrently(
         spark,

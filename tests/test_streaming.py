@@ -141,8 +141,9 @@ def test_sessions_around_midnight_do_not_depend_on_cuts_or_order(spark, tmp_path
     def run(number: int) -> list[tuple]:
         job = FeedSessions(spark, f"{tmp_path}/{number}")
         for batch_id, delivered in enumerate(deliveries[number]):
+            batch = ticks(spark, *((minute, minute, 1.0) for minute in delivered))
             with Scratch(spark) as scratch:
-                job.apply(job.updates(ticks(spark, *((minute, minute, 1.0) for minute in delivered))), batch_id, scratch)
+                job.apply(job.updates(batch), batch_id, scratch)
         return rows_of(job.result())
 
     def plain_sessions(times: list[int]) -> list[tuple]:

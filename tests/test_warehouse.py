@@ -157,7 +157,8 @@ def test_a_load_rewrites_only_the_cells_that_it_changes(spark, tmp_path):
 
 @pytest.mark.parametrize(("grain", "buckets"), [("day", 2), ("month", 1), ("year", 2)])
 def test_reports_by_date_open_only_their_partitions(spark, tmp_path, grain, buckets):
-    rates = daily(spark, [(when, "EUR/NOK", 11) for when in (date(2023, 5, 31), date(2024, 11, 30), date(2024, 12, 15))])
+    dates = (date(2023, 5, 31), date(2024, 11, 30), date(2024, 12, 15))
+    rates = daily(spark, [(when, "EUR/NOK", 11) for when in dates])
     Warehouse(spark, str(tmp_path), grain, buckets=buckets).import_history(rates)
     for name, rows in {"rate_lookup": 1, "rate_range_scan": 2, "daily_change": 2, "ytd_month_ends": 1}.items():
         report = PLANS[name](spark, str(tmp_path))
@@ -213,7 +214,8 @@ def test_exported_files_load_back_as_they_are(spark, warehouse, tmp_path):
 
 @pytest.mark.parametrize("bad_input", ["daily", "ytd"])
 def test_a_bad_or_missing_fact_file_changes_nothing(spark, warehouse, tmp_path, bad_input):
-    rates = {name: daily(spark, [(day(0), "EUR/XXX" if name == bad_input else "EUR/NOK", 5)]) for name in ("daily", "ytd")}
+    pairs = {"daily": "EUR/NOK", "ytd": "EUR/NOK", bad_input: "EUR/XXX"}
+    rates = {name: daily(spark, [(day(0), pair, 5)]) for name, pair in pairs.items()}
     write_csv(rates["daily"].select(*KEY, "exchange_rate"), f"{tmp_path}/daily")
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         load_fact_files(f"{tmp_path}/daily", f"{tmp_path}/ytd", warehouse)

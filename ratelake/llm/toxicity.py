@@ -19,6 +19,7 @@ from ratelake.llm import ragged
 from ratelake.llm.columns import TEXT
 from ratelake.llm.subwords import Subwords
 from ratelake.llm.workers import PerWorker, chunks, over_texts
+from ratelake.operators.skew import lookup
 from ratelake.workspace import Scratch
 
 # Rows whose step would be smaller than this share of the largest step stay at zero and aren't stored.
@@ -53,8 +54,9 @@ class ToxicityModel:
     biases: np.ndarray
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        """The probability of the toxic class for each text."""
-        return _softmax_of_two(self.subwords.bags(texts).means(self._margins) + np.diff(self.biases))
+        """The probability of the toxic class for each text; 0 for one without words."""
+        bags = self.subwords.bags(texts)
+        return _softmax_of_two(bags.means(self._margins) + np.diff(self.biases)) * (np.diff(bags.text_bounds) > 0)
 
     @cached_property
     def _margins(self) -> np.ndarray:
@@ -68,7 +70,7 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     """Fit a model to the texts of the documents whose `doc_id` has a `toxic` label of 0 or 1.
 
     Other labels and null ids are ignored. A text counts once per class, however often it or its label is repeated.
-    Without any label the model scores everything 0.5.
+    Without any label the model scores every text with a word 0.5.
     """
     with Scratch(docs.sparkSession) as scratch:
         examples = _sample(docs, labels, training, scratch).toArrow()
@@ -79,7 +81,7 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `score`, the probability that the whole text is toxic. Nothing is shuffled, and the table bounds the model.
 
-    A text without words, such as a null one, gets the probability that the biases alone give.
+    A text without words, such as a null one, scores 0. Repeated rows are each scored.
     """
     shared = PerWorker(docs.sparkSession, lambda: model)
     return docs.withColumn("score", over_texts(lambda texts: pa.array(shared.value.probabilities(texts)), "double"))
@@ -174,7 +176,8 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training, scratch: Scr
     """The examples are chosen by their hashes and sizes first, so that only the chosen texts are ever moved."""
     texts = docs.selectExpr("doc_id", f"make_valid_utf8({TEXT}) AS text")
     texts = texts.selectExpr("*", f"xxhash64({training.seed}, text) AS lot", "octet_length(text) AS size")
-    labelled = texts.drop("text").join(labels.where("toxic IN (0, 1)").select("doc_id", "toxic").distinct(), "doc_id")
+    verdicts = labels.where("toxic IN (0, 1)").select("doc_id", "toxic").distinct()
+    labelled = lookup(texts.drop("text"), verdicts, ["doc_id"], "inner")
     candidates = labelled.where(f"size <= {training.bytes_per_class}").selectExpr("int(toxic) AS toxic", "lot", "size")
     candidates = scratch.keep(candidates.distinct())
 

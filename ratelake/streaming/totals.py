@@ -40,4 +40,4 @@ class RunningTotals:
         stored = table.read(touched)
         if not touched or stored.where(f"batch_id = {batch_id}").isEmpty():
             merged = merge(stored.drop("batch_id").unionByName(increments))
-            table.overwrite_partitions(touched, merged.withColumn("batch_id", F.lit(batch_id)), always_stage=True)
+            table.overwrite_partitions(touched, merged.withColumn("batch_id", F.lit(batch_id)))

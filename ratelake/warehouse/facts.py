@@ -55,18 +55,18 @@ def upsert_daily(warehouse: Warehouse, rates: DataFrame, keep_newer_payloads: bo
     payload = "payload_id" if keep_newer_payloads else "bigint(NULL) AS payload_id"
     incoming = warehouse.stamped(rates.selectExpr(*KEY, "exchange_rate", payload), load_id)
     table.recover()
-    nearby, total = table.partitions_of(rates), rates.count()
+    arriving = table.rows_by_partition(rates)
+    nearby, total = table.partitions().intersection(arriving), arriving.total()
     if not nearby:
-        table.append(incoming)
+        table.overwrite_partitions((), incoming)
         return Upsert(load_id, total, 0)
 
     with Scratch(warehouse.spark) as scratch:
         stored_keys = table.read(nearby).selectExpr(*KEY, "payload_id AS stored_payload_id")
         matched = scratch.keep(stored_keys.join(incoming, list(KEY)))
-        replaces = "(payload_id < stored_payload_id) IS NOT TRUE"
-        n_matched, n_updated = matched.selectExpr("count(*)", f"count_if({replaces})").first()
-        updates = matched.where(replaces)
-        touched = table.partitions_of(updates)
+        updates = matched.where("(payload_id < stored_payload_id) IS NOT TRUE")
+        touched = table.rows_by_partition(updates)
+        n_matched = matched.count() if keep_newer_payloads else touched.total()
 
         changing = ("exchange_rate", "payload_id", "updated_at", "updated_by")
         merged = (
@@ -85,7 +85,7 @@ def upsert_daily(warehouse: Warehouse, rates: DataFrame, keep_newer_payloads: bo
         if n_matched < total:
             merged = merged.unionByName(incoming.join(matched, list(KEY), "left_anti"), allowMissingColumns=True)
         table.overwrite_partitions(touched, merged)
-    return Upsert(load_id, total - n_matched, n_updated)
+    return Upsert(load_id, total - n_matched, touched.total())
 
 
 def rebuild_ytd(warehouse: Warehouse) -> int:

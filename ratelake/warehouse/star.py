@@ -68,8 +68,11 @@ class Warehouse:
         self.root = root
         self.run_time = run_time
 
-        usual_grain, usual_buckets = _stored_layout(spark, root) or ("month", SOURCE_BUCKETS)
+        stored = _stored_layout(spark, root)
+        usual_grain, usual_buckets = stored or ("month", SOURCE_BUCKETS)
         self.grain, self.buckets = grain or usual_grain, buckets or usual_buckets
+        if stored and stored != (self.grain, self.buckets):
+            raise ValueError(f"{root} is not partitioned by {self.grain} and {self.buckets} buckets, but by {stored}")
         cells = with_buckets(ByDate(f"rate_{self.grain}", "rate_date", self.grain), self.buckets)
         by_pair = (*PAIR, *SOURCE_DAY)
         daily_schema = f"{INPUT_TABLES['daily_rates']}, payload_id bigint, {_LINEAGE_FIELDS}"

@@ -2,6 +2,7 @@
 
 import json
 import logging
+from collections import Counter
 from collections.abc import Collection, Sequence
 from datetime import date
 
@@ -60,12 +61,14 @@ class Table:
         return self._partitions_in(self._folder)
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
-        """The stored partitions that the rows belong to. The calendar and the bucket count bound their number."""
+        """The stored partitions that the rows belong to."""
         stored = self.partitions()
-        if not stored:
-            return stored
-        found = rows.selectExpr(*(level.expression for level in self._layout)).distinct()
-        return stored.intersection(map(tuple, found.collect()))
+        return stored and stored.intersection(self.rows_by_partition(rows))
+
+    def rows_by_partition(self, rows: DataFrame) -> Counter[Partition]:
+        """How many of the rows belong to each partition. The calendar and the bucket count bound the result."""
+        counts = rows.groupBy(*(F.expr(level.expression) for level in self._layout)).count()
+        return Counter({tuple(partition): count for *partition, count in counts.collect()})
 
     def partitions_spanned(
         self, rows: DataFrame, first: str = f"DATE '{date.min}'", last: str = f"DATE '{date.max}'"
@@ -90,9 +93,9 @@ class Table:
         return self._scan(self.path, partitions).drop(*self._partition_by)
 
     def read_dates(self, first: date = date.min, last: date = date.max) -> DataFrame:
-        """The whole partitions that overlap a date range. Other periods aren't even listed."""
+        """The whole partitions that overlap a date range. The files of other periods aren't even listed."""
         low, high = map(self._layout[0].period_of, (first, last))
-        return self.read({partition[:1] for partition in self.partitions() if low <= partition[0] <= high})
+        return self.read({(period,) for period in self._periods() if low <= period <= high})
 
     def read_for_update(self, rows: DataFrame) -> DataFrame:
         """The partitions that the rows belong to, after any interrupted write has been finished."""
@@ -140,18 +143,11 @@ class Table:
     def clear(self) -> None:
         self.overwrite(self._no_rows())
 
-    def overwrite_partitions(
-        self, partitions: Collection[Partition], rows: DataFrame, always_stage: bool = False
-    ) -> None:
+    def overwrite_partitions(self, partitions: Collection[Partition], rows: DataFrame) -> None:
         """Replace the content of these stored partitions with `rows`, which may be computed from them.
 
-        Rows of other partitions are added to what is there. Without partitions nothing can be lost, and the rows
-        are just appended. A crash can leave part of an append behind; `always_stage` is for callers that couldn't
-        repeat the write on top of that.
+        Rows of other partitions are added to what is there. Unlike `append`, this takes effect whole or not at all.
         """
-        if not partitions and not always_stage:
-            self.append(rows)
-            return
         stage = Scratch(self.spark, f"{self.path}/{staging.STAGING}")
         try:
             self._write(self._prepared(rows), stage.path, "error")
@@ -219,8 +215,8 @@ class Table:
 
     def _highest_id(self) -> int:
         """Looks only above an id that is known to be high, so Parquet's statistics spare it nearly all rows."""
-        periods = {partition[:1] for partition in self.partitions()}
-        newest_first = [{max(periods)}] if len(periods) > 1 and not self._id_floor else []
+        periods = self._periods()
+        newest_first = [{(max(periods),)}] if len(periods) > 1 and not self._id_floor else []
         for partitions in (*newest_first, None):
             higher = self.read(partitions).selectExpr(self._id_column).where(f"{self._id_column} > {self._id_floor}")
             if top := higher.orderBy(F.desc(self._id_column)).first():
@@ -231,7 +227,8 @@ class Table:
         """Stored files are only ever replaced by Spark's writer. Staged files that replace nothing are just moved."""
         replaced = set(map(tuple, json.loads(stage.note(staging.REPLACED))))
         staged, stored = self._partitions_in(stage), self.partitions()
-        for partition in staged - replaced:
+        periods = {partition[0] for partition in stored | replaced}
+        for partition in {partition if partition[0] in periods else partition[:1] for partition in staged - replaced}:
             folder = self._folder_of(partition)
             files = map("/".join, stage.glob(f"{folder}/part-*")) if partition in stored else [folder]
             for name in files:
@@ -267,6 +264,10 @@ class Table:
         if self._catalog_name:
             self.spark.sql(f"{'REPAIR' if self._layout else 'REFRESH'} TABLE {self._catalog_name}")
 
+    def _periods(self) -> list[int]:
+        """The values of the first level, found without looking into their folders."""
+        return [int(name.partition("=")[2]) for (name,) in self._folder.glob("*=*")]
+
     def _partitions_in(self, folder: Folder) -> set[Partition]:
         pattern = "/".join(["*=*", *["[^_.]*"] * (len(self._layout) - 1)])
         found = [dict(name.partition("=")[::2] for name in names) for names in folder.glob(pattern)]

@@ -152,7 +152,7 @@ def test_a_load_rewrites_only_the_cells_that_it_changes(spark, tmp_path):
     assert rewritten_by((2, date(2025, 1, 3), "NOK", 12.0)) == set()
     assert_ytd_is_current(warehouse)
     with pytest.raises(ValueError, match="not partitioned by"):
-        Warehouse(spark, str(tmp_path), buckets=8).daily.read_dates()
+        Warehouse(spark, str(tmp_path), buckets=8)
 
 
 @pytest.mark.parametrize(("grain", "buckets"), [("day", 2), ("month", 1), ("year", 2)])

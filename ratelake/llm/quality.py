@@ -8,12 +8,12 @@ percentile, this rejects nothing from a group that has no outliers.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratelake.functions.sql import literal
 from ratelake.llm import quantile_sketch
-from ratelake.llm.columns import TEXT, document_key, let, unused_name, with_fields
+from ratelake.llm.columns import TEXT, let, unused_name, with_fields
 from ratelake.operators.skew import lookup
 from ratelake.workspace import Scratch, materialize
 
@@ -39,10 +39,9 @@ class Signal:
     least_spread: float
     two_sided: bool = False
 
-    @property
-    def ratio(self) -> str:
-        """Null for a text without words, which so takes no part in a sketch and is never out of bounds."""
-        return f"try_divide({self.count}, {self.per})"
+    def ratio(self, counts: str) -> str:
+        """Its value in a struct of counts. It is null for a text without words, which is so never out of bounds."""
+        return f"try_divide({counts}.{self.count}, {counts}.{self.per})"
 
 
 SIGNALS = (
@@ -63,30 +62,14 @@ def measure(docs: DataFrame) -> DataFrame:
     `n_repeat_words` (in a run of three words that occurs more than once). Nothing is shuffled, and a text of n
     words takes time n log n.
     """
-    counts = {
-        "n_words": "size(words)",
-        "word_chars": "length(array_join(words, ''))",
-        "n_symbols": _count_of("[#*$%&|<>]", "marks"),
-        "n_capitals": _count_of(r"\p{Lu}", "marks"),
-        "n_non_letters": _count_of(r"[^\p{L}\p{M}]", "marks"),
-        "n_lines": "size(lines)",
-        "n_dup_lines": "size(lines) - size(array_distinct(lines))",
-        "n_repeat_words": _repeated_words("words"),
-    }
-    parts = {
-        "words": f"array_remove(split({TEXT}, r'[{_SPACE}]+'), '')",
-        "lines": rf"filter(split({TEXT}, '\n'), line -> line RLIKE r'[^{_SPACE}]')",
-        # Small ASCII letters and white space are most of a text and belong to no counted class.
-        "marks": f"regexp_replace({TEXT}, r'[a-z{_SPACE}]+', '')",
-    }
-    fields = ", ".join(f"'{name}', bigint({count})" for name, count in counts.items())
-    return with_fields(docs, F.expr(let(parts, f"named_struct({fields})")))
+    return with_fields(docs, _counts())
 
 
 def sketch_signals(measured: DataFrame, signals: Sequence[Signal] = SIGNALS) -> DataFrame:
     """A quantile sketch per `lang`, `source` and `signal`, of all measured documents that have a word."""
-    values = ", ".join(f"{literal(signal.name)}, {signal.ratio}" for signal in signals)
-    rows = measured.selectExpr("lang", "source", f"stack({len(signals)}, {values}) AS (signal, value)")
+    values = ", ".join(f"{literal(signal.name)}, {signal.ratio('counts')}" for signal in signals)
+    counted = measured.select("lang", "source", F.struct("*").alias("counts"))
+    rows = counted.selectExpr("lang", "source", f"stack({len(signals)}, {values}) AS (signal, value)")
     return quantile_sketch.sketch(rows, ["lang", "source", "signal"], "value")
 
 
@@ -132,41 +115,76 @@ def judge_quality(
     within it. `kept` is true if there is neither. A null language or source is a group like any other, repeated
     rows each count, and other columns are ignored. Texts are read once and not shuffled.
     """
-    return _judged(docs, signals, spreads, min_group_docs).drop("key")
+    measured = materialize(measure(docs.select("doc_id", "lang", "source", "text")).drop("text"))
+    bounds = _bounds_by_group(measured, signals, spreads, min_group_docs)
+    judged, verdict = _with_verdict(measured, F.struct("*"), bounds, signals)
+    return judged.select("*", f"{verdict}.*").drop(verdict)
 
 
 def drop_low_quality(
     docs: DataFrame, signals: Sequence[Signal] = SIGNALS, spreads: float = SPREADS, min_group_docs: int = MIN_GROUP_DOCS
 ) -> DataFrame:
-    """The rows that `judge_quality` keeps, with their own columns."""
-    key = unused_name(docs, "key")
-    rejected = _judged(docs, signals, spreads, min_group_docs).where("NOT kept").select(F.col("key").alias(key))
-    keyed = docs.withColumn(key, document_key("text", "lang", "source"))
-    return keyed.join(materialize(rejected.distinct()), key, "left_anti").drop(key)
-
-
-def _judged(docs: DataFrame, signals: Sequence[Signal], spreads: float, min_group_docs: int) -> DataFrame:
-    keyed = docs.select("doc_id", "lang", "source", "text", document_key("text", "lang", "source").alias("key"))
-    measured = materialize(measure(keyed).drop("text"))
-    group = F.struct("lang", "source").alias("group")
-    with Scratch(docs.sparkSession) as scratch:
+    """The rows that `judge_quality` keeps, with their own columns.
+
+    Texts are measured twice, once for the sketches and once against the thresholds. So they are joined with one
+    row per group instead of one per document, and needn't be shuffled while Spark finds those few enough to broadcast.
+    """
+    bounds = _bounds_by_group(measure(docs.select("lang", "source", "text")), signals, spreads, min_group_docs)
+    judged, verdict = _with_verdict(docs, _counts(), bounds, signals)
+    return judged.where(f"{verdict}.kept").drop(verdict)
+
+
+def _bounds_by_group(measured: DataFrame, signals: Sequence[Signal], spreads: float, min_group_docs: int) -> DataFrame:
+    with Scratch(measured.sparkSession) as scratch:
         bounds = thresholds(scratch.keep(sketch_signals(measured, signals)), signals, spreads, min_group_docs)
         by_signal = F.expr("map_from_entries(collect_list(struct(signal, struct(low, high)))) AS bounds")
-        bounds = materialize(bounds.groupBy(group).agg(by_signal))
+        return materialize(bounds.groupBy(F.struct("lang", "source").alias("group")).agg(by_signal))
+
+
+def _with_verdict(
+    rows: DataFrame, counted: Column, bounds_by_group: DataFrame, signals: Sequence[Signal]
+) -> tuple[DataFrame, str]:
+    """The rows with one more column, and its name: a struct of `base_failed`, `outliers` and `kept`."""
+    group, bounds, counts, verdict = (unused_name(rows, name) for name in ("group", "bounds", "counts", "verdict"))
 
     def if_outside(signal: Signal) -> str:
-        name = literal(signal.name)
-        return f"if({signal.ratio} NOT BETWEEN bounds[{name}].low AND bounds[{name}].high, {name}, NULL)"
-
-    return (
-        lookup(measured.select("*", group), bounds, ["group"])
-        .selectExpr(
-            *measured.columns,
-            f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words AS base_failed",
-            f"array_compact(array({', '.join(map(if_outside, signals))})) AS outliers",
-        )
-        .selectExpr("*", "NOT base_failed AND size(outliers) = 0 AS kept")
+        own = f"{bounds}[{literal(signal.name)}]"
+        return f"if({signal.ratio(counts)} NOT BETWEEN {own}.low AND {own}.high, {literal(signal.name)}, NULL)"
+
+    too_repetitive = f"100 * {counts}.n_repeat_words > {MAX_REPEAT_PERCENT} * {counts}.n_words"
+    findings = {
+        "failed": f"{counts}.n_words < {MIN_WORDS} OR {too_repetitive}",
+        "beyond": f"array_compact(array({', '.join(map(if_outside, signals))}))",
+    }
+    summary = "named_struct('base_failed', failed, 'outliers', beyond, 'kept', NOT failed AND size(beyond) = 0)"
+    judged = (
+        rows.withColumn(group, F.struct("lang", "source"))
+        .join(bounds_by_group.toDF(group, bounds), group, "left")
+        .withColumn(counts, F.explode(F.array(counted)))
+        .withColumn(verdict, F.expr(let(findings, summary)))
     )
+    return judged.drop(group, bounds, counts), verdict
+
+
+def _counts() -> Column:
+    counts = {
+        "n_words": "size(words)",
+        "word_chars": "length(array_join(words, ''))",
+        "n_symbols": _count_of("[#*$%&|<>]", "marks"),
+        "n_capitals": _count_of(r"\p{Lu}", "marks"),
+        "n_non_letters": _count_of(r"[^\p{L}\p{M}]", "marks"),
+        "n_lines": "size(lines)",
+        "n_dup_lines": "size(lines) - size(array_distinct(lines))",
+        "n_repeat_words": _repeated_words("words"),
+    }
+    parts = {
+        "words": f"array_remove(split({TEXT}, r'[{_SPACE}]+'), '')",
+        "lines": rf"filter(split({TEXT}, '\n'), line -> line RLIKE r'[^{_SPACE}]')",
+        # Small ASCII letters and white space are most of a text and belong to no counted class.
+        "marks": f"regexp_replace({TEXT}, r'[a-z{_SPACE}]+', '')",
+    }
+    fields = ", ".join(f"'{name}', bigint({count})" for name, count in counts.items())
+    return F.expr(let(parts, f"named_struct({fields})"))
 
 
 def _count_of(characters: str, text: str) -> str:

@@ -80,6 +80,7 @@ def test_the_base_rules_at_their_limits_beside_a_flood_of_copies(spark):
     assert rows_of(judge_quality(docs).where("base_failed"), "doc_id", "n_words") == [(1, 49), (3, 99), (4, 0)]
     kept = drop_low_quality(docs, spreads=6)
     assert kept.columns == docs.columns and ids_of(kept) == [1, 2, *[5] * 200, None]
+    assert "Exchange hashpartitioning" not in physical_plan(kept) and physical_plan(kept).count("xxhash64") == 1
 
 
 @pytest.mark.parametrize("texts", [[], [None, ""]], ids=["no documents", "no words"])

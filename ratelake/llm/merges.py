@@ -66,10 +66,11 @@ class MergeTable:
 
     def _last_tokens(self, word: str) -> list[int]:
         """The last token of each non-empty prefix. The automaton lists the tokens that are suffixes of a prefix."""
-        found, lengths, is_compatible = [], self._lengths, self._is_compatible
+        found, n_found, lengths, is_compatible = [], 0, self._lengths, self._is_compatible
         for end, token in self._automaton.iter(word):
-            if end == len(found) and (lengths[token] > end or is_compatible(found[end - lengths[token]], token)):
+            if end == n_found and (lengths[token] > end or is_compatible(found[end - lengths[token]], token)):
                 found.append(token)
+                n_found += 1
         return found
 
     def _stay_apart(self, left: int, right: int) -> bool:

@@ -1,7 +1,7 @@
 """Tokenizer files, and cutting texts into *pieces* that a tokenizer treats independently.
 
-A piece is a run of white space and what follows it up to the next white space. Most pieces of a corpus recur, so
-what is computed for one is remembered.
+A piece ends where white space begins, or where a punctuation mark follows an ASCII letter. Most pieces of a corpus
+recur, so what is computed for one is remembered.
 """
 
 import json
@@ -9,6 +9,7 @@ import os
 import re
 from collections.abc import Callable
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,11 @@ from ratelake.llm import ragged
 # The white space of Unicode beyond ASCII, present and former.
 _WIDE_SPACES = (0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 
-# Pieces whose seams put each class of character before each kind of white space.
-_PROBE = ("Word", " 12", " it's", "\tend.", "\n\nNext", "  3", "\n?!", " x", "\r\n")
+_MARKS = ".,;:!?"
+_SEAM = re.compile(rf"\s|[A-Za-z][{_MARKS}]")
+
+# Pieces whose seams put each class of character before each kind of white space, and a letter before each mark.
+_PROBE = ("Word", " 12", " it's", "\tend.", "\n\nNext", "  3", "\n?!", " x", *(f"{mark}y" for mark in _MARKS), "\r\n")
 
 CACHE_BYTES = 32 << 20
 
@@ -36,11 +40,11 @@ def read_tokenizer(path: str) -> str:
     spec = json.loads(Path(path).read_text(encoding="utf-8")) | {"truncation": None, "padding": None}
     for token in spec["added_tokens"]:
         depends_on_context = any(token[option] for option in ("single_word", "lstrip", "rstrip", "normalized"))
-        if depends_on_context or re.search(r"\s", token["content"]):
+        if depends_on_context or _SEAM.search(token["content"]):
             raise ValueError(f"{path}: the added token {token['content']!r} depends on the text around it")
     splitter = WordSplitter(spec)
     if splitter.words("".join(_PROBE)) != [word for piece in _PROBE for word in splitter.words(piece)]:
-        raise ValueError(f"{path}: its words don't end where white space begins")
+        raise ValueError(f"{path}: its words don't end where white space or punctuation begins")
     return json.dumps(spec)
 
 
@@ -106,7 +110,7 @@ class PieceCache:
 
 
 def cut_pieces(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
-    """The pieces of the texts, and each text's bounds among them. Cuts are made before ASCII white space only."""
+    """The pieces of the texts, and each text's bounds among them. Cuts are made before ASCII characters only."""
     content, bounds = ragged.from_strings(texts)
     is_blank = content <= ord(" ")
     cuts = np.flatnonzero(is_blank[1:] & ~is_blank[:-1]) + 1
@@ -118,6 +122,9 @@ def cut_pieces(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
     spaces = [int.from_bytes(chr(space).encode()) for space in _WIDE_SPACES]
     is_cut[after_wide[np.isin(ending, spaces) | np.isin(ending & 0xFFFF, spaces)]] = False
 
+    marks = np.flatnonzero(np.isin(content[1:], list(_MARKS.encode()), kind="sort")) + 1
+    is_cut[marks] = np.isin(content[marks - 1], list(ascii_letters.encode()))
+
     is_cut[bounds] = True
     piece_bounds = np.flatnonzero(is_cut)
     return ragged.to_binaries(content, piece_bounds), np.searchsorted(piece_bounds, bounds)

@@ -72,8 +72,8 @@ class PrefixCounter:
             inside = [1] * len(word.encode()) if is_special else self._merges.prefix_counts(word)[1:]
             counts += [total + count for count in inside]
             # A prefix that ends early in a word, or inside a special string, may divide into words differently
-            # from the previous word on.
-            if start or is_special or word[0] == "'":
+            # from the previous word on. It can't if the word begins with a letter.
+            if is_special or word[0] == "'" or (start and not content[start : start + 1].isalpha()):
                 ends = [end for end in range(start + 1, len(counts)) if is_cut[end]]
                 for end in ends if is_special else ends[:_LOOKAHEAD]:
                     if end < len(content):

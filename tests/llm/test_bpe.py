@@ -10,11 +10,11 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from ratelake.llm import bpe
 from ratelake.llm.merges import MergeTable
-from ratelake.llm.pieces import PieceCache, read_tokenizer
+from ratelake.llm.pieces import PieceCache, cut_pieces, read_tokenizer
 from tests.llm.support import ODD_TEXTS, by_id, corpus, with_clashing_columns
 from tests.support import frame, physical_plan
 
-FRAGMENTS = st.sampled_from([*" \n\u00a0\u2009'sé\u0301", "  ", "ll", "the", "<|endoftext|>"])
+FRAGMENTS = st.sampled_from([*" \n\u00a0\u2009'sé\u0301.;?", "  ", "ll", "the", "<|endoftext|>"])
 
 
 @pytest.fixture(scope="module", params=["byte_tokenizer", "word_tokenizer"])
@@ -68,6 +68,20 @@ def test_a_full_cache_forgets_pieces_but_not_results():
     assert (asked.count("often"), asked.count(" x")) == (1, 2)
 
 
+def test_a_word_is_the_same_piece_whatever_mark_follows_it():
+    pieces, bounds = cut_pieces(pa.array(["so, so. so?! 3.5 a.b", ".", ""]))
+    assert pieces.to_pylist() == [b"so", b",", b" so", b".", b" so", b"?!", b" 3.5", b" a", b".b", b"."]
+    assert bounds.tolist() == [0, 9, 10, 10]
+
+
+def test_an_added_token_that_would_be_cut_in_two_is_refused(byte_tokenizer, tmp_path):
+    spec = json.loads(read_tokenizer(byte_tokenizer))
+    spec["added_tokens"][0]["content"] = "<role:user>"
+    (tmp_path / "roles.json").write_text(json.dumps(spec))
+    with pytest.raises(ValueError, match="added token"):
+        read_tokenizer(f"{tmp_path}/roles.json")
+
+
 def test_a_tokenizer_that_cannot_work_piece_by_piece_is_refused(byte_tokenizer, tmp_path):
     spec = json.loads(read_tokenizer(byte_tokenizer))
     spec["pre_tokenizer"]["add_prefix_space"] = True

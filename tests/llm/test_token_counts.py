@@ -8,7 +8,7 @@ from ratelake.llm.pieces import read_tokenizer
 from ratelake.llm.token_counts import PrefixCounter, count_tokens, prefix_counts, truncate
 from tests.llm.support import ODD_TEXTS, by_id, corpus, with_clashing_columns
 
-FRAGMENTS = st.sampled_from([*" \n\u00a0's.é7", "\n\n", "ll", "re", "thing", "<|endoftext|>"])
+FRAGMENTS = st.sampled_from([*" \n\u00a0's.,!é7", "\n\n", "ll", "re", "thing", "<|endoftext|>"])
 
 
 @pytest.fixture(scope="module")

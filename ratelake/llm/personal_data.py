@@ -58,6 +58,11 @@ _DIGIT_GROUPS = r"[+(]{0,2}[0-9](?:[ ()./-]{0,2}+[0-9]){1,31}+(?![.%+-]?[\p{L}0-
 _CANDIDATE = rf"(?<!{_IN_TOKEN})(?:{_DIGIT_GROUPS}|(?=[\p{{L}}.%+-]*+{_ANY_CLUE}){_IN_TOKEN}*[\p{{L}}0-9])"
 _MIN_CANDIDATE_CHARS = 6
 
+# What credentials are commonly called, and a quoted value too long and mixed to be a word or a placeholder.
+_CREDENTIAL_NAME = "password|passwd|secret|token|(?:api|access)[ _-]?key"
+_CREDENTIAL_VALUE = "(?=[a-z._+-]*+[0-9])(?=[0-9._+-]*+[a-z])[a-z0-9._+-]{16,}+"
+_ASSIGNMENT = f"""(?i)(?:{_CREDENTIAL_NAME})["']? *+[:=] *+["']({_CREDENTIAL_VALUE})["']"""
+
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
 
 
@@ -86,6 +91,18 @@ def redact(docs: DataFrame, seeds: DataFrame | None = None, bootstrap: Bootstrap
     return found.withColumn("text", F.expr(let({"marked": all_spans}, spans.replaced("text", "marked")))).drop(name)
 
 
+def credential_seeds(docs: DataFrame) -> DataFrame:
+    """Seeds of the kind `secret`: each `value` that a text assigns to a credential, as in `api_key = "..."`.
+
+    A credential has no form of its own to detect. As a seed, it is also found where it stands without its name, and
+    its wording leads to others. A value needs 16 characters, among them a letter and a digit. Null and empty texts
+    give no seed, and a repeated assignment gives a repeated one.
+    """
+    values = F.regexp_extract_all("text", F.lit(_ASSIGNMENT), 1)
+    quoting = docs.where(F.col("text").contains('"') | F.col("text").contains("'"))
+    return quoting.select(F.lit("secret").alias("kind"), F.explode(values).alias("value"))
+
+
 def _base_spans() -> str:
     def detected(detector: Detector) -> str:
         valid = f"filter({spans.matches(TEXT, detector.pattern)}, hit -> {let({'value': 'hit.value'}, detector.check)})"

@@ -42,15 +42,18 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the detectors' finds by kind, their digest, and all `spans` as `kind:start:end`."""
-    kinds = [detector.kind for detector in personal_data.DETECTORS]
+    """Per document, the detectors' finds by kind, their digest, and all `spans` as `kind:start:end`.
+
+    The credentials that the texts assign are seeds too. Their spans come last, as the kind `secret`.
+    """
+    docs, kinds = _documents(spark, data_dir), [detector.kind for detector in personal_data.DETECTORS]
 
     def listed(spans: str) -> str:
-        place = f"array_position(array({', '.join(map(literal, kinds))}), span.kind)"
+        place = f"array_position(array({', '.join(map(literal, kinds))}, 'secret'), span.kind)"
         entry = f"struct({place}, span.start, concat_ws(':', span.kind, span.start, span.end) AS label)"
         return f"array_join(sort_array(transform({spans}, span -> {entry})).label, ',')"
 
-    return personal_data.find_personal_data(_documents(spark, data_dir)).selectExpr(
+    return personal_data.find_personal_data(docs, personal_data.credential_seeds(docs)).selectExpr(
         "doc_id",
         *(f"bigint(size(filter(base_spans, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in kinds),
         f"sha2({listed('base_spans')}, 256) AS base_sha256",

@@ -1,4 +1,4 @@
-"""Every address and number here is made up."""
+"""Every address, number and credential here is made up."""
 
 import random
 import re
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ratelake.llm import spans
 from ratelake.llm.bootstrapping import Bootstrap
-from ratelake.llm.personal_data import find_personal_data, redact
+from ratelake.llm.personal_data import credential_seeds, find_personal_data, redact
 from tests.llm import plain
 from tests.llm.support import ODD_TEXTS, by_id, corpus, with_clashing_columns
 from tests.support import frame, physical_plan, rows_of
@@ -76,6 +76,27 @@ def test_given_seeds_teach_a_new_kind(spark):
     assert learned_values(spark, texts, seeds=seeds) == {("badge", f"QX{n:05}") for n in range(10)}
 
 
+def test_only_long_mixed_values_assigned_to_a_credential_are_seeds(spark):
+    first, second = "madeup0000000001", "MADE-UP_000000002"
+    texts = [
+        *ODD_TEXTS,
+        *[f'api_key = "{first}"'] * 2,
+        f"{{'Password': '{second}'}}",
+        f'token = "{first[:-1]}" token = "YOUR_TOKEN_GOES_HERE" token = "{"1" * 20}" commit = "{first}"',
+        'token = "' + "a" * 200_000,
+    ]
+    seeds = credential_seeds(with_clashing_columns(corpus(spark, texts)))
+    assert rows_of(seeds) == [("secret", second), ("secret", first), ("secret", first)]
+    assert credential_seeds(corpus(spark, [])).collect() == []
+
+
+def test_assigned_credentials_lead_to_their_repeats_and_to_unquoted_ones(spark):
+    assigned = [f"madeup{n:010}" for n in range(6)]
+    texts = [*(f'token = "{value}"' for value in assigned), f"Try {assigned[0]}.", "My token: xy12345", "Gate xy54321"]
+    found = learned_values(spark, texts, seeds=credential_seeds(corpus(spark, texts)))
+    assert found == {("secret", value) for value in (*assigned, "xy12345")}
+
+
 def test_redaction_keeps_every_row_and_column_whatever_the_ids(spark):
     texts = [*CALLS, *["😀 call us on 555-0100, or a@b.test"] * 2, "nothing here", None]
     docs = with_clashing_columns(corpus(spark, texts, [*range(len(CALLS)), None, None, None, 0]))

@@ -1,5 +1,6 @@
 """The reports on the supplied tables, against plain Python, the tokenizers library or SQL."""
 
+import re
 import zlib
 from collections import Counter
 from itertools import accumulate
@@ -37,7 +38,8 @@ def test_personal_data_spans(spark, small_data, documents):
         base = plain.personal_spans(text)
         labels, kinds = [f"{kind}:{start}:{end}" for kind, start, end in base], Counter(kind for kind, _, _ in base)
         assert row[:6] == (doc_id, *(kinds[kind] for kind in plain.PATTERNS), plain.digest(labels, ","))
-        assert [label for label in row[6].split(",") if label in labels] == labels
+        secrets = [f"secret:{token.start()}:{token.end()}" for token in re.finditer("[0-9a-fA-F]{40}", text)]
+        assert row[6] == ",".join(labels + secrets)
 
 
 def test_mixture_shards(spark, small_data, documents):

@@ -32,9 +32,9 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by the name of its kind. Every row stays; a changed text gets a new `n_chars`."""
+    """Replace personal data and credentials by their kind. Every row stays; a changed text gets a new `n_chars`."""
     original = unused_name(docs, "original")
-    redacted = personal_data.redact(docs.withColumn(original, F.xxhash64("text")))
+    redacted = personal_data.redact(docs.withColumn(original, F.xxhash64("text")), personal_data.credential_seeds(docs))
     n_chars = F.expr(f"if(xxhash64(text) = {original}, n_chars, length(text))")
     return redacted.withColumn("n_chars", n_chars).drop(original)
 

@@ -1,4 +1,4 @@
-"""The documents, the benchmark and the address in them are made up."""
+"""The documents, the benchmark, and the address and the credential in them are made up."""
 
 import random
 
@@ -21,7 +21,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, word_token
     original, passage, letter = prose(dice, 20_000), prose(dice, 30), prose(dice, 200)
     texts = [
         *(prose(dice, 100) for _ in range(10)),
-        f"{letter} someone@mail.test",
+        f"{letter} someone@mail.test token = 'madeup0000000001'",
         original,
         f"{prose(dice, 100)} {passage}",
         f"{original} again",
@@ -40,7 +40,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, word_token
         assert kept.dtypes == docs.dtypes and ids_of(kept) == list(survivors)
         docs = kept
 
-    redacted = f"{letter} [EMAIL]"
+    redacted = f"{letter} [EMAIL] token = '[SECRET]'"
     assert rows_of(docs.where("doc_id = 10"), "text", "n_chars") == [(redacted, len(redacted))]
     encoded = encode(spark, docs.where("doc_id = 10"), str(tmp_path)).collect()
     assert [row.ids for row in encoded] == [Tokenizer.from_file(word_tokenizer).encode(redacted).ids]

@@ -12,7 +12,8 @@ from ratelake.session import shuffle_partitions
 # A key is hot if it is drawn this often; with 32 draws per task that is an eighth of a task's fair share.
 _HOT_DRAWS = 4
 _DRAWS_PER_TASK = 32
-_MAX_DRAWS = 16_384
+# Cuts become part of the plan, so beyond this many draws there are just enough to find a key with a whole share.
+_AMPLE_DRAWS = 16_384
 
 
 def lookup(rows: DataFrame, details: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -88,8 +89,9 @@ class Timeline:
 
 
 def _draw(rows: DataFrame, values: Sequence[str]) -> list[list[int]]:
-    """A uniform draw of distinct tuples, bounded in one pass: each of a fixed number of slots keeps its lowest hash."""
-    slots = min(_DRAWS_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_DRAWS)
+    """A uniform draw of distinct tuples, bounded in one pass: each of a few slots per task keeps its lowest hash."""
+    tasks = shuffle_partitions(rows.sparkSession)
+    slots = max(min(_DRAWS_PER_TASK * tasks, _AMPLE_DRAWS), _HOT_DRAWS * tasks)
     lot = f"xxhash64({', '.join(values)})"
     winner = F.expr("array({})".format(", ".join(f"min_by({value}, {lot})" for value in values)))
     return [row[1] for row in rows.groupBy(F.expr(f"pmod({lot}, {slots})")).agg(winner).collect()]

@@ -42,6 +42,15 @@ def test_timeline_spreads_a_hot_key_over_tasks(spark, events):
         assert max(rows_of(loads, "rows"))[0] < events.count() * 0.4
 
 
+@pytest.mark.parametrize(("tasks", "is_cut"), [(4096, False), (25_000, True)])
+def test_timeline_cuts_a_rare_key_once_it_outgrows_a_task(spark, monkeypatch, tasks, is_cut):
+    monkeypatch.setattr("ratelake.operators.skew.shuffle_partitions", lambda _: tasks)
+    rows = spark.range(200_000, numPartitions=4).selectExpr("id", "if(id % 10000 = 0, -1, id) AS key")
+    numbered = Timeline(rows, ["key"], ["id"]).with_row_number(rows.where("key = -1"), "place")
+    assert ("_block" in final_plan(numbered)) == is_cut
+    assert sorted(rows_of(numbered, "id", "place")) == [(10_000 * n, n + 1) for n in range(20)]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join_across_nulls_and_key_types(spark, how):
     rows = frame(spark, "key bigint, id int", [(1, 1), (1, 2), (None, 3), (2**40, 4)])

@@ -1,5 +1,6 @@
 """What loads and reports shuffle and write, and how they size their tasks. All rates here are made up."""
 
+import gzip
 import re
 from decimal import Decimal
 
@@ -8,11 +9,14 @@ from pyspark.sql import DataFrame
 
 from ratelake.etl.jobs import load_new_dates
 from ratelake.operators import dealing
+from ratelake.operators.day_sets import common_days
+from ratelake.operators.ytd import ytd_metrics
 from ratelake.schemas import KEY, SERIES
+from ratelake.sources.csv_folders import write_csv
 from ratelake.warehouse import dealer, facts
 from ratelake.warehouse.star import Warehouse
 from ratelake.warehouse.table import Table
-from tests.support import assert_ytd_is_current, day, frame, moment, physical_plan, rows_of, settings
+from tests.support import assert_ytd_is_current, daily, day, frame, moment, physical_plan, rows_of, settings
 
 KEYS = [(source, day(n), "EUR", code) for source in range(1, 7) for n in (-90, 0, 2, 40) for code in ("NOK", "SEK")]
 HISTORY = [(n, *key, Decimal(10 + n % 3)) for n, key in enumerate(KEYS, 1)]
@@ -82,3 +86,27 @@ def test_importing_history_again_adds_only_what_is_missing(spark, warehouse):
     warehouse.import_history(frame(spark, "daily_rates", [*HISTORY, (99, 1, day(41), "EUR", "NOK", Decimal(9))]))
     assert warehouse.daily.read().count() == len(KEYS) + 1
     assert_ytd_is_current(warehouse)
+
+
+def test_csv_is_compressed_and_keeps_its_header(spark, tmp_path):
+    write_csv(spark.range(2).coalesce(1), str(tmp_path))
+    assert [gzip.decompress(path.read_bytes()) for path in tmp_path.glob("part-*")] == [b"id\n0\n1\n"]
+
+
+def test_common_days_equals_a_join_of_distinct_rows(spark):
+    left, right = (
+        frame(spark, "source_id bigint, rate_date date", [(1, None), *((n % 2, day(n)) for n in days)] * 2)
+        for days in (range(-70, 70), range(-91, 90, 3))
+    )
+    joined = left.distinct().join(right.distinct(), ["source_id", "rate_date"])
+    assert rows_of(common_days(left, right, ["source_id"])) == rows_of(joined)
+
+
+@pytest.mark.parametrize(("broadcast_rows", "moves"), [(10, 1), (0, 2)])
+def test_replacing_dates_moves_no_row_twice(spark, warehouse, moved, monkeypatch, broadcast_rows, moves):
+    monkeypatch.setattr(dealer, "BROADCAST_ROWS", broadcast_rows)
+    warehouse.seed_currencies()
+    facts.replace_ytd_dates(warehouse, ytd_metrics(daily(spark, [(day(0), "EUR/PLN", 4)])))
+    assert carrying("ytd_avg_rate", moved) == moves
+    kept = [key for key in KEYS if key[:2] != (1, day(0))]
+    assert rows_of(warehouse.ytd.read(), *KEY) == sorted([*kept, (1, day(0), "EUR", "PLN")])

@@ -7,7 +7,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import DataFrame
 
-from ratelake.etl.jobs import load_new_dates
+from ratelake.etl.jobs import load_new_dates, run_etl
+from ratelake.etl.load import LoadStopped
 from ratelake.operators import dealing
 from ratelake.operators.day_sets import common_days
 from ratelake.operators.ytd import ytd_metrics
@@ -16,7 +17,7 @@ from ratelake.sources.csv_folders import write_csv
 from ratelake.warehouse import dealer, facts
 from ratelake.warehouse.star import Warehouse
 from ratelake.warehouse.table import Table
-from tests.support import assert_ytd_is_current, daily, day, frame, moment, physical_plan, rows_of, settings
+from tests.support import assert_ytd_is_current, daily, day, frame, moment, payload, physical_plan, rows_of, settings
 
 KEYS = [(source, day(n), "EUR", code) for source in range(1, 7) for n in (-90, 0, 2, 40) for code in ("NOK", "SEK")]
 HISTORY = [(n, *key, Decimal(10 + n % 3)) for n, key in enumerate(KEYS, 1)]
@@ -110,3 +111,19 @@ def test_replacing_dates_moves_no_row_twice(spark, warehouse, moved, monkeypatch
     assert carrying("ytd_avg_rate", moved) == moves
     kept = [key for key in KEYS if key[:2] != (1, day(0))]
     assert rows_of(warehouse.ytd.read(), *KEY) == sorted([*kept, (1, day(0), "EUR", "PLN")])
+
+
+def test_a_resumed_job_merges_again_only_if_its_rates_were_changed(spark, warehouse):
+    warehouse.seed_currencies()
+    payloads = frame(spark, "feed_payloads", [payload(1, {day(0): {"NOK": 13}})])
+    for changed_meanwhile in (False, True):
+        if changed_meanwhile:
+            facts.upsert_daily(warehouse, daily(spark, [(day(0), "EUR/NOK", 7)]))
+        with pytest.raises(LoadStopped):
+            run_etl(payloads, warehouse, should_stop=lambda: True, resume=True)
+        assert warehouse.daily.read().where("exchange_rate = 13").count() == 1
+
+    files = set(warehouse.daily.read().inputFiles())
+    run_etl(payloads, warehouse, resume=True)
+    assert set(warehouse.daily.read().inputFiles()) == files
+    assert_ytd_is_current(warehouse)

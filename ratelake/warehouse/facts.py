@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratelake.operators import constraints
+from ratelake.operators.day_sets import common_days
+from ratelake.operators.dealing import TASK
 from ratelake.operators.ytd import DEALT_SERIES, with_year, ytd_metrics, ytd_metrics_since
 from ratelake.schemas import KEY, SERIES, SOURCE_DAY
 from ratelake.warehouse.star import Warehouse, new_load_id
@@ -42,46 +44,52 @@ def upsert_daily(warehouse: Warehouse, rates: DataFrame, keep_newer_payloads: bo
     """Merge valid rates with unique keys into the daily fact. `rates` is read several times, so store it first.
 
     An incoming rate replaces the stored one, which keeps its id and `created_at`. Only partitions that hold a
-    replaced rate are rewritten; new keys elsewhere are appended. The stored side of every join can stay where it is,
-    so Spark broadcasts a batch that it measures to be small.
+    replaced rate are rewritten; new keys elsewhere are appended. The rates and the rows of those partitions
+    move once, to the tasks that merge and write them.
 
     With `keep_newer_payloads`, rates carry a `payload_id`, which is stored, and never replace those of a higher one.
     That is only meaningful while all payload ids come from one sequence.
     """
     table, load_id = warehouse.daily, new_load_id()
     payload = "payload_id" if keep_newer_payloads else "bigint(NULL) AS payload_id"
-    incoming = warehouse.stamped(rates.selectExpr(*KEY, "exchange_rate", payload), load_id)
+    incoming = rates.selectExpr(*KEY, "exchange_rate", payload)
     table.recover()
     arriving = table.rows_by_partition(rates)
     nearby, total = table.partitions().intersection(arriving), arriving.total()
     if not nearby:
-        table.overwrite_partitions((), incoming)
+        table.overwrite_partitions((), warehouse.stamped(table.dealer(arriving).deal(incoming), load_id), gather=False)
         return Upsert(load_id, total, 0)
 
+    stored_payload = "payload_id" if keep_newer_payloads else "bigint(NULL)"
+    stored_keys = table.read(nearby).selectExpr(*KEY, f"{stored_payload} AS stored_payload_id")
+    matched = common_days(stored_keys, incoming.drop("exchange_rate"), SERIES)
+    touched = table.rows_by_partition(matched.where("(payload_id < stored_payload_id) IS NOT TRUE"))
+    stored = table.read(touched)
+    deal = table.dealer(arriving + table.rows_by_partition(stored)).deal
     with Scratch(warehouse.spark) as scratch:
-        stored_keys = table.read(nearby).selectExpr(*KEY, "payload_id AS stored_payload_id")
-        matched = scratch.keep(stored_keys.join(incoming, list(KEY)))
-        updates = matched.where("(payload_id < stored_payload_id) IS NOT TRUE")
-        touched = table.rows_by_partition(updates)
-        n_matched = matched.count() if keep_newer_payloads else touched.total()
-
-        changing = ("exchange_rate", "payload_id", "updated_at", "updated_by")
+        incoming, n_matched = deal(incoming), touched.total()
+        if keep_newer_payloads:
+            outdated = scratch.keep(matched.where("payload_id < stored_payload_id").select(*KEY))
+            # Spark would push an anti join below the dealing, and so move the rates twice.
+            marks = deal(outdated).selectExpr("*", "true AS is_outdated").hint("merge")
+            incoming = incoming.join(marks, [*KEY, TASK], "left").where("is_outdated IS NULL")
+            n_matched += outdated.count()
+
+        lasting, changing = ("created_at", "created_by"), ("exchange_rate", "payload_id", "updated_at", "updated_by")
         merged = (
-            table.read(touched)
+            deal(stored)
+            .selectExpr("*", "true AS is_stored")
             .alias("old")
-            .join(updates.alias("new"), list(KEY), "left")
+            .join(warehouse.stamped(incoming, load_id).alias("new"), [*KEY, TASK], "full")
             # An id that can't be null tells the table that it needn't look for its highest one.
             .selectExpr(
-                "coalesce(id, 0) AS id",
+                "if(is_stored, coalesce(id, 0), NULL) AS id" if n_matched < total else "coalesce(id, 0) AS id",
                 *KEY,
-                "old.created_at",
-                "old.created_by",
+                *(f"if(is_stored, old.{name}, new.{name}) AS {name}" for name in lasting),
                 *(f"coalesce(new.{name}, old.{name}) AS {name}" for name in changing),
             )
         )
-        if n_matched < total:
-            merged = merged.unionByName(incoming.join(matched, list(KEY), "left_anti"), allowMissingColumns=True)
-        table.overwrite_partitions(touched, merged)
+        table.overwrite_partitions(touched, merged, gather=False)
     return Upsert(load_id, total - n_matched, touched.total())
 
 

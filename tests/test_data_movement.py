@@ -127,3 +127,11 @@ def test_a_resumed_job_merges_again_only_if_its_rates_were_changed(spark, wareho
     run_etl(payloads, warehouse, resume=True)
     assert set(warehouse.daily.read().inputFiles()) == files
     assert_ytd_is_current(warehouse)
+
+
+def test_a_merge_moves_stored_and_incoming_rates_once_each(spark, warehouse, moved):
+    rates = daily(spark, [(day(0), "EUR/NOK", 7), (day(1), "EUR/NOK", 8), (day(400), "EUR/NOK", 9)])
+    upsert = facts.upsert_daily(warehouse, rates)
+    assert len(moved) == 2 and (upsert.rows_inserted, upsert.rows_updated) == (2, 1)
+    counts = warehouse.daily.read().selectExpr("count(*)", "count(DISTINCT id)", "count_if(exchange_rate < 10)")
+    assert rows_of(counts) == [(len(KEYS) + 2, len(KEYS) + 2, 3)]

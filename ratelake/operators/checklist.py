@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from ratelake.config import CURRENCIES
 from ratelake.operators import constraints, coverage
 from ratelake.operators.currencies import dimension_codes
+from ratelake.operators.dealing import TASK, deal, tasks_for
 from ratelake.operators.runs import latest_statuses
 from ratelake.operators.triangles import triangulation
-from ratelake.operators.ytd import ytd_metrics
-from ratelake.schemas import KEY, SERIES, YTD_COLUMNS
+from ratelake.operators.ytd import DEALT_SERIES, ytd_metrics
+from ratelake.schemas import KEY, PAIR, SERIES, YTD_COLUMNS
 from ratelake.workspace import materialize
 
 # The findings that each check tolerates.
@@ -72,8 +73,11 @@ def ytd_audit(daily: DataFrame, ytd: DataFrame) -> DataFrame:
     of them as `rebuild_from`. The `reported_` columns are what reports show now, right or not.
     """
     figures = f"struct({', '.join(YTD_COLUMNS)})"
-    expected = ytd_metrics(daily).selectExpr(*KEY, f"{figures} AS expected")
-    matched = expected.join(ytd.selectExpr(*KEY, f"{figures} AS stored"), list(KEY), "full")
+    # Both facts move once, by series. The expected rows are derived where they are compared.
+    tasks = tasks_for(daily.sparkSession, daily.count() + ytd.count())
+    daily, ytd = (deal(fact, ["bigint(source_id)", *PAIR], tasks) for fact in (daily, ytd))
+    expected = ytd_metrics(daily, DEALT_SERIES).selectExpr(*KEY, TASK, f"{figures} AS expected")
+    matched = expected.join(ytd.selectExpr(*KEY, TASK, f"{figures} AS stored"), [*KEY, TASK], "full")
     stored_date = "if(stored IS NOT NULL, rate_date, NULL)"
     measures = {
         "daily_rows": "count(expected)",

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from ratelake.etl.jobs import load_new_dates, run_etl
 from ratelake.etl.load import LoadStopped
 from ratelake.operators import dealing
+from ratelake.operators.checklist import ytd_audit
 from ratelake.operators.day_sets import common_days
 from ratelake.operators.ytd import ytd_metrics
 from ratelake.schemas import KEY, SERIES
@@ -135,3 +136,9 @@ def test_a_merge_moves_stored_and_incoming_rates_once_each(spark, warehouse, mov
     assert len(moved) == 2 and (upsert.rows_inserted, upsert.rows_updated) == (2, 1)
     counts = warehouse.daily.read().selectExpr("count(*)", "count(DISTINCT id)", "count_if(exchange_rate < 10)")
     assert rows_of(counts) == [(len(KEYS) + 2, len(KEYS) + 2, 3)]
+
+
+def test_the_audit_does_not_move_the_expected_figures(warehouse):
+    audit = ytd_audit(warehouse.daily.read(), warehouse.ytd.read())
+    assert carrying("expected", shuffles(audit)) == 0
+    assert rows_of(audit, "daily_rows", "ytd_rows", "rebuild_from") == [(4, 4, None)] * 12

@@ -3,7 +3,7 @@
 import uuid
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratelake.etl.load import append_staged, upsert_staged
@@ -11,8 +11,9 @@ from ratelake.operators import batches, constraints
 from ratelake.operators.checklist import ytd_audit
 from ratelake.operators.coverage import row_counts
 from ratelake.operators.currencies import dimension_codes, with_clean_codes
+from ratelake.operators.dealing import TASK, deal, tasks_for
 from ratelake.operators.skew import lookup
-from ratelake.operators.ytd import ytd_metrics
+from ratelake.operators.ytd import DEALT_SERIES, ytd_metrics_since
 from ratelake.plans.defaults import AS_OF
 from ratelake.plans.starting_points import open_warehouse, pending_rates, seeded_warehouse, warehouse_with_history
 from ratelake.schemas import DAILY_COLUMNS, KEY, SERIES, YTD_COLUMNS
@@ -159,6 +160,11 @@ def _staged_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year-to-date rows of the staged keys, over the stored rates merged with the staged ones."""
     daily = read_table(spark, data_dir, "daily_rates").select(*KEY, "exchange_rate")
     incoming = materialize(pending_rates(spark, data_dir))
-    same_series = daily.join(incoming.select(*SERIES).distinct(), list(SERIES), "left_semi")
-    merged = same_series.join(incoming, list(KEY), "left_anti").unionByName(incoming)
-    return materialize(ytd_metrics(merged).join(incoming, list(KEY), "left_semi"))
+    both = daily.selectExpr("*", "false AS is_staged").unionByName(incoming.selectExpr("*", "true AS is_staged"))
+    # Dealt by series, the rates are merged, measured and picked without moving again.
+    merged = (
+        deal(both, SERIES, tasks_for(spark, both.count()))
+        .withColumn("is_replaced", F.max("is_staged").over(Window.partitionBy(*KEY, TASK)) & ~F.col("is_staged"))
+        .where("NOT is_replaced")
+    )
+    return materialize(ytd_metrics_since(merged, F.col("is_staged"), DEALT_SERIES).drop(TASK))

@@ -13,12 +13,25 @@ from ratelake.operators import dealing
 from ratelake.operators.checklist import ytd_audit
 from ratelake.operators.day_sets import common_days
 from ratelake.operators.ytd import ytd_metrics
+from ratelake.plans import maintenance
 from ratelake.schemas import KEY, SERIES
 from ratelake.sources.csv_folders import write_csv
 from ratelake.warehouse import dealer, facts
 from ratelake.warehouse.star import Warehouse
 from ratelake.warehouse.table import Table
-from tests.support import assert_ytd_is_current, daily, day, frame, moment, payload, physical_plan, rows_of, settings
+from ratelake.workspace import Scratch
+from tests.support import (
+    assert_ytd_is_current,
+    daily,
+    data_folder,
+    day,
+    frame,
+    moment,
+    payload,
+    physical_plan,
+    rows_of,
+    settings,
+)
 
 KEYS = [(source, day(n), "EUR", code) for source in range(1, 7) for n in (-90, 0, 2, 40) for code in ("NOK", "SEK")]
 HISTORY = [(n, *key, Decimal(10 + n % 3)) for n, key in enumerate(KEYS, 1)]
@@ -61,6 +74,29 @@ def moved(monkeypatch) -> list[str]:
     return seen
 
 
+@pytest.fixture
+def kept(monkeypatch) -> list[tuple[list[str], DataFrame]]:
+    """The shuffles and the copy of each intermediate result that is stored from here on."""
+    seen, keep = [], Scratch.keep
+
+    def record(scratch, rows, **options):
+        seen.append((shuffles(rows), copy := keep(scratch, rows, **options)))
+        return copy
+
+    monkeypatch.setattr(Scratch, "keep", record)
+    return seen
+
+
+@pytest.fixture
+def one_correction(tmp_path) -> str:
+    return data_folder(
+        tmp_path,
+        daily_rates=HISTORY,
+        staged_rates=[(1, 1, 1, day(2), "EUR", "NOK", 20.0)],
+        dim_currencies=[(code, code) for code in ("EUR", "NOK", "SEK")],
+    )
+
+
 def test_new_dates_move_their_rates_once_and_their_figures_not_at_all(spark, warehouse, moved):
     load_new_dates(frame(spark, "raw_quotes", QUOTES), warehouse)
     assert (carrying("exchange_rate", moved), carrying("ytd_min_rate", moved)) == (1, 0)
@@ -110,8 +146,8 @@ def test_replacing_dates_moves_no_row_twice(spark, warehouse, moved, monkeypatch
     warehouse.seed_currencies()
     facts.replace_ytd_dates(warehouse, ytd_metrics(daily(spark, [(day(0), "EUR/PLN", 4)])))
     assert carrying("ytd_avg_rate", moved) == moves
-    kept = [key for key in KEYS if key[:2] != (1, day(0))]
-    assert rows_of(warehouse.ytd.read(), *KEY) == sorted([*kept, (1, day(0), "EUR", "PLN")])
+    others = [key for key in KEYS if key[:2] != (1, day(0))]
+    assert rows_of(warehouse.ytd.read(), *KEY) == sorted([*others, (1, day(0), "EUR", "PLN")])
 
 
 def test_a_resumed_job_merges_again_only_if_its_rates_were_changed(spark, warehouse):
@@ -142,3 +178,9 @@ def test_the_audit_does_not_move_the_expected_figures(warehouse):
     audit = ytd_audit(warehouse.daily.read(), warehouse.ytd.read())
     assert carrying("expected", shuffles(audit)) == 0
     assert rows_of(audit, "daily_rows", "ytd_rows", "rebuild_from") == [(4, 4, None)] * 12
+
+
+def test_the_figures_of_staged_rates_take_one_shuffle(spark, one_correction, kept):
+    inserted = maintenance.replace_ytd_dates(spark, one_correction).where("from_batch")
+    assert rows_of(inserted, "ytd_avg_rate", "ytd_days_count") == [(15, 2)]
+    assert [len(moves) for moves, copy in kept if "ytd_avg_rate" in copy.columns] == [1]

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratelake.etl.load import append_staged, upsert_staged
+from ratelake.functions.codes import CURRENCY_PAIR
 from ratelake.operators import batches, constraints
 from ratelake.operators.checklist import ytd_audit
 from ratelake.operators.coverage import row_counts
 from ratelake.operators.currencies import dimension_codes, with_clean_codes
-from ratelake.operators.dealing import TASK, deal, tasks_for
+from ratelake.operators.dealing import TASK, deal, join_facts, tasks_for
 from ratelake.operators.skew import lookup
 from ratelake.operators.ytd import DEALT_SERIES, ytd_metrics_since
 from ratelake.plans.defaults import AS_OF
@@ -136,19 +137,26 @@ def ytd_recompute_from(
     warehouse = warehouse_with_history(spark, data_dir, output_dir, run_time)
     changes = batches.rate_changes(pending_rates(spark, data_dir), warehouse.daily.read())
     corrections = materialize(changes.where("old_rate IS NOT NULL"))
-    starts = corrections.groupBy("source_id").agg(F.expr("min(rate_date) AS start_date"))
+    starts = materialize(
+        corrections.groupBy("source_id").agg(
+            F.expr("min(rate_date) AS start_date"), F.expr(f"collect_set({CURRENCY_PAIR}) AS corrected_pairs")
+        )
+    )
 
     def rows_from_start() -> DataFrame:
         return lookup(warehouse.ytd.read(), starts, ["source_id"], "inner").where("rate_date >= start_date")
 
+    # Only the rows of corrected pairs are replaced, so only those are kept and compared.
     figures = f"struct({', '.join(YTD_COLUMNS)})"
-    before = materialize(rows_from_start().selectExpr(*KEY, f"{figures} AS before"))
+    at_risk = rows_from_start().where(f"array_contains(corrected_pairs, {CURRENCY_PAIR})")
+    before = materialize(at_risk.selectExpr(*KEY, f"{figures} AS before"))
     facts.upsert_daily(warehouse, corrections)
-    facts.refresh_ytd(warehouse, corrections)
+    is_replaced = F.col("created_by").eqNullSafe(facts.refresh_ytd(warehouse, corrections))
+    shown = (*KEY, "start_date", *YTD_COLUMNS)
     return (
-        rows_from_start()
-        .join(before, list(KEY))
-        .selectExpr(*KEY, "start_date", *YTD_COLUMNS, f"{figures} IS DISTINCT FROM before AS changed")
+        join_facts(rows_from_start().where(is_replaced), before, KEY)
+        .selectExpr(*shown, f"{figures} IS DISTINCT FROM before AS changed")
+        .union(rows_from_start().where(~is_replaced).selectExpr(*shown, "false AS changed"))
     )
 
 

@@ -184,3 +184,9 @@ def test_the_figures_of_staged_rates_take_one_shuffle(spark, one_correction, kep
     inserted = maintenance.replace_ytd_dates(spark, one_correction).where("from_batch")
     assert rows_of(inserted, "ytd_avg_rate", "ytd_days_count") == [(15, 2)]
     assert [len(moves) for moves, copy in kept if "ytd_avg_rate" in copy.columns] == [1]
+
+
+def test_a_recomputation_copies_only_the_corrected_pairs_for_comparison(spark, one_correction, kept):
+    rebuilt = maintenance.ytd_recompute_from(spark, one_correction)
+    assert rows_of(rebuilt, "quote_currency", "changed") == [("NOK", True)] * 2 + [("SEK", False)] * 2
+    assert [copy.count() for _, copy in kept if "before" in copy.columns] == [2]

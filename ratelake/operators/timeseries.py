@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ratelake.functions.exact import percent_change, quotient, to_units
 from ratelake.functions.sql import bind
 from ratelake.operators import moments
+from ratelake.operators.dealing import tasks_for
 from ratelake.schemas import KEY, SERIES, SOURCE_DAY
 
 
@@ -85,10 +86,17 @@ def monthly_rates(rates: DataFrame) -> DataFrame:
 
 
 def frozen_runs(rates: DataFrame, min_days: int = 5) -> DataFrame:
-    """Stretches of at least `min_days` successive rows of a series with exactly the same rate."""
+    """Stretches of at least `min_days` successive rows of a series with exactly the same rate.
+
+    The rates are counted first, so that a task's share of them doesn't grow with the table.
+    """
     run_start = F.expr("if(exchange_rate <=> previous_rate, NULL, rate_date)")
     return (
-        rates.selectExpr(*KEY, "exchange_rate", f"{earlier('exchange_rate')} AS previous_rate")
+        rates.repartition(tasks_for(rates.sparkSession, rates.count()), *SERIES)
+        .selectExpr(*KEY, "exchange_rate", f"{earlier('exchange_rate')} AS previous_rate")
+        .withColumn("next_rate", F.lead("exchange_rate").over(by_date()))
+        # Most rates differ from both neighbours, and each would be a group of its own.
+        .where(f"{min_days:d} <= 1 OR exchange_rate <=> previous_rate OR exchange_rate <=> next_rate")
         .withColumn("from_date", F.max(run_start).over(by_date().rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(*SERIES, "from_date")
         .agg(

@@ -12,6 +12,7 @@ from ratelake.etl.load import LoadStopped
 from ratelake.operators import dealing
 from ratelake.operators.checklist import ytd_audit
 from ratelake.operators.day_sets import common_days
+from ratelake.operators.timeseries import frozen_runs
 from ratelake.operators.ytd import ytd_metrics
 from ratelake.plans import maintenance
 from ratelake.schemas import KEY, SERIES
@@ -22,6 +23,7 @@ from ratelake.warehouse.table import Table
 from ratelake.workspace import Scratch
 from tests.support import (
     assert_ytd_is_current,
+    column,
     daily,
     data_folder,
     day,
@@ -30,6 +32,7 @@ from tests.support import (
     payload,
     physical_plan,
     rows_of,
+    series,
     settings,
 )
 
@@ -190,3 +193,10 @@ def test_a_recomputation_copies_only_the_corrected_pairs_for_comparison(spark, o
     rebuilt = maintenance.ytd_recompute_from(spark, one_correction)
     assert rows_of(rebuilt, "quote_currency", "changed") == [("NOK", True)] * 2 + [("SEK", False)] * 2
     assert [copy.count() for _, copy in kept if "before" in copy.columns] == [2]
+
+
+@pytest.mark.parametrize(("min_days", "lengths"), [(1, [1, 2, 1, 3, 1]), (2, [2, 3]), (3, [3])])
+def test_frozen_runs_take_more_tasks_for_more_rates(spark, min_days, lengths):
+    runs = frozen_runs(series(spark, [1, 2, 2, 3, 2, 2, 2, 4] * 6), min_days)
+    assert column(runs, "days", "from_date") == lengths * 6
+    assert runs.rdd.getNumPartitions() == 3

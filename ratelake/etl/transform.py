@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from ratelake.config import CURRENCIES, PIVOT
 from ratelake.etl import handover
 from ratelake.functions.codes import is_usable_rate
-from ratelake.operators.cross_rates import daily_legs, pair_rates
+from ratelake.operators.cross_rates import daily_legs, deal_years, pair_rates, pairs_per_day
 from ratelake.operators.currencies import Codes
+from ratelake.operators.dealing import TASK
 from ratelake.operators.skew import lookup
 from ratelake.operators.ytd import ytd_metrics
 from ratelake.schemas import PAIR
@@ -71,10 +72,11 @@ def _transform_lines(
         days = scratch.keep(daily_legs(judged, "line_no", (*RUN, "rate_date", "error"), currencies))
         good_days = days.where("error IS NULL").drop("error")
         failed = days.where("error IS NOT NULL").select("run_id").distinct()
-        pairs = pair_rates(lookup(good_days, failed, ["run_id"], "left_anti"))
-        writes = [partial(write_csv, pairs, pairs_folder)]
+        passed = lookup(good_days, failed, ["run_id"], "left_anti")
+        pairs = pair_rates(deal_years(passed, RUN, pairs_per_day(currencies)) if ytd_folder else passed)
+        writes = [partial(write_csv, pairs.drop(TASK), pairs_folder)]
         if ytd_folder:
-            writes.append(partial(write_csv, ytd_metrics(pairs, series=(*RUN, *PAIR)), ytd_folder))
+            writes.append(partial(write_csv, ytd_metrics(pairs, series=(*RUN, *PAIR, TASK)).drop(TASK), ytd_folder))
         concurrently(lines.sparkSession, *writes)
         return handover.write_report(_outcomes(runs, days, pair_rates(good_days)), pairs_folder)
 

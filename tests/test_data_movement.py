@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import DataFrame
 
+from ratelake.etl import transform
 from ratelake.etl.jobs import load_new_dates, run_etl
 from ratelake.etl.load import LoadStopped
 from ratelake.operators import dealing
@@ -14,7 +15,7 @@ from ratelake.operators.checklist import ytd_audit
 from ratelake.operators.day_sets import common_days
 from ratelake.operators.timeseries import frozen_runs
 from ratelake.operators.ytd import ytd_metrics
-from ratelake.plans import maintenance
+from ratelake.plans import etl, maintenance
 from ratelake.schemas import KEY, SERIES
 from ratelake.sources.csv_folders import write_csv
 from ratelake.warehouse import dealer, facts
@@ -200,3 +201,12 @@ def test_frozen_runs_take_more_tasks_for_more_rates(spark, min_days, lengths):
     runs = frozen_runs(series(spark, [1, 2, 2, 3, 2, 2, 2, 4] * 6), min_days)
     assert column(runs, "days", "from_date") == lengths * 6
     assert runs.rdd.getNumPartitions() == 3
+
+
+def test_the_transform_step_moves_days_and_not_their_pairs(spark, tmp_path, monkeypatch):
+    seen = []
+    monkeypatch.setattr(transform, "write_csv", lambda rows, to: seen.extend(shuffles(rows)) or write_csv(rows, to))
+    lines = ["rate_date,base_currency,quote_currency,exchange_rate", *(f"{day(n)},EUR,NOK,10" for n in (0, 40))]
+    folder = data_folder(tmp_path, quote_files=[(n, 1, moment(), "\n".join(lines)) for n in (1, 2)])
+    assert column(etl.transform_quote_files(spark, folder), "ytd_days_count") == [1] * 4 + [2] * 4
+    assert carrying("legs", seen) > 0 and carrying("exchange_rate", seen) == 0

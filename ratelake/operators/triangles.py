@@ -12,6 +12,7 @@ from ratelake.functions.codes import CURRENCY_PAIR
 from ratelake.functions.exact import from_units, quotient_units, to_units
 from ratelake.functions.sql import literal
 from ratelake.operators.currencies import for_pairs, normalize_codes
+from ratelake.operators.dealing import tasks_for
 from ratelake.schemas import KEY, PAIR, SOURCE_DAY
 
 # A triangle is broken from a gap of 0.001 percent on, here in millionths of a percent.
@@ -20,6 +21,9 @@ BROKEN_GAP = 1000
 # A cycle of conversions may miss 1 by less than this through rounding alone.
 CYCLE_TOLERANCE = 1e-5
 
+# A rate with the lists of its neighbours takes the room of about this many plain ones in a sort.
+_NEIGHBOURS_WEIGHT = 3
+
 
 def triangulation(daily: DataFrame, base: str = "EUR", via: str = "SEK", quote: str = "NOK") -> DataFrame:
     """Compare base/quote with base/via times via/quote on every day that has all three."""
@@ -51,7 +55,7 @@ def triangulation_audit(daily: DataFrame) -> DataFrame:
     """Test each rate against every triangle through a third currency, and report those with a broken one.
 
     A wrong rate breaks all of its own triangles but only one of each neighbour's, so a row is `suspect`
-    when it has at least two and all are broken.
+    when it has at least two and all are broken. The rates are counted first, to size the tasks.
     """
     # Doubles suffice to clear a triangle whose gap is well under the limit, as nearly all are.
     is_doubtful = f"abs(units * 1E8 - double(first_leg) * second_leg) >= units * {BROKEN_GAP * 0.9}D"
@@ -82,7 +86,7 @@ def _with_neighbours(daily: DataFrame) -> DataFrame:
     same_base, same_quote = (f"OVER (PARTITION BY source_id, rate_date, {side})" for side in PAIR)
     return (
         daily.selectExpr(*KEY, f"{to_units('exchange_rate')} AS units")
-        .repartition(*SOURCE_DAY)
+        .repartition(tasks_for(daily.sparkSession, _NEIGHBOURS_WEIGHT * daily.count()), *SOURCE_DAY)
         .selectExpr(
             "*",
             f"collect_list(quote_currency) {same_base} AS leaving_to",

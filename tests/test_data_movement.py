@@ -14,6 +14,7 @@ from ratelake.operators import dealing
 from ratelake.operators.checklist import ytd_audit
 from ratelake.operators.day_sets import common_days
 from ratelake.operators.timeseries import frozen_runs
+from ratelake.operators.triangles import triangulation_audit
 from ratelake.operators.ytd import ytd_metrics
 from ratelake.plans import etl, maintenance
 from ratelake.schemas import KEY, SERIES
@@ -210,3 +211,10 @@ def test_the_transform_step_moves_days_and_not_their_pairs(spark, tmp_path, monk
     folder = data_folder(tmp_path, quote_files=[(n, 1, moment(), "\n".join(lines)) for n in (1, 2)])
     assert column(etl.transform_quote_files(spark, folder), "ytd_days_count") == [1] * 4 + [2] * 4
     assert carrying("legs", seen) > 0 and carrying("exchange_rate", seen) == 0
+
+
+def test_the_triangle_audit_takes_more_tasks_for_more_rates(spark):
+    contradictory = (("EUR/NOK", 12), ("EUR/SEK", 10), ("SEK/NOK", 1))
+    audit = triangulation_audit(daily(spark, [(day(n), *rate) for n in range(16) for rate in contradictory]))
+    assert rows_of(audit, "quote_currency", "broken_triangles") == [("NOK", 1)] * 16
+    assert audit.rdd.getNumPartitions() == 9

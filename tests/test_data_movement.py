@@ -218,3 +218,18 @@ def test_the_triangle_audit_takes_more_tasks_for_more_rates(spark):
     audit = triangulation_audit(daily(spark, [(day(n), *rate) for n in range(16) for rate in contradictory]))
     assert rows_of(audit, "quote_currency", "broken_triangles") == [("NOK", 1)] * 16
     assert audit.rdd.getNumPartitions() == 9
+
+
+def test_a_first_load_keeps_a_month_of_a_series_together_and_moves_no_figures(spark, tmp_path, moved, monkeypatch):
+    warehouse, merge, files = Warehouse(spark, str(tmp_path), buckets=2), facts.upsert_daily, set()
+    warehouse.seed_currencies()
+
+    def record(target, rates):
+        files.update(rows_of(rates.selectExpr("input_file_name()", *SERIES)))
+        return merge(target, rates)
+
+    monkeypatch.setattr(facts, "upsert_daily", record)
+    quotes = {day(n): {"NOK": 10 + n, "SEK": 9} for n in range(8)}
+    run_etl(frame(spark, "feed_payloads", [payload(1, quotes)]), warehouse)
+    assert len(files) == 6 and len({name for name, *_ in files}) > 1 and carrying("ytd_min_rate", moved) == 0
+    assert_ytd_is_current(warehouse)

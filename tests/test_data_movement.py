@@ -233,3 +233,8 @@ def test_a_first_load_keeps_a_month_of_a_series_together_and_moves_no_figures(sp
     run_etl(frame(spark, "feed_payloads", [payload(1, quotes)]), warehouse)
     assert len(files) == 6 and len({name for name, *_ in files}) > 1 and carrying("ytd_min_rate", moved) == 0
     assert_ytd_is_current(warehouse)
+
+
+def test_a_staged_load_moves_no_figures(spark, one_correction, moved):
+    assert rows_of(etl.load_warehouse(spark, one_correction), "daily_rows", "ytd_rows") == [(8, 8)] * 6
+    assert carrying("ytd_min_rate", moved) == 0

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ratelake.models.linear import fit_and_save, linear_predictor
 from ratelake.operators.consensus import MARKET, consensus_rates
+from ratelake.operators.dealing import TASK, deal, tasks_for
 from ratelake.operators.quotes import QUOTE_KEY, winning_quotes
 from ratelake.operators.skew import lookup
 from ratelake.workspace import materialize
@@ -16,14 +17,15 @@ from ratelake.workspace import materialize
 FEATURES = ("from_market", "from_own_level", "from_nearest")
 
 
-def quote_features(quotes: DataFrame) -> DataFrame:
+def quote_features(quotes: DataFrame, market: DataFrame | None = None) -> DataFrame:
     """How far each distinct usable quote lies from all sources' median, from its own series, and from the nearer.
 
     Distances are log ratios on a scale that flattens out, so a rate a few percent off and one with a
-    shifted point both stand clear of ordinary noise.
+    shifted point both stand clear of ordinary noise. The levels come from `market`, which must include the
+    quotes and defaults to them. Columns besides a quote's key and rate, such as its verdict, are kept.
     """
-    winners = materialize(winning_quotes(quotes))
-    expected = lookup(_own_levels(winners), consensus_rates(winners), MARKET, "inner")
+    winners = materialize(winning_quotes(quotes if market is None else market))
+    expected = lookup(_own_levels(winners), materialize(consensus_rates(winners)), MARKET, "inner")
 
     def distance(level: str) -> str:
         return f"tanh(abs(ln(exchange_rate) - ln({level})) / 0.03)"
@@ -31,8 +33,7 @@ def quote_features(quotes: DataFrame) -> DataFrame:
     return (
         lookup(quotes.drop("base_currency").distinct(), expected, QUOTE_KEY, "inner")
         .selectExpr(
-            "quote_id",
-            "received_at",
+            *quotes.drop(*QUOTE_KEY, "base_currency", "exchange_rate", TASK).columns,
             f"{distance('if(source_count >= 3, consensus_rate, own_level)')} AS from_market",
             f"{distance('own_level')} AS from_own_level",
         )
@@ -40,11 +41,17 @@ def quote_features(quotes: DataFrame) -> DataFrame:
     )
 
 
-def with_verdicts(features: DataFrame, reviews: DataFrame, cutoff: datetime) -> DataFrame:
-    """Add `label` and `split`: `train` if received before `cutoff`, else `test`; `unlabelled` without a verdict."""
+def with_verdicts(quotes: DataFrame, reviews: DataFrame, cutoff: datetime) -> DataFrame:
+    """Add `label` and `split`: `train` if received before `cutoff`, else `test`; `unlabelled` without a verdict.
+
+    The quotes are counted and dealt by id, and keep their `TASK`, so dropping their copies takes no further shuffle.
+    """
     split = F.when(F.isnull("label"), "unlabelled").when(F.col("received_at") < cutoff, "train").otherwise("test")
     verdicts = reviews.selectExpr("quote_id", "int(is_erroneous) AS label")
-    return features.join(verdicts, "quote_id", "left").withColumn("split", split)
+    tasks = tasks_for(quotes.sparkSession, quotes.count() + verdicts.count())
+    # Neighbouring ids travel together, since quotes that came together compress better than scattered ones.
+    quotes, verdicts = (deal(side, ["quote_id div 1024"], tasks) for side in (quotes, verdicts))
+    return quotes.join(verdicts.hint("shuffle_hash"), ["quote_id", TASK], "left").withColumn("split", split)
 
 
 def train(examples: DataFrame, model_folder: str) -> None:

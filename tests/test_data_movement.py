@@ -16,7 +16,7 @@ from ratelake.operators.day_sets import common_days
 from ratelake.operators.timeseries import frozen_runs
 from ratelake.operators.triangles import triangulation_audit
 from ratelake.operators.ytd import ytd_metrics
-from ratelake.plans import etl, maintenance
+from ratelake.plans import etl, learning, maintenance
 from ratelake.schemas import KEY, SERIES
 from ratelake.sources.csv_folders import write_csv
 from ratelake.warehouse import dealer, facts
@@ -238,3 +238,11 @@ def test_a_first_load_keeps_a_month_of_a_series_together_and_moves_no_figures(sp
 def test_a_staged_load_moves_no_figures(spark, one_correction, moved):
     assert rows_of(etl.load_warehouse(spark, one_correction), "daily_rows", "ytd_rows") == [(8, 8)] * 6
     assert carrying("ytd_min_rate", moved) == 0
+
+
+def test_quotes_get_their_verdicts_without_moving_their_features(spark, tmp_path, kept):
+    folder = data_folder(tmp_path, raw_quotes=QUOTES * 2, quote_reviews=[(0, False), (1, None), (9, True)])
+    splits = column(learning.erroneous_quote_classifier(spark, folder), "split", "quote_id")
+    assert splits == ["train", *["unlabelled"] * 3]
+    (moves,) = (moves for moves, copy in kept if "split" in copy.columns)
+    assert carrying("from_market", moves) == 0 and carrying("quote_id", moves) == 3

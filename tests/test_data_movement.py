@@ -246,3 +246,18 @@ def test_quotes_get_their_verdicts_without_moving_their_features(spark, tmp_path
     assert splits == ["train", *["unlabelled"] * 3]
     (moves,) = (moves for moves, copy in kept if "split" in copy.columns)
     assert carrying("from_market", moves) == 0 and carrying("quote_id", moves) == 3
+
+
+def test_a_late_older_payload_rewrites_nothing_and_moves_its_rates_once(spark, warehouse, moved):
+    def merge(payload_id: int, *rates) -> facts.Upsert:
+        rows = daily(spark, rates).selectExpr("*", f"{payload_id}L AS payload_id")
+        return facts.upsert_daily(warehouse, rows, keep_newer_payloads=True)
+
+    merge(5, (day(0), "EUR/NOK", 5), (day(40), "EUR/NOK", 5))
+    assert carrying("exchange_rate", moved) == 2
+    files = set(warehouse.daily.read().inputFiles())
+    late = merge(4, (day(0), "EUR/NOK", 4), (day(1), "EUR/NOK", 4))
+    assert (late.rows_inserted, late.rows_updated) == (1, 0) and files < set(warehouse.daily.read().inputFiles())
+    mixed = merge(4, (day(1), "EUR/NOK", 3), (day(0), "EUR/NOK", 3), (day(40), "EUR/NOK", 3))
+    assert (mixed.rows_inserted, mixed.rows_updated) == (0, 1)
+    assert column(warehouse.daily.read().where("payload_id IS NOT NULL"), "exchange_rate") == [5, 3, 5]

@@ -16,7 +16,7 @@ from ratelake.operators.day_sets import common_days
 from ratelake.operators.timeseries import frozen_runs
 from ratelake.operators.triangles import triangulation_audit
 from ratelake.operators.ytd import ytd_metrics
-from ratelake.plans import etl, learning, maintenance
+from ratelake.plans import etl, interchange, learning, maintenance
 from ratelake.schemas import KEY, SERIES
 from ratelake.sources.csv_folders import write_csv
 from ratelake.warehouse import dealer, facts
@@ -261,3 +261,9 @@ def test_a_late_older_payload_rewrites_nothing_and_moves_its_rates_once(spark, w
     mixed = merge(4, (day(1), "EUR/NOK", 3), (day(0), "EUR/NOK", 3), (day(40), "EUR/NOK", 3))
     assert (mixed.rows_inserted, mixed.rows_updated) == (0, 1)
     assert column(warehouse.daily.read().where("payload_id IS NOT NULL"), "exchange_rate") == [5, 3, 5]
+
+
+def test_exported_facts_are_matched_in_tasks_sized_by_their_rows(spark, one_correction):
+    both = interchange.facts_csv_round_trip(spark, one_correction)
+    assert rows_of(both.where("exchange_rate = ytd_last_rate"), *KEY) == KEYS
+    assert both.rdd.getNumPartitions() == 6

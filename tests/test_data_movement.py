@@ -13,6 +13,7 @@ from ratelake.etl.load import LoadStopped
 from ratelake.operators import dealing
 from ratelake.operators.checklist import ytd_audit
 from ratelake.operators.day_sets import common_days
+from ratelake.operators.quotes import screen_quotes
 from ratelake.operators.timeseries import frozen_runs
 from ratelake.operators.triangles import triangulation_audit
 from ratelake.operators.ytd import ytd_metrics
@@ -267,3 +268,9 @@ def test_exported_facts_are_matched_in_tasks_sized_by_their_rows(spark, one_corr
     both = interchange.facts_csv_round_trip(spark, one_correction)
     assert rows_of(both.where("exchange_rate = ytd_last_rate"), *KEY) == KEYS
     assert both.rdd.getNumPartitions() == 6
+
+
+def test_screening_drops_copies_in_tasks_sized_by_their_rows(spark):
+    accepted, _ = screen_quotes(frame(spark, "raw_quotes", QUOTES * 12), ["EUR", "NOK"])
+    assert "Aggregate" not in physical_plan(accepted).partition("Exchange")[2]
+    assert rows_of(accepted) == QUOTES and accepted.rdd.getNumPartitions() == 3

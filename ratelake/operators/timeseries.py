@@ -92,7 +92,7 @@ def frozen_runs(rates: DataFrame, min_days: int = 5) -> DataFrame:
     """
     run_start = F.expr("if(exchange_rate <=> previous_rate, NULL, rate_date)")
     return (
-        rates.repartition(tasks_for(rates.sparkSession, rates.count()), *SERIES)
+        rates.repartition(max(tasks_for(rates.sparkSession, rates.count()), 2), *SERIES)
         .selectExpr(*KEY, "exchange_rate", f"{earlier('exchange_rate')} AS previous_rate")
         .withColumn("next_rate", F.lead("exchange_rate").over(by_date()))
         # Most rates differ from both neighbours, and each would be a group of its own.

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratelake.config import PIVOT, START_DATE
 from ratelake.etl.jobs import judge_payloads, newest_payload_rates
-from ratelake.operators.cross_rates import daily_legs, pair_rates
+from ratelake.operators.cross_rates import daily_legs, pair_rates, pairs_per_day
 from ratelake.operators.currencies import for_pairs
 from ratelake.operators.quotes import usable_quotes
 from ratelake.operators.skew import lookup
 from ratelake.operators.ticks import TICK_ORDER, valid_ticks, with_rate_date
 from ratelake.operators.ytd import ytd_at_year_close
-from ratelake.schemas import INPUT_TABLES, KEY, PAIR_RATES, SERIES, SOURCE_DAY, YTD_COLUMNS, YTD_RATES
+from ratelake.schemas import INPUT_TABLES, KEY, PAIR_RATES, SERIES, YTD_COLUMNS, YTD_RATES
 from ratelake.session import concurrently
 from ratelake.streaming.job import StreamJob
 from ratelake.warehouse.facts import refresh_ytd, upsert_daily
@@ -33,13 +33,13 @@ class CrossRates(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = SOURCE_BUCKETS):
         super().__init__(spark, folder)
-        self.pairs = Table(spark, f"{folder}/pair_rates", PAIR_RATES, with_buckets(_BY_MONTH, buckets))
+        self.pairs = Table(spark, f"{folder}/pair_rates", PAIR_RATES, with_buckets(_BY_MONTH, buckets), compact=True)
 
     def updates(self, stream: DataFrame) -> DataFrame:
         return daily_legs(usable_quotes(stream), "quote_id")
 
     def apply(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        self.pairs.replace(pair_rates(batch), SOURCE_DAY, scope=batch)
+        self.pairs.replace_days(pair_rates(self.pairs.dealt(batch, pairs_per_day())), batch)
 
     def result(self) -> DataFrame:
         return self.pairs.read()

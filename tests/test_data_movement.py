@@ -20,6 +20,7 @@ from ratelake.operators.ytd import ytd_metrics
 from ratelake.plans import etl, interchange, learning, maintenance
 from ratelake.schemas import KEY, SERIES
 from ratelake.sources.csv_folders import write_csv
+from ratelake.streaming.rates import CrossRates
 from ratelake.warehouse import dealer, facts
 from ratelake.warehouse.star import Warehouse
 from ratelake.warehouse.table import Table
@@ -274,3 +275,17 @@ def test_screening_drops_copies_in_tasks_sized_by_their_rows(spark):
     accepted, _ = screen_quotes(frame(spark, "raw_quotes", QUOTES * 12), ["EUR", "NOK"])
     assert "Aggregate" not in physical_plan(accepted).partition("Exchange")[2]
     assert rows_of(accepted) == QUOTES and accepted.rdd.getNumPartitions() == 3
+
+
+def test_streamed_days_are_appended_unless_they_revise_stored_ones(spark, tmp_path, moved):
+    job = CrossRates(spark, str(tmp_path))
+
+    def files_after(*quotes) -> set[str]:
+        with Scratch(spark) as scratch:
+            job.apply(scratch.keep(job.updates(frame(spark, "raw_quotes", quotes))), 0, scratch)
+        return set(job.result().inputFiles())
+
+    assert files_after(*QUOTES[:2]) < files_after(*QUOTES[2:])
+    files_after((9, 1, day(1), "EUR", "NOK", 8.0, moment()))
+    assert column(job.result().where("base_currency = 'EUR'"), "exchange_rate") == [16, 8, 16, 16]
+    assert carrying("exchange_rate", moved) == 0

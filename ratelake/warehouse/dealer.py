@@ -1,5 +1,6 @@
 """One shuffle that serves both to compute a table's rows and to write them."""
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from itertools import accumulate, product
 
@@ -58,6 +59,26 @@ class Dealer:
         return lambda rows, how: self.deal(rows).join(dealt.hint("shuffle_hash"), [*on, TASK], how)
 
 
+def broadcast_groups(sizes: Mapping[Partition, int]) -> list[list[Partition]]:
+    """Groups of partitions whose rows fit one broadcast. A partition that is too large by itself stands alone."""
+    groups, room = [], -1
+    for partition, size in sorted(sizes.items()):
+        if size > room:
+            groups.append([])
+            room = BROADCAST_ROWS
+        groups[-1].append(partition)
+        room -= size
+    return groups
+
+
+def each_bucket_fits(sizes: Mapping[Partition, int]) -> bool:
+    """Whether the rows of every source bucket, over all its periods, fit one broadcast."""
+    buckets = Counter()
+    for partition, size in sizes.items():
+        buckets[partition[1:]] += size
+    return all(size <= BROADCAST_ROWS for size in buckets.values())
+
+
 def _array(numbers: Iterable[int]) -> str:
     """An array constant, written as one text since that is much quicker to parse than thousands of numbers."""
     return f"CAST(split('{','.join(map(str, numbers))}', ',') AS array<bigint>)"

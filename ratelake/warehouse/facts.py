@@ -3,8 +3,10 @@
 A change returns its *load id*, which the rows that it wrote carry in `created_by` or `updated_by`.
 """
 
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +16,15 @@ from ratelake.operators.day_sets import common_days
 from ratelake.operators.dealing import TASK
 from ratelake.operators.ytd import DEALT_SERIES, with_year, ytd_metrics, ytd_metrics_since
 from ratelake.schemas import KEY, SERIES, SOURCE_DAY
+from ratelake.warehouse.dealer import each_bucket_fits
+from ratelake.warehouse.layouts import Partition
 from ratelake.warehouse.star import Warehouse, new_load_id
+from ratelake.warehouse.table import Table
 from ratelake.workspace import Scratch
 
+# A merge that replaces less than this share of the rows in its partitions reads them twice rather than shuffle them.
+_SPARSE = 0.1
+
 
 @dataclass(frozen=True)
 class Upsert:
@@ -45,7 +53,7 @@ def upsert_daily(warehouse: Warehouse, rates: DataFrame, keep_newer_payloads: bo
 
     An incoming rate replaces the stored one, which keeps its id and `created_at`. Only partitions that hold a
     replaced rate are rewritten; new keys elsewhere are appended. The rates and the rows of those partitions
-    move once, to the tasks that merge and write them.
+    move once, to the tasks that merge and write them. If few of those rows are replaced, the others don't move at all.
 
     With `keep_newer_payloads`, rates carry a `payload_id`, which is stored, and never replace those of a higher one.
     That is only meaningful while all payload ids come from one sequence.
@@ -62,14 +70,21 @@ def upsert_daily(warehouse: Warehouse, rates: DataFrame, keep_newer_payloads: bo
 
     stored_payload = "payload_id" if keep_newer_payloads else "bigint(NULL)"
     stored_keys = table.read(nearby).selectExpr(*KEY, f"{stored_payload} AS stored_payload_id")
-    matched = common_days(stored_keys, incoming.drop("exchange_rate"), SERIES)
-    touched = table.rows_by_partition(matched.where("(payload_id < stored_payload_id) IS NOT TRUE"))
-    stored = table.read(touched)
-    deal = table.dealer(arriving + table.rows_by_partition(stored)).deal
     with Scratch(warehouse.spark) as scratch:
+        matched = scratch.keep(common_days(stored_keys, incoming.drop("exchange_rate"), SERIES), compression="zstd")
+        replaced = matched.where("(payload_id < stored_payload_id) IS NOT TRUE").select(*KEY)
+        touched = table.rows_by_partition(replaced)
+        stored, survivors = table.read(touched), ()
+        moving = table.rows_by_partition(stored)
+        if touched.total() < _SPARSE * moving.total() and each_bucket_fits(touched):
+            parts = map(scratch.keep, _sliced_join(table, touched, replaced, "left_semi"))
+            stored = reduce(lambda rows, more: rows.union(more), parts)
+            moving, survivors = touched, _sliced_join(table, touched, replaced, "left_anti")
+
+        deal = table.dealer(arriving + moving).deal
         incoming, n_matched = deal(incoming), touched.total()
         if keep_newer_payloads:
-            outdated = scratch.keep(matched.where("payload_id < stored_payload_id").select(*KEY))
+            outdated = matched.where("payload_id < stored_payload_id").select(*KEY)
             # Spark would push an anti join below the dealing, and so move the rates twice.
             marks = deal(outdated).selectExpr("*", "true AS is_outdated").hint("merge")
             incoming = incoming.join(marks, [*KEY, TASK], "left").where("is_outdated IS NULL")
@@ -89,7 +104,7 @@ def upsert_daily(warehouse: Warehouse, rates: DataFrame, keep_newer_payloads: bo
                 *(f"coalesce(new.{name}, old.{name}) AS {name}" for name in changing),
             )
         )
-        table.overwrite_partitions(touched, merged, gather=False)
+        table.overwrite_partitions(touched, merged, gather=False, kept=survivors)
     return Upsert(load_id, total - n_matched, touched.total())
 
 
@@ -117,6 +132,7 @@ def refresh_ytd(warehouse: Warehouse, changed: DataFrame, history: DataFrame | N
     date on, building on the rates before it. If `changed` has no currency columns, all pairs of its sources count.
     Rates are read from the daily fact, or from `history` where they are kept elsewhere. Only partitions that hold a
     stale row are rewritten, so new dates are just appended. The new rows are derived in the tasks that write them.
+    The other rows of those partitions aren't shuffled, unless one source bucket has too many changes to broadcast.
     """
     daily, ytd, load_id = warehouse.daily, warehouse.ytd, new_load_id()
     daily.recover()
@@ -136,8 +152,11 @@ def refresh_ytd(warehouse: Warehouse, changed: DataFrame, history: DataFrame | N
 
         ends = ytd.last_dates(ytd.partitions_spanned(spans, "stale_from", year_end), series)
         touched = ytd.partitions_of(with_spans(with_year(ends), "inner").where(is_stale))
-        survivors = with_spans(with_year(ytd.read(touched)), "left").where(~is_stale)
-        ytd.overwrite_partitions(touched, survivors.unionByName(fresh, allowMissingColumns=True), gather=False)
+        survivors = (
+            dealer.joiner(own_spans, scope, dated_by="stale_from")(with_year(stored), "left").where(~is_stale)
+            for stored, own_spans in ytd.slices(touched, spans)
+        )
+        ytd.overwrite_partitions(touched, fresh, gather=False, kept=survivors)
     return load_id
 
 
@@ -159,3 +178,8 @@ def days_without_ytd(warehouse: Warehouse, since: date) -> DataFrame:
         for table in (warehouse.daily, warehouse.ytd)
     )
     return daily.join(ytd, [*SOURCE_DAY, "count"], "left_anti").drop("count")
+
+
+def _sliced_join(table: Table, partitions: Collection[Partition], keys: DataFrame, how: str) -> Iterator[DataFrame]:
+    """Join the rows of these partitions, a slice at a time and without moving them, to stored keys."""
+    return (rows.join(F.broadcast(own_keys), list(KEY), how) for rows, own_keys in table.slices(partitions, keys))

@@ -3,7 +3,7 @@
 import json
 import logging
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import replace
 from datetime import date
 from functools import cached_property
@@ -18,7 +18,7 @@ from ratelake.operators.dealing import TASK
 from ratelake.schemas import SOURCE_DAY
 from ratelake.session import sibling_session
 from ratelake.warehouse import staging
-from ratelake.warehouse.dealer import Dealer
+from ratelake.warehouse.dealer import Dealer, broadcast_groups
 from ratelake.warehouse.layouts import BySource, Level, Partition
 from ratelake.workspace import Folder, Scratch
 
@@ -122,7 +122,7 @@ class Table:
         staging.require_published(self._folder)
         if (partitions is not None and not partitions) or not self._folder.exists():
             return self._no_rows()
-        return self._scan(self.path, partitions).drop(*self._partition_by)
+        return self._scan(self.spark, partitions).drop(*self._partition_by)
 
     def read_dates(self, first: date = date.min, last: date = date.max) -> DataFrame:
         """The whole partitions that overlap a date range. The files of other periods aren't even listed."""
@@ -134,6 +134,20 @@ class Table:
         self.recover()
         return self.read(self.partitions_of(rows) if self._layout else None)
 
+    def slices(self, partitions: Collection[Partition], details: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """The rows of these partitions, to be copied, and the stored `details` of their sources, by source buckets.
+
+        A slice has as many buckets as leave its details few enough to broadcast, and at least one.
+        """
+        if not partitions:
+            return
+        by_source = self._layout[1:]
+        sizes = _count_by(details, by_source)
+        for buckets in broadcast_groups({partition[1:]: sizes[partition[1:]] for partition in partitions}):
+            rows = self._scan(self._copier, [partition for partition in partitions if partition[1:] in buckets])
+            is_in_slice = _is_among([level.expression for level in by_source], buckets)
+            yield rows.drop(*self._partition_by), details.where(is_in_slice)
+
     def missing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows whose key isn't stored."""
         return rows.join(self.read_for_update(rows), list(key), "left_anti")
@@ -193,14 +207,19 @@ class Table:
     def clear(self) -> None:
         self.overwrite(self._no_rows())
 
-    def overwrite_partitions(self, partitions: Collection[Partition], rows: DataFrame, gather: bool = True) -> None:
+    def overwrite_partitions(
+        self, partitions: Collection[Partition], rows: DataFrame, gather: bool = True, kept: Iterable[DataFrame] = ()
+    ) -> None:
         """Replace the content of these stored partitions with `rows`, which may be computed from them.
 
         Rows of other partitions are added to what is there. Unlike `append`, this takes effect whole or not at all.
+        `kept` are the rows of `slices` that stay as well. They are copied in their stored order, one slice at a time.
         """
         stage = Scratch(self.spark, f"{self.path}/{staging.STAGING}")
         try:
             self._write(self._prepared(rows, gather), stage.path, "error")
+            for stored in kept:
+                self._write(self._with_partition(stored), stage.path, "append")
         except Exception:
             stage.remove()
             raise
@@ -239,16 +258,19 @@ class Table:
         if self._id_column and self._id_column not in rows.columns:
             rows = rows.selectExpr("*", f"NULL AS {self._id_column}")
         needs_ids = self._id_column and rows.schema[self._id_column].nullable
-        rows = rows.selectExpr(
-            *(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in self._types.items()),
-            *(f"{level.expression} AS {level.column}" for level in self._layout),
-        )
+        rows = self._with_partition(rows)
         if gather:
             rows = self._gathered(rows)
         if self._sort_by:
             rows = rows.sortWithinPartitions(*self._partition_by, *self._sort_by)
         return self._numbered(rows) if needs_ids else rows
 
+    def _with_partition(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(
+            *(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in self._types.items()),
+            *(f"{level.expression} AS {level.column}" for level in self._layout),
+        )
+
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """A rebalance makes well-sized files: it merges small partitions into one task and splits large ones."""
         if not self._layout or isinstance(self._layout[-1], BySource):
@@ -301,15 +323,14 @@ class Table:
         """A session whose tasks keep a file open for each partition that they copy, instead of sorting the rows."""
         return sibling_session(self.spark, {"spark.sql.maxConcurrentOutputFileWriters": "40"})
 
-    def _scan(self, root: str, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """All rows under `root`, or those of some partitions, which may be named by their first levels only."""
-        reader = self.spark.read.schema(self._stored_schema)
+    def _scan(self, spark: SparkSession, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """All rows, or those of some partitions, which may be named by their first levels only."""
+        reader = spark.read.schema(self._stored_schema)
         if partitions is None:
-            return reader.parquet(root)
-        folders = sorted({f"{root}/{self._folder_of(partition[:1])}" for partition in partitions})
-        columns = ", ".join(self._partition_by[: len(min(partitions))])
-        wanted = ", ".join(literal("/".join(map(str, partition))) for partition in sorted(partitions))
-        return reader.option("basePath", root).parquet(*folders).where(f"concat_ws('/', {columns}) IN ({wanted})")
+            return reader.parquet(self.path)
+        folders = sorted({f"{self.path}/{self._folder_of(partition[:1])}" for partition in partitions})
+        is_wanted = _is_among(self._partition_by[: len(min(partitions))], partitions)
+        return reader.option("basePath", self.path).parquet(*folders).where(is_wanted)
 
     def _folder_of(self, partition: Partition) -> str:
         return "/".join(f"{column}={value}" for column, value in zip(self._partition_by, partition))
@@ -340,6 +361,12 @@ class Table:
         return self.spark.sql(f"SELECT {nulls} WHERE false")
 
 
+def _is_among(levels: Sequence[str], partitions: Collection[Partition]) -> str:
+    """A condition for the rows whose values of the `levels` expressions name one of the partitions."""
+    wanted = ", ".join(literal("/".join(map(str, partition))) for partition in sorted(partitions))
+    return f"concat_ws('/', {', '.join(levels)}) IN ({wanted})" if levels else "true"
+
+
 def _count_by(rows: DataFrame, layout: Sequence[Level]) -> Counter[Partition]:
     counts = rows.groupBy(*(F.expr(level.expression) for level in layout)).count()
     return Counter({tuple(partition): count for *partition, count in counts.collect()})

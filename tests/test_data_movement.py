@@ -120,6 +120,32 @@ def test_a_refresh_too_large_to_broadcast_replaces_just_the_stale_rows(warehouse
     assert_ytd_is_current(warehouse)
 
 
+@pytest.mark.parametrize(("scope", "stale"), [(KEY, 12), (KEY[:2], 24)])
+def test_a_refresh_that_takes_several_broadcasts_moves_no_stored_figures(warehouse, moved, monkeypatch, scope, stale):
+    monkeypatch.setattr(dealer, "BROADCAST_ROWS", 5)
+    before = set(rows_of(warehouse.ytd.read()))
+    changed = warehouse.daily.read().where(f"rate_date = '{day(2)}' AND quote_currency = 'NOK'")
+    facts.refresh_ytd(warehouse, changed.select(*scope))
+    assert carrying("ytd_min_rate", moved) == 0
+    assert len(before - set(rows_of(warehouse.ytd.read()))) == stale
+    assert_ytd_is_current(warehouse)
+
+
+def test_a_refresh_that_dies_between_two_slices_changes_nothing(warehouse, monkeypatch):
+    before, slices = rows_of(warehouse.ytd.read()), Table.slices
+
+    def die_after_the_first(*arguments):
+        yield next(slices(*arguments))
+        raise OSError("made-up crash")
+
+    monkeypatch.setattr(dealer, "BROADCAST_ROWS", 5)
+    monkeypatch.setattr(Table, "slices", die_after_the_first)
+    with pytest.raises(OSError, match="made-up crash"):
+        facts.refresh_ytd(warehouse, warehouse.daily.read().where(f"rate_date = '{day(2)}'").select(*KEY[:2]))
+    warehouse.ytd.recover()
+    assert rows_of(warehouse.ytd.read()) == before
+
+
 def test_a_large_partition_is_split_between_series(spark, tmp_path):
     rates = frame(spark, "daily_rates", HISTORY).where("year(rate_date) = 2024")
     dealt = Warehouse(spark, str(tmp_path), buckets=1).ytd.year_dealer(rates, SERIES).deal(rates)
@@ -181,6 +207,31 @@ def test_a_merge_moves_stored_and_incoming_rates_once_each(spark, warehouse, mov
     assert rows_of(counts) == [(len(KEYS) + 2, len(KEYS) + 2, 3)]
 
 
+@pytest.mark.parametrize(("broadcast_rows", "n_picked"), [(100, 6), (5, 6), (0, 0)])
+def test_a_merge_of_few_corrections_picks_out_their_stored_rows(spark, tmp_path, monkeypatch, broadcast_rows, n_picked):
+    sources = range(1, 7)
+    history = [(100 * source + n, source, day(n), "EUR", "NOK", Decimal(10)) for source in sources for n in range(20)]
+    warehouse, keep, picked = Warehouse(spark, str(tmp_path), buckets=2), Scratch.keep, []
+    warehouse.import_daily(frame(spark, "daily_rates", history))
+    before = set(rows_of(warehouse.daily.read()))
+
+    def record(scratch, rows, **options):
+        if "id" in rows.columns:
+            picked.append(rows.count())
+        return keep(scratch, rows, **options)
+
+    monkeypatch.setattr(Scratch, "keep", record)
+    monkeypatch.setattr(dealer, "BROADCAST_ROWS", broadcast_rows)
+    rates = [(None, source, day(n), "EUR", "NOK", Decimal(7)) for source in sources for n in (3, 20)]
+    upsert = facts.upsert_daily(warehouse, frame(spark, "daily_rates", rates))
+    assert sum(picked) == n_picked and (upsert.rows_inserted, upsert.rows_updated) == (6, 6)
+
+    after = rows_of(warehouse.daily.read())
+    assert len(after) == len({row[0] for row in after}) == 126 and len(before.intersection(after)) == 114
+    updated = warehouse.daily.read().where(f"{facts.action_of(upsert.load_id)} = 'updated'")
+    assert rows_of(updated, "id", "exchange_rate") == [(100 * source + 3, 7) for source in sources]
+
+
 def test_the_audit_does_not_move_the_expected_figures(warehouse):
     audit = ytd_audit(warehouse.daily.read(), warehouse.ytd.read())
     assert carrying("expected", shuffles(audit)) == 0

@@ -98,7 +98,7 @@ class PayloadIngest(StreamJob):
         concurrently(
             self.spark,
             lambda: self.failed.insert_missing(failed, ["payload_id"]),
-            lambda: self._load(scratch.keep(newest_payload_rates(judged))),
+            lambda: self._load(scratch.keep(newest_payload_rates(judged, scratch.keep), compression="zstd")),
         )
 
     def result(self) -> DataFrame:

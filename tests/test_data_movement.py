@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from ratelake.etl import transform
-from ratelake.etl.jobs import load_new_dates, run_etl
+from ratelake.etl.jobs import judge_payloads, load_new_dates, newest_payload_rates, run_etl
 from ratelake.etl.load import LoadStopped
 from ratelake.operators import dealing
 from ratelake.operators.checklist import ytd_audit
@@ -20,7 +20,7 @@ from ratelake.operators.ytd import ytd_metrics
 from ratelake.plans import etl, interchange, learning, maintenance
 from ratelake.schemas import KEY, SERIES
 from ratelake.sources.csv_folders import write_csv
-from ratelake.streaming.rates import CrossRates
+from ratelake.streaming.rates import CrossRates, PayloadIngest
 from ratelake.warehouse import dealer, facts
 from ratelake.warehouse.star import Warehouse
 from ratelake.warehouse.table import Table
@@ -316,6 +316,30 @@ def test_a_late_older_payload_rewrites_nothing_and_moves_its_rates_once(spark, w
     assert column(warehouse.daily.read().where("payload_id IS NOT NULL"), "exchange_rate") == [5, 3, 5]
 
 
+def test_streamed_payloads_fan_out_where_their_newest_rates_are_picked(spark, tmp_path, kept):
+    job = PayloadIngest(Warehouse(spark, str(tmp_path), buckets=2), str(tmp_path))
+    payloads = [payload(sent, {day(n): {"NOK": 10 + sent} for n in range(0, 120, 10)}) for sent in (1, 2, 3)]
+    with Scratch(spark) as scratch:
+        job.apply(frame(spark, "feed_payloads", payloads), 0, scratch)
+        ((moves, rates),) = ((moves, copy) for moves, copy in kept if "exchange_rate" in copy.columns)
+        assert carrying("base_currency", moves) == 0
+        files = set(rows_of(rates.selectExpr("input_file_name()", dealing.MONTH)))
+        assert len(files) == 4 and len({name for name, _ in files}) > 1
+        assert [copy.count() for _, copy in kept if "legs" in copy.columns] == [12]
+    assert rows_of(job.result().where("base_currency = 'EUR'"), "exchange_rate", "payload_id") == [(13, 3)] * 12
+
+
+def test_an_older_payload_supplies_the_pairs_that_a_newer_one_lacks_or_cannot_store(spark):
+    versions = [{"NOK": 1, "SEK": 1}, {"NOK": 8, "SEK": 4}, {"NOK": 1e6, "SEK": 1e-6}, {"NOK": 10}]
+    payloads = frame(spark, "feed_payloads", [payload(n, {day(0): quotes}) for n, quotes in enumerate(versions, 1)])
+    rates = newest_payload_rates(judge_payloads(payloads)).where("base_currency < quote_currency")
+    assert rows_of(rates, *KEY[2:], "exchange_rate", "payload_id", "versions") == [
+        ("EUR", "NOK", 10, 4, 4),
+        ("EUR", "SEK", Decimal("0.000001"), 3, 3),
+        ("NOK", "SEK", Decimal("0.5"), 2, 2),
+    ]
+
+
 def test_exported_facts_are_matched_in_tasks_sized_by_their_rows(spark, one_correction):
     both = interchange.facts_csv_round_trip(spark, one_correction)
     assert rows_of(both.where("exchange_rate = ytd_last_rate"), *KEY) == KEYS
